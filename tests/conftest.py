@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from countyloom.session import open_session
+from tests.made_up import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -39,6 +40,22 @@ def tiny_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The sample tables, and then the made-up awkward ones."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""

@@ -1,10 +1,15 @@
-"""Comparing results, and asking DuckDB for the expected ones."""
+"""Reading results back, comparing them, and asking DuckDB for the expected ones."""
 
 from __future__ import annotations
 
+import csv
+import io
 import math
+import zipfile
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
+from xml.etree import ElementTree
 
 import duckdb
 import pyarrow as pa
@@ -20,6 +25,45 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue()
+
+
+def local_path(location: str) -> Path:
+    """The path of a local file that Spark names, with or without its scheme."""
+    return Path(location.removeprefix("file:"))
+
+
+def read_csv_folder(folder: str) -> tuple[list[str], list[list[str]]]:
+    """The header that all part files share, and their records in file order."""
+    headers, records = set(), []
+    for part in sorted(local_path(folder).glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            header, *rest = csv.reader(lines)
+        headers.add(tuple(header))
+        records += rest
+    (header,) = headers
+    return list(header), records
+
+
+def read_workbook(location: str) -> tuple[str, list[tuple]]:
+    """The name and the rows of a workbook's only sheet; numeric cells are floats."""
+
+    def value(cell: ElementTree.Element) -> str | float | None:
+        text = "".join(cell.itertext())
+        return text if cell.get("t") == "inlineStr" else float(text) if text else None
+
+    with zipfile.ZipFile(local_path(location)) as package:
+        parts = {name: ElementTree.fromstring(package.read(name)) for name in package.namelist()}
+    (sheet,) = parts["xl/workbook.xml"].findall(".//{*}sheet")
+    rows = parts["xl/worksheets/sheet1.xml"].findall(".//{*}row")
+    assert [int(row.get("r")) for row in rows] == list(range(1, len(rows) + 1))
+    return sheet.get("name"), [tuple(map(value, row)) for row in rows]
+
+
 def input_rows(data_dir: str, name: str) -> list[dict]:
     """An input table, read without Spark."""
     return pq.read_table(table_path(data_dir, name)).to_pylist()
