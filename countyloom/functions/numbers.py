@@ -25,7 +25,8 @@ def _decimal_literal(text: ColumnOrName) -> Column:
 
 def finite(number: ColumnOrName) -> Column:
     """Null instead of NaN and the infinities."""
-    return F.when(F.abs(number) < math.inf, as_column(number))
+    # The remainder keeps a finite number and makes the others NaN, evaluating `number` only once.
+    return F.nanvl(as_column(number) % math.inf, F.lit(None))
 
 
 def plain_number(text: ColumnOrName) -> Column:

@@ -55,7 +55,8 @@ def title_case(text: ColumnOrName) -> Column:
     """Capitalize each run of cased letters: `o'DRAL-tor` becomes `O'Dral-Tor`."""
     # `initcap` only starts a word after a blank, so each run borrows one.
     spaced = F.regexp_replace(text, f"{_CASED}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), f" (?={_CASED})", "")
+    general = F.regexp_replace(F.initcap(spaced), f" (?={_CASED})", "")
+    return F.when(F.rlike(text, F.lit(r"^[A-Za-z ]*+\z")), F.initcap(text)).otherwise(general)
 
 
 def zero_pad(code: ColumnOrName, width: int) -> Column:
@@ -67,8 +68,8 @@ def zero_pad(code: ColumnOrName, width: int) -> Column:
 
 def strip_tags(text: ColumnOrName) -> Column:
     """Delete each span from `<` to the next `>`, leaving entities as they are."""
-    # The second branch passes over an unclosed tail once, which keeps the search linear.
-    return F.regexp_replace(text, r"<[^>]*+>|(<[^>]*+\z)", "$1")
+    # The second branch puts an unclosed tail back in one piece, which keeps the search linear.
+    return F.regexp_replace(text, "<(?:[^>]*+>|(?<=(<))([^>]*+))", "$1$2")
 
 
 def clean_text(cell: ColumnOrName) -> Column:
@@ -79,7 +80,8 @@ def clean_text(cell: ColumnOrName) -> Column:
 
 def fold_text(text: ColumnOrName) -> Column:
     """The form in which texts are compared: lower case, single blanks, and null when empty."""
-    folded = F.trim(F.regexp_replace(F.lower(text), f"[{_SPACES}]+", " "))
+    # Lone blanks are by far the most common, and are left unmatched.
+    folded = F.trim(F.regexp_replace(F.lower(text), f"[{_SPACES}](?:[{_SPACES}]++|(?<! ))", " "))
     return F.nullif(folded, F.lit(""))
 
 

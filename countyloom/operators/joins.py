@@ -61,15 +61,16 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", costly: bool = False
 ) -> DataFrame:
     """Join `rows`, where one key may dominate, to a `lookup` that has few rows per key.
 
     The lookup is saved and measured first. If it is small it is broadcast and `rows` stay where
-    they are; otherwise both sides are shuffled with the hot keys salted. `how` is any join type
-    that keeps no unmatched lookup rows.
+    they are. Otherwise both sides are shuffled with the hot keys salted; finding those reads `rows`
+    a second time, unless they are marked as `costly` and saved. `how` is any join type that keeps
+    no unmatched lookup rows.
     """
     lookup, size = measured(lookup, checkpoint, _total_bytes(lookup))
     if size <= _setting(rows, BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(rows, lookup, list(on), how)
+    return _salted_join(checkpoint(rows) if costly else rows, lookup, list(on), how)

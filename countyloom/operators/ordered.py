@@ -4,9 +4,9 @@ A window sends a whole group, or a whole table, to one task. These operators cut
 into blocks of similar size, run the window inside each block, and hand each block a one-row
 summary of what came before it.
 
-The input is read three times: for the cuts, the summaries and the result. Save it first if it is
-expensive. Orders are ascending SQL expressions that should tell all rows of a group apart; negate
-a number to descend.
+The input is read for the cuts, the summaries and the result, so save it first if it is costly.
+Orders are ascending SQL expressions that should tell all rows of a group apart; negate a number
+to descend.
 """
 
 from __future__ import annotations
@@ -17,50 +17,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from countyloom.workspace import shuffle_partitions
+from countyloom.workspace import tasks_for
 
-BLOCKS_PER_PARTITION = 4
+# Blocks come out within about a sixth of their mean size when each is judged by this many keys.
+_KEYS_PER_BLOCK = 40
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def _cuts(keyed: DataFrame, count: int) -> tuple[Column, int]:
-    """At most `count` evenly drawn sort keys as a sorted literal array, and their number."""
-    drawn = keyed.groupBy(F.expr(f"pmod(hash(_key), {count})")).agg(
-        F.to_json(F.expr("min_by(_key, xxhash64(_key))"), _EXACT_TIMES).alias("cut")
-    )
-    cuts = [row.cut for row in drawn.collect()]
-    key_type = keyed.schema["_key"].dataType
-    literal = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_type), _EXACT_TIMES)
-    return F.sort_array(literal), len(cuts)
+def _cuts(keys: DataFrame) -> tuple[Column, int]:
+    """The sort keys that part the blocks, as a sorted literal array, and their number.
+
+    As in Spark's range partitioning, a few drawn keys per block place the cuts. They decide how the
+    work is shared out and have no bearing on the result.
+    """
+    size = keys.count()
+    blocks = tasks_for(keys, size)
+    draws = _KEYS_PER_BLOCK * blocks
+    drawn = keys.sample(min(1.0, draws / max(size, 1)), seed=0).orderBy("_key").limit(2 * draws)
+    texts = [text for (text,) in drawn.select(F.to_json("_key", _EXACT_TIMES)).collect()]
+    cuts = [texts[len(texts) * block // blocks] for block in range(1, blocks)] if texts else []
+    layout = ArrayType(keys.schema["_key"].dataType)
+    return F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), layout, _EXACT_TIMES)), len(cuts)
 
 
-def with_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `_block`, which numbers contiguous ranges of the rows sorted by `by` and `order`.
+def with_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
+    """Add `_block`, which numbers ranges of the rows sorted by `by` and `order`, and count those.
 
     `_shared` holds the row's group if that group may continue in a neighbouring block, else null.
     Both depend on nothing but the row and literals, so a retried task gives the same answer.
     """
     group = f"struct({', '.join(by) or '0'})"
     keyed = rows.withColumn("_key", F.expr(f"struct({group} AS _group, {', '.join(order)})"))
-    cuts, count = _cuts(keyed, BLOCKS_PER_PARTITION * shuffle_partitions(rows))
-    key = F.col("_key")
-
-    def bisect(passed: Column, stride: Column) -> Column:
-        ahead = passed + stride
-        return F.when(F.try_element_at(cuts, ahead) < key, ahead).otherwise(passed)
-
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(max(count, 1).bit_length())))
-    block = F.aggregate(F.expr(f"array({strides})"), F.lit(0), bisect)
-    cut_groups = cuts["_group"]
-    at_edges = F.array(F.get(cut_groups, F.expr("_block - 1")), F.get(cut_groups, "_block"))
-    own_group = F.col("_key._group")
-    return (
-        # As a generator the search runs once per row, however often `_block` is used.
-        keyed.withColumn("_block", F.explode(F.array(block)))
-        .withColumn("_shared", F.when(F.array_contains(at_edges, own_group), own_group))
-        .drop("_key")
+    cuts, count = _cuts(keyed.select("_key"))
+    # A binary search for the number of cuts below the key, unrolled so that it is compiled.
+    steps = max(count, 1).bit_length()
+    search = ["0 AS _passed0"]
+    for step in range(steps):
+        ahead = f"_passed{step} + {2 ** (steps - step - 1)}"
+        search.append(
+            f"IF(get(_cuts, {ahead} - 1) < _key, {ahead}, _passed{step}) AS _passed{step + 1}"
+        )
+    at_edge = "_key._group IN (get(_cuts, _block - 1)._group, get(_cuts, _block)._group)"
+    blocked = (
+        keyed.withColumns({"_cuts": cuts, "_key": F.col("_key").cast(dict(keyed.dtypes)["_key"])})
+        .selectExpr("*", *search)
+        # Behind a generator the search runs once, instead of being copied into later filters.
+        .selectExpr("*", f"explode(array(_passed{steps})) AS _block")
+        .selectExpr("*", f"IF({at_edge}, _key._group, NULL) AS _shared")
+        .drop("_key", "_cuts", *(f"_passed{step}" for step in range(steps + 1)))
     )
+    return blocked, count + 1
 
 
 def running(
@@ -97,7 +104,7 @@ def running(
     def named(expressions: Mapping[str, str]) -> list[Column]:
         return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
-    blocked = with_blocks(rows, by, order)
+    blocked, blocks = with_blocks(rows, by, order)
     # Only a block's first and last group can be shared, so there are at most two rows per block.
     handovers = (
         blocked.where("_shared IS NOT NULL")
@@ -106,7 +113,8 @@ def running(
         .select("_block", "_shared", F.struct(*named(carried)).alias("_carried"))
     )
     return (
-        blocked.select("*", *named(local))
+        blocked.repartitionById(blocks, "_block")
+        .select("*", *named(local))
         .join(F.broadcast(handovers), ["_block", "_shared"], "left")
         .withColumns({name: F.expr(expression) for name, expression in combined.items()})
         .drop("_block", "_shared", "_carried")

@@ -76,8 +76,9 @@ def _with_reach(points: DataFrame, by: Sequence[str], count: int, widest: float)
     )
     distances = f"sort_array(transform(beside, other -> {squared_distance('at', 'other')}))"
     limit = f"{widest + _SLACK_M!r}D"
+    blocked, blocks = with_blocks(on_curve, by, ["coarse", "fine"])
     return (
-        with_blocks(on_curve, by, ["coarse", "fine"])
+        blocked.repartitionById(blocks, "_block")
         .withColumn("beside", F.expr(beside))
         .selectExpr(
             *points.columns,

@@ -1,6 +1,6 @@
 """The best rows of each group, reduced before the shuffle so that a hot group stays small.
 
-Orders are SQL expressions, compared left to right.
+Orders are SQL expressions that are never null, compared left to right.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from countyloom.operators.layout import quoted
 
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: str) -> DataFrame:
-    payload = ", ".join(quoted(name) for name in rows.columns if name not in keys)
-    winner = F.expr(f"{extreme}(struct({payload}), struct({', '.join(order)})) AS _winner")
-    return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*")
+    # All columns see the same comparisons and so come from one row; apart, they can be pruned.
+    ordering = f"struct({', '.join(order)})" if len(order) > 1 else order[0]
+    columns = (quoted(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*(F.expr(f"{extreme}({c}, {ordering}) AS {c}") for c in columns))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

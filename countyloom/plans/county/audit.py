@@ -19,6 +19,7 @@ from countyloom.plans.county.lookup import listed_counties, usable_rows
 from countyloom.plans.county.master import (
     MASTER_COLUMNS,
     STATE_COLUMNS,
+    raw_cells,
     read_master_inputs,
     state_profiles,
     with_defaults,
@@ -52,8 +53,7 @@ def county_master_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per master column: the values the joins delivered, and the nulls and defaults at the end."""
     exports = read_exports(spark, data_dir)
-    raw_cells = F.array(*(column.raw() for column in STATE_COLUMNS))
-    delivered = F.transform(raw_cells, lambda cell: F.isnotnull(null_if_token(cell)))
+    delivered = F.transform(raw_cells(STATE_COLUMNS), lambda cell: F.isnotnull(null_if_token(cell)))
     firsts = first_records(newest_records(exports)).withColumn("delivered", delivered)
 
     # Counting needs no order, so any non-null number can stand in for the `ID`.

@@ -58,10 +58,6 @@ class MasterColumn(NamedTuple):
     table: ExportTable | None = None
     cell: str | None = None
 
-    def raw(self) -> Column:
-        """The untouched cell, in a row of `first_records`."""
-        return F.expr(f"{self.table.name}.cells[{self.table.cells.index(self.cell)}]")
-
 
 # The master's columns in their published order.
 MASTER_COLUMNS = (
@@ -98,13 +94,24 @@ MASTER_NAMES = tuple(column.name for column in MASTER_COLUMNS)
 STATE_COLUMNS = tuple(column for column in MASTER_COLUMNS if column.table)
 
 
+def raw_cells(columns: Sequence[MasterColumn]) -> Column:
+    """The untouched cells behind some state columns, in a row of `first_records`."""
+    cells = (f"{table.name}.cells[{table.cells.index(cell)}]" for _, _, table, cell in columns)
+    return F.expr(f"array({', '.join(cells)})")
+
+
 def state_profiles(
     firsts: DataFrame, by: Sequence[str] = (), columns: Sequence[MasterColumn] = STATE_COLUMNS
 ) -> DataFrame:
     """Clean `first_records` into the master's state columns, keyed by `by` and `State_ID`."""
-    cleaned = (column.treatment.clean(column.raw()) for column in columns)
-    names = (column.name for column in columns)
-    return firsts.select(*by, "state_key", *cleaned).toDF(*by, "State_ID", *names)
+    # Cells that are treated alike are cleaned as one array, which keeps the generated code small.
+    cleaned, named = {}, []
+    for treatment in dict.fromkeys(column.treatment for column in columns):
+        alike = [column for column in columns if column.treatment == treatment]
+        array = f"cleaned_{len(cleaned)}"
+        cleaned[array] = F.transform(raw_cells(alike), treatment.clean)
+        named += [f"{array}[{place}] AS {column.name}" for place, column in enumerate(alike)]
+    return firsts.withColumns(cleaned).selectExpr(*by, "state_key AS State_ID", *named)
 
 
 def with_defaults(

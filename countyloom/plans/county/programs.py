@@ -41,8 +41,8 @@ def clean_programs(programs: DataFrame) -> DataFrame:
 
 def coded_programs(programs: DataFrame) -> DataFrame:
     """One clean row per export and program code: the first, if an export repeats the code."""
-    coded = clean_programs(programs).where(f"code != '{NOT_SPECIFIED}'")
-    return first_per_key(coded, ["export_month", "code"], ["row_no"])
+    coded = programs.where(null_if_token("code") != NOT_SPECIFIED)
+    return clean_programs(first_per_key(coded, ["export_month", "code"], ["row_no"]))
 
 
 def current_programs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyloom.catalog import job
 from countyloom.functions.anchors import decode_entities
+from countyloom.functions.columns import constant
 from countyloom.functions.numbers import MONEY, money_amount, plain_number
 from countyloom.functions.text import clean_text, fold_text, null_if_token
 from countyloom.sources.tables import read_for_parsing
@@ -47,47 +48,55 @@ _MONTHS = {"month": 1, "year": 12}
 _DAYS = {"day": 1, "week": 7, "month": 30}
 _PERCENT = {"%": 1, "percent": 1}
 
-# Each quantity as the words before its number, its units, and the words after the unit.
 _AT_MOST = "up to|at most|under|below|no more than|not exceed|not to exceed|capped at|maximum of"
+_NUMBER = r"\d++(?:,\d{3})*+(?:\.\d++)?+"
+
+# Each quantity as the words before its number, its units, and the words after the unit.
 _QUANTITIES = {
-    "cost_share_percent": ("", _PERCENT, r" of (?:\w+ ){0,3}?costs?\b"),
-    "supply_share_percent": ("", _PERCENT, r" of (?:\w+ ){0,3}?(?:supply|sales|load)\b"),
+    "cost_share_percent": ("", _PERCENT, r" of (?:\w++ ){0,3}?costs?\b"),
+    "supply_share_percent": ("", _PERCENT, r" of (?:\w++ ){0,3}?(?:supply|sales|load)\b"),
     "max_system_kw": (rf"\b(?:{_AT_MOST}|smaller than|less than) ", _KILOWATTS, r"\b"),
-    "award_interval_months": (r"\bevery ", _MONTHS, r"\b"),
-    "decision_days": (r"\bwithin ", _DAYS, r"\b"),
+    "award_interval_months": ("every ", _MONTHS, r"\b"),
+    "decision_days": ("within ", _DAYS, r"\b"),
 }
-_NUMBER = r"(?<![\d.,])(\d++(?:,\d{3})*+(?:\.\d++)?)"
-_EXCLUSION = r"(?:n[’']t|not) (?:qualify|eligible)|ineligible|excluded"
-_REQUIREMENT = r"\b(?:must|required?|requires)\b"
+_EXCLUSIONS = ("n’t qualify", "n't qualify", "not qualify", "not eligible", "ineligible", "excluded")
+_REQUIREMENTS = (" must ", " require")
 
 
 def _prose(cell: str) -> Column:
-    """A raw cell as folded text in which tags part words, and `<` as in `< 5 kW` is no tag."""
-    spaced = F.regexp_replace(null_if_token(cell), "</?[A-Za-z][^<>]*+>", " ")
-    return F.coalesce(fold_text(decode_entities(spaced)), F.lit(""))
+    """A raw cell as folded text in which tags part words, and the `<` of `< 5 kW` is no tag."""
+    spaced = F.array(F.regexp_replace(null_if_token(cell), "</?[A-Za-z][^<>]*+>", " "))
+    return F.coalesce(fold_text(F.transform(spaced, decode_entities)[0]), F.lit(""))
+
+
+def _has_any(text: str, cues: Iterable[str]) -> str:
+    return " OR ".join(f"contains({text}, {cue!r})" for cue in cues)
 
 
 def _quantity(before: str, units: Mapping[str, int], after: str) -> Column:
     """The greatest such quantity in the summary, in the first of its units."""
-    pattern = F.lit(f"{before}{_NUMBER} ?({'|'.join(units)})s?{after}")
-    numbers, found_units = (F.regexp_extract_all("summary", pattern, group) for group in (1, 2))
-    factors = F.expr(f"map({', '.join(f'{unit!r}, {factor}' for unit, factor in units.items())})")
+    # Plain substring search is far cheaper than a regex, so it picks the sentences to look into.
+    likely = F.expr(f"array_join(filter(sentences, text -> {_has_any('text', units)}), ' ')")
+    pattern = F.lit(f"{before}({_NUMBER} ?(?:{'|'.join(units)}))s?{after}")
+    factors = constant(units, "map<string,double>")
 
-    def scaled(number: Column, unit: Column) -> Column:
-        return F.translate(number, ",", "").cast("double") * F.element_at(factors, unit)
+    def scaled(phrase: Column) -> Column:
+        number = F.regexp_replace(phrase, r"[^\d.]", "").cast("double")
+        return number * F.element_at(factors, F.regexp_replace(phrase, r"[\d., ]", ""))
 
-    return F.array_max(F.zip_with(numbers, found_units, scaled))
+    return F.array_max(F.transform(F.regexp_extract_all(likely, pattern), scaled))
 
 
 def _mentioned(vocabulary: tuple[str, ...]) -> Column:
-    pattern = F.lit(rf"\b({'|'.join(vocabulary)})s?\b")
-    found = F.regexp_extract_all(F.concat_ws(" ", "name", "summary"), pattern)
-    return F.sort_array(F.array_distinct(found))
+    found = (
+        rf"IF(contains(prose, ' {word}') AND prose RLIKE r' {word}s?\b', '{word}', NULL)"
+        for word in vocabulary
+    )
+    return F.expr(f"array_compact(array({', '.join(found)}))")
 
 
-def _sentences_with(pattern: str) -> Column:
-    sentences = F.split("summary", "(?<=[.!?]) ")
-    return F.array_distinct(F.filter(sentences, lambda sentence: sentence.rlike(pattern)))
+def _sentences_with(cues: Iterable[str]) -> Column:
+    return F.expr(f"array_distinct(filter(sentences, text -> {_has_any('text', cues)}))")
 
 
 def extract_terms(programs: DataFrame) -> DataFrame:
@@ -99,15 +108,19 @@ def extract_terms(programs: DataFrame) -> DataFrame:
         _prose("name").alias("name"),
         _prose("summary").alias("summary"),
         F.lower(clean_text("budget")).alias("budget"),
+    ).selectExpr(
+        "*",
+        "concat(' ', name, ' ', summary) AS prose",
+        r"split(replace(summary, '. ', '.\n'), '\n') AS sentences",
     )
     budget = F.col("budget")
     in_dollars = F.regexp_substr(budget, F.lit(rf"(?=\$){MONEY}"))
-    capped_award = F.regexp_extract("summary", rf"\b(?:{_AT_MOST}) (?=\$)({MONEY})", 1)
+    capped_award = F.regexp_extract("summary", rf"\$(?<=(?:{_AT_MOST}) \$)({MONEY})", 1)
     terms = {
         "sectors": _mentioned(SECTORS),
         "technologies": _mentioned(TECHNOLOGIES),
-        "requirements": _sentences_with(_REQUIREMENT),
-        "exclusions": _sentences_with(_EXCLUSION),
+        "requirements": _sentences_with(_REQUIREMENTS),
+        "exclusions": _sentences_with(_EXCLUSIONS),
         **{name: _quantity(*pattern) for name, pattern in _QUANTITIES.items()},
         "max_award": money_amount(capped_award),
         "budget_amount": F.coalesce(plain_number(budget), money_amount(F.nvl(in_dollars, budget))),
@@ -115,7 +128,7 @@ def extract_terms(programs: DataFrame) -> DataFrame:
         "budget_is_yearly": budget.rlike(r"(?:per |a |/)(?:year|yr)\b|annual"),
         "budget_is_uncapped": budget.rlike(r"\bno (?:cap|limit)\b|unlimited"),
     }
-    return texts.withColumns(terms).drop("name", "summary", "budget")
+    return texts.withColumns(terms).select("row_no", "export_month", "code", *terms)
 
 
 @job

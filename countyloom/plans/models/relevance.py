@@ -57,8 +57,9 @@ def hit_relevance_model(
         words("address").alias("address_words"),
         words(F.concat_ws(" ", "types")).alias("type_words"),
     )
+    judged = hits.join(labels, ["query_id", "place_id"], "left")
     described = (
-        lookup_join(hits.join(labels, ["query_id", "place_id"], "left"), places, ["place_id"])
+        lookup_join(judged, places, ["place_id"], costly=True)
         .withColumns({"query_words": words("query_text"), "name_words": words("name")})
         .withColumn("fold", F.expr(f"int(pmod(query_id, {FOLDS}))"))
     )

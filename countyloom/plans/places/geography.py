@@ -25,7 +25,7 @@ def search_radius_check(spark: SparkSession, data_dir: str) -> DataFrame:
     area = [f"try_element_at(search_params, '{name}') AS {name}" for name in ("location", "radius")]
     records = logged_records(spark, data_dir, keep=area).withColumns(
         {
-            "centre": F.transform(F.split("location", ","), lambda text: plain_number(text)),
+            "centre": F.transform(F.split("location", ","), plain_number),
             "radius": plain_number("radius"),
         }
     )

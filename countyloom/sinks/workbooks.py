@@ -1,7 +1,7 @@
 """Excel workbooks, written by the executors.
 
-Spark renders every row as sheet XML and shuffles it to its workbook, whose size the format limits.
-Python only streams the rendered rows into the ZIP container.
+Spark shuffles each row to its workbook, whose size the format limits, and sorts it into place. The
+task renders Arrow batches as sheet XML and streams them into the ZIP container.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import uuid
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from typing import IO
 from xml.sax.saxutils import escape, quoteattr
@@ -19,9 +19,8 @@ from xml.sax.saxutils import escape, quoteattr
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from countyloom.operators.layout import quoted
 from countyloom.workspace import checkpoint, shuffle_partitions
@@ -31,7 +30,10 @@ SHEET_ROWS = 1_048_575
 CELL_CHARS = 32_767
 
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
+# XML parsers would turn a bare carriage return into a line feed.
+_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 _TEXT_START, _TEXT_END = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
+_RENDER_ROWS = 2_048
 
 # The fixed parts of an XLSX package with a single sheet.
 _XML = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
@@ -99,53 +101,49 @@ def _open_sheet(uri: str, name: str, headers: Sequence[str]) -> Iterator[IO[byte
             sheet.write(b"</sheetData></worksheet>")
 
 
+def _concat(*pieces: pa.Array | str) -> pa.Array:
+    return pc.binary_join_element_wise(*pieces, "")
+
+
+def _cells(column: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """A column's cells as XML, and the characters of text in each. Repeats are rendered once."""
+    encoded = column.dictionary_encode()
+    values = encoded.dictionary.cast(pa.string())
+    if pa.types.is_integer(column.type) or pa.types.is_floating(column.type):
+        cells, lengths = _concat("<c><v>", values, "</v></c>"), pa.nulls(len(values), pa.int32())
+    else:
+        text = pc.replace_substring_regex(values, _FORBIDDEN_IN_XML, "")
+        text = pc.utf8_slice_codeunits(text, 0, CELL_CHARS)
+        lengths = pc.utf8_length(text)
+        # Excel would read `_x0041_` as the letter A, unless its underscore is escaped that way too.
+        text = pc.replace_substring_regex(text, "_(x[0-9A-Fa-f]{4}_)", r"_x005F_\1")
+        for character, entity in _ESCAPES.items():
+            text = pc.replace_substring(text, character, entity)
+        cells = _concat(_TEXT_START, text, _TEXT_END)
+    places = encoded.indices
+    return cells.take(places).fill_null("<c/>"), lengths.take(places).fill_null(0)
+
+
 def _by_workbook(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
         runs = pc.run_end_encode(batch["file_path"])
         ends = runs.run_ends.to_pylist()
-        for path, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield path, batch.slice(start, end - start)
+        for path, first, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            for start in range(first, end, _RENDER_ROWS):
+                yield path, batch.slice(start, min(_RENDER_ROWS, end - start))
 
 
 def _write_partition(
     batches: Iterator[pa.RecordBatch], sheet_name: str, headers: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
+    """Write sorted rows to their workbooks, and pass them on with `_chars` in place of `_cells`."""
     for path, pieces in groupby(_by_workbook(batches), key=lambda piece: piece[0]):
         with _open_sheet(path, sheet_name, headers) as sheet:
             for _, rows in pieces:
-                sheet.write(b"".join(rows["_xml"].to_pylist()))
-                yield rows.drop_columns(["_xml"])
-
-
-def _text_cell(text: str) -> str:
-    # XML parsers would turn a bare carriage return into a line feed.
-    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), (r"\r", "&#13;")):
-        text = f"replace({text}, '{character}', '{entity}')"
-    return f"concat('{_TEXT_START}', {text}, '{_TEXT_END}')"
-
-
-def _render(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add each row's sheet XML and the number of characters in its text cells."""
-    numeric = {field.name for field in rows.schema if isinstance(field.dataType, NumericType)}
-    texts, cells = [], []
-    for name in columns:
-        if name in numeric:
-            cell = f"concat('<c><v>', {quoted(name)}, '</v></c>')"
-        else:
-            cell = _text_cell(f"_texts[{len(texts)}]")
-            texts.append(f"string({quoted(name)})")
-        cells.append(f"coalesce({cell}, '<c/>')")
-    fitted = f"substr(regexp_replace(text, r'{_FORBIDDEN_IN_XML}', ''), 1, {CELL_CHARS})"
-    row = f"""concat('<row r="', _line, '">', {", ".join(cells)}, '</row>')"""
-    # Excel would read `_x0041_` as the letter A, unless its underscore is escaped in the same way.
-    shielded = f"regexp_replace({row}, '_(?=x[0-9A-Fa-f]{{4}}_)', '_x005F_')"
-    return rows.selectExpr(
-        "*", f"transform(array({', '.join(texts)}), text -> {fitted}) AS _texts"
-    ).selectExpr(
-        "*",
-        f"binary({shielded}) AS _xml",
-        "aggregate(_texts, 0L, (sum, text) -> sum + coalesce(length(text), 0)) AS _chars",
-    )
+                cells, lengths = zip(*map(_cells, rows["_cells"].flatten()))
+                lines = _concat('<row r="', rows["_line"].cast(pa.string()), '">', *cells, "</row>")
+                sheet.write(b"".join(lines.cast(pa.binary()).to_pylist()))
+                yield rows.drop_columns("_cells").append_column("_chars", reduce(pc.add, lengths))
 
 
 def write_workbooks(
@@ -168,7 +166,7 @@ def write_workbooks(
     for each `summary` entry of the form `name: (aggregate function, column)`.
     """
     summary = summary or {}
-    labels: list[Column] = [F.url_encode(F.col(name).cast("string")) for name in series]
+    labels = [F.url_encode(F.col(name).cast("string")) for name in series]
     file_name = F.concat_ws("-", F.lit(sheet_name), *labels, F.format_string("%04d", "book_no"))
     placed = rows.selectExpr(
         "*",
@@ -179,14 +177,14 @@ def write_workbooks(
     book = [*series, "book_no", "file_path"]
     summarized = sorted({column for _, column in summary.values()} - set(book))
     ordered = (
-        _render(placed, list(headers))
-        .select(*book, *summarized, "_line", "_chars", "_xml")
+        placed.select(*book, *summarized, "_line", F.struct(*map(quoted, headers)).alias("_cells"))
         .repartition(shuffle_partitions(rows), *series, "book_no")
         .sortWithinPartitions(*series, "book_no", "_line")
     )
     write = partial(_write_partition, sheet_name=sheet_name, headers=list(headers.values()))
+    written = ordered.drop("_cells").withColumn("_chars", F.lit(0)).schema
     manifest = (
-        ordered.mapInArrow(write, ordered.drop("_xml").schema)
+        ordered.mapInArrow(write, written)
         .groupBy(*book)
         .agg(
             F.expr("count(*) AS data_rows"),

@@ -19,6 +19,7 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     # A zone with daylight saving shows up any result that depends on the session's zone.
     settings = {
+        "spark.default.parallelism": "8",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",

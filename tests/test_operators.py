@@ -95,7 +95,8 @@ def test_running_values_carry_across_blocks(spark, by):
 
 def test_a_single_group_is_cut_into_many_blocks(spark):
     rows = spark.range(20_000).selectExpr("'hot' AS key", "id * id AS n")
-    sizes = ordered.with_blocks(rows, ["key"], ["n"]).groupBy("_block").count()
+    blocked, _ = ordered.with_blocks(rows, ["key"], ["n"])
+    sizes = blocked.groupBy("_block").count()
     assert max(size for _, size in rows_of(sizes)) < 4_000
 
 
