@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one over a folder of input tables."""
+"""County masters and business records from the command line."""
 
 from __future__ import annotations
 
@@ -6,9 +6,18 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 
 from countyloom.catalog import all_jobs
+from countyloom.plans.archives.downloads import capture_pages, live_host
+from countyloom.plans.archives.links import EXPORT_MARKER
+from countyloom.plans.county.lookup import read_county_list
+from countyloom.plans.county.publishing import RefreshStopped, refresh_master
+from countyloom.plans.places.matches import NOT_IN_BEST_MATCH, export_matches
+from countyloom.plans.places.search import TOP_HITS, text_queries
 from countyloom.plans.places.service import PlaceService
 from countyloom.session import open_session
 from countyloom.sinks.store import Store
@@ -17,76 +26,131 @@ from countyloom.sources.http import HttpClient
 API_KEY_VARIABLE = "PLACES_API_KEY"
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="countyloom", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+class UsageError(Exception):
+    """The options do not fit the command."""
 
-    run = commands.add_parser("run", help="run a job and show its first rows")
-    run.add_argument("job", choices=all_jobs(), metavar="JOB")
-    run.add_argument("--data", required=True, help="the folder of input tables")
-    run.add_argument("--output", help="the folder to publish to; give it again to resume")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a job option")
-    run.add_argument("--show", type=int, default=10, help="the number of rows to show")
-    run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-
-    live = run.add_argument_group("calling real services instead of their recordings")
-    live.add_argument("--live", action="store_true", help=f"place jobs read ${API_KEY_VARIABLE}")
-    live.add_argument("--rate", type=float, default=10.0, help="requests per second")
-    live.add_argument("--search-url", help="the place service's text search endpoint")
-    live.add_argument("--details-url", help="the place service's details endpoint")
-    return parser
 
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
-def _live_source(parameters: Sequence[str], args: argparse.Namespace) -> dict[str, object]:
-    if "client" in parameters:
-        return {"client": HttpClient(requests_per_second=args.rate)}
-    if "service" not in parameters:
-        raise ValueError(f"{args.job} calls no service")
+
+def _live_service(args: argparse.Namespace) -> PlaceService:
     api_key = os.environ.get(API_KEY_VARIABLE)
     if not (api_key and args.search_url and args.details_url):
-        raise ValueError(f"--live needs --search-url, --details-url and ${API_KEY_VARIABLE}")
-    client = HttpClient(api_key, args.rate)
-    return {"service": PlaceService.live(client, args.search_url, args.details_url)}
+        raise UsageError(f"live calls need --search-url, --details-url and ${API_KEY_VARIABLE}")
+    service = PlaceService.live(HttpClient(api_key, args.rate), args.search_url, args.details_url)
+    return replace(service, retry_failed=args.retry_failed)
+
 
+def _job_options(args: argparse.Namespace) -> dict[str, object]:
+    parameters = inspect.signature(all_jobs()[args.job]).parameters
+    options = {"output_dir": args.output} if "output_dir" in parameters else {}
+    if args.live and "client" in parameters:
+        options["client"] = HttpClient(requests_per_second=args.rate)
+    elif args.live and "service" in parameters:
+        options["service"] = _live_service(args)
+    elif args.live:
+        raise UsageError(f"{args.job} calls no service")
 
-def _job_options(job: Callable, args: argparse.Namespace) -> dict[str, object]:
-    parameters = inspect.signature(job).parameters
-    options = _live_source(list(parameters), args) if args.live else {}
-    if "output_dir" in parameters:
-        options["output_dir"] = args.output
     types = {
         name: type(parameter.default)
         for name, parameter in parameters.items()
         if isinstance(parameter.default, (int, float, str))
     }
-    for setting in args.set:
-        name, _, value = setting.partition("=")
+    for name, value in args.set:
         if name not in types:
-            raise ValueError(f"{args.job} has no option {name}; it has: {', '.join(types) or 'none'}")
+            known = ", ".join(types) or "none"
+            raise UsageError(f"{args.job} has no option {name}; it has: {known}")
         options[name] = types[name](value)
     return options
 
 
+def _report(result: DataFrame, args: argparse.Namespace) -> None:
+    result.show(args.show)
+    if args.output:
+        store = Store(result.sparkSession, args.output)
+        for name in store:
+            print(f"{name}:", *store.folders(name).values())
+
+
+def _list(args: argparse.Namespace) -> None:
+    """list the jobs"""
+    for name, job in all_jobs().items():
+        print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run(args: argparse.Namespace) -> None:
+    """run a job over a folder of input tables"""
+    options = _job_options(args)
+    spark = open_session(args.master)
+    result = all_jobs()[args.job](spark, args.data, **options)
+    if args.output and "output_dir" not in options:
+        result = Store(spark, args.output).replace(args.job, result)
+    _report(result, args)
+
+
+def _refresh(args: argparse.Namespace) -> None:
+    """build the county workbook from a download page and a county list"""
+    spark = open_session(args.master)
+    client = HttpClient(requests_per_second=args.rate)
+    pages, lookup = capture_pages(spark, args.page, client), read_county_list(spark, args.counties)
+    store = Store(spark, args.output)
+    _report(refresh_master(store, pages, lookup, live_host(client), args.marker), args)
+
+
+def _search(args: argparse.Namespace) -> None:
+    """export the businesses that some search texts find"""
+    service = _live_service(args)
+    spark = open_session(args.master)
+    queries = text_queries(spark, args.texts, dict(args.param))
+    top, omit = (1, NOT_IN_BEST_MATCH) if args.best else (TOP_HITS, ())
+    _report(export_matches(Store(spark, args.output), queries, service, top, omit), args)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="countyloom", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+    handlers = {"list": _list, "run": _run, "refresh": _refresh, "search": _search}
+    for name, handler in handlers.items():
+        commands.add_parser(name, help=handler.__doc__).set_defaults(handler=handler)
+    run, refresh, search = (commands.choices[name] for name in ("run", "refresh", "search"))
+    pairs = {"action": "append", "default": [], "type": _pair, "metavar": "NAME=VALUE"}
+
+    run.add_argument("job", choices=all_jobs(), metavar="JOB")
+    run.add_argument("--data", required=True, help="the folder of input tables")
+    run.add_argument("--set", **pairs, help="an option of the job")
+    run.add_argument("--live", action="store_true", help="call services instead of recordings")
+
+    refresh.add_argument("--page", required=True, help="a download page's address or saved HTML")
+    refresh.add_argument("--counties", required=True, help="a county-list CSV file or folder")
+    refresh.add_argument("--marker", default=EXPORT_MARKER, help="what export links contain")
+
+    search.add_argument("texts", nargs="+", metavar="TEXT")
+    search.add_argument("--best", action="store_true", help="only each text's first hit")
+    search.add_argument("--param", **pairs, help="a search parameter, such as radius=500")
+
+    for command in (run, search):
+        command.add_argument("--search-url", help="the place service's text search endpoint")
+        command.add_argument("--details-url", help="the place service's details endpoint")
+        command.add_argument("--retry-failed", action="store_true", help="repeat failed calls")
+    for command in (run, refresh, search):
+        command.add_argument("--output", required=command is not run, help="where to publish")
+        command.add_argument("--rate", type=float, default=10.0, help="live requests per second")
+        command.add_argument("--show", type=int, default=10, help="the number of rows to show")
+        command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    return parser
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "list":
-        for name, job in all_jobs().items():
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
-        return
-
-    job = all_jobs()[args.job]
-    try:
-        options = _job_options(job, args)
-    except ValueError as error:
-        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("countyloom").setLevel(logging.INFO)
-
-    spark = open_session(args.master)
-    result = job(spark, args.data, **options)
-    if args.output and "output_dir" not in options:
-        result = Store(spark, args.output).replace(args.job, result)
-    result.show(args.show)
+    try:
+        args.handler(args)
+    except UsageError as error:
+        parser.error(str(error))
+    except RefreshStopped as stop:
+        parser.exit(1, f"the refresh stopped: {stop}\n")

@@ -35,7 +35,7 @@ def text_fold(key: ColumnOrName) -> Column:
 
 
 def in_fixed_order(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """Lay out `count` rows by their unique `key` alone, so that seeded draws repeat on any cluster."""
+    """Lay out `count` rows by their unique `key` alone, so that seeded draws repeat anywhere."""
     return rows.repartition(1 + count // _ROWS_PER_TASK, key).sortWithinPartitions(key)
 
 

@@ -18,7 +18,7 @@ RANK_ACCURACY = 2_000
 def approximate_quantiles(
     rows: DataFrame, by: Sequence[str], value: str, shares: Mapping[str, float], count: str
 ) -> DataFrame:
-    """Each group's exact row `count`, and a column for each of `shares` from one mergeable sketch."""
+    """Each group's exact row `count`, and a column for each of `shares` from one sketch."""
     wanted = ", ".join(map(str, shares.values()))
     sketch = f"percentile_approx({value}, array({wanted}), {RANK_ACCURACY})"
     return (

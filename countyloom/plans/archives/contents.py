@@ -59,7 +59,7 @@ def archive_extract(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @job
 def archive_state_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each usable archive and state in it, the program, notes and contact a master would show."""
+    """For each usable archive and state, the program, notes and contact a master would show."""
     usable = inspected_downloads(spark, data_dir, "download_id").where("usable")
     archives = usable.select("download_id", keyless_tables().alias("skipped"), "content", "files")
     records = archive_records(archives).where("NOT array_contains(skipped, table_name)")

@@ -3,15 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countyloom.catalog import job
 from countyloom.plans.archives.links import EXPORT_MARKER, listed_exports
 from countyloom.sinks.store import Store
-from countyloom.sources.http import REFUSED, HttpClient, Source, recorded
+from countyloom.sources.csv_content import read_files
+from countyloom.sources.http import REFUSED, SUCCEEDED, HttpClient, Source, recorded
 from countyloom.sources.tables import read_for_parsing, read_table
 from countyloom.workspace import checkpoint, run_together
 
 
+def capture_pages(spark: SparkSession, location: str, client: HttpClient) -> DataFrame:
+    """A download page from its web address, or saved pages from a path, as `archive_pages` rows.
+
+    A page that builds its links with scripts has to be saved from a browser.
+    """
+    if location.startswith(("http://", "https://")):
+        pages = client.send(spark.range(1).select(F.lit(location).alias("url")), "url")
+        pages = pages.selectExpr("url", f"IF({SUCCEEDED}, content, NULL)")
+    else:
+        pages = read_files(spark, location)
+    return checkpoint(
+        pages.toDF("page_url", "content").selectExpr(
+            "xxhash64(page_url) AS page_id",
+            "page_url",
+            "convert_timezone('UTC', localtimestamp()) AS captured_at",
+            "make_valid_utf8(string(content)) AS html",
+        )
+    )
+
+
 def live_host(client: HttpClient) -> Source:
     """A source that downloads each `url`, with answers in the layout of `archive_downloads`."""
 

@@ -81,7 +81,7 @@ def master_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def state_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state: the rows each source has for it, and how many the first-record rule passes over."""
+    """Per state: each source's rows for it, and how many the first-record rule passes over."""
     listed = usable_rows(read_table(spark, data_dir, "county_lookup"))
     exported = newest_records(read_exports(spark, data_dir))
     keys = listed.selectExpr("State_ID AS state_key", "'lookup' AS source").union(

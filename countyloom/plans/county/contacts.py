@@ -25,7 +25,7 @@ def _organization_names(rows: DataFrame, cell: str, name: str) -> DataFrame:
 def administrator_contact_match(
     spark: SparkSession, data_dir: str, max_edits: int = 2
 ) -> DataFrame:
-    """For each program administrator, the contact in its state whose organization is spelt closest."""
+    """For each administrator, the contact in its state whose organization is spelt closest."""
     programs = read_table(spark, data_dir, "programs")
     administrators = (
         _organization_names(programs, "administrator", "administrator")

@@ -106,7 +106,7 @@ def program_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of each program, valid from its first export until the first one without it."""
     months = export_months(read_table(spark, data_dir, "programs"))
     coded = coded_programs(read_for_parsing(spark, data_dir, "programs"))
-    # Only the first and the last export of a version matter; they are adjacent once the rest is gone.
+    # Only a version's first and last export matter; they are adjacent once the rest is gone.
     edges = (
         _beside_neighbours(coded, months)
         .selectExpr("*", "NOT before <=> now AS opens", "NOT after <=> now AS closes")

@@ -120,7 +120,9 @@ def county_master_upsert(
             earlier = each_table(exports, earlier_exports)
             store.replace(MASTER_TABLE, build_master(counties, earlier))
 
-    _, master = run_together(spark, [start_from_last_month, lambda: build_master(counties, exports)])
+    _, master = run_together(
+        spark, [start_from_last_month, lambda: build_master(counties, exports)]
+    )
     report = merge_master(store, master)
     merged = store.read(MASTER_TABLE).select("ID", "State_ID", "FIPS", "Code", "Budget")
     return merged.join(report, "ID")

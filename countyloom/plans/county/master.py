@@ -138,7 +138,10 @@ def with_defaults(
 
 
 def assemble_master(
-    counties: DataFrame, profiles: DataFrame, skipped: Sequence[str] = (), leading: Sequence[str] = ()
+    counties: DataFrame,
+    profiles: DataFrame,
+    skipped: Sequence[str] = (),
+    leading: Sequence[str] = (),
 ) -> DataFrame:
     """Give each numbered county its state's profile; no county is lost or repeated."""
     return with_defaults(lookup_join(counties, profiles, ["State_ID"]), skipped, leading=leading)

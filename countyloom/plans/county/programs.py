@@ -53,9 +53,8 @@ def current_programs(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """One `(fips, county, state_id)` per valid code in a known state: fewer than 100,000 rows."""
     counties = listed_counties(read_table(spark, data_dir, "county_lookup")).where(VALID_FIPS)
-    named = counties.selectExpr("FIPS AS fips", "County AS county", "State_ID AS state_id", "row_no")
-    first = first_per_key(named, ["fips"], ["row_no"]).drop("row_no")
-    return first.where(f"state_id != {UNKNOWN_STATE}")
+    first = first_per_key(counties, ["FIPS"], ["row_no"]).where(f"State_ID != {UNKNOWN_STATE}")
+    return first.selectExpr("FIPS AS fips", "County AS county", "State_ID AS state_id")
 
 
 @job
@@ -92,9 +91,10 @@ def state_budget_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "state_key",
         "budget",
     )
+    keys = ["export_month", "state_key"]
     totals = (
         first_per_key(counted, ["export_month", "code", "uncoded_row"], ["row_no"])
-        .groupingSets([["export_month", "state_key"], ["export_month"]], "export_month", "state_key")
+        .groupingSets([keys, ["export_month"]], *keys)
         .agg(
             F.expr("count(*) AS programs"),
             F.expr("count_if(budget > 0) AS funded"),
@@ -103,7 +103,7 @@ def state_budget_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     months = F.lit(export_months(programs)).cast("array<date>")
-    export_before = "PARTITION BY state_key ORDER BY place RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    preceding = "PARTITION BY state_key ORDER BY place RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
     return totals.withColumn("place", F.array_position(months, F.col("export_month"))).selectExpr(
         "export_month",
         "coalesce(string(state_key), 'ALL') AS scope",
@@ -111,7 +111,7 @@ def state_budget_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "funded",
         "budget_total",
         "budget_max",
-        f"max(budget_total) OVER ({export_before}) AS previous_total",
+        f"max(budget_total) OVER ({preceding}) AS previous_total",
     )
 
 

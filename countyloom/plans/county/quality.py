@@ -86,7 +86,7 @@ def county_fips_repair(spark: SparkSession, data_dir: str, max_edits: int = 2) -
     The closest name wins, and among equally close ones the code that most rows carry.
     """
     counties = checkpoint(numbered_counties(read_table(spark, data_dir, "county_lookup")))
-    uncoded = counties.where(f"County != '' AND NOT {VALID_FIPS}").select("ID", "State_ID", "County")
+    uncoded = counties.where(f"County != '' AND NOT {VALID_FIPS}")
     known = code_readings(counties).toDF("suggested_fips", "State_ID", "matched_county", "support")
     suggestions = closest_match(
         uncoded,

@@ -14,10 +14,10 @@ from countyloom.functions.sql import (
     verbatim,
     whole,
 )
+from countyloom.plans.county.history import TRACKED
 
 _STATE_KEY = f"coalesce({whole('state_id')}, -1)"
 _VALID_FIPS = r"coalesce(regexp_full_match(FIPS, '\d{5}') AND FIPS != '00000', false)"
-_TRACKED = ("state_key", "name", "summary", "websiteurl", "administrator", "fundingsource", "budget")
 
 
 def _newest(table: str) -> str:
@@ -76,7 +76,8 @@ _SOURCES = {"p": "programs", "i": "state_info", "c": "contacts"}
 def _joined(columns: str, rows: str = "{table}") -> str:
     joins = " ".join(f"LEFT JOIN {name} ON {name}.state_key = l.State_ID" for name in _SOURCES)
     firsts = {
-        name: _first_per_state(_newest(rows.format(table=table))) for name, table in _SOURCES.items()
+        name: _first_per_state(_newest(rows.format(table=table)))
+        for name, table in _SOURCES.items()
     }
     return select(f"SELECT {columns} FROM l {joins}", l=COUNTY_LOOKUP_LOAD, **firsts)
 
@@ -108,10 +109,10 @@ _DELIVERED = {
 
 def _column_profile(position: int, name: str) -> str:
     kind = {"ID": "bigint", "State_ID": "bigint", "Budget": "double"}.get(name, "string")
-    default = {"bigint": "false", "double": f"{name} = 0"}.get(kind, f"{name} IN ('', 'Not Specified')")
+    defaults = {"bigint": "NULL", "double": "0", "string": "'', 'Not Specified'"}[kind]
     return f"""SELECT '{name}' AS column_name, {position} AS column_no, '{kind}' AS data_type,
         count(joined_{name}) AS joined_non_null, count(*) - count({name}) AS final_nulls,
-        count(*) FILTER ({default}) AS final_defaults FROM master"""
+        count(*) FILTER ({name} IN ({defaults})) AS final_defaults FROM master"""
 
 
 MASTER_NULL_PROFILE = select(
@@ -195,7 +196,8 @@ FIPS_CONFLICTS = f"""
 
 def _edits(first: str, second: str) -> str:
     # DuckDB counts edits in bytes, so the characters of the two texts are first given one each.
-    letters = f"array_to_string(list_sort(list_distinct(string_split({first} || {second}, ''))), '')"
+    used = f"list_sort(list_distinct(string_split({first} || {second}, '')))"
+    letters = f"array_to_string({used}, '')"
     codes = "array_to_string(list_transform(range(1, 128), lambda code: chr(code::INT)), '')"
     narrowed = (f"translate({text}, {letters}, {codes})" for text in (first, second))
     return f"""(CASE WHEN strlen({first} || {second}) = length({first} || {second})
@@ -249,7 +251,8 @@ BUDGET_TEXT_AMOUNTS = select(
 STATE_BUDGET_ROLLUP = select(
     """SELECT totals.*, before.budget_total AS previous_total
     FROM totals JOIN exports USING (export_month)
-    LEFT JOIN totals before ON before.export_month = export_before AND before.scope = totals.scope""",
+    LEFT JOIN totals before
+        ON before.export_month = export_before AND before.scope = totals.scope""",
     exports=_EXPORTS,
     counted=f"""FROM ({PROGRAMS_CLEAN}) WHERE code = 'Not Specified'
         UNION ALL FROM ({_CODED_PROGRAMS})""",
@@ -273,7 +276,7 @@ PROGRAM_EXPORT_MERGE = select(
         coalesce(new.code, old.code) AS code,
         CASE WHEN old.code IS NULL THEN 'insert' WHEN new.code IS NULL THEN 'delete'
             ELSE 'update' END AS action,
-        {_differences(_TRACKED)} AS changed_columns,
+        {_differences(TRACKED)} AS changed_columns,
         old.budget AS old_budget, new.budget AS new_budget
     FROM old FULL JOIN new ON old.code = new.code AND old.export_after = new.export_month
     WHERE action != 'update' OR changed_columns != ''""",

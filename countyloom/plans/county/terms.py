@@ -59,7 +59,7 @@ _QUANTITIES = {
     "award_interval_months": ("every ", _MONTHS, r"\b"),
     "decision_days": ("within ", _DAYS, r"\b"),
 }
-_EXCLUSIONS = ("n’t qualify", "n't qualify", "not qualify", "not eligible", "ineligible", "excluded")
+_EXCLUSIONS = ("’t qualify", "'t qualify", "not qualify", "not eligible", "ineligible", "excluded")
 _REQUIREMENTS = (" must ", " require")
 
 

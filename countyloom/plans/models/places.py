@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +22,9 @@ from countyloom.plans.places.directory import PRIMARY_TYPE, current_places
 from countyloom.sinks.store import Store
 from countyloom.workspace import checkpoint
 
+# The most types that a model tells apart; the service has about a hundred.
+_MODEL_TYPES = 1_000
+
 _CLOSURE_SIGNALS = {
     "has_rating": "int(rating IS NOT NULL)",
     "stars": "IF(rating BETWEEN 0 AND 5, rating - 4, 0)",
@@ -36,7 +39,7 @@ _CLOSURE_SIGNALS = {
 def place_closure_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score how much each business resembles the permanently closed ones, to flag doubtful leads."""
+    """Score how much each business resembles permanently closed ones, to flag doubtful leads."""
     label = "CASE business_status WHEN 'CLOSED_PERMANENTLY' THEN 1 WHEN 'OPERATIONAL' THEN 0 END"
     places = current_places(spark, data_dir).selectExpr(
         "place_id",
@@ -52,10 +55,10 @@ def place_closure_model(
 
 
 def _fit_types(examples: DataFrame) -> PipelineModel:
-    indexer = StringIndexer(inputCol="label", outputCol="type_no", stringOrderType="alphabetAsc")
-    numbering = indexer.fit(examples)
+    types = common_terms(examples.selectExpr("array(label) AS terms"), _MODEL_TYPES, min_rows=1)
+    numbering = StringIndexerModel.from_labels(types, "label", "type_no", handleInvalid="skip")
     bayes = NaiveBayes(labelCol="type_no", smoothing=0.1).fit(numbering.transform(examples))
-    naming = IndexToString(inputCol="prediction", outputCol="held_out", labels=numbering.labels)
+    naming = IndexToString(inputCol="prediction", outputCol="held_out", labels=types)
     return PipelineModel([bayes, naming])
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -13,21 +16,11 @@ from countyloom.operators.learning import DECIMALS, in_fixed_order
 from countyloom.plans.places.geography import located_places
 from countyloom.workspace import checkpoint, measured
 
-
-def territory_centres(places: DataFrame, size: int, territories: int) -> list[list[float]]:
-    """The k-means centres of `size` places as `[lat, lng]`, from south to north."""
-    points = in_fixed_order(places, "place_id", size)
-    points = points.select(array_to_vector(F.array("lat", "lng")).alias("features"))
-    model = KMeans(k=territories, seed=1, tol=0.01, maxIter=500).fit(points)
-    return sorted(centre.round(DECIMALS).tolist() for centre in model.clusterCenters())
+# A centre lies at most this many degrees from the mean of its places.
+_CENTRE_TOLERANCE = 0.05
 
 
-@job
-def place_territories(spark: SparkSession, data_dir: str, territories: int = 20) -> DataFrame:
-    """Assign each located business to the nearest of twenty centres, measured in plain degrees."""
-    places = located_places(spark, data_dir).select("place_id", "lat", "lng")
-    places, size = measured(places, checkpoint, F.count("*"))
-    centres = territory_centres(places, size, territories) if size else []
+def _assign(places: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     nearest = """array_min(transform(centres, (centre, index) -> struct(
         pow(lat - centre[0], 2) + pow(lng - centre[1], 2) AS distance,
         index + 1 AS territory, centre[0] AS centre_lat, centre[1] AS centre_lng)))"""
@@ -36,3 +29,30 @@ def place_territories(spark: SparkSession, data_dir: str, territories: int = 20)
         .selectExpr(*places.columns, f"inline(array({nearest}))")
         .drop("distance")
     )
+
+
+def with_territories(places: DataFrame, territories: int) -> DataFrame:
+    """Add to `(place_id, lat, lng)` the nearest k-means centre, numbered from south to north."""
+    places, size = measured(places, checkpoint, F.count("*"))
+    if not size:
+        return _assign(places, [])
+    points = in_fixed_order(places, "place_id", size)
+    points = points.select(array_to_vector(F.array("lat", "lng")).alias("features"))
+    model = KMeans(k=territories, seed=1, tol=_CENTRE_TOLERANCE / 2, maxIter=500).fit(points)
+
+    # The last move of the centres may have handed places over, so the means are checked once more.
+    means = model.clusterCenters()
+    while True:
+        centres = sorted([round(float(value), DECIMALS) for value in mean] for mean in means)
+        assigned = _assign(places, centres)
+        found = assigned.groupBy("centre_lat", "centre_lng").avg("lat", "lng").collect()
+        if all(math.dist(row[:2], row[2:]) <= _CENTRE_TOLERANCE for row in found):
+            return assigned
+        means = [row[2:] for row in found]
+
+
+@job
+def place_territories(spark: SparkSession, data_dir: str, territories: int = 20) -> DataFrame:
+    """Assign each located business to the nearest of twenty centres, measured in plain degrees."""
+    places = located_places(spark, data_dir).select("place_id", "lat", "lng")
+    return with_territories(places, territories)

@@ -80,7 +80,7 @@ def with_status(calls: DataFrame, payload: str | None = None) -> DataFrame:
 
 
 def both_logs(read: Callable[[str], DataFrame]) -> DataFrame:
-    """The search and the details log in one, told apart by `endpoint`; `read` opens each by name."""
+    """The search and details logs in one, told apart by `endpoint`; `read` opens each by name."""
     logs = (
         read(table).selectExpr(
             f"'{endpoint}' AS endpoint",

@@ -75,7 +75,7 @@ def place_details_fetch(
     output_dir: str | None = None,
     service: PlaceService | None = None,
 ) -> DataFrame:
-    """Look up each place among the top hits once, however often it was found, and store the answers.
+    """Look up each place among the top hits once, however often found, and store the answers.
 
     Without a `service` the call logs answer.
     """

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyloom.catalog import job
-from countyloom.functions.times import epoch_micros
 from countyloom.plans.places.details import PLACE_FIELDS, logged_observations, observations
 from countyloom.sinks.store import Store
 from countyloom.sources.tables import read_for_parsing, read_table
@@ -91,13 +90,12 @@ def place_directory_upsert(
     """
     store = Store.open(spark, output_dir, "place_directory_upsert")
     log = read_table(spark, data_dir, "details_calls")
-    first, last = log.select(*(epoch_micros(end("logged_at")) for end in (F.min, F.max))).first()
-    start, span = first or 0, (last or 0) - (first or 0) + 1
-    epoch = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-    bounds = [
-        f"{epoch} + INTERVAL {start + span * load // loads} MICROSECONDS" for load in range(loads + 1)
-    ]
-    calls = read_for_parsing(spark, data_dir, "details_calls")
-    for since, until in zip(bounds, bounds[1:]):
-        merge_calls(store, calls.where(f"logged_at >= {since} AND logged_at < {until}"))
+    first, last = log.agg(F.min("logged_at"), F.max("logged_at")).first()
+    cuts = [first + (last - first) * load / loads for load in range(1, loads)] if first else []
+    remaining = read_for_parsing(spark, data_dir, "details_calls")
+    for cut in cuts:
+        arrived = f"logged_at <= TIMESTAMP_NTZ '{cut}'"
+        merge_calls(store, remaining.where(arrived))
+        remaining = remaining.where(f"NOT {arrived}")
+    merge_calls(store, remaining)
     return stored_directory(store)

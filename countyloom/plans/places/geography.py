@@ -48,7 +48,7 @@ def search_radius_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_competitors(
     spark: SparkSession, data_dir: str, count: int = 3, within_m: float = 5_000.0
 ) -> DataFrame:
-    """The three nearest operating businesses of the same type, within 5 km of each such business."""
+    """For each operating business, the three nearest of the same type within 5 km."""
     operating = located_places(spark, data_dir).where("business_status = 'OPERATIONAL'")
     points = operating.selectExpr("place_id AS id", f"{PRIMARY_TYPE} AS trade", "lat", "lng")
     nearest = nearest_neighbours(points.where("trade IS NOT NULL"), ["trade"], count, within_m)

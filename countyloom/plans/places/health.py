@@ -84,6 +84,8 @@ def api_outage_periods(spark: SparkSession, data_dir: str, min_calls: int = 5) -
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail latency per endpoint and day, failed calls included."""
     calls = both_logs(partial(read_table, spark, data_dir)).where("elapsed_ms IS NOT NULL")
-    timed = calls.selectExpr("endpoint", "call_id", "date(called_at) AS day", "elapsed_ms").distinct()
+    timed = calls.selectExpr("endpoint", "call_id", "date(called_at) AS day", "elapsed_ms")
     shares = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-    return approximate_quantiles(timed, ["endpoint", "day"], "elapsed_ms", shares, count="calls")
+    return approximate_quantiles(
+        timed.distinct(), ["endpoint", "day"], "elapsed_ms", shares, count="calls"
+    )

@@ -15,7 +15,7 @@ from countyloom.workspace import checkpoint
 
 @job
 def place_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per business type: how many places there are, how many closed or reachable, and their ratings.
+    """Per business type: the number of places, of closed and reachable ones, and their ratings.
 
     A place counts under each of its types, or under `N/A` if it has none.
     """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +22,14 @@ HAS_ID = "place_id != ''"
 _RESULTS = "results: array<struct<place_id: string, name: string>>"
 
 
+def text_queries(spark: SparkSession, texts: Sequence[str], params: Mapping[str, str]) -> DataFrame:
+    """Queries typed by hand. Their ids follow from their content, so stored answers are reused."""
+    rows = [(text, dict(params)) for text in dict.fromkeys(texts)]
+    queries = spark.createDataFrame(rows, "query_text string, search_params map<string,string>")
+    content = "query_text, array_sort(map_entries(search_params))"
+    return queries.selectExpr(f"xxhash64({content}) AS query_id", "*")
+
+
 def successful_searches(calls: DataFrame) -> DataFrame:
     """The search calls with status OK, repeated log rows included, with their `results`."""
     return with_status(calls, _RESULTS).where("status = 'OK'").selectExpr("*", "reply.results")

@@ -88,6 +88,9 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
     def folders(self, name: str) -> dict[str, str]:
         """The folders that now make up a table, by part name."""
         parts = self._tables[name].parts if name in self else {}
@@ -144,10 +147,13 @@ class Commit:
         self.progress = progress
         self.writes: list[tuple[str, _Table, bool]] = []
 
+    def _unused_name(self) -> str:
+        return f"{self.store.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+
     def _write(
         self, name: str, rows: DataFrame, part: str | None = None, keys: Sequence[str] = ()
     ) -> tuple[DataFrame, _Table]:
-        token = f"{self.store.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        token = self._unused_name()
         written = stage(rows, f"{self.store.root}/{name}/{token}")
         schema = StructType([column for column in written.schema if column.name != DELETED])
         return written, _Table({part or token: f"{name}/{token}"}, schema.jsonValue(), list(keys))
@@ -178,6 +184,6 @@ class Commit:
 
     def new_folder(self, name: str) -> str:
         """A folder for files of another format, which replaces the earlier one of that name."""
-        token = f"{self.store.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        token = self._unused_name()
         self.writes.append((name, _Table({token: f"{name}/{token}"}), False))
         return f"{self.store.root}/{name}/{token}"

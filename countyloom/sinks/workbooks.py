@@ -11,8 +11,8 @@ import uuid
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
-from functools import partial, reduce
-from itertools import groupby
+from functools import partial
+from itertools import chain, groupby
 from typing import IO
 from xml.sax.saxutils import escape, quoteattr
 
@@ -21,10 +21,13 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from countyloom.operators.layout import quoted
 from countyloom.workspace import checkpoint, shuffle_partitions
 
+Summary = Mapping[str, tuple[str, str]]
+
 # The limits of a sheet: rows below the header, and characters in a cell.
 SHEET_ROWS = 1_048_575
 CELL_CHARS = 32_767
@@ -35,6 +38,10 @@ _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 _TEXT_START, _TEXT_END = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
 _RENDER_ROWS = 2_048
 
+# Older spreadsheet programs cannot open ZIP64, which has to be chosen before a sheet is written. It
+# is used only for sheets whose XML outgrows this size.
+_PLAIN_ZIP_BYTES = 128 * 1024 * 1024
+
 # The fixed parts of an XLSX package with a single sheet.
 _XML = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -76,52 +83,49 @@ def _whole_file(uri: str) -> Iterator[IO[bytes]]:
         raise
 
 
-@contextmanager
-def _open_sheet(uri: str, name: str, headers: Sequence[str]) -> Iterator[IO[bytes]]:
-    """A workbook whose only sheet is ready for the rows below its header."""
+def _write_workbook(uri: str, sheet_name: str, rows: Iterator[bytes]) -> None:
+    """Write a workbook whose only sheet has these pieces of row XML."""
     parts = {
         "[Content_Types].xml": _CONTENT_TYPES,
         "_rels/.rels": _RELATIONSHIP.format(kind="officeDocument", target="xl/workbook.xml"),
-        "xl/workbook.xml": _WORKBOOK.format(name=quoteattr(name)),
+        "xl/workbook.xml": _WORKBOOK.format(name=quoteattr(sheet_name)),
         "xl/_rels/workbook.xml.rels": _RELATIONSHIP.format(
             kind="worksheet", target=_SHEET_PART.removeprefix("xl/")
         ),
     }
-    header = "".join(_TEXT_START + escape(text) + _TEXT_END for text in headers)
+    start = bytearray(f'{_XML}<worksheet xmlns="{_SPREADSHEET}"><sheetData>'.encode())
+    while len(start) < _PLAIN_ZIP_BYTES and (piece := next(rows, None)):
+        start += piece
     with (
         _whole_file(uri) as stream,
         zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package,
     ):
         for part, content in parts.items():
             package.writestr(part, _XML + content)
-        with package.open(_SHEET_PART, "w", force_zip64=True) as sheet:
-            sheet.write(f'{_XML}<worksheet xmlns="{_SPREADSHEET}"><sheetData>'.encode())
-            sheet.write(f'<row r="1">{header}</row>'.encode())
-            yield sheet
-            sheet.write(b"</sheetData></worksheet>")
+        with package.open(_SHEET_PART, "w", force_zip64=len(start) >= _PLAIN_ZIP_BYTES) as sheet:
+            sheet.writelines(chain([start], rows, [b"</sheetData></worksheet>"]))
 
 
 def _concat(*pieces: pa.Array | str) -> pa.Array:
     return pc.binary_join_element_wise(*pieces, "")
 
 
-def _cells(column: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """A column's cells as XML, and the characters of text in each. Repeats are rendered once."""
+def _cells(column: pa.Array) -> tuple[pa.Array, int]:
+    """A column's cells as XML, and the characters of text in them. Repeats are rendered once."""
     encoded = column.dictionary_encode()
     values = encoded.dictionary.cast(pa.string())
     if pa.types.is_integer(column.type) or pa.types.is_floating(column.type):
-        cells, lengths = _concat("<c><v>", values, "</v></c>"), pa.nulls(len(values), pa.int32())
+        cells, characters = _concat("<c><v>", values, "</v></c>"), 0
     else:
         text = pc.replace_substring_regex(values, _FORBIDDEN_IN_XML, "")
         text = pc.utf8_slice_codeunits(text, 0, CELL_CHARS)
-        lengths = pc.utf8_length(text)
+        characters = pc.sum(pc.utf8_length(text).take(encoded.indices), min_count=0).as_py()
         # Excel would read `_x0041_` as the letter A, unless its underscore is escaped that way too.
         text = pc.replace_substring_regex(text, "_(x[0-9A-Fa-f]{4}_)", r"_x005F_\1")
         for character, entity in _ESCAPES.items():
             text = pc.replace_substring(text, character, entity)
         cells = _concat(_TEXT_START, text, _TEXT_END)
-    places = encoded.indices
-    return cells.take(places).fill_null("<c/>"), lengths.take(places).fill_null(0)
+    return cells.take(encoded.indices).fill_null("<c/>"), characters
 
 
 def _by_workbook(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
@@ -133,17 +137,37 @@ def _by_workbook(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Re
                 yield path, batch.slice(start, min(_RENDER_ROWS, end - start))
 
 
+def _render(rows: pa.RecordBatch, summary: Summary) -> tuple[bytes, dict]:
+    """Some rows of a workbook as sheet XML, and their share of its manifest entry."""
+    cells, lengths = zip(*map(_cells, rows["_cells"].flatten()))
+    lines = _concat('<row r="', rows["_line"].cast(pa.string()), '">', *cells, "</row>")
+    (share,) = rows.drop_columns("_cells").slice(0, 1).to_pylist()
+    share |= {"data_rows": len(rows), "text_chars": sum(lengths)}
+    for name, (how, column) in summary.items():
+        share[name] = pc.call_function(how, [rows[column]]).as_py()
+    return b"".join(lines.cast(pa.binary()).to_pylist()), share
+
+
 def _write_partition(
-    batches: Iterator[pa.RecordBatch], sheet_name: str, headers: Sequence[str]
+    batches: Iterator[pa.RecordBatch],
+    sheet_name: str,
+    headings: Sequence[str],
+    summary: Summary,
+    manifest: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
-    """Write sorted rows to their workbooks, and pass them on with `_chars` in place of `_cells`."""
+    header = "".join(_TEXT_START + escape(text) + _TEXT_END for text in headings)
+    shares = []
+
+    def sheet_rows(pieces: Iterator[tuple[str, pa.RecordBatch]]) -> Iterator[bytes]:
+        yield f'<row r="1">{header}</row>'.encode()
+        for _, rows in pieces:
+            xml, share = _render(rows, summary)
+            shares.append(share)
+            yield xml
+
     for path, pieces in groupby(_by_workbook(batches), key=lambda piece: piece[0]):
-        with _open_sheet(path, sheet_name, headers) as sheet:
-            for _, rows in pieces:
-                cells, lengths = zip(*map(_cells, rows["_cells"].flatten()))
-                lines = _concat('<row r="', rows["_line"].cast(pa.string()), '">', *cells, "</row>")
-                sheet.write(b"".join(lines.cast(pa.binary()).to_pylist()))
-                yield rows.drop_columns("_cells").append_column("_chars", reduce(pc.add, lengths))
+        _write_workbook(path, sheet_name, sheet_rows(pieces))
+    yield pa.RecordBatch.from_pylist(shares, manifest)
 
 
 def write_workbooks(
@@ -153,7 +177,7 @@ def write_workbooks(
     headers: Mapping[str, str],
     position: str,
     series: Sequence[str] = (),
-    summary: Mapping[str, tuple[str, str]] | None = None,
+    summary: Summary | None = None,
     sheet_rows: int = SHEET_ROWS,
 ) -> DataFrame:
     """Write one series of workbooks for each value of `series`, and return their manifest.
@@ -163,7 +187,7 @@ def write_workbooks(
     text, never a formula, without the characters XML forbids and cut to what a cell holds.
 
     The manifest has the series, `book_no`, `file_path`, `data_rows` and `text_chars`, and a column
-    for each `summary` entry of the form `name: (aggregate function, column)`.
+    for each `summary` entry of the form `name: (how, column)`, by `min`, `max` or `sum`.
     """
     summary = summary or {}
     labels = [F.url_encode(F.col(name).cast("string")) for name in series]
@@ -181,15 +205,15 @@ def write_workbooks(
         .repartition(shuffle_partitions(rows), *series, "book_no")
         .sortWithinPartitions(*series, "book_no", "_line")
     )
-    write = partial(_write_partition, sheet_name=sheet_name, headers=list(headers.values()))
-    written = ordered.drop("_cells").withColumn("_chars", F.lit(0)).schema
-    manifest = (
-        ordered.mapInArrow(write, written)
-        .groupBy(*book)
-        .agg(
-            F.expr("count(*) AS data_rows"),
-            F.expr("sum(_chars) AS text_chars"),
-            *(F.expr(f"{how}({column}) AS {name}") for name, (how, column) in summary.items()),
-        )
+    totals = {"data_rows": ("sum", "0L"), "text_chars": ("sum", "0L"), **summary}
+    layout = ordered.selectExpr(*book, *(f"{of} AS {name}" for name, (_, of) in totals.items()))
+    write = partial(
+        _write_partition,
+        sheet_name=sheet_name,
+        headings=list(headers.values()),
+        summary=summary,
+        manifest=to_arrow_schema(layout.schema),
     )
-    return checkpoint(manifest)
+    shares = ordered.mapInArrow(write, layout.schema)
+    combined = (F.expr(f"{how}({name}) AS {name}") for name, (how, _) in totals.items())
+    return checkpoint(shares.groupBy(*book).agg(*combined))

@@ -7,6 +7,7 @@ with `failure` or `http_status` saying what went wrong.
 
 from __future__ import annotations
 
+import math
 import socket
 import time
 import urllib.request
@@ -19,10 +20,13 @@ from urllib.parse import quote, quote_plus, urlencode
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from countyloom.operators.ranking import last_per_key
 from countyloom.sinks.store import Store
+from countyloom.workspace import checkpoint, measured
 
 Source = Callable[[DataFrame], DataFrame]
 
@@ -30,8 +34,6 @@ Source = Callable[[DataFrame], DataFrame]
 REFUSED = "coalesce(http_status BETWEEN 400 AND 599, false)"
 SUCCEEDED = f"(failure IS NULL AND NOT {REFUSED})"
 
-_ANSWER_COLUMNS = """called_at timestamp_ntz, elapsed_ms int, http_status int, failure string,
-    error_text string, content binary"""
 _ANSWER = pa.schema(
     {
         "called_at": pa.timestamp("us"),
@@ -124,16 +126,34 @@ class HttpClient:
                     row = pa.RecordBatch.from_pylist([answer], _ANSWER)
                     yield row.add_column(0, key, batch[key].slice(place, 1))
 
-        schema = StructType([requests.schema[key], *StructType.fromDDL(_ANSWER_COLUMNS)])
+        answer_fields = from_arrow_schema(_ANSWER, prefer_timestamp_ntz=True)
+        schema = StructType([requests.schema[key], *answer_fields])
         return requests.repartition(self.connections, key).mapInArrow(call, schema)
 
 
 def fetch_missing(
-    store: Store, table: str, requests: DataFrame, key: str, source: Source
+    store: Store,
+    table: str,
+    requests: DataFrame,
+    key: str,
+    source: Source,
+    per_commit: int | None = None,
+    retry_failed: bool = False,
 ) -> DataFrame:
-    """Send the requests whose key `table` lacks, add their answers to it, and return all of it."""
+    """Send the requests whose key `table` lacks, add their answers to it, and return all of it.
+
+    With `per_commit`, answers are committed in slices of about that many, which is all that an
+    interrupted run can lose. With `retry_failed`, transport and HTTP failures count as lacking.
+    """
     if table in store:
-        requests = requests.join(store.read(table), key, "left_anti")
-    with store.commit() as commit:
-        commit.append(table, source(requests))
+        answered = store.read(table).where(SUCCEEDED if retry_failed else "true")
+        requests = requests.join(answered, key, "left_anti")
+    slices = [requests]
+    if per_commit:
+        requests, size = measured(requests, checkpoint, F.count("*"))
+        count = max(1, math.ceil(size / per_commit))
+        slices = [requests.where(f"pmod(xxhash64({key}), {count}) = {n}") for n in range(count)]
+    for pending in slices:
+        with store.commit() as commit:
+            commit.upsert(table, source(pending), [key])
     return store.read(table)

@@ -22,7 +22,7 @@ _RECORD_COUNTS = ("program_records", "info_records", "contact_records")
 
 
 def follow_pages(pages: DataFrame, store: Store, marker: str = EXPORT_MARKER) -> Follower:
-    """Keep `latest_exports`: each publisher's newest export, and the capture that first showed it."""
+    """Keep `latest_exports`: each publisher's newest export and the capture first showing it."""
     sighting = "struct(link.export_month, link.url, page_id, captured_at AS first_seen)"
     precedence = "nvl2(link, struct(-unix_date(link.export_month), captured_at, page_id), NULL)"
     publishers = (

@@ -116,7 +116,9 @@ def follow_closures(details_calls: DataFrame, store: Store) -> Follower:
         reopened = F.isnull("closed_since")
         commit.upsert("closures", verdicts.withColumn(DELETED, reopened), ["place_id"])
 
-    stamped = statuses.selectExpr("place_id", "business_status", "struct(called_at, call_id) AS seen")
+    stamped = statuses.selectExpr(
+        "place_id", "business_status", "struct(called_at, call_id) AS seen"
+    )
     return Follower(stamped, store, apply)
 
 

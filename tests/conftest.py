@@ -51,7 +51,7 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """The sample tables, and then the made-up awkward ones."""
     return request.getfixturevalue(f"{request.param}_dir")

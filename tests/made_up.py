@@ -32,7 +32,7 @@ STATE_IDS = [
 ]
 TEXTS = [
     *["plain", "<p>a &amp; b</p>\n<p>c</p>", "x < 5 and y > 2", "a < b", "<b> nan </b>", "finance"],
-    *[" padded ", "\x1ctab\t", 'say "hi", \\', "two\r\nlines", "=1+1", "bell\x07 🔋"],
+    *["\u00a0padded\u2003", "\x1ctab\t", 'say "hi", \\', "two\r\nlines", "=1+1", "bell\x07 🔋"],
     *["02134", "N/A", " N/A", "nan", "Not Specified", "<br>", "", None],
 ]
 COUNTIES = [
@@ -58,7 +58,12 @@ CELLS = {
     "organization_name": OFFICES,
     "phone": [*PHONES, *(f"100-555-02{number:02d}" for number in range(8))],
     "last_name": ["Dral", "DRAL ", "Vell", "Tor", "", None],
-    "email": [*(f"p{number}@post.example" for number in range(90)), "P1@POST.example", "none", None],
+    "email": [
+        *(f"p{number}@post.example" for number in range(90)),
+        "P1@POST.example",
+        "none",
+        None,
+    ],
 }
 
 
@@ -79,13 +84,13 @@ def csv_bytes(header: Sequence[str], records: Iterable[Sequence[str | None]] = (
     return text.getvalue().encode()
 
 
-def zip_bytes(members: Mapping[str, bytes | None]) -> bytes:
-    """An uncompressed archive of the members that are not `None`."""
+def zip_bytes(members: Mapping[str, bytes | None], method: int = zipfile.ZIP_STORED) -> bytes:
+    """An archive of the members that are not `None`."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, data in members.items():
             if data is not None:
-                archive.writestr(zipfile.ZipInfo(name), data)
+                archive.writestr(zipfile.ZipInfo(name), data, method)
     return content.getvalue()
 
 
@@ -130,7 +135,9 @@ def _landed(chance: random.Random, table: ExportTable, months: Sequence[int]) ->
                 name = chance.choice(table.columns)
                 record[name] = chance.choice(CELLS.get(name, TEXTS))
             if chance.random() < 0.75:
-                rows.append(record | {"row_no": next(numbers), "export_month": date(2025, month, 1)})
+                rows.append(
+                    record | {"row_no": next(numbers), "export_month": date(2025, month, 1)}
+                )
     return rows
 
 
@@ -220,7 +227,7 @@ def _downloads(chance: random.Random, urls: Sequence[str]) -> list[dict]:
 
 
 def _queries(chance: random.Random) -> list[dict]:
-    texts = ["cafes in Tor", " CAFES in  tor\n", "cafés in tor", "banks", "\t", "", None]
+    texts = ["cafes in Tor", " CAFES\u00a0in  tor\n", "cafés in tor", "banks", "\t", "", None]
     locations = ["47.1,-106.5", " 47.1 , -1.065e2 ", "0,180", "91,0", "1,2,3", "x,1", "", None]
     return [
         {
@@ -250,16 +257,20 @@ def _result(chance: random.Random, place_id: str, ids: Sequence[str]) -> dict:
     statuses = ["OPERATIONAL"] * 4 + ["CLOSED_TEMPORARILY", "CLOSED_PERMANENTLY", "", None]
     fields = {
         "place_id": place_id if chance.random() < 0.75 else chance.choice(ids[:12]),
-        "name": chance.choice([f"Shop {place_id}", 'The "Tor" Café', " the  \"tor\" café", "", None]),
+        "name": chance.choice(
+            [f"Shop {place_id}", 'The "Tor" Café', " the  \"tor\" café", "", None]
+        ),
         "formatted_address": chance.choice(
-            ["1 Main St, Tor, Velmia, 01001", "Tor, KESK ,2", "Tor, Velmia", "a, ,b", None]
+            ["1 Main St, Tor, Velmia, 01001", "Tor,\u00a0KESK ,2", "Tor, Velmia", "a, ,b", None]
         ),
         "formatted_phone_number": chance.choice(CELLS["phone"] + [None] * 20),
         "website": chance.choice(["https://tor.example/?key=public", " two\r\nlines\\", "", None]),
         "rating": chance.choice([4, 4.5, 3.25, 0.0005, None]),
         "user_ratings_total": chance.choice([0, 9, 10, 10, 250, None]),
         "business_status": chance.choice(statuses),
-        "types": chance.choice([["cafe", "food", "cafe"], ["cafe"], ["bank"], [None, "x"], [], None]),
+        "types": chance.choice(
+            [["cafe", "food", "cafe"], ["cafe"], ["bank"], [None, "x"], [], None]
+        ),
         "geometry": chance.choice([{"location": location}] * 6 + [{"location": {"lat": 1}}, {}]),
     }
     return {name: value for name, value in fields.items() if chance.random() < 0.9}
@@ -268,7 +279,10 @@ def _result(chance: random.Random, place_id: str, ids: Sequence[str]) -> dict:
 def _log(chance: random.Random, requests: Sequence[tuple[dict, dict]]) -> list[dict]:
     mishaps = [
         *({"failure": kind} for kind in ("connect_timeout", "dns_failure", "read_timeout", "odd")),
-        {"failure": "connection_reset", "error_text": "reset for /s?key=FAKE-1&a=b or key=F2 again"},
+        {
+            "failure": "connection_reset",
+            "error_text": "reset for /s?key=FAKE-1&a=b or key=F2 again",
+        },
         {"http_status": 429, "error_text": "HTTP 429 for /s?key=FAKE-1"},
         *({"body": text} for text in (None, "", "<html>", '{"status": "OK"', "[]", "null", "{}")),
         *({"body": text} for text in ('{"status": "OK"} x', '[{"status": "OK"}]', "{'status': 1}")),
@@ -308,7 +322,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     popular = ids + ["id0"] * 50
 
     def hit() -> dict:
-        return {"place_id": chance.choice([*popular, "uncalled", None]), "name": chance.choice(TEXTS)}
+        return {
+            "place_id": chance.choice([*popular, "uncalled", None]),
+            "name": chance.choice(TEXTS),
+        }
 
     searches = [
         ({"query_id": chance.randrange(-5, 125)}, {"results": [hit() for _ in range(size)]})

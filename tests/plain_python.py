@@ -71,10 +71,9 @@ def read_csv(content: bytes | None) -> tuple[list[str], list[dict]] | None:
             row = []
     if not rows or any(len(row) > len(rows[0]) for row in rows):
         return None
-    return rows[0], [
-        {name: None if cell in NULL_TOKENS else cell for name, cell in list(zip(rows[0], row))[::-1]}
-        for row in rows[1:]
-    ]
+    values = ([None if cell in NULL_TOKENS else cell for cell in row] for row in rows[1:])
+    # Reversed, so that the first of two columns with the same name wins.
+    return rows[0], [dict(reversed(list(zip(rows[0], row)))) for row in values]
 
 
 def _member(archive: zipfile.ZipFile, table: ExportTable) -> Member:

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import random
+import zipfile
 from collections import defaultdict
 from datetime import date
 from hashlib import sha256
 
+import pytest
+
 from countyloom.plans.archives import contents, downloads, links
-from countyloom.plans.county.lookup import load_list_files, lookup_files_load
+from countyloom.plans.county.lookup import lookup_files_load, numbered_counties, read_county_list
 from countyloom.plans.county.master import STATE_COLUMNS
 from countyloom.sinks.store import Store
-from countyloom.sources.csv_content import read_files
+from countyloom.sources.archives import archive_records, inspect_archives
 from countyloom.sources.tables import EXPORT_TABLES
 from countyloom.streaming.archives import stream_archive_ingest, stream_latest_export
 from tests import plain_python as plain
-from tests.support import assert_same_rows, input_rows, rows_of
+from tests.made_up import sound_members, zip_bytes
+from tests.support import assert_same_rows, input_rows
 
 
 def grouped(rows, key):
@@ -66,7 +71,9 @@ def test_stream_latest_export(spark, data_dir):
     captures = publishers(data_dir)
     expected = []
     for publisher, pages in grouped(plain.newest_links(data_dir), lambda p: p["page_url"]).items():
-        best = min(pages, key=lambda p: (date.max - p["export_month"], p["captured_at"], p["page_id"]))
+        best = min(
+            pages, key=lambda p: (date.max - p["export_month"], p["captured_at"], p["page_id"])
+        )
         shown = [best[name] for name in ("export_month", "url", "page_id", "captured_at")]
         expected.append((publisher, *shown, len(captures[publisher])))
     assert_same_rows(stream_latest_export(spark, data_dir), expected)
@@ -106,6 +113,22 @@ def test_archive_validation(spark, data_dir):
     assert_same_rows(contents.archive_validation(spark, data_dir), expected)
 
 
+def test_no_damage_to_an_archive_stops_the_others(spark):
+    # Random bytes of a compressed archive are overwritten on purpose.
+    chance, archives = random.Random(0), []
+    members = dict.fromkeys(sound_members(), b"state_id\n1\n")
+    for method in (zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA):
+        sound = zip_bytes(members, method)
+        for _ in range(1_500):
+            damaged = bytearray(sound)
+            for place in chance.sample(range(len(sound)), 3):
+                damaged[place] = chance.choice([0, 1, 255, chance.randrange(256)])
+            archives.append((damaged,))
+    inspected = inspect_archives(spark.createDataFrame(archives, "content binary"))
+    counted = inspected.selectExpr("inline(files)").selectExpr("sum(records)").first()[0]
+    assert archive_records(inspected).count() == counted
+
+
 def test_archive_extract(spark, data_dir, tmp_path):
     expected, skipped = [], []
     for download in plain.successful_downloads(data_dir):
@@ -170,8 +193,10 @@ def test_publisher_month_coverage(spark, data_dir):
         month, served = min(listed.values(), default=date.max), (None, None)
         while month <= max(listed.values(), default=date.min):
             own = [download for download in fetched if listed.get(download["url"]) == month]
-            status = "UNUSABLE" if own else "NOT_FETCHED" if month in listed.values() else "UNLISTED"
-            if usable := [download for download in own if download["usable"]]:
+            status = "UNUSABLE" if own else "NOT_FETCHED"
+            if month not in listed.values():
+                status = "UNLISTED"
+            elif usable := [download for download in own if download["usable"]]:
                 status, served = "USABLE", (month, max(usable, key=recency)["download_id"])
             expected.append((publisher, month, status, *served))
             month = date(month.year + month.month // 12, month.month % 12 + 1, 1)
@@ -181,7 +206,9 @@ def test_publisher_month_coverage(spark, data_dir):
 def test_stream_archive_ingest(spark, data_dir, tmp_path):
     successful = plain.successful_downloads(data_dir)
     expected = []
-    for digest, copies in grouped(successful, lambda d: sha256(d["content"] or b"").digest()).items():
+    for digest, copies in grouped(
+        successful, lambda d: sha256(d["content"] or b"").digest()
+    ).items():
         usable = copies[0]["usable"]
         counts = (len(member.records) if usable else 0 for member in copies[0]["members"])
         expected.append((digest.hex(), len(copies), min(map(recency, copies))[0], usable, *counts))
@@ -211,7 +238,9 @@ def test_lookup_files_load(spark, data_dir, tmp_path):
         if parsed := plain.read_csv(file["content"]):
             rows = map(normalized, parsed[1])
             kept = [row for row in rows if row[1] is not None or "State ID" not in parsed[0]]
-            expected += [(file["file_id"], number, True, *row) for number, row in enumerate(kept, 1)]
+            expected += [
+                (file["file_id"], number, True, *row) for number, row in enumerate(kept, 1)
+            ]
         else:
             expected.append((file["file_id"], 0, False, *[None] * 5))
     assert_same_rows(lookup_files_load(spark, data_dir, str(tmp_path)), expected)
@@ -219,7 +248,13 @@ def test_lookup_files_load(spark, data_dir, tmp_path):
     assert_same_rows(quarantined, [row[:1] for row in expected if not row[2]])
 
 
-def test_list_files_can_be_read_from_a_folder(spark, tmp_path):
-    (tmp_path / "list.csv").write_text('FIPS,COUNTY,State ID\n1001,"o\'dral, east",7.0\n2,tor,x\n')
-    loaded = load_list_files(read_files(spark, f"{tmp_path}/list.csv"), Store(spark, tmp_path / "out"))
-    assert rows_of(loaded.drop("file_id")) == [(1, True, "O'Dral, East", 7, "01001", None, None)]
+def test_a_county_list_is_read_from_csv_files_in_name_order(spark, tmp_path):
+    (tmp_path / "b.csv").write_text('FIPS,COUNTY,State ID\n1001,"o\'dral, east",7.0\n2,tor,x\n')
+    (tmp_path / "a.csv").write_text("State ID\n9\n")
+    counties = numbered_counties(read_county_list(spark, str(tmp_path)).drop("state"))
+    expected = [(1, None, 9, None, None, None), (2, "O'Dral, East", 7, "01001", None, None)]
+    assert_same_rows(counties.drop("row_no"), expected)
+
+    (tmp_path / "c.csv").write_text('COUNTY\n"open')
+    with pytest.raises(ValueError, match="c.csv: the file ends inside a quote"):
+        read_county_list(spark, str(tmp_path))

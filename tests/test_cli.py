@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import io
+from functools import partial
+from urllib.response import addinfourl
+
 import pytest
 
+from countyloom import cli
 from countyloom.catalog import all_jobs
 from countyloom.cli import main
 from countyloom.sinks.store import Store
+from countyloom.sources.http import HttpClient
+from tests.made_up import export_url, sound_members, zip_bytes
+from tests.support import read_csv_folder, read_workbook
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -16,17 +24,55 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_a_report_is_stored_and_shown(spark, tiny_dir, tmp_path, capsys):
-    main(["run", "master_preview", "--data", tiny_dir, "--output", str(tmp_path), "--set", "rows=2"])
+    main(
+        ["run", "master_preview", "--data", tiny_dir, "--output", str(tmp_path), "--set", "rows=2"]
+    )
     assert Store(spark, tmp_path).read("master_preview").count() == 2
     assert "Program_Name" in capsys.readouterr().out
 
 
+def answer_with(monkeypatch, bodies):
+    """Let live calls be answered from a table of addresses, without any connection."""
+
+    def open_url(url, timeout):
+        return addinfourl(io.BytesIO(bodies[url.partition("?")[0]]), {}, url, 200)
+
+    monkeypatch.setattr(cli, "HttpClient", partial(HttpClient, open_url=open_url))
+
+
+def test_refresh_goes_from_a_page_and_a_csv_to_a_workbook(spark, tmp_path, monkeypatch, capsys):
+    page, link = "https://one.example/archives", export_url("2025-06")
+    answer_with(monkeypatch, {page: f"<a href={link}>".encode(), link: zip_bytes(sound_members())})
+    (tmp_path / "list.csv").write_text("COUNTY,State ID,FIPS\nTOR,21,1001\n")
+    command = ["refresh", "--counties", f"{tmp_path}/list.csv", "--output", f"{tmp_path}/out"]
+    main([*command, "--page", page])
+    (book,) = Store(spark, tmp_path / "out").read("workbook_manifest").collect()
+    assert read_workbook(book.file_path)[1][1][:5] == (1, "Tor", 21, "01001", "Not Specified")
+
+    (tmp_path / "saved.html").write_text("<p>No exports yet</p>")
+    with pytest.raises(SystemExit, match="1"):
+        main([*command, "--page", f"{tmp_path}/saved.html"])
+    assert "no page lists an export" in capsys.readouterr().err
+
+
+def test_search_goes_from_a_text_to_a_csv(spark, tmp_path, monkeypatch):
+    url = "https://places.example/"
+    body = b'{"status": "OK", "results": [{"place_id": "a"}], "result": {"name": "Tor Cafe"}}'
+    answer_with(monkeypatch, {url: body})
+    # The key is made up for the test.
+    monkeypatch.setenv(cli.API_KEY_VARIABLE, "FAKE")
+    endpoints = ["--search-url", url, "--details-url", url]
+    main(["search", "cafes", "--best", "--param", "radius=5", *endpoints, f"--output={tmp_path}"])
+    (folder,) = Store(spark, tmp_path).folders("csv").values()
+    assert [record[1] for record in read_csv_folder(folder)[1]] == ["Tor Cafe"]
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
         (["master_preview", "--set", "size=2"], "it has: rows"),
         (["master_preview", "--live"], "calls no service"),
-        (["places_best_match", "--live"], "--live needs"),
+        (["places_best_match", "--live"], "live calls need"),
     ],
 )
 def test_wrong_options_are_explained(capsys, arguments, complaint):

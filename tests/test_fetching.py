@@ -6,6 +6,7 @@ import io
 import json
 import socket
 import time
+from dataclasses import replace
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
 from urllib.response import addinfourl
@@ -97,7 +98,9 @@ def test_live_failures_become_rows_without_the_key(spark, tmp_path, journal):
 def test_each_request_is_sent_once_across_restarts(spark, tmp_path, journal):
     extras = {"radius": "500", "key": "FAKE-OVERRIDE", "language": None}
     for texts in (["cafés & bars"], ["cafés & bars", "banks"]):
-        data = write_tables(tmp_path / texts[-1], place_queries=queries(*texts, search_params=extras))
+        data = write_tables(
+            tmp_path / texts[-1], place_queries=queries(*texts, search_params=extras)
+        )
         records = places_top_matches(spark, data, str(tmp_path / "out"), live_service(journal))
         assert records.count() == 5 * len(texts)
     searches = [{"query": text, "radius": "500", "key": API_KEY} for text in texts]
@@ -106,6 +109,17 @@ def test_each_request_is_sent_once_across_restarts(spark, tmp_path, journal):
     assert sorted(params, key=str) == sorted(searches + lookups, key=str)
 
 
+def test_answers_are_saved_in_slices_and_failures_can_be_retried(spark, tmp_path, journal):
+    data = write_tables(tmp_path / "in", place_queries=queries("a", "b", "c", "refused"))
+    service = replace(live_service(journal), per_commit=2)
+    place_search_fetch(spark, data, str(tmp_path / "out"), service)
+    assert Store(spark, tmp_path / "out").version == 2
+    for retry, calls in ((False, 4), (True, 5)):
+        again = replace(service, retry_failed=retry)
+        assert place_search_fetch(spark, data, str(tmp_path / "out"), again).count() == 4
+        assert len(sent(journal)) == calls
+
+
 def test_all_tasks_together_keep_the_pace(spark, journal):
     client = HttpClient(requests_per_second=20, connections=2, open_url=stand_in(journal))
     client.send(spark.range(22).selectExpr("'https://a.example/' || id AS url"), "url").collect()
@@ -156,7 +170,12 @@ def test_failures_are_recorded_and_no_rows_keep_the_earlier_csv(spark, tmp_path,
     data = write_tables(
         tmp_path / "in",
         place_queries=queries("found", "first has no id", "details fail", "search fails"),
-        search_calls=[search(0, "a"), search(1, "", "a"), search(2, "b"), call(3, denied, query_id=3)],
+        search_calls=[
+            search(0, "a"),
+            search(1, "", "a"),
+            search(2, "b"),
+            call(3, denied, query_id=3),
+        ],
         details_calls=[found(1, "a", geometry={"location": {"lat": 4}}), call(2, "", place_id="b")],
     )
     output = tmp_path / "out"

@@ -10,7 +10,6 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from countyloom.functions import geo, numbers, text, times
 from countyloom.functions.anchors import anchor_hrefs
@@ -33,7 +32,7 @@ def check(spark, function, cases, kind="string"):
 
 
 @batches
-@given(texts("aB é'É-ßǆ1.\t  \x1c​🔋"))
+@given(texts("aB é'É-ßǆ1.\t  \x1c\u200b🔋"))
 def test_trimming_and_title_case_agree_with_python(spark, values):
     assert evaluate(spark, text.trim_space, values) == [value.strip() for value in values]
     assert evaluate(spark, text.title_case, values) == [value.title() for value in values]
@@ -112,7 +111,9 @@ def test_budgets(spark):
 
 def test_keys_of_phones_and_addresses(spark):
     # The numbers, addresses and keys are made up for the test.
-    check(spark, text.phone_key, {"(100) 555-0101": "1005550101", "+1 100 555 0101": None, "": None})
+    check(
+        spark, text.phone_key, {"(100) 555-0101": "1005550101", "+1 100 555 0101": None, "": None}
+    )
     check(spark, text.address_state, {"1 St, Tor,  KESK , 2": "kesk", "a, b": None, "a,,b": None})
     quoted = {"?key=FAKE&a=1 key=F2 end key=": "?key=REDACTED&a=1 key=REDACTED end key=REDACTED"}
     check(spark, text.redact_keys, quoted)
@@ -120,16 +121,24 @@ def test_keys_of_phones_and_addresses(spark):
 
 def test_anchors(spark):
     cases = {
-        "<A HREF='x'><a href=y/z><a\nhref = \" s \"><a href><a href=''>": ["x", "y/z", " s ", "", ""],
+        "<A HREF='x'><a href=y/z><a\nhref = \" s \"><a href><a href=''>": [
+            "x",
+            "y/z",
+            " s ",
+            "",
+            "",
+        ],
         '<a title="1 > 0 href=no" href="x" href="second">': ["x"],
         '<a name=z><area href=x><abbr href=x><a data-href=x hreflang=y><link href="x">': [],
-        "<!-- <a href=a> --><SCRIPT>'<a href=b>'</SCRIPT ><style><a href=c></style><a href=d>": ["d"],
+        "<!-- <a href=a> --><SCRIPT>'<a href=b>'</SCRIPT ><style><a href=c></style><a href=d>": [
+            "d"
+        ],
         '<img alt="<a href=x>"><p title="<!--">1 < 2 <a href=y>': ["y"],
         "<a href=x><!-- never closed <a href=y>": ["x"],
         '<a href="never closed><a href=y>': [],
         "<a href='a&amp;amp;b&lt;&#233;&#xE9;&#X1F50B;&eacute;'>": ["a&amp;b<éé🔋é"],
         "<a href='?a&copy=1&copy;&copy &nosuch;&#;&'>": ["?a&copy=1©© &nosuch;&#;&"],
-        "<a href='&#0;&#xD800;&#99999999999;&#150;&#xFEFF;&#65'>": ["���–\ufeffA"],
+        "<a href='&#0;&#xD800;&#99999999999;&#150;&#xFEFF;&#65'>": ["\ufffd\ufffd\ufffd–\ufeffA"],
         "": [],
         None: None,
     }

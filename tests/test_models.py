@@ -41,7 +41,9 @@ def saved_model(store):
 
 def programs(folder, records):
     month = date(2025, 6, 1)
-    rows = ({"row_no": n, "export_month": month, "code": f"P{n}"} | r for n, r in enumerate(records))
+    rows = (
+        {"row_no": n, "export_month": month, "code": f"P{n}"} | r for n, r in enumerate(records)
+    )
     counties = [{"row_no": 1, "state_id": "1", "fips": "1001"}]
     return write_tables(folder, programs=rows, county_lookup=counties)
 
@@ -97,7 +99,12 @@ def test_a_fold_never_learns_from_its_own_labels(spark, tmp_path, model):
         for number in range(150):
             place_id, kind = f"p{number}", chance.choice(["cafe", "bank"])
             status = "OPERATIONAL" if chance.random() < number / 150 else "CLOSED_PERMANENTLY"
-            result = {"name": kind, "types": [kind], "business_status": status, "rating": number / 30}
+            result = {
+                "name": kind,
+                "types": [kind],
+                "business_status": status,
+                "rating": number / 30,
+            }
             if sum(map(ord, place_id)) % 5 == 0:
                 result |= relabelled
             calls.append(found(number, place_id, **result))
@@ -112,7 +119,9 @@ def test_models_cope_with_a_single_label(spark, tmp_path):
     calls = [found(1, "a", name="Tor", types=["cafe"], business_status="OPERATIONAL")]
     data = write_tables(tmp_path / "places", details_calls=[*calls, found(2, "b", name="")])
     assert_same_rows(place_closure_model(spark, data), [("a", 0, 2, 0.5), ("b", None, 3, 0.0)])
-    assert_same_rows(place_type_model(spark, data), [("a", "cafe", 2, None), ("b", None, 3, "cafe")])
+    assert_same_rows(
+        place_type_model(spark, data), [("a", "cafe", 2, None), ("b", None, 3, "cafe")]
+    )
     budgets = budget_estimate_model(spark, programs(tmp_path / "programs", [{"budget": "1"}, {}]))
     assert_same_rows(budgets, [("P0", 1.0, 3, None), ("P1", None, 4, 1.0)])
 
@@ -150,21 +159,27 @@ def test_theme_mix_of_a_county(spark, tmp_path):
     names = ["Solar Rebate"] * 5 + ["Wind Loan"] * 4 + [None]
     data = programs(tmp_path, ({"name": name, "state_id": "1", "budget": "10"} for name in names))
     mix = county_theme_mix(spark, data).select("fips", "theme", "programs", "budget_total", "share")
-    expected = [("rebate solar", 5, 50.0, 0.5), ("loan wind", 4, 40.0, 0.4), ("unclassified", 1, 10.0, 0.1)]
+    expected = [
+        ("rebate solar", 5, 50.0, 0.5),
+        ("loan wind", 4, 40.0, 0.4),
+        ("unclassified", 1, 10.0, 0.1),
+    ]
     assert_same_rows(mix, [("01001", *row) for row in expected])
 
 
 def test_program_terms(spark, tmp_path):
-    summary = """<p>We pay farms 30% of eligible project costs, up to $1.5 million.</p><p>Wind systems
-        under 1.5&nbsp;MW may apply every 2 years.<br/>Leased units don’t qualify. Answers come
-        within 6 weeks. Sellers must draw 20 percent of their supply from solar.</p>"""
+    summary = """<p>We pay farms 30% of eligible project costs, up to $1.5 million.</p>
+        <p>Wind systems under 1.5&nbsp;MW may apply every 2 years.<br/>Leased units don’t qualify.
+        Answers come within 6 weeks. Sellers must draw 20 percent of supply from solar.</p>"""
     records = [
         {"name": "Tor School Grant", "summary": summary, "budget": "up to $230,000 per year"},
         {"summary": "load < limit, windows", "budget": "No cap"},
     ]
-    full, bare = program_terms_extraction(spark, programs(tmp_path, records)).sort("row_no").collect()
+    full, bare = program_terms_extraction(
+        spark, programs(tmp_path, records)
+    ).sort("row_no").collect()
     assert (full.sectors, full.technologies) == (["farm", "school"], ["solar", "wind"])
     assert full.exclusions == ["leased units don’t qualify."]
-    assert full.requirements == ["sellers must draw 20 percent of their supply from solar."]
+    assert full.requirements == ["sellers must draw 20 percent of supply from solar."]
     assert full[7:] == (30, 20, 1_500, 24, 42, 1_500_000, 230_000, True, True, False)
     assert bare[3:] == ([], [], [], [], *[None] * 7, False, False, True)

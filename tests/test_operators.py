@@ -68,7 +68,9 @@ def test_whole_rows_are_picked_nulls_included(spark):
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark):
-    top = ranking.top_per_key(spark.range(100).selectExpr("id % 2 AS key", "id"), ["key"], ["-id"], 2)
+    top = ranking.top_per_key(
+        spark.range(100).selectExpr("id % 2 AS key", "id"), ["key"], ["-id"], 2
+    )
     assert_same_rows(top, [(0, 98, 1), (0, 96, 2), (1, 99, 1), (1, 97, 2)])
     assert "row_number(), 2, Partial" in plan_of(top)
 
@@ -106,7 +108,9 @@ def test_the_salted_join_equals_a_plain_join(spark, configure, how):
     configure(joins.HOT_KEY_ROWS[0], 20)
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
     rows = spark.range(600).selectExpr(key, "id", "map('a', id) AS extras")
-    lookup = spark.range(0, 300, 7).selectExpr("nullif(id, 0) AS key", "explode(array(1, 2)) AS copy")
+    lookup = spark.range(0, 300, 7).selectExpr(
+        "nullif(id, 0) AS key", "explode(array(1, 2)) AS copy"
+    )
     joined = joins.lookup_join(rows, lookup, ["key"], how)
     assert "_salt" in plan_of(joined)
     assert_same_rows(joined, rows_of(rows.join(lookup, "key", how)))
@@ -122,7 +126,9 @@ def test_only_a_lookup_measured_as_small_is_broadcast(spark, configure):
 
 def test_exact_median(spark):
     chance = random.Random(2)
-    groups = {size: [float(chance.randrange(40)) for _ in range(size)] for size in (1, 2, 7, 8, 500)}
+    groups = {
+        size: [float(chance.randrange(40)) for _ in range(size)] for size in (1, 2, 7, 8, 500)
+    }
     counted = [(key, *pair) for key, values in groups.items() for pair in Counter(values).items()]
     histogram = spark.createDataFrame([*counted, (1, None, 9)], "key int, value double, rows long")
     expected = [(key, statistics.median(values)) for key, values in groups.items()]

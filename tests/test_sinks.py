@@ -58,7 +58,9 @@ def test_csv_keeps_every_character_and_the_order(spark, tmp_path):
     rows = spark.createDataFrame([(text, n) for n, text in enumerate(texts)], ["The Text", "n"])
     with Store(spark, tmp_path).commit() as commit:
         folder = write_csv(commit, "csv", rows.repartition(3), ["n"])
-    assert read_csv_folder(folder) == (["The Text", "n"], [[t, str(n)] for n, t in enumerate(texts)])
+    assert read_csv_folder(folder) == (
+        ["The Text", "n"], [[t, str(n)] for n, t in enumerate(texts)]
+    )
 
     with Store(spark, tmp_path).commit() as commit:
         assert write_csv(commit, "csv", rows.limit(0), ["n"]) is None
@@ -83,13 +85,21 @@ def test_workbook_cells(spark, tmp_path):
 def test_a_full_workbook_is_followed_by_the_next(spark, tmp_path):
     rows = spark.range(14).selectExpr("id", "IF(id < 10, -1, 7) AS kind", "id % 10 + 1 AS place")
     summary = {"first": ("min", "id")}
-    manifest = write_workbooks(rows, str(tmp_path), "S", {"id": "ID"}, "place", ["kind"], summary, 4)
+    manifest = write_workbooks(
+        rows, str(tmp_path), "S", {"id": "ID"}, "place", ["kind"], summary, 4
+    )
     listed = manifest.select("kind", "book_no", "data_rows", "first")
     assert_same_rows(listed, [(-1, 1, 4, 0), (-1, 2, 4, 4), (-1, 3, 2, 8), (7, 1, 4, 10)])
     for path, first, count in rows_of(manifest.select("file_path", "first", "data_rows")):
         assert read_workbook(path)[1][1:] == [(n,) for n in range(first, first + count)]
 
 
+def test_a_sheet_too_large_to_hold_is_streamed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("countyloom.sinks.workbooks._PLAIN_ZIP_BYTES", 1_000)
+    manifest = write_workbooks(spark.range(1, 5_001), str(tmp_path), "S", {"id": "ID"}, "id")
+    assert read_workbook(manifest.first().file_path)[1][1:] == [(n,) for n in range(1, 5_001)]
+
+
 def test_a_failed_workbook_leaves_no_file(spark, tmp_path):
     (tmp_path / "S-0001.xlsx" / "in the way").mkdir(parents=True)
     with pytest.raises((PySparkException, Py4JJavaError)):

@@ -105,7 +105,9 @@ def test_closures_follow_late_and_new_sightings(deliver):
 
 def test_a_late_earlier_lookup_replaces_the_matched_one(deliver):
     def step(searches, lookups):
-        rows = deliver(places.follow_matches, "records", search_calls=searches, details_calls=lookups)
+        rows = deliver(
+            places.follow_matches, "records", search_calls=searches, details_calls=lookups
+        )
         return [row[4] for row in rows]
 
     search = call(1, {"status": "OK", "results": [{"place_id": "a"}]}, 50, query_id=1)
