@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from countyloom.workspace import checkpoint, measured
 # The ridge penalty acts like this many programs on which a term made no difference.
 _PRIOR_PROGRAMS = 3.0
 
+# These fields are mostly boilerplate, so their words are scaled down and need more evidence.
+_FIELD_SCALES = {"summary": 0.25, "administrator": 0.25}
+
 
 def _terms() -> Column:
     def tagged(field: str) -> Column:
@@ -33,6 +37,12 @@ def _terms() -> Column:
     return F.array_distinct(F.concat(facts, *map(tagged, ("name", "summary", "administrator"))))
 
 
+def _featurizer(vocabulary: list[str]) -> PipelineModel:
+    scales = [_FIELD_SCALES.get(term.partition(":")[0], 1.0) for term in vocabulary] or [1.0]
+    scaling = ElementwiseProduct(scalingVec=scales, inputCol="marks", outputCol="features")
+    return PipelineModel([term_vectorizer(vocabulary, "marks"), scaling])
+
+
 def _fit(examples: DataFrame) -> PipelineModel:
     penalty = _PRIOR_PROGRAMS / examples.count()
     ridge = LinearRegression(solver="normal", regParam=penalty, standardization=False)
@@ -62,9 +72,8 @@ def budget_estimate_model(
     )
     programs, count = measured(programs, checkpoint, F.count("*"))
     vocabulary = common_terms(programs, size=1_000, min_rows=max(5, count // 200))
-    featurizer = PipelineModel([term_vectorizer(vocabulary)])
     with Store.open(spark, output_dir, "budget_estimate_model").commit() as commit:
-        estimated = cross_predict(programs, featurizer, _fit, _predict, commit)
+        estimated = cross_predict(programs, _featurizer(vocabulary), _fit, _predict, commit)
         quality = estimated.selectExpr(
             "count(label) AS labelled",
             "sqrt(avg(pow(held_out - label, 2))) AS log_error",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyloom.catalog import job
@@ -17,6 +19,26 @@ from countyloom.sources.tables import read_table
 _STATUSES = ("OPERATIONAL", "CLOSED_TEMPORARILY", "CLOSED_PERMANENTLY")
 _VOCABULARY = [*(f"rank {rank}" for rank in range(1, TOP_HITS + 1)), *_STATUSES]
 
+# Runs of three letters tolerate typing errors and missing blanks.
+_NAME_TRIGRAMS = """transform(sequence(1, greatest(length(name_letters) - 2, 1)),
+    start -> substr(name_letters, start, 3))"""
+
+
+def _share_found(pieces: str, text: str) -> str:
+    return f"size(filter({pieces}, piece -> contains({text}, piece))) / greatest(size({pieces}), 1)"
+
+
+# A query such as "banks in Velmia" asks for a kind of business, where others name a single one.
+_SIGNALS = {
+    "asks_for_kind": "int(for_kind)",
+    "kind_matches": f"IF(for_kind, {_share_found('singulars', 'kinds')}, 0)",
+    "area_matches": f"IF(for_kind, {_share_found('singulars', 'area')}, 0)",
+    "name_matches": f"IF(for_kind, 0, pow({_share_found('trigrams', 'query_letters')}, 2))",
+    "query_explained": _share_found("singulars", "description"),
+    "list_length": "ln(found)",
+    "stars": "IF(rating BETWEEN 0 AND 5, rating - 4, 0)",
+}
+
 
 def majority_verdicts(verdicts: DataFrame) -> DataFrame:
     """Each judged hit's `label`: 1 or 0 by majority, and null on a tie."""
@@ -25,18 +47,22 @@ def majority_verdicts(verdicts: DataFrame) -> DataFrame:
     return verdicts.groupBy("query_id", "place_id").agg(F.expr(label))
 
 
-def _share_found(sought: str, among: str) -> Column:
-    return F.expr(f"size(array_intersect({sought}, {among})) / greatest(size({sought}), 1)")
-
-
-def _signals() -> dict[str, Column]:
-    return {
-        "name_in_query": _share_found("name_words", "query_words"),
-        "query_in_name": _share_found("query_words", "name_words"),
-        "query_in_address": _share_found("query_words", "address_words"),
-        "query_in_types": _share_found("query_words", "type_words"),
-        "popularity": F.expr("log1p(greatest(total_ratings, 0))"),
-    }
+def _with_signals(hits: DataFrame, shown: Sequence[str]) -> DataFrame:
+    worded = hits.withColumns({"query_words": words("query_text"), "name_words": words("name")})
+    prepared = worded.selectExpr(
+        "*",
+        "arrays_overlap(query_words, array('in', 'near')) AS for_kind",
+        """transform(filter(query_words, word -> length(word) > 2),
+            word -> trim(TRAILING 's' FROM word)) AS singulars""",
+        "array_join(query_words, '') AS query_letters",
+        "array_join(name_words, '') AS name_letters",
+        "concat_ws(' ', name_letters, area, kinds) AS description",
+    )
+    return prepared.withColumn("trigrams", F.expr(_NAME_TRIGRAMS)).selectExpr(
+        *shown,
+        "array_compact(array('rank ' || rank, business_status)) AS terms",
+        *(f"{signal} AS {name}" for name, signal in _SIGNALS.items()),
+    )
 
 
 @job
@@ -45,30 +71,22 @@ def hit_relevance_model(
 ) -> DataFrame:
     """Score each top hit's chance of being relevant, a better guide than its position alone.
 
-    A logistic regression weighs the position, the words the query shares with the hit's name,
-    address and types, and the place's status and popularity.
+    A logistic regression weighs the position, how well the hit's name, address and types account
+    for the query, and the place's status and rating.
     """
-    hits = ranked_hits(logged_outcomes(spark, data_dir), keep=["query_text"]).where(HAS_ID)
+    searches = logged_outcomes(spark, data_dir)
+    fold = f"int(pmod(query_id, {FOLDS})) AS fold"
+    hits = ranked_hits(searches, keep=["query_text", "found", fold]).where(HAS_ID)
     labels = majority_verdicts(read_table(spark, data_dir, "match_reviews"))
-    places = known_places(spark, data_dir).select(
+    places = known_places(spark, data_dir).selectExpr(
         "place_id",
         "business_status",
-        "total_ratings",
-        words("address").alias("address_words"),
-        words(F.concat_ws(" ", "types")).alias("type_words"),
+        "rating",
+        "lower(address) AS area",
+        "lower(concat_ws(' ', types)) AS kinds",
     )
     judged = hits.join(labels, ["query_id", "place_id"], "left")
-    described = (
-        lookup_join(judged, places, ["place_id"], costly=True)
-        .withColumns({"query_words": words("query_text"), "name_words": words("name")})
-        .withColumn("fold", F.expr(f"int(pmod(query_id, {FOLDS}))"))
-    )
-    signals = _signals()
     shown = ["query_id", "rank", "place_id", "label", "fold"]
-    examples = described.select(
-        *shown,
-        F.expr("array_compact(array('rank ' || rank, business_status)) AS terms"),
-        *(F.coalesce(signal, F.lit(0.0)).alias(name) for name, signal in signals.items()),
-    )
+    examples = _with_signals(lookup_join(judged, places, ["place_id"], costly=True), shown)
     with Store.open(spark, output_dir, "hit_relevance_model").commit() as commit:
-        return cross_score(examples, list(signals), _VOCABULARY, commit).select(*shown, "score")
+        return cross_score(examples, list(_SIGNALS), _VOCABULARY, commit).select(*shown, "score")

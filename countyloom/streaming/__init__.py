@@ -4,4 +4,8 @@ Each `follow_*` function takes streaming DataFrames from any source and returns
 can be started for good or drained once. The `stream_*` jobs drain it over a replay of the stored
 input tables. No stream has a watermark: a row counts however late it comes, and neither batch sizes
 nor arrival order change the result.
+
+Without a watermark nothing could ever leave Spark's state store, where a much-polled place would
+also be a single growing value. So what a stream must remember is kept as rows of a table, and is
+committed together with its output.
 """

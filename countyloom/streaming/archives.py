@@ -22,20 +22,28 @@ _RECORD_COUNTS = ("program_records", "info_records", "contact_records")
 
 
 def follow_pages(pages: DataFrame, store: Store, marker: str = EXPORT_MARKER) -> Follower:
-    """Keep `latest_exports`: each publisher's newest export and the capture first showing it."""
-    sighting = "struct(link.export_month, link.url, page_id, captured_at AS first_seen)"
-    precedence = "nvl2(link, struct(-unix_date(link.export_month), captured_at, page_id), NULL)"
-    publishers = (
-        pages.withColumn("link", newest_link("html", marker))
-        .groupBy("page_url")
-        .agg(F.expr(f"min_by({sighting}, {precedence}) AS newest"), F.expr("count(*) AS captures"))
+    """Keep `publishers`: each one's captures, and its newest export with the first to show it."""
+    captures = pages.withColumn("link", newest_link("html", marker)).selectExpr(
+        "page_url",
+        "link.export_month",
+        "link.url",
+        "page_id",
+        "captured_at AS first_seen",
+        "1L AS captures",
     )
+    precedence = "nvl2(url, struct(-unix_date(export_month), first_seen, page_id), NULL)"
+    newest = f"min_by(struct(export_month, url, page_id, first_seen), {precedence}) AS newest"
 
-    def apply(changed: DataFrame, commit: Commit) -> None:
-        linked = changed.where("newest IS NOT NULL").select("page_url", "newest.*", "captures")
-        commit.upsert("latest_exports", linked, ["page_url"])
+    def combine(rows: DataFrame) -> DataFrame:
+        combined = rows.groupBy("page_url").agg(F.expr(newest), F.expr("sum(captures) AS captures"))
+        return combined.select("page_url", "newest.*", "captures")
 
-    return Follower(publishers, store, apply, output_mode="update")
+    def apply(batch: DataFrame, commit: Commit) -> None:
+        fresh = checkpoint(combine(batch))
+        known = store.read("publishers", like=fresh).join(fresh, "page_url", "left_semi")
+        commit.upsert("publishers", combine(fresh.union(known)), ["page_url"])
+
+    return Follower(captures, store, apply)
 
 
 def follow_downloads(downloads: DataFrame, store: Store) -> Follower:
@@ -94,7 +102,7 @@ def stream_latest_export(
     """Keep each publisher's newest export link up to date as page captures arrive."""
     store = Store.open(spark, output_dir, "stream_latest_export")
     pages = replay(store, data_dir, "archive_pages")
-    return follow_pages(pages, store, marker).drain().read("latest_exports")
+    return follow_pages(pages, store, marker).drain().read("publishers").where("url IS NOT NULL")
 
 
 @job

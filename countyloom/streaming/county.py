@@ -38,11 +38,10 @@ def follow_programs(
 ) -> Follower:
     """Keep the master of numbered `counties`, the `fixed` export tables and the programs so far.
 
-    Spark's state holds one leading program row per state. After the first batch, only the counties
-    of states whose program changed are written again.
+    Only one row per state has to be remembered, in `leading_programs`. After the first batch, only
+    the counties of states whose program changed are written again.
     """
     keyed = programs.withColumn("state_key", state_key(STATE_ID))
-    leading = first_per_key(keyed, ["state_key"], ["-unix_date(export_month)", "row_no"])
     fixed_records = newest_records(fixed).withColumn("state_key", state_key(STATE_ID))
     fixed_records = first_per_key(fixed_records, ["table_name", "state_key"], ["record_no"])
     counties, fixed_records = run_together(
@@ -51,7 +50,9 @@ def follow_programs(
     )
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        leaders = commit.replace("leading_programs", batch)
+        contenders = batch.unionByName(store.read("leading_programs", like=batch))
+        leaders = first_per_key(contenders, ["state_key"], ["-unix_date(export_month)", "row_no"])
+        leaders = commit.replace("leading_programs", leaders)
         records = newest_records({PROGRAM: leaders}).unionByName(fixed_records)
         profiles, how = state_profiles(first_records(records)), "left"
         if MASTER_TABLE in store:
@@ -60,7 +61,7 @@ def follow_programs(
         rows = lookup_join(counties, profiles, ["State_ID"], how)
         commit.upsert(MASTER_TABLE, with_defaults(rows, tables_without_key(fixed)), ["ID"])
 
-    return Follower(leading, store, apply, output_mode="complete")
+    return Follower(keyed, store, apply)
 
 
 @job

@@ -28,21 +28,16 @@ class Follower:
     stream: DataFrame
     store: Store
     apply: Callable[[DataFrame, Commit], object]
-    output_mode: str = "append"
 
     def _apply_once(self, batch: DataFrame, number: int) -> None:
-        if number <= self.store.progress.get("batch", -1):
-            # Spark's own state only advances when the batch is read.
-            batch.write.format("noop").mode("append").save()
-            return
-        with self.store.commit(batch=number) as commit:
-            self.apply(batch, commit)
+        if number > self.store.progress.get("batch", -1):
+            with self.store.commit(batch=number) as commit:
+                self.apply(batch, commit)
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start the stream with a trigger such as `processingTime="1 minute"`."""
         return (
             self.stream.writeStream.foreachBatch(self._apply_once)
-            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.root}/_stream")
             .trigger(**trigger)
             .start()

@@ -1,8 +1,4 @@
-"""Following the call logs into a lookup queue, business records and a list of closures.
-
-What these streams must remember per place has no bound, so it is kept as rows of a table and not as
-one value in Spark's state, which a much-polled place would outgrow.
-"""
+"""Following the call logs into a lookup queue, business records and a list of closures."""
 
 from __future__ import annotations
 

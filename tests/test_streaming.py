@@ -48,7 +48,7 @@ def test_each_place_id_is_queued_once(spark, data_dir):
 @pytest.mark.parametrize(
     ("follow", "source", "table"),
     [
-        (archives.follow_pages, "archive_pages", "latest_exports"),
+        (archives.follow_pages, "archive_pages", "publishers"),
         (usage.follow_sessions, "place_queries", "sessions"),
     ],
 )
