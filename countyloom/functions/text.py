@@ -40,10 +40,14 @@ _SPACES = r"\p{IsWhite_Space}\x1c-\x1f"
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 
+def _is_token(cell: Column) -> Column:
+    return F.array_contains(constant(NULL_TOKENS, "array<string>"), cell)
+
+
 def null_if_token(cell: ColumnOrName) -> Column:
     """Null for a cell that spells a missing value; any other cell verbatim."""
     cell = as_column(cell)
-    return F.when(~F.array_contains(constant(NULL_TOKENS, "array<string>"), cell), cell)
+    return F.when(~_is_token(cell), cell)
 
 
 def trim_space(text: ColumnOrName) -> Column:
@@ -74,8 +78,11 @@ def strip_tags(text: ColumnOrName) -> Column:
 
 def clean_text(cell: ColumnOrName) -> Column:
     """A raw cell without markup and outer white space; empty when it is missing or `nan`."""
-    text = trim_space(strip_tags(null_if_token(cell)))
-    return F.coalesce(F.regexp_replace(text, r"^nan\z", ""), F.lit(""))
+    cell = as_column(cell)
+    bare = F.when(F.contains(cell, F.lit("<")), strip_tags(cell)).otherwise(cell)
+    text = F.when(~_is_token(cell), trim_space(bare))
+    # As a one-item list the text is computed once; joining it turns null and `nan` into nothing.
+    return F.array_join(F.array_remove(F.array(text), "nan"), "")
 
 
 def fold_text(text: ColumnOrName) -> Column:

@@ -59,8 +59,10 @@ def with_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tup
             f"IF(get(_cuts, {ahead} - 1) < _key, {ahead}, _passed{step}) AS _passed{step + 1}"
         )
     at_edge = "_key._group IN (get(_cuts, _block - 1)._group, get(_cuts, _block)._group)"
+    # The cuts have nullable fields. Making the key's so, once, spares every comparison a cast.
+    comparable = F.col("_key").cast(keyed.schema["_key"].dataType.simpleString())
     blocked = (
-        keyed.withColumns({"_cuts": cuts, "_key": F.col("_key").cast(dict(keyed.dtypes)["_key"])})
+        keyed.withColumns({"_cuts": cuts, "_key": comparable})
         .selectExpr("*", *search)
         # Behind a generator the search runs once, instead of being copied into later filters.
         .selectExpr("*", f"explode(array(_passed{steps})) AS _block")

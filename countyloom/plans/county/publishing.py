@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countyloom.catalog import job
 from countyloom.operators.ordered import number_rows
@@ -73,13 +74,15 @@ def newest_archive(pages: DataFrame, host: Source, marker: str) -> tuple[DataFra
     An older export is never used instead, since a stale master would pass for a current one.
     """
     links = newest_link_per_page(pages, marker)
-    link = links.orderBy(["export_month", "page_id"], ascending=[False, True]).limit(1)
-    fetched = download(checkpoint(link.select("url")), host).select("url", "outcome", "content")
-    archive = checkpoint(inspect_archives(fetched))
-    verdict = archive.select("url", "outcome", "usable", archive_faults(), keyless_tables()).first()
-    if verdict is None:
+    newest = links.orderBy(["export_month", "page_id"], ascending=[False, True]).first()
+    if newest is None:
         raise RefreshStopped("no page lists an export")
-    url, outcome, usable, faults, skipped = verdict
+    url = newest.url
+    # As a literal, the address reaches a recorded host's Parquet scan as a filter.
+    request = pages.sparkSession.range(0, 1, numPartitions=1).select(F.lit(url).alias("url"))
+    archive = checkpoint(inspect_archives(download(request, host).select("outcome", "content")))
+    verdict = archive.select("outcome", "usable", archive_faults(), keyless_tables())
+    outcome, usable, faults, skipped = verdict.first()
     if outcome != "OK":
         raise RefreshStopped(f"downloading {url} ended in {outcome}")
     if not usable:

@@ -22,9 +22,9 @@ from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from countyloom.operators.ranking import last_per_key
 from countyloom.workspace import fresh_folder, stage
 
 # An upserted row with this flag set removes its key from the table.
@@ -46,10 +46,12 @@ class _Table:
 class _CommitLog:
     """Numbered JSON files on any file system that Spark can reach."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = folder
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        # Spelt out in full, a path on the cluster's default file system means the same to Python.
+        self.root = self._files.makeQualified(self._path(root)).toString().removeprefix("file:")
+        self._folder = f"{self.root}/_commits"
 
     def latest(self) -> tuple[int, dict]:
         entries = self._files.globStatus(self._path(f"{self._folder}/*.json"))
@@ -73,8 +75,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = str(root).rstrip("/")
-        self._log = _CommitLog(spark, f"{self.root}/_commits")
+        self._log = _CommitLog(spark, str(root))
+        self.root = self._log.root
         self._lock = threading.Lock()
         self.version, state = self._log.latest()
         self.progress: dict[str, Any] = state.get("progress", {})
@@ -104,19 +106,20 @@ class Store:
 
     def _read(self, table: _Table) -> DataFrame:
         schema = StructType.fromJson(table.schema)
-        first, *later = (f"{self.root}/{folder}" for folder in table.parts.values())
-        if not (table.keys and later):
-            return self.spark.read.schema(schema).parquet(first, *later)
+        paths = [f"{self.root}/{folder}" for folder in table.parts.values()]
+        if not table.keys or len(paths) == 1:
+            return self.spark.read.schema(schema).parquet(*paths)
 
-        base = self.spark.read.schema(schema).parquet(first)
+        # Only the keys of the amendments are gathered, so the rows themselves can stay in place.
         reader = self.spark.read.schema(StructType(list(schema)).add(DELETED, "boolean"))
-        changes = reduce(
-            DataFrame.union,
-            (reader.parquet(path).selectExpr("*", f"{n} AS _age") for n, path in enumerate(later)),
+        parts = [reader.parquet(path).withColumn("_part", F.lit(n)) for n, path in enumerate(paths)]
+        amended = reduce(DataFrame.union, parts[1:]).groupBy(*table.keys)
+        return (
+            reduce(DataFrame.union, parts)
+            .join(amended.agg(F.expr("max(_part) AS _last_part")), table.keys, "left")
+            .where(f"_part = coalesce(_last_part, 0) AND {DELETED} IS NOT TRUE")
+            .select(*schema.names)
         )
-        newest = last_per_key(changes, table.keys, ["_age"]) if later[1:] else changes
-        kept = newest.where(f"{DELETED} IS NOT TRUE").drop(DELETED, "_age")
-        return base.join(changes, table.keys, "left_anti").unionByName(kept).select(*schema.names)
 
     @contextmanager
     def commit(self, **progress: Any) -> Iterator[Commit]:

@@ -6,7 +6,6 @@ task renders Arrow batches as sheet XML and streams them into the ZIP container.
 
 from __future__ import annotations
 
-import os
 import uuid
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
@@ -68,8 +67,7 @@ _WORKBOOK = f"""<workbook xmlns="{_SPREADSHEET}" xmlns:r="{_RELATION}">
 @contextmanager
 def _whole_file(uri: str) -> Iterator[IO[bytes]]:
     """A file that appears under its name only when complete, whichever task attempt wins."""
-    location = uri.replace("s3a://", "s3://", 1) if ":/" in uri else os.path.abspath(uri)
-    files, path = FileSystem.from_uri(location)
+    files, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     files.create_dir(folder)
@@ -182,9 +180,10 @@ def write_workbooks(
 ) -> DataFrame:
     """Write one series of workbooks for each value of `series`, and return their manifest.
 
-    `headers` maps the columns to write to their headings. `position` numbers the rows of a series
-    from 1; every `sheet_rows` of them fill a workbook. Numbers become numeric cells. All else is
-    text, never a formula, without the characters XML forbids and cut to what a cell holds.
+    `folder` is an absolute path or a URI. `headers` maps the columns to write to their headings.
+    `position` numbers the rows of a series from 1; every `sheet_rows` of them fill a workbook.
+    Numbers become numeric cells. All else is text, never a formula, without the characters XML
+    forbids and cut to what a cell holds.
 
     The manifest has the series, `book_no`, `file_path`, `data_rows` and `text_chars`, and a column
     for each `summary` entry of the form `name: (how, column)`, by `min`, `max` or `sum`.

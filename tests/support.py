@@ -32,15 +32,10 @@ def plan_of(rows: DataFrame) -> str:
     return plan.getvalue()
 
 
-def local_path(location: str) -> Path:
-    """The path of a local file that Spark names, with or without its scheme."""
-    return Path(location.removeprefix("file:"))
-
-
 def read_csv_folder(folder: str) -> tuple[list[str], list[list[str]]]:
     """The header that all part files share, and their records in file order."""
     headers, records = set(), []
-    for part in sorted(local_path(folder).glob("part-*.csv")):
+    for part in sorted(Path(folder).glob("part-*.csv")):
         with part.open(newline="", encoding="utf-8") as lines:
             header, *rest = csv.reader(lines)
         headers.add(tuple(header))
@@ -56,7 +51,7 @@ def read_workbook(location: str) -> tuple[str, list[tuple]]:
         text = "".join(cell.itertext())
         return text if cell.get("t") == "inlineStr" else float(text) if text else None
 
-    with zipfile.ZipFile(local_path(location)) as package:
+    with zipfile.ZipFile(location) as package:
         parts = {name: ElementTree.fromstring(package.read(name)) for name in package.namelist()}
     (sheet,) = parts["xl/workbook.xml"].findall(".//{*}sheet")
     rows = parts["xl/worksheets/sheet1.xml"].findall(".//{*}row")
