@@ -2,8 +2,8 @@
 
 Cut a text into one piece more than the edits allowed, and one piece survives those edits intact
 (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). Texts therefore meet in buckets named after a
-shared piece. Names with a common tail, like "... Energy Office", crowd one bucket; there the shared
-piece is cut out and the same argument is applied to what remains, until the buckets are small.
+shared piece. Names with a common tail, like "... Energy Office", crowd one bucket; there whatever
+all share is cut out and the same argument is applied to what remains, until the buckets are small.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from countyloom.functions.columns import constant
 from countyloom.operators.joins import lookup_join
 from countyloom.operators.ranking import first_per_key
-from countyloom.workspace import checkpoint, measured, stage
+from countyloom.workspace import checkpoint, measured, spread, stage
 
-BUCKET_COMPARISONS = 4_096
+# A bucket is crowded if it means more comparisons per entry, or more in all, than these.
+PARTNERS = 32
+_BUCKET_PAIRS = 1_000_000
 
 
 def _cuts(max_edits: int) -> Column:
@@ -41,7 +43,7 @@ def _cuts(max_edits: int) -> Column:
     return F.when(F.col("seeks"), constant(moved, layout)).otherwise(constant(own, layout))
 
 
-def _split_buckets(entries: DataFrame, max_edits: int, comparisons: int) -> DataFrame:
+def _split_buckets(entries: DataFrame, max_edits: int, partners: int) -> DataFrame:
     """Move entries to finer buckets, keeping the buckets in which both sides occur."""
     pieces = max_edits + 1
     cut = (
@@ -60,18 +62,55 @@ def _split_buckets(entries: DataFrame, max_edits: int, comparisons: int) -> Data
             "concat(substr(rest, 1, start), substr(rest, stop + 1)) AS rest",
         )
     )
+    busy = f"pairs > least({partners} * entries, {_BUCKET_PAIRS})"
     buckets = (
         cut.groupBy("bucket")
         .agg(
+            F.expr("count(*) AS entries"),
             F.expr("double(count_if(seeks)) * count_if(NOT seeks) AS pairs"),
             F.expr("max(length(rest)) FILTER (WHERE NOT seeks) AS uncut"),
         )
         .where("pairs > 0")
-        .selectExpr("bucket", f"pairs > {comparisons} AND uncut >= {pieces} AS crowded")
+        .selectExpr("bucket", f"{busy} AND uncut >= {pieces} AS crowded")
     )
     return lookup_join(cut, buckets, ["bucket"], "inner")
 
 
+def _trim_buckets(entries: DataFrame) -> DataFrame:
+    """Cut off the start and the end that a whole bucket shares; no distance depends on them."""
+
+    def shared_start(text: str) -> Column:
+        # What the least and the greatest text have in common, all between them have too.
+        least, greatest = (f"split({end}({text}), '')" for end in ("min", "max"))
+        agrees = f"zip_with({least}, {greatest}, (a, b) -> a <=> b) || array(false)"
+        return F.expr(f"array_position({agrees}, false) - 1")
+
+    shared = (
+        entries.groupBy("bucket")
+        .agg(shared_start("rest"), shared_start("reverse(rest)"), F.expr("min(length(rest))"))
+        .toDF("bucket", "head", "tail", "shortest")
+        .selectExpr("bucket", "head", "least(head + tail, shortest) AS shared")
+    )
+    return lookup_join(entries, shared, ["bucket"]).selectExpr(
+        "seeks", "entry", "bucket", "substr(rest, head + 1, length(rest) - shared) AS rest"
+    )
+
+
+def _near_pairs(entries: DataFrame, max_edits: int, partners: int) -> DataFrame:
+    """Every `seeker` and candidate `entry` within `max_edits` of each other, some several times."""
+    met = []
+    while True:
+        finer = _split_buckets(entries, max_edits, partners)
+        finer, crowded = measured(finer, stage, F.count_if("crowded"))
+        settled = spread(finer.where("NOT crowded"), "bucket")
+        asking = settled.where("seeks").selectExpr("bucket", "entry AS seeker", "rest AS sought")
+        met.append(asking.join(settled.where("NOT seeks"), "bucket"))
+        if not crowded:
+            pairs = reduce(DataFrame.union, met)
+            return pairs.where(f"levenshtein(sought, rest, {max_edits}) >= 0")
+        entries = _trim_buckets(finer.where("crowded"))
+
+
 def closest_match(
     seekers: DataFrame,
     candidates: DataFrame,
@@ -79,48 +118,34 @@ def closest_match(
     texts: tuple[str, str],
     prefer: Sequence[str],
     max_edits: int = 2,
-    comparisons: int = BUCKET_COMPARISONS,
+    partners: int = PARTNERS,
 ) -> DataFrame:
     """For each distinct seeking text, the candidate of its `by` group at the least edit distance.
 
     `texts` names the compared column of the seekers and of the candidates, and the `prefer` order
     settles ties. The result has `by`, the seeking text, the candidate's other columns and
-    `distance`; texts without a candidate within `max_edits` are absent. `comparisons` only decides
+    `distance`; texts without a candidate within `max_edits` are absent. `partners` only decides
     when a bucket is split further, and never changes the result.
     """
     sought, offered = texts
-    both_sides = (
-        seekers.select(*by, sought, F.lit(True).alias("seeks"))
-        .distinct()
-        .unionByName(first_per_key(candidates, [*by, offered], prefer), allowMissingColumns=True)
-    )
-    fields = [name for name in both_sides.columns if name != "seeks"]
-    entries = checkpoint(
-        both_sides.select(
-            F.expr("seeks IS NOT NULL AS seeks"),
-            F.struct(*fields).alias("entry"),
-            F.xxhash64(*by).alias("bucket"),
-            F.coalesce(sought, offered).alias("rest"),
-        )
+    asked = seekers.select(*by, sought).distinct()
+    on_offer = first_per_key(candidates, [*by, offered], prefer)
+    fields = [*by, sought, *(name for name in on_offer.columns if name not in by)]
+    by_text = checkpoint(
+        asked.withColumn("rest", F.col(sought))
+        .join(on_offer.withColumn("rest", F.col(offered)), [*by, "rest"], "full")
+        .select("rest", F.struct(*fields).alias("entry"), F.xxhash64(*by).alias("bucket"))
     )
-
-    met = []
-    crowded = True
-    while crowded:
-        finer = _split_buckets(entries, max_edits, comparisons)
-        finer, crowded = measured(finer, stage, F.count_if("crowded"))
-        asking = finer.where("NOT crowded AND seeks").selectExpr("bucket", "entry AS seeker")
-        met.append(asking.join(finer.where("NOT crowded AND NOT seeks"), "bucket"))
-        entries = finer.where("crowded").drop("crowded")
-
-    distance = f"levenshtein(seeker.{sought}, entry.{offered}, {max_edits})"
-    matches = (
-        reduce(DataFrame.union, met)
+    # Nothing beats an equal text, so only the texts that no candidate has go on to search.
+    exact = by_text.where(f"entry.{sought} = entry.{offered}").selectExpr("entry.*", "0")
+    entries = by_text.withColumn("seeks", F.isnull(f"entry.{offered}"))
+    near = (
+        _near_pairs(entries, max_edits, partners)
         .where(" AND ".join(f"seeker.{name} = entry.{name}" for name in by))
         .selectExpr(
             *(f"{'seeker' if name == sought else 'entry'}.{name}" for name in fields),
-            f"{distance} AS distance",
+            f"levenshtein(seeker.{sought}, entry.{offered}, {max_edits}) AS distance",
         )
-        .where("distance >= 0")
     )
-    return first_per_key(matches, [*by, sought], ["distance", *prefer])
+    closest = first_per_key(near.where("distance >= 0"), [*by, sought], ["distance", *prefer])
+    return closest.union(exact)

@@ -135,13 +135,14 @@ def test_exact_median(spark):
     assert_same_rows(quantiles.exact_median(histogram, ["key"], "value", "rows"), expected)
 
 
-@pytest.mark.parametrize("comparisons", [4_096, 40])
-def test_closest_match_misses_no_candidate(spark, comparisons):
+@pytest.mark.parametrize("partners", [32, 1])
+def test_closest_match_misses_no_candidate(spark, partners):
     chance = random.Random(3)
 
     def name():
         stem = "".join(chance.choices("abé🔋", k=chance.randrange(8)))
-        return chance.choice([1, 1, 2]), stem + chance.choice(["", " office", " ofice"])
+        form = chance.choice(["{}", "{} office", "{} ofice", "the 🔋 county of {} board"])
+        return chance.choice([1, 1, 2]), form.format(stem)
 
     seekers = [name() for _ in range(200)]
     candidates = [(*name(), number) for number in range(120)]
@@ -157,7 +158,7 @@ def test_closest_match_misses_no_candidate(spark, comparisons):
         by=["state"],
         texts=("sought", "text"),
         prefer=["number"],
-        comparisons=comparisons,
+        partners=partners,
     )
     assert_same_rows(found, expected)
 
