@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from countyloom.sources.archives import (
     write_member_tables,
 )
 from countyloom.sources.http import SUCCEEDED
-from countyloom.sources.tables import read_for_parsing
+from countyloom.sources.tables import EXPORT_TABLES, STATE_ID, read_for_parsing
 from countyloom.workspace import checkpoint, run_together
 
 
@@ -43,18 +45,27 @@ def archive_extract(spark: SparkSession, data_dir: str, output_dir: str | None =
     A damaged member gives no records at all and is listed in `skipped_members`.
     """
     archives = checkpoint(inspected_downloads(spark, data_dir, "download_id").drop("usable"))
-    records = checkpoint(archive_records(archives))
     members = archives.selectExpr("download_id", "inline(files)")
     skipped = members.where("fault IS NOT NULL").select("download_id", "member", "status", "detail")
     with Store.open(spark, output_dir, "archive_extract").commit() as commit:
-        run_together(
+        written, _ = run_together(
             spark,
             [
-                lambda: write_member_tables(commit, records, "download_id", append=False),
+                lambda: write_member_tables(archives, "download_id", commit.replace),
                 lambda: commit.replace("skipped_members", skipped),
             ],
         )
-    return records
+    records = (
+        rows.selectExpr(
+            "download_id",
+            f"'{table.name}' AS table_name",
+            "record_no",
+            STATE_ID,
+            f"array({', '.join(table.cells)}) AS cells",
+        )
+        for table, rows in zip(EXPORT_TABLES, written)
+    )
+    return reduce(DataFrame.union, records)
 
 
 @job

@@ -11,7 +11,7 @@ from countyloom.sinks.store import Store
 from countyloom.sources.csv_content import read_files
 from countyloom.sources.http import REFUSED, SUCCEEDED, HttpClient, Source, recorded
 from countyloom.sources.tables import read_for_parsing, read_table
-from countyloom.workspace import checkpoint, run_together
+from countyloom.workspace import checkpoint
 
 
 def capture_pages(spark: SparkSession, location: str, client: HttpClient) -> DataFrame:
@@ -67,31 +67,24 @@ def download(links: DataFrame, host: Source) -> DataFrame:
 
 
 def land_archives(store: Store, links: DataFrame, host: Source) -> DataFrame:
-    """Add the links not yet landed to `archives`, and return the `manifest` of all outcomes.
+    """Fetch the links not yet landed into `downloads`, and return the `manifest` of all outcomes.
 
-    A link that failed is tried again by the next run.
+    A link that failed is recorded without content, and is tried again by the next run.
     """
     if "manifest" in store:
         links = links.join(store.read("manifest").where("outcome = 'OK'"), "url", "left_anti")
-    answers = checkpoint(download(checkpoint(links), host))
-    landed = answers.where("outcome = 'OK'").select("url", "download_id", "fetched_at", "content")
-    content = "IF(outcome = 'OK', coalesce(content, X''), NULL)"
-    manifest = answers.selectExpr(
-        "url",
-        "outcome",
-        "download_id",
-        "http_status",
-        f"bigint(length({content})) AS size_bytes",
-        f"sha2({content}, 256) AS sha256",
-    )
+    archive = F.expr("IF(outcome = 'OK', coalesce(content, X''), NULL)")
+    answers = download(checkpoint(links), host).withColumn("content", archive)
     with store.commit() as commit:
-        run_together(
-            store.spark,
-            [
-                lambda: commit.append("archives", landed),
-                lambda: commit.upsert("manifest", manifest, ["url"]),
-            ],
+        manifest = commit.append("downloads", answers).selectExpr(
+            "url",
+            "outcome",
+            "download_id",
+            "http_status",
+            "bigint(length(content)) AS size_bytes",
+            "sha2(content, 256) AS sha256",
         )
+        commit.upsert("manifest", manifest, ["url"])
     return store.read("manifest")
 
 

@@ -14,7 +14,8 @@ from countyloom.functions.numbers import MONEY, money_amount, plain_number
 from countyloom.functions.text import clean_text, fold_text, null_if_token
 from countyloom.sources.tables import read_for_parsing
 
-# Who may apply, and for what.
+# What is offered, to whom, and for what.
+INCENTIVES = ("audit", "buyback", "exemption", "grant", "loan", "rebate", "tax credit")
 SECTORS = (
     "agricultural",
     "commercial",
@@ -49,7 +50,7 @@ _DAYS = {"day": 1, "week": 7, "month": 30}
 _PERCENT = {"%": 1, "percent": 1}
 
 _AT_MOST = "up to|at most|under|below|no more than|not exceed|not to exceed|capped at|maximum of"
-_NUMBER = r"\d++(?:,\d{3})*+(?:\.\d++)?+"
+_NUMBER = r"(?<![\d.,])\d++(?:,\d{3})*+(?:\.\d++)?+"
 
 # Each quantity as the words before its number, its units, and the words after the unit.
 _QUANTITIES = {
@@ -65,6 +66,7 @@ _REQUIREMENTS = (" must ", " require")
 
 def _prose(cell: str) -> Column:
     """A raw cell as folded text in which tags part words, and the `<` of `< 5 kW` is no tag."""
+    # As a one-item list the text is computed once, however often decoding looks at it.
     spaced = F.array(F.regexp_replace(null_if_token(cell), "</?[A-Za-z][^<>]*+>", " "))
     return F.coalesce(fold_text(F.transform(spaced, decode_entities)[0]), F.lit(""))
 
@@ -117,6 +119,7 @@ def extract_terms(programs: DataFrame) -> DataFrame:
     in_dollars = F.regexp_substr(budget, F.lit(rf"(?=\$){MONEY}"))
     capped_award = F.regexp_extract("summary", rf"\$(?<=(?:{_AT_MOST}) \$)({MONEY})", 1)
     terms = {
+        "incentives": _mentioned(INCENTIVES),
         "sectors": _mentioned(SECTORS),
         "technologies": _mentioned(TECHNOLOGIES),
         "requirements": _sentences_with(_REQUIREMENTS),

@@ -35,18 +35,13 @@ def successful_searches(calls: DataFrame) -> DataFrame:
     return with_status(calls, _RESULTS).where("status = 'OK'").selectExpr("*", "reply.results")
 
 
-def search_outcomes(queries: DataFrame, answers: DataFrame) -> DataFrame:
-    """Each query with its one answer, if any, and its `outcome`, `results` and hit counts.
+def _parse_answers(calls: DataFrame) -> DataFrame:
+    results = "IF(status = 'OK', reply.results, NULL) AS results"
+    parsed = with_status(calls, _RESULTS)
+    return parsed.selectExpr("query_id", *CALL_ORDER, "status", "message", results)
 
-    A status of OK without any hit is an `ERROR`: the service says `ZERO_RESULTS` when it means it.
-    """
-    parsed = with_status(answers, _RESULTS).selectExpr(
-        "query_id",
-        *CALL_ORDER,
-        "status",
-        "message",
-        "IF(status = 'OK', reply.results, NULL) AS results",
-    )
+
+def _with_outcome(queries: DataFrame, parsed: DataFrame) -> DataFrame:
     return queries.join(parsed, "query_id", "left").selectExpr(
         "*",
         "coalesce(array_size(results), 0) AS found",
@@ -56,11 +51,20 @@ def search_outcomes(queries: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def search_outcomes(queries: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each query with its one answer, if any, and its `outcome`, `results` and hit counts.
+
+    A status of OK without any hit is an `ERROR`: the service says `ZERO_RESULTS` when it means it.
+    """
+    return _with_outcome(queries, _parse_answers(answers))
+
+
 def logged_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """`search_outcomes` straight from the log, for reports that need not store the answers."""
     calls = read_for_parsing(spark, data_dir, "search_calls", "query_id")
     queries = read_table(spark, data_dir, "place_queries")
-    return search_outcomes(queries, last_per_key(calls, ["query_id"], CALL_ORDER))
+    # Few queries are sent twice, so parsing first costs little and keeps bodies out of the shuffle.
+    return _with_outcome(queries, last_per_key(_parse_answers(calls), ["query_id"], CALL_ORDER))
 
 
 def ranked_hits(

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countyloom.functions.columns import constant
-from countyloom.sinks.store import Commit
 from countyloom.sources.csv_content import csv_records, inspect_csv
-from countyloom.sources.tables import EXPORT_TABLES, STATE_ID
+from countyloom.sources.tables import EXPORT_TABLES, STATE_ID, ExportTable
 from countyloom.workspace import run_together
 
 OK, NO_KEY, MISSING_COLUMN = "OK", "NO_KEY", "MISSING_COLUMN"
@@ -72,13 +72,19 @@ def archive_records(inspected: DataFrame) -> DataFrame:
     )
 
 
-def write_member_tables(commit: Commit, records: DataFrame, source: str, append: bool) -> None:
-    """Write saved `archive_records` as three tables with named columns, tagged with `source`."""
-    write = commit.append if append else commit.replace
-    steps = []
-    for table in EXPORT_TABLES:
+def write_member_tables(
+    inspected: DataFrame, source: str, write: Callable[[str, DataFrame], DataFrame]
+) -> list[DataFrame]:
+    """Unpack saved archives into the three export tables, tagged with `source` and `record_no`.
+
+    `write` is a commit's `replace` or `append`. Each table opens only its own member, so a record
+    is unpacked and written once, and a large archive is shared among three tasks.
+    """
+
+    def unpack(table: ExportTable) -> DataFrame:
+        own = f"filter(files, file -> file.member = '{table.member}') AS files"
+        records = archive_records(inspected.selectExpr(source, "content", own))
         cells = (f"cells[{place}] AS {name}" for place, name in enumerate(table.cells))
-        own = records.where(f"table_name = '{table.name}'")
-        named = own.selectExpr(source, "record_no", STATE_ID, *cells)
-        steps.append(partial(write, table.name, named))
-    run_together(records.sparkSession, steps)
+        return write(table.name, records.selectExpr(source, "record_no", STATE_ID, *cells))
+
+    return run_together(inspected.sparkSession, (partial(unpack, table) for table in EXPORT_TABLES))

@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from countyloom.catalog import job
 from countyloom.plans.archives.links import EXPORT_MARKER, newest_link
 from countyloom.sinks.store import Commit, Store
-from countyloom.sources.archives import (
-    archive_faults,
-    archive_records,
-    inspect_archives,
-    write_member_tables,
-)
+from countyloom.sources.archives import archive_faults, inspect_archives, write_member_tables
 from countyloom.sources.http import SUCCEEDED
 from countyloom.streaming.follower import Follower, replay
 from countyloom.workspace import checkpoint, run_together
@@ -46,14 +41,28 @@ def follow_pages(pages: DataFrame, store: Store, marker: str = EXPORT_MARKER) ->
     return Follower(captures, store, apply)
 
 
+def _first_entries(inspected: DataFrame) -> DataFrame:
+    counts = (
+        f"IF(usable, files[{member}].records, 0) AS {name}"
+        for member, name in enumerate(_RECORD_COUNTS)
+    )
+    return inspected.selectExpr("sha256", "downloads", "first_fetched", "usable", *counts)
+
+
+def _repeated_entries(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    again = arrived.selectExpr("sha256", "struct(downloads, first_fetched) AS again")
+    tallies = {
+        "downloads": F.expr("downloads + again.downloads"),
+        "first_fetched": F.least("first_fetched", "again.first_fetched"),
+    }
+    return known.join(again, "sha256").withColumns(tallies).drop("again")
+
+
 def follow_downloads(downloads: DataFrame, store: Store) -> Follower:
     """Unpack each distinct archive once, into the three export tables or else into `quarantine`.
 
     The table `archives` has one row per content, with its verdict and how often it was downloaded.
     """
-    contents = downloads.where(SUCCEEDED).selectExpr(
-        "coalesce(content, X'') AS content", "fetched_at"
-    )
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         arrived = checkpoint(
@@ -65,34 +74,21 @@ def follow_downloads(downloads: DataFrame, store: Store) -> Follower:
         )
         known = store.read("archives", like=arrived)
         new = checkpoint(inspect_archives(arrived.join(known, "sha256", "left_anti")))
-        counts = (f"IF(usable, files[{n}].records, 0) AS {c}" for n, c in enumerate(_RECORD_COUNTS))
-        entries = new.selectExpr("sha256", "downloads", "first_fetched", "usable", *counts)
+        entries = _first_entries(new)
         if "archives" in store:
-            again = arrived.selectExpr("sha256", "struct(downloads, first_fetched) AS again")
-            repeated = known.join(again, "sha256").selectExpr(
-                "sha256",
-                "downloads + again.downloads",
-                "least(first_fetched, again.first_fetched)",
-                "usable",
-                *_RECORD_COUNTS,
-            )
-            entries = entries.union(repeated)
+            entries = entries.unionByName(_repeated_entries(known, arrived))
         rejected = new.where("NOT usable").select("sha256", archive_faults(), "content")
-
-        def unpack() -> None:
-            usable = new.where("usable").select("sha256", "content", "files")
-            write_member_tables(commit, checkpoint(archive_records(usable)), "sha256", append=True)
-
         run_together(
             store.spark,
             [
-                unpack,
+                lambda: write_member_tables(new.where("usable"), "sha256", commit.append),
                 lambda: commit.append("quarantine", rejected.toDF("sha256", "reason", "content")),
                 lambda: commit.upsert("archives", entries, ["sha256"]),
             ],
         )
 
-    return Follower(contents, store, apply)
+    content = "coalesce(content, X'') AS content"
+    return Follower(downloads.where(SUCCEEDED).selectExpr(content, "fetched_at"), store, apply)
 
 
 @job

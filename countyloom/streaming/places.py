@@ -55,6 +55,19 @@ def _match_hits(events: DataFrame) -> DataFrame:
     )
 
 
+def _events_around(store: Store, fresh: DataFrame) -> DataFrame:
+    """The stored hits that fresh events may affect, and all observations those hits could take.
+
+    A hit takes an observation of its own slot or the next. So a fresh event affects the hits of its
+    slot and the one before, and these depend on the observations of three slots.
+    """
+    hits = "true, slot - 1, true, slot"
+    lookups = "false, slot - 1, false, slot, false, slot + 1"
+    slots = f"stack(5, {hits}, {lookups}) AS (is_hit, slot)"
+    around = fresh.selectExpr("place_id", "runner_id", slots)
+    return earlier_rows(store, "events", around, around.columns, time_column="slot")
+
+
 def follow_matches(search_calls: DataFrame, details_calls: DataFrame, store: Store) -> Follower:
     """Keep `records`: each top hit with the details its client fetched right after the search.
 
@@ -68,18 +81,11 @@ def follow_matches(search_calls: DataFrame, details_calls: DataFrame, store: Sto
     )
     timing = {"moment": epoch_micros("called_at"), "slot": time_slot("called_at", MATCH_WINDOW)}
     events = hits.drop("name").unionByName(seen, allowMissingColumns=True).withColumns(timing)
-    slot = ["place_id", "runner_id", "slot"]
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        fresh = commit.append("events", batch.distinct())
-        nearby = fresh
+        nearby = commit.append("events", batch.distinct())
         if "events" in store:
-            # Old hits matter where a new observation may serve them, old observations all around.
-            sought = "stack(5, true, -1, true, 0, false, -1, false, 0, false, 1) AS (is_hit, step)"
-            around = fresh.drop("is_hit").selectExpr("*", sought)
-            around = around.withColumn("slot", F.expr("slot + step"))
-            earlier = earlier_rows(store, "events", around, [*slot, "is_hit"], "slot")
-            nearby = checkpoint(fresh.unionByName(earlier).distinct())
+            nearby = checkpoint(nearby.unionByName(_events_around(store, nearby)).distinct())
         commit.upsert("records", _match_hits(nearby), ["search_call_id", "rank"])
 
     marked = events.drop("called_at").withColumn("is_hit", F.isnotnull("rank"))

@@ -90,12 +90,13 @@ def test_archive_download(spark, data_dir, tmp_path):
         if plain.outcome(answer) == "OK":
             content = answer["content"] or b""
             facts = (len(content), sha256(content).hexdigest())
-            landed.append((url, answer["content"]))
+            landed.append((url, content))
         expected.append((url, plain.outcome(answer), *call, *facts))
 
     for _ in range(2):
         assert_same_rows(downloads.archive_download(spark, data_dir, str(tmp_path)), expected)
-        assert_same_rows(Store(spark, tmp_path).read("archives").select("url", "content"), landed)
+        stored = Store(spark, tmp_path).read("downloads").where("content IS NOT NULL")
+        assert_same_rows(stored.select("url", "content"), landed)
 
 
 def test_archive_validation(spark, data_dir):

@@ -178,8 +178,9 @@ def test_program_terms(spark, tmp_path):
     full, bare = program_terms_extraction(
         spark, programs(tmp_path, records)
     ).sort("row_no").collect()
+    assert full.incentives == ["grant"]
     assert (full.sectors, full.technologies) == (["farm", "school"], ["solar", "wind"])
     assert full.exclusions == ["leased units don’t qualify."]
     assert full.requirements == ["sellers must draw 20 percent of supply from solar."]
-    assert full[7:] == (30, 20, 1_500, 24, 42, 1_500_000, 230_000, True, True, False)
-    assert bare[3:] == ([], [], [], [], *[None] * 7, False, False, True)
+    assert full[8:] == (30, 20, 1_500, 24, 42, 1_500_000, 230_000, True, True, False)
+    assert bare[3:] == (*[[]] * 5, *[None] * 7, False, False, True)
