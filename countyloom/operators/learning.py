@@ -23,7 +23,8 @@ FOLDS = 5
 # Predictions keep this many decimals, so the order in which tasks finish cannot show in them.
 DECIMALS = 6
 
-_ROWS_PER_TASK = 100_000
+_LEAST_TASKS = 4
+_ROWS_PER_TASK = 50_000
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +37,8 @@ def text_fold(key: ColumnOrName) -> Column:
 
 def in_fixed_order(rows: DataFrame, key: str, count: int) -> DataFrame:
     """Lay out `count` rows by their unique `key` alone, so that seeded draws repeat anywhere."""
-    return rows.repartition(1 + count // _ROWS_PER_TASK, key).sortWithinPartitions(key)
+    tasks = max(_LEAST_TASKS, count // _ROWS_PER_TASK)
+    return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
 def common_terms(rows: DataFrame, size: int, min_rows: int) -> list[str]:

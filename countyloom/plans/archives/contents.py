@@ -32,7 +32,11 @@ def inspected_downloads(spark: SparkSession, data_dir: str, *columns: str) -> Da
 
 @job
 def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate the three required members of each downloaded archive, and the archive as a whole."""
+    """Rate the three required members of each downloaded archive, and the archive as a whole.
+
+    A member is `OK`, lacks the state id (`NO_KEY`) or another column (`MISSING_COLUMN`), or is
+    `UNREADABLE`, `ABSENT` or part of a `BAD_ZIP`. Only the first two leave the archive usable.
+    """
     archives = inspected_downloads(spark, data_dir, "download_id")
     members = archives.selectExpr("download_id", "usable", "inline(files)")
     return members.select("download_id", "member", "status", "records", "usable")
@@ -70,7 +74,10 @@ def archive_extract(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @job
 def archive_state_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each usable archive and state, the program, notes and contact a master would show."""
+    """For each usable archive and state, the program, notes and contact a master would show.
+
+    A member without a state id is skipped: its texts are `Not Specified` and its budget is null.
+    """
     usable = inspected_downloads(spark, data_dir, "download_id").where("usable")
     archives = usable.select("download_id", keyless_tables().alias("skipped"), "content", "files")
     records = archive_records(archives).where("NOT array_contains(skipped, table_name)")

@@ -62,7 +62,11 @@ def listed_exports(pages: DataFrame, marker: str = EXPORT_MARKER) -> DataFrame:
 
 @job
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every link of every captured page, numbered in document order."""
+    """Every link of every captured page, numbered in document order.
+
+    Entities are decoded, but addresses are neither trimmed nor resolved. Anchors inside comments,
+    scripts and styles do not count.
+    """
     pages = read_for_parsing(spark, data_dir, "archive_pages")
     links = pages.select("page_id", F.posexplode(anchor_hrefs("html")))
     return links.selectExpr("page_id", "pos + 1 AS link_no", "col AS href")
@@ -72,7 +76,11 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_export_link(
     spark: SparkSession, data_dir: str, marker: str = EXPORT_MARKER
 ) -> DataFrame:
-    """The newest monthly export that each captured page links to."""
+    """The newest monthly export that each captured page links to.
+
+    An export link contains the marker, ends in `.zip` and names a valid month. Of two links for the
+    same month the first on the page wins.
+    """
     return newest_link_per_page(read_for_parsing(spark, data_dir, "archive_pages"), marker)
 
 

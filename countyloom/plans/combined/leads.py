@@ -49,7 +49,11 @@ def places_with_incentives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def contact_place_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current contact with the most-rated business that has the same phone number."""
+    """Each current contact with the most-rated business that has the same phone number.
+
+    Phones are compared by their ten digits. `candidates` says how many businesses share the number,
+    which exposes switchboards.
+    """
     shown = ("place_id", "name", "business_status", "lat", "lng")
     preference = "struct(total_ratings IS NULL, ~total_ratings, place_id)"
     by_phone = (

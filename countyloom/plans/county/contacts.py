@@ -25,7 +25,11 @@ def _organization_names(rows: DataFrame, cell: str, name: str) -> DataFrame:
 def administrator_contact_match(
     spark: SparkSession, data_dir: str, max_edits: int = 2
 ) -> DataFrame:
-    """For each administrator, the contact in its state whose organization is spelt closest."""
+    """For each administrator, the contact in its state whose organization is spelt closest.
+
+    Names of the newest exports are compared cleaned and in lower case, and may differ by two edits.
+    Of equally close contacts the first in the file wins; without any, the match columns are null.
+    """
     programs = read_table(spark, data_dir, "programs")
     administrators = (
         _organization_names(programs, "administrator", "administrator")

@@ -96,14 +96,22 @@ def merge_exports(store: Store, programs: DataFrame) -> DataFrame:
 def program_export_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored program table up to the newest export, and log each export's changes."""
+    """Bring the stored program table up to the newest export, and log each export's changes.
+
+    Programs are known by their code and compared after cleaning. One that returns after an absence
+    is an insert again.
+    """
     store = Store.open(spark, output_dir, "program_export_merge")
     return merge_exports(store, read_for_parsing(spark, data_dir, "programs"))
 
 
 @job
 def program_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each version of each program, valid from its first export until the first one without it."""
+    """Each version of each program, valid from its first export until the first one without it.
+
+    Any change that survives cleaning starts a new version, and so does a return after an absence.
+    The version still in force has no `valid_to`.
+    """
     months = export_months(read_table(spark, data_dir, "programs"))
     coded = coded_programs(read_for_parsing(spark, data_dir, "programs"))
     # Only a version's first and last export matter; they are adjacent once the rest is gone.

@@ -59,13 +59,21 @@ def distinct_counties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def programs_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every program record of every export, with clean text, a state key and a numeric budget."""
+    """Every program record of every export, with clean text, a state key and a numeric budget.
+
+    Markup and outer white space are removed, except from name and code. An unusable state id
+    becomes -1, and a budget that is no plain number becomes 0.
+    """
     return clean_programs(read_for_parsing(spark, data_dir, "programs"))
 
 
 @job
 def budget_text_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read budgets such as `$1.2 million`, and flag the amounts that the master shows as 0."""
+    """Read budgets such as `$1.2 million`, and flag the amounts that the master shows as 0.
+
+    A budget's `form` is `blank`, a `plain` number, `money` as a whole, or `other` text without an
+    amount.
+    """
     programs = read_table(spark, data_dir, "programs")
     texts = programs.select("row_no", clean_text("budget").alias("text"))
     parsed = texts.withColumns({"plain": plain_number("text"), "money": money_amount("text")})
@@ -117,7 +125,11 @@ def state_budget_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_budget_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated lower quartile, median and 90th percentile of each state's known budgets."""
+    """The estimated lower quartile, median and 90th percentile of each state's known budgets.
+
+    Only current programs with a plain, positive budget count, since 0 also stands for unreadable
+    text.
+    """
     funded = current_programs(spark, data_dir).where("budget > 0")
     shares = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
     return approximate_quantiles(funded, ["state_key"], "budget", shares, count="programs")

@@ -134,7 +134,11 @@ def county_master_refresh(
 def county_workbook_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sheet_rows: int = SHEET_ROWS
 ) -> DataFrame:
-    """Publish the county master as one series of workbooks per state, and list what each holds."""
+    """Publish the county master as one series of workbooks per state, and list what each holds.
+
+    Rows are in `ID` order, and a full sheet is followed by the next workbook. All workbooks take
+    the place of the earlier ones at once, or not at all.
+    """
     counties, exports = read_master_inputs(spark, data_dir)
     # Places within the state are found on the narrow list, before the long texts are attached.
     placed = number_rows(checkpoint(counties), "place_in_state", ["ID"], by=["State_ID"])

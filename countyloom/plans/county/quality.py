@@ -56,7 +56,11 @@ def code_readings(counties: DataFrame) -> DataFrame:
 def lookup_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Set aside the list rows that the master drops or carries with bad values, and say why."""
+    """Set aside the list rows that the master drops or carries with bad values, and say why.
+
+    The reasons are an unusable state id, a missing county or state name, an invalid county code,
+    and a state name other than the one most rows give that id.
+    """
     faulty = faulty_rows(read_table(spark, data_dir, "county_lookup"))
     stored = Store.open(spark, output_dir, "lookup_quarantine").replace("quarantine", faulty)
     return stored.selectExpr("row_no", "inline(faults)")

@@ -39,7 +39,11 @@ _CLOSURE_SIGNALS = {
 def place_closure_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score how much each business resembles permanently closed ones, to flag doubtful leads."""
+    """Score how much each business resembles permanently closed ones, to flag doubtful leads.
+
+    A logistic regression looks at ratings, types, and whether there is a website and a phone.
+    Places are dealt into five folds, and each is scored by a model of the other four.
+    """
     label = "CASE business_status WHEN 'CLOSED_PERMANENTLY' THEN 1 WHEN 'OPERATIONAL' THEN 0 END"
     places = current_places(spark, data_dir).selectExpr(
         "place_id",
@@ -66,7 +70,10 @@ def _fit_types(examples: DataFrame) -> PipelineModel:
 def place_type_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict each business's primary type from the words of its name, by naive Bayes."""
+    """Predict each business's primary type from the words of its name, by naive Bayes.
+
+    Places are dealt into five folds, and each is predicted by a model of the other four.
+    """
     named = current_places(spark, data_dir).where("name IS NOT NULL")
     places = named.select("place_id", F.expr(PRIMARY_TYPE), text_fold("place_id"), words("name"))
     places = checkpoint(places.toDF("place_id", "label", "fold", "terms"))

@@ -100,7 +100,11 @@ def both_logs(read: Callable[[str], DataFrame]) -> DataFrame:
 
 @job
 def api_request_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parameters each query sends to each endpoint, after its overrides and without the key."""
+    """The parameters each query sends to each endpoint, after its overrides and without the key.
+
+    A query's extras override the search text or the field mask, and a null value removes a
+    parameter.
+    """
     endpoints = F.create_map(F.lit("search"), search_params(), F.lit("details"), details_params())
     return (
         read_table(spark, data_dir, "place_queries")
@@ -111,6 +115,10 @@ def api_request_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def api_call_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One status and message for each logged call, be the failure in transport, HTTP or JSON."""
+    """One status and message for each logged call, be the failure in transport, HTTP or JSON.
+
+    A call is `broken` if no JSON object came back. Successful calls have no message, and any API
+    key that a message quotes is redacted.
+    """
     calls = with_status(both_logs(partial(read_for_parsing, spark, data_dir)))
     return calls.select("endpoint", "call_id", "status", "broken", "message").distinct()

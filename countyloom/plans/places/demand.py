@@ -18,7 +18,11 @@ SKETCH_BITS = 14
 
 @job
 def best_match_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each repeated search text: its usual first hit, and how often the first hit switched."""
+    """For each repeated search text: its usual first hit, and how often the first hit switched.
+
+    Texts are compared without regard to case and spacing. A switch is a query whose first hit
+    differs from that of the query submitted before it.
+    """
     searches = logged_outcomes(spark, data_dir).withColumn("search_text", fold_text("query_text"))
     firsts = ranked_hits(searches, top=1, keep=["search_text", "submitted_at"]).drop("name")
     firsts = checkpoint(firsts.where(f"{HAS_ID} AND search_text IS NOT NULL"))
@@ -57,7 +61,11 @@ def frequent_search_texts(spark: SparkSession, data_dir: str, one_in: int = 500)
 
 @job
 def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day: the hits of all searches, and about how many places they reached then and so far."""
+    """Per day: the hits of all searches, and about how many places they reached then and so far.
+
+    Every successful call counts, at any rank. The running figure forecasts how many details lookups
+    a cache would still have to make.
+    """
     searches = successful_searches(read_for_parsing(spark, data_dir, "search_calls"))
     daily = (
         searches.selectExpr("call_id", "date(called_at) AS day", "results.place_id AS ids")

@@ -21,7 +21,11 @@ def located_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def search_radius_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each returned business lies from its query's location, and if beyond its radius."""
+    """How far each returned business lies from its query's location, and if beyond its radius.
+
+    The service treats a query's `location` and `radius` as a hint only. Records are left out if
+    either position is missing or off the globe.
+    """
     area = [f"try_element_at(search_params, '{name}') AS {name}" for name in ("location", "radius")]
     records = logged_records(spark, data_dir, keep=area).withColumns(
         {
@@ -48,7 +52,11 @@ def search_radius_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_competitors(
     spark: SparkSession, data_dir: str, count: int = 3, within_m: float = 5_000.0
 ) -> DataFrame:
-    """For each operating business, the three nearest of the same type within 5 km."""
+    """For each operating business, the three nearest of the same type within 5 km.
+
+    The type is a place's first. Distances are great-circle metres, ties go to the least id, and a
+    business without competitors has no row.
+    """
     operating = located_places(spark, data_dir).where("business_status = 'OPERATIONAL'")
     points = operating.selectExpr("place_id AS id", f"{PRIMARY_TYPE} AS trade", "lat", "lng")
     nearest = nearest_neighbours(points.where("trade IS NOT NULL"), ["trade"], count, within_m)
@@ -59,6 +67,10 @@ def nearest_competitors(
 def business_districts(
     spark: SparkSession, data_dir: str, radius_m: float = 200.0, min_places: int = 5
 ) -> DataFrame:
-    """Dense business districts: chains of places that each have five places within 200 m."""
+    """Dense business districts: chains of places that each have five places within 200 m.
+
+    Such places are `core`, and a district is named after its least core id. Other places within
+    reach of one are its `border`; the rest is `noise`.
+    """
     points = located_places(spark, data_dir).selectExpr("place_id AS id", "lat", "lng")
     return density_clusters(points, radius_m, min_places).toDF("place_id", "role", "district_id")

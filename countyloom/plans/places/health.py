@@ -51,7 +51,11 @@ def details_pacing_audit(spark: SparkSession, data_dir: str, pause_ms: int = 100
 
 @job
 def api_outage_periods(spark: SparkSession, data_dir: str, min_calls: int = 5) -> DataFrame:
-    """The runs of hours in which at least half of all calls broke, so their work can be redone."""
+    """The runs of hours in which at least half of all calls broke, so their work can be redone.
+
+    Both logs are pooled by clock hour, and an hour needs five calls to count. `runners` is the
+    number of clients that had a broken call in the period.
+    """
     calls = with_status(both_logs(partial(read_for_parsing, spark, data_dir)))
     hour = hour_start("called_at").alias("hour")
     per_runner = checkpoint(

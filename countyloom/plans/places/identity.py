@@ -15,7 +15,11 @@ from countyloom.workspace import checkpoint
 
 @job
 def place_id_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each stored id through its replacements to the id now in use, or flag a circle."""
+    """Follow each stored id through its replacements to the id now in use, or flag a circle.
+
+    An id is replaced when the service last answered it with another. `hops` counts the
+    replacements.
+    """
     places = checkpoint(known_places(spark, data_dir).select("place_id", "returned_id"))
     walks = follow_pointers(places.where(f"NOT {IS_CURRENT}").toDF("node", "target"))
     in_use = places.where(IS_CURRENT).selectExpr(
@@ -26,7 +30,10 @@ def place_id_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def place_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the ids that chains of shared phones, or shared names and addresses, tie together."""
+    """Group the ids that chains of shared phones, or shared names and addresses, tie together.
+
+    A group is named after its least id; a place without ties is a group of one.
+    """
     # Folded text has no line breaks, so one can separate the name from the address.
     premises = F.concat(fold_text("name"), F.lit("\n"), fold_text("address"))
     places = known_places(spark, data_dir).select("place_id", phone_key("phone"), premises)

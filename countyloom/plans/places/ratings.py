@@ -52,7 +52,11 @@ def place_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_rated_places(
     spark: SparkSession, data_dir: str, top: int = 10, min_ratings: int = 10
 ) -> DataFrame:
-    """The ten best-rated operating businesses of each type in each state."""
+    """The ten best-rated operating businesses of each type in each state.
+
+    The type is a place's first and the state comes from its address. A business needs ten ratings
+    to take part, and more ratings win a tie.
+    """
     rated = (
         current_places(spark, data_dir)
         .where(f"business_status = 'OPERATIONAL' AND total_ratings >= {min_ratings}")

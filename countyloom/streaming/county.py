@@ -68,7 +68,11 @@ def follow_programs(
 def stream_county_master(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the county master up to date as program records arrive, in any order."""
+    """Keep the county master up to date as program records arrive, in any order.
+
+    An earlier row of the newest export replaces its state's program, and a newer export displaces
+    all older rows, even for states that it lacks.
+    """
     store = Store.open(spark, output_dir, "stream_county_master")
     programs, (counties, exports) = run_together(
         spark,

@@ -137,7 +137,11 @@ def stream_new_place_ids(
 def stream_top_matches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Join search and details answers into business records, whichever arrives first."""
+    """Join search and details answers into business records, whichever arrives first.
+
+    A hit takes the first successful lookup of its place that the same client made within a minute
+    of the search.
+    """
     store = Store.open(spark, output_dir, "stream_top_matches")
     searches, details = (replay(store, data_dir, log) for log in ("search_calls", "details_calls"))
     return follow_matches(searches, details, store).drain().read("records")
@@ -147,6 +151,10 @@ def stream_top_matches(
 def stream_place_closures(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a live list of the businesses that were seen operating and are now closed."""
+    """Keep a live list of the businesses that were seen operating and are now closed.
+
+    `closed_since` is the first sighting after the last open one. A place that reopens leaves the
+    list.
+    """
     store = Store.open(spark, output_dir, "stream_place_closures")
     return follow_closures(replay(store, data_dir, "details_calls"), store).drain().read("closures")

@@ -115,7 +115,10 @@ def stream_api_health(
 def stream_runner_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Group each client's arriving queries into runs; a late query may join two runs into one."""
+    """Group each client's arriving queries into runs; a late query may join two runs into one.
+
+    A run ends where more than 30 minutes pass without a query.
+    """
     store = Store.open(spark, output_dir, "stream_runner_sessions")
     queries = replay(store, data_dir, "place_queries")
     return follow_sessions(queries, store).drain().read("sessions")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import io
+import re
 from functools import partial
+from pathlib import Path
 from urllib.response import addinfourl
 
 import pytest
@@ -23,6 +25,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(all_jobs())
 
 
+def test_every_job_is_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert sorted(re.findall("^### (.*)", guide, re.MULTILINE)) == list(all_jobs())
+
+
 def test_a_report_is_stored_and_shown(spark, tiny_dir, tmp_path, capsys):
     main(
         ["run", "master_preview", "--data", tiny_dir, "--output", str(tmp_path), "--set", "rows=2"]
