@@ -2,50 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyloom.catalog import job
 from countyloom.functions.columns import constant
-from countyloom.functions.text import words
+from countyloom.functions.text import NOT_SPECIFIED, strip_tags, words
 from countyloom.operators.joins import lookup_join
-from countyloom.operators.learning import common_terms, in_fixed_order
+from countyloom.operators.learning import DECIMALS, common_terms, in_fixed_order
 from countyloom.plans.county.programs import current_programs, distinct_counties
-from countyloom.workspace import checkpoint, measured
+from countyloom.workspace import checkpoint, measured, run_together
 
 NO_THEME = "unclassified"
 
+_STARTS = 6
+
 # A theme is named after its heaviest words, down to this fraction of the first one's weight.
 _NAMING_WORDS = 3
 _NAMING_WEIGHT = 0.5
 
 
 def _theme_name(centre: list[float], vocabulary: list[str]) -> str:
-    heaviest = sorted(zip(centre, vocabulary), key=lambda pair: (-round(pair[0], 6), pair[1]))
+    weights = (round(weight, DECIMALS) for weight in centre)
+    heaviest = sorted(zip(weights, vocabulary), key=lambda pair: (-pair[0], pair[1]))
     least = heaviest[0][0] * _NAMING_WEIGHT
     return " ".join(word for weight, word in heaviest[:_NAMING_WORDS] if weight >= least)
 
 
+def _tightest_clustering(examples: DataFrame, themes: int) -> KMeansModel:
+    """The best of several starts, since a single one often leaves two themes in one cluster."""
+    starts = (KMeans(k=themes, seed=seed, tol=1e-2) for seed in range(_STARTS))
+    models = run_together(examples.sparkSession, [partial(start.fit, examples) for start in starts])
+    return min(models, key=lambda model: round(model.summary.trainingCost, DECIMALS))
+
+
 def with_themes(programs: DataFrame, themes: int) -> DataFrame:
     """Add `theme_id` and `theme` to coded programs, by k-means on unit-length TF-IDF vectors.
 
     The vocabulary is the words that recur in program names, which leaves out both proper names and
-    the summaries' boilerplate; they are counted in name and summary. A program with none of them
-    has theme 0.
+    the summaries' boilerplate. A word counts once for the name and once for the summary, so that
+    repetition adds nothing. A program with none of the words has theme 0.
     """
     stop_words = constant(StopWordsRemover.loadDefaultStopWords("english"), "array<string>")
-    title = F.expr("nullif(name, 'Not Specified')")
-    worded = programs.withColumns(
-        {
-            "terms": F.array_except(words(title), stop_words),
-            "text": words(F.concat_ws(" ", title, "summary")),
-        }
-    )
+    title = strip_tags(F.nullif("name", F.lit(NOT_SPECIFIED)))
+    worded = programs.withColumn("terms", F.array_except(words(title), stop_words))
+    worded = worded.withColumn("text", F.concat("terms", F.array_distinct(words("summary"))))
     kept = ["code", "state_key", "name", "budget"]
     worded, count = measured(worded.select(*kept, "terms", "text"), checkpoint, F.count("*"))
-    vocabulary = common_terms(worded, size=2_000, min_rows=max(2, count // 100))
+    # A word too rare for a third of an average theme cannot stand for one.
+    vocabulary = common_terms(worded, size=2_000, min_rows=max(2, count // (3 * themes)))
     if not vocabulary:
         return worded.selectExpr(*kept, "0 AS theme_id", f"'{NO_THEME}' AS theme")
 
@@ -54,7 +63,7 @@ def with_themes(programs: DataFrame, themes: int) -> DataFrame:
     weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
     vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
     examples = in_fixed_order(vectors.where(has_terms).select("code", "features"), "code", count)
-    model = KMeans(k=themes, seed=1, tol=1e-3, maxIter=50).fit(examples)
+    model = _tightest_clustering(checkpoint(examples), themes)
 
     names = [NO_THEME, *(_theme_name(centre, vocabulary) for centre in model.clusterCenters())]
     theme_id = F.when(has_terms, F.col("prediction") + 1).otherwise(0)
