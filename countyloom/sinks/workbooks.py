@@ -6,23 +6,20 @@ task renders Arrow batches as sheet XML and streams them into the ZIP container.
 
 from __future__ import annotations
 
-import uuid
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
 from functools import partial
 from itertools import chain, groupby
-from typing import IO
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from countyloom.operators.layout import quoted
+from countyloom.sinks.files import whole_file
 from countyloom.workspace import checkpoint, shuffle_partitions
 
 Summary = Mapping[str, tuple[str, str]]
@@ -64,23 +61,6 @@ _WORKBOOK = f"""<workbook xmlns="{_SPREADSHEET}" xmlns:r="{_RELATION}">
 </workbook>"""
 
 
-@contextmanager
-def _whole_file(uri: str) -> Iterator[IO[bytes]]:
-    """A file that appears under its name only when complete, whichever task attempt wins."""
-    files, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    folder = path.rpartition("/")[0]
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    files.create_dir(folder)
-    try:
-        with files.open_output_stream(draft, buffer_size=1 << 20) as stream:
-            yield stream
-        files.move(draft, path)
-    except BaseException:
-        with suppress(OSError):
-            files.delete_file(draft)
-        raise
-
-
 def _write_workbook(uri: str, sheet_name: str, rows: Iterator[bytes]) -> None:
     """Write a workbook whose only sheet has these pieces of row XML."""
     parts = {
@@ -95,7 +75,7 @@ def _write_workbook(uri: str, sheet_name: str, rows: Iterator[bytes]) -> None:
     while len(start) < _PLAIN_ZIP_BYTES and (piece := next(rows, None)):
         start += piece
     with (
-        _whole_file(uri) as stream,
+        whole_file(uri) as stream,
         zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package,
     ):
         for part, content in parts.items():
