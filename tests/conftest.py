@@ -15,6 +15,13 @@ from tests.made_up import awkward_tables, write_tables
 pytest.register_assert_rewrite("tests.support")
 
 
+def folder_named_by(variable: str) -> Path:
+    """The folder that an environment variable names; tests that need it fail if it is unset."""
+    if variable not in os.environ:
+        pytest.fail(f"set {variable}, as the README describes", pytrace=False)
+    return Path(os.environ[variable])
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     # A zone with daylight saving shows up any result that depends on the session's zone.
@@ -33,12 +40,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(folder_named_by("TEST_DATA_DIR") / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(folder_named_by("TEST_DATA_DIR") / "sf0.001")
 
 
 @pytest.fixture(scope="session")
