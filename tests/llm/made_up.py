@@ -48,7 +48,7 @@ def odd_documents() -> list[dict]:
         "One",
         "one",
         "two Words",
-        "É é İ  no break\x1c \x00 😀😀 ﻿mark\n\n\n  end  ",
+        "É é İ \u00a0no\u2003break\x1c \x00 😀😀 \ufeffmark\n\n\n  end  ",
         "It's <|endoftext|>\n\n<|endoftext|> 12 345 they'll",
         "x" * 50_000,
         prose(1, 60_000),

@@ -58,7 +58,7 @@ def test_hosts(spark):
 
 def test_visible_text(spark):
     cases = {
-        "<!DOCTYPE html><html><title>T</title><script>a='</p>'</script><P>a<b>b</b><BR>c": "T\nab\nc",
+        "<!DOCTYPE html><title>T</title><script>a='</p>'</script><P>a<b>b</b><BR>c": "T\nab\nc",
         "<ul>\n <li><a href='/'>x</a></li>\n <li>y</li></ul><!-- <p>no</p> -->": "x\ny",
         "1 < 2 &amp;lt; &copy; <picture>3</picture><style>open": "1 < 2 &lt; © 3",
         "<p>" * 100_000 + "<" * 100_000: "<" * 100_000,

@@ -35,7 +35,7 @@ def test_automaton_finds_every_window_and_longest_run(items, text, window):
     expected = []
     for end in range(1, len(text) + 1):
         if ending := [len(one) for own in windows for one in own if text[:end].endswith(one)]:
-            runs = (end - start for start in range(end) for item in items if text[start:end] in item)
+            runs = (end - at for at in range(end) for item in items if text[at:end] in item)
             expected.append((end, max(ending), max(runs)))
 
     automaton, marks = SuffixAutomaton.of(items, window), set()
@@ -53,7 +53,8 @@ def test_odd_rows_and_odd_items(spark, odd_rows, automaton_bytes):
 
     rows = [*odd_rows, *(document(100 + number, babble(40)) for number in range(60))]
     items = [(number, babble(number + 2)) for number in range(1, 11)]
-    items += [(10, "ONE!"), (None, "two words"), (11, None), (12, "?!"), (13, "again " * 5), items[0]]
+    items += [(10, "ONE!"), (None, "two words"), (11, None), (12, "?!"), (13, "again " * 5)]
+    items.append(items[0])
     found = find_contamination(
         as_documents(spark, rows), benchmark_of(spark, items), 4, automaton_bytes=automaton_bytes
     ).collect()

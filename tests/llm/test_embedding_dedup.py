@@ -69,7 +69,8 @@ def test_crowds_chains_and_near_misses(spark, configure, block_rows):
     seeds = random_units(60, chance)
     once = turned(seeds, 0.9801, chance)
     crowd = turned(np.tile(seeds[0], (200, 1)), 0.99, chance)
-    parts = [seeds, once, turned(once, 0.985, chance), turned(seeds, 0.9799, chance), crowd, crowd[:9]]
+    twice, near_misses = turned(once, 0.985, chance), turned(seeds, 0.9799, chance)
+    parts = [seeds, once, twice, near_misses, crowd, crowd[:9]]
     rows = [(n, vector.tolist(), int(n % 7 == 0)) for n, vector in enumerate(np.concatenate(parts))]
     groups = embedding_groups(vectors_of(spark, rows), miss_rate=1e-9, block_rows=block_rows)
     assert_same_rows(groups, by_all_pairs(rows))

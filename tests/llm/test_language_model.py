@@ -98,7 +98,10 @@ def test_job_has_exact_baselines_and_beats_them_on_held_out_texts(spark, tiny_di
     scored = language_model_scores(spark, tiny_dir)
     assert_same_rows(
         scored.select("doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score"),
-        [(r["doc_id"], r["doc_id"] in held_out, counts.total(), *baseline(r, counts)) for r in rows],
+        [
+            (row["doc_id"], row["doc_id"] in held_out, counts.total(), *baseline(row, counts))
+            for row in rows
+        ],
     )
     base, score = scored.where("held_out").groupBy().sum("base_score", "score").first()
     assert base < score < 0

@@ -23,7 +23,8 @@ def reshared(sizes, weights, share, max_copies):
     while uncapped:
         total = sum(weight[name] for name in uncapped)
         targets |= {name: left * weight[name] / total for name in uncapped}
-        over = {n: 1.0 * max_copies * sizes[n] for n in uncapped if targets[n] > max_copies * sizes[n]}
+        caps = {name: float(max_copies * sizes[name]) for name in uncapped}
+        over = {name: cap for name, cap in caps.items() if targets[name] > cap}
         if not over:
             break
         targets, left, uncapped = targets | over, left - sum(over.values()), uncapped - set(over)
@@ -38,7 +39,10 @@ def assert_sound(planned, rows, **mix):
     found = planned.collect()
     assert_same_rows(
         [(row.doc_id, row.size, row.source_size, row.target) for row in found],
-        [(r["doc_id"], len(words(r["text"])), sizes[r["source"]], targets[r["source"]]) for r in rows],
+        [
+            (row["doc_id"], len(words(row["text"])), sizes[row["source"]], targets[row["source"]])
+            for row in rows
+        ],
     )
     by_source = defaultdict(list)
     for row in found:

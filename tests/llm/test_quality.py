@@ -106,5 +106,6 @@ def test_held_out_labels_teach_nothing(spark, odd_docs, tmp_path):
 
 
 def test_training_on_odd_rows_stays_finite(spark, odd_docs):
-    trained = train_quality_model(odd_docs, labels_of(spark, ((n, n % 2) for n in range(40))), SMALL)
+    labels = labels_of(spark, ((number, number % 2) for number in range(40)))
+    trained = train_quality_model(odd_docs, labels, SMALL)
     assert all(np.isfinite(weights).all() for weights in trained[1:])

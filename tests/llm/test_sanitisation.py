@@ -98,7 +98,7 @@ def sanitised(spark, texts, policy=Policy()):
 
 def test_identifiers_match_their_plain_patterns(spark):
     chance = random.Random(0)
-    pieces = [*"@@..--++_() \né😀aZ", "0", "1", "25", "256", "007", "b.c", "1.2.", "4111111111111111"]
+    pieces = [*"@@..--++_() \né😀aZ01", "25", "256", "007", "b.c", "1.2.", "4111111111111111"]
     texts = [
         None,
         "",
@@ -114,7 +114,8 @@ def test_identifiers_match_their_plain_patterns(spark):
 
 def test_very_long_runs_neither_overflow_nor_stall(spark):
     size = 300_000
-    texts = ["a" * size + " @", "1 " * size, "a@b" + ".c" * size, "1" * size + ".1", "é a@b.c" * size]
+    texts = ["a" * size + " @", "1 " * size, "a@b" + ".c" * size, "1" * size + ".1"]
+    texts.append("é a@b.c" * size)
     found = found_by_spark(spark, texts)
     assert found[:4] == [[], [], [("email", 0, 3 + 2 * size)], []]
     assert found[4] == [("email", 7 * n + 2, 7 * n + 7) for n in range(size)]
@@ -122,12 +123,12 @@ def test_very_long_runs_neither_overflow_nor_stall(spark):
 
 def test_disclosing_terms_are_generalised_or_removed(spark):
     texts = [
-        "Write to Zyxa Kowalczyk, zk@mail.example﻿, said 😀 KOWALCZYK.",
+        "Write to Zyxa Kowalczyk, zk@mail.example\ufeff, said 😀 KOWALCZYK.",
         "Zyxa Kowalczyk: ZK@mail.example or call +4111 1111 1117 once",
         "Quirinus: qq@mail.example",
     ]
     assert sanitised(spark, texts) == [
-        "Write to  kow*, [EMAIL]﻿, said 😀 kow*.",
+        "Write to  kow*, [EMAIL]\ufeff, said 😀 kow*.",
         " kow*: [EMAIL] or call [PHONE] once",
         "Quirinus: [EMAIL]",
     ]
@@ -138,7 +139,11 @@ def test_named_entities_with_a_taxonomy(spark):
         kinds=[*KINDS, named_entities("diagnosis", ["blue fever", "a+b"])],
         generalise=lambda term: F.when(term.isin("azuritol", "aspirin"), "medicine"),
     )
-    texts = ["Azuritol or Blue Fever", "blue fever, said the doctor: azuritol", "true blue feverish"]
+    texts = [
+        "Azuritol or Blue Fever",
+        "blue fever, said the doctor: azuritol",
+        "true blue feverish",
+    ]
     assert sanitised(spark, texts, policy) == [
         "medicine or [DIAGNOSIS]",
         "[DIAGNOSIS], said the doctor: medicine",
