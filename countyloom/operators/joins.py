@@ -60,6 +60,12 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
     return spread_rows.join(copied_lookup, [*on, "_salt"], how).drop("_salt")
 
 
+def saved_lookup(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """Save a lookup table, and tell whether it measures small enough to be broadcast."""
+    lookup, size = measured(lookup, checkpoint, _total_bytes(lookup))
+    return lookup, size <= _setting(lookup, BROADCAST_BYTES)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", costly: bool = False
 ) -> DataFrame:
@@ -70,7 +76,7 @@ def lookup_join(
     a second time, unless they are marked as `costly` and saved. `how` is any join type that keeps
     no unmatched lookup rows.
     """
-    lookup, size = measured(lookup, checkpoint, _total_bytes(lookup))
-    if size <= _setting(rows, BROADCAST_BYTES):
+    lookup, is_small = saved_lookup(lookup)
+    if is_small:
         return rows.join(F.broadcast(lookup), list(on), how)
     return _salted_join(checkpoint(rows) if costly else rows, lookup, list(on), how)

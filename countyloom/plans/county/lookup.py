@@ -9,7 +9,7 @@ from countyloom.catalog import job
 from countyloom.functions.numbers import whole_number
 from countyloom.functions.text import null_if_token, title_case, trim_space, zero_pad
 from countyloom.operators.layout import conform_columns
-from countyloom.operators.ordered import number_rows
+from countyloom.operators.ordered import number_rows, running
 from countyloom.sinks.store import Store
 from countyloom.sources.csv_content import csv_records, inspect_csv, read_files
 from countyloom.sources.tables import read_for_parsing, read_table
@@ -48,11 +48,14 @@ def tidy_counties(keyed: DataFrame, *leading: str) -> DataFrame:
     )
 
 
+def _keyed_rows(lookup: DataFrame) -> DataFrame:
+    names = ["row_no", "State_ID", "county", "state", "fips", "is_appalachian"]
+    return conform_columns(with_state_id(lookup), names, F.expr("string(NULL)"))
+
+
 def usable_rows(lookup: DataFrame) -> DataFrame:
     """The raw list rows that have a state id to join on. Other columns may be absent."""
-    keyed = with_state_id(lookup).where("State_ID IS NOT NULL")
-    names = ["row_no", "State_ID", "county", "state", "fips", "is_appalachian"]
-    return conform_columns(keyed, names, F.expr("string(NULL)"))
+    return _keyed_rows(lookup).where("State_ID IS NOT NULL")
 
 
 def listed_counties(lookup: DataFrame) -> DataFrame:
@@ -62,40 +65,52 @@ def listed_counties(lookup: DataFrame) -> DataFrame:
 
 def numbered_counties(lookup: DataFrame) -> DataFrame:
     """The normalized rows that have a state id, with a gap-free `ID` in file order."""
-    return tidy_counties(number_rows(usable_rows(lookup), "ID", ["row_no"]), "ID", "row_no")
+    # With the filter last, the list is cut into blocks by its row numbers alone, without parsing.
+    counted = running(_keyed_rows(lookup), [], ["row_no"], {"ID": "int(State_ID IS NOT NULL)"})
+    return tidy_counties(counted.where("State_ID IS NOT NULL"), "ID", "row_no")
 
 
 def _inspect_lists(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The raw records of the readable files, and the other files with their `reason`."""
+    """The raw records of the readable files, and all files with their `reason` if unreadable.
+
+    Both tell whether the file is `keyed` by a state id.
+    """
     member = "county list"
-    inspected = checkpoint(inspect_csv(files, [member], zipped=False))
-    unreadable = inspected.where("files[0].fault IS NOT NULL").selectExpr(
-        "file_id", "file_path", "files[0].detail AS reason", "content"
-    )
-    marked = inspected.selectExpr(
-        "file_id", "content", "files", "array_contains(files[0].header, 'State ID') AS keyed"
+    inspected = checkpoint(inspect_csv(files, [member], zipped=False)).selectExpr(
+        "*",
+        "nvl2(files[0].fault, coalesce(files[0].detail, files[0].fault), NULL) AS reason",
+        "array_contains(files[0].header, 'State ID') AS keyed",
     )
+    marked = inspected.select("file_id", "content", "files", "keyed")
     cells = (f"cells[{place}] AS {name}" for place, name in enumerate(FILE_HEADERS.values()))
     records = csv_records(marked, {member: list(FILE_HEADERS)}, zipped=False)
-    return records.selectExpr("file_id", "record_no", "keyed", *cells), unreadable
+    return records.selectExpr("file_id", "record_no", "keyed", *cells), inspected
+
+
+class UnusableList(ValueError):
+    """A county list that a master cannot be built on."""
 
 
 def read_county_list(spark: SparkSession, path: str) -> DataFrame:
     """The CSV files at a path as one raw county list, in the order of their names.
 
-    A master must not silently miss counties, so an unreadable file is an error here.
+    A master must not silently miss counties, so a file that is unreadable or has no `State ID`
+    column raises `UnusableList`.
     """
     files = read_files(spark, path)
-    records, unreadable = _inspect_lists(number_rows(files, "file_id", ["file_path"]))
-    if fault := unreadable.select("file_path", "reason").first():
-        raise ValueError(f"cannot read {fault.file_path}: {fault.reason}")
+    records, inspected = _inspect_lists(number_rows(files, "file_id", ["file_path"]))
+    faulty = inspected.where("reason IS NOT NULL OR NOT keyed").select("file_path", "reason")
+    if fault := faulty.first():
+        reason = fault.reason or "it has no column State ID"
+        raise UnusableList(f"cannot read {fault.file_path}: {reason}")
     row_no = "shiftleft(file_id, 32) + record_no AS row_no"
     return checkpoint(records.selectExpr(row_no, *FILE_HEADERS.values()))
 
 
 def load_list_files(files: DataFrame, store: Store) -> DataFrame:
     """Read uploaded lists into the tables `county_lists` and `quarantine`, and return both."""
-    records, unreadable = _inspect_lists(files)
+    records, inspected = _inspect_lists(files)
+    unreadable = inspected.where("reason IS NOT NULL")["file_id", "file_path", "reason", "content"]
     # A file is a single value that one task has just read, so a window over it is bounded too.
     position = "bigint(row_number() OVER (PARTITION BY file_id ORDER BY record_no))"
     numbered = (

@@ -147,10 +147,10 @@ def assemble_master(
     return with_defaults(lookup_join(counties, profiles, ["State_ID"]), skipped, leading=leading)
 
 
-def build_master(counties: DataFrame, exports: Exports, leading: Sequence[str] = ()) -> DataFrame:
+def build_master(counties: DataFrame, exports: Exports) -> DataFrame:
     """The master of numbered counties and each table's newest export."""
     profiles = state_profiles(first_records(newest_records(exports)))
-    return assemble_master(counties, profiles, tables_without_key(exports), leading)
+    return assemble_master(counties, profiles, tables_without_key(exports))
 
 
 def read_master_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Exports]:

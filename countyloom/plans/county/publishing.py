@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyloom.catalog import job
+from countyloom.operators.joins import lookup_join, saved_lookup
 from countyloom.operators.ordered import number_rows
 from countyloom.plans.archives.downloads import download, open_host
 from countyloom.plans.archives.links import EXPORT_MARKER, newest_link_per_page
-from countyloom.plans.county.exports import first_records
+from countyloom.plans.county.exports import first_records, newest_records, tables_without_key
 from countyloom.plans.county.lookup import numbered_counties
 from countyloom.plans.county.master import (
     AMOUNT,
@@ -20,13 +21,13 @@ from countyloom.plans.county.master import (
     MASTER_COLUMNS,
     MASTER_NAMES,
     assemble_master,
-    build_master,
     publish_master,
     read_master_inputs,
     state_profiles,
+    with_defaults,
 )
 from countyloom.sinks.store import Commit, Store
-from countyloom.sinks.workbooks import SHEET_ROWS, write_workbooks
+from countyloom.sinks.workbooks import SHEET_ROWS, write_workbook, write_workbooks
 from countyloom.sources.archives import (
     archive_faults,
     archive_records,
@@ -55,16 +56,38 @@ class RefreshStopped(Exception):
 
 def publish_workbooks(
     commit: Commit,
-    master: DataFrame,
+    counties: DataFrame,
+    profiles: DataFrame,
+    skipped: Sequence[str],
     position: str = "ID",
     series: Sequence[str] = (),
     sheet_rows: int = SHEET_ROWS,
 ) -> DataFrame:
-    """Replace the published `workbooks` and their `workbook_manifest`, and return the latter."""
-    folder = commit.new_folder("workbooks")
+    """Publish the master in `<root>/workbooks`, and return the new `workbook_manifest`.
+
+    The narrow county rows are shuffled to their workbook, and only there meet their state's long
+    texts, if those measure small enough to broadcast. Each workbook overwrites its namesake, and an
+    earlier one that has no successor keeps only its header. Without counties nothing changes.
+    """
+    store = commit.store
+    profiles, is_small = saved_lookup(profiles)
+
+    def widen(rows: DataFrame) -> DataFrame:
+        rows = rows.join(F.broadcast(profiles), "State_ID", "left") if is_small else rows
+        others = [name for name in rows.columns if name not in MASTER_NAMES]
+        return with_defaults(rows, skipped, leading=others)
+
+    rows = counties if is_small else lookup_join(counties, profiles, ["State_ID"])
+    drafts, file_name = commit.draft_folder("workbooks"), F.substring_index("file_path", "/", -1)
     manifest = write_workbooks(
-        master, folder, SHEET_NAME, HEADERS, position, series, _SUMMARY, sheet_rows
-    )
+        rows, drafts, SHEET_NAME, HEADERS, position, series, _SUMMARY, sheet_rows, widen
+    ).withColumn("file_path", F.concat(F.lit(f"{store.root}/workbooks/"), file_name))
+    if "workbook_manifest" in store:
+        if manifest.isEmpty():
+            return manifest
+        earlier = store.read("workbook_manifest").select(file_name)
+        for (name,) in earlier.subtract(manifest.select(file_name)).toLocalIterator():
+            write_workbook(f"{drafts}/{name}", SHEET_NAME, HEADERS.values())
     return commit.replace("workbook_manifest", manifest)
 
 
@@ -96,12 +119,22 @@ def refresh_master(
     """Publish the master and workbook of the newest export, or raise `RefreshStopped`."""
     (records, url, skipped), counties = run_together(
         store.spark,
-        [lambda: newest_archive(pages, host, marker), lambda: numbered_counties(lookup)],
+        [
+            lambda: newest_archive(pages, host, marker),
+            lambda: checkpoint(numbered_counties(lookup)),
+        ],
     )
-    master = assemble_master(counties, state_profiles(first_records(records)), skipped)
+    if counties.isEmpty():
+        raise RefreshStopped("no county of the list has a usable state id")
+    profiles = checkpoint(state_profiles(first_records(records)))
     with store.commit(export_url=url) as commit:
-        master = publish_master(commit, master)
-        publish_workbooks(commit, master)
+        master, _ = run_together(
+            store.spark,
+            [
+                lambda: publish_master(commit, assemble_master(counties, profiles, skipped)),
+                lambda: publish_workbooks(commit, counties, profiles, skipped),
+            ],
+        )
     return master
 
 
@@ -136,15 +169,17 @@ def county_workbook_export(
 ) -> DataFrame:
     """Publish the county master as one series of workbooks per state, and list what each holds.
 
-    Rows are in `ID` order, and a full sheet is followed by the next workbook. All workbooks take
-    the place of the earlier ones at once, or not at all.
+    Rows are in `ID` order, and a full sheet is followed by the next workbook. Their paths stay the
+    same from run to run, and they take the place of the earlier ones only once all are written.
     """
     counties, exports = read_master_inputs(spark, data_dir)
-    # Places within the state are found on the narrow list, before the long texts are attached.
     placed = number_rows(checkpoint(counties), "place_in_state", ["ID"], by=["State_ID"])
-    master = build_master(placed, exports, leading=["place_in_state"])
+    profiles = state_profiles(first_records(newest_records(exports)))
+    skipped = tables_without_key(exports)
     with Store.open(spark, output_dir, "county_workbook_export").commit() as commit:
-        manifest = publish_workbooks(commit, master, "place_in_state", ["State_ID"], sheet_rows)
+        manifest = publish_workbooks(
+            commit, placed, profiles, skipped, "place_in_state", ["State_ID"], sheet_rows
+        )
     return manifest.selectExpr(
         "State_ID AS state_id", "book_no", "data_rows", *_SUMMARY, "text_chars", "file_path"
     )

@@ -7,6 +7,9 @@ nothing, and a restart knows where to go on. Earlier output is superseded, never
     <root>/_commits/00000007.json
     <root>/<table>/<folder>/part-*.parquet
 
+Files for other tools, such as CSV and workbooks, need a path that stays the same. They are drafted
+aside and, once their commit stands, moved over their namesakes in `<root>/<name>`.
+
 Any number of readers may open a store, but only one job at a time may write to it.
 """
 
@@ -15,16 +18,17 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from countyloom.sinks.storage import Storage
 from countyloom.workspace import fresh_folder, stage
 
 # An upserted row with this flag set removes its key from the table.
@@ -43,42 +47,19 @@ class _Table:
     keys: list[str] = field(default_factory=list)
 
 
-class _CommitLog:
-    """Numbered JSON files on any file system that Spark can reach."""
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-        # Spelt out in full, a path on the cluster's default file system means the same to Python.
-        self.root = self._files.makeQualified(self._path(root)).toString().removeprefix("file:")
-        self._folder = f"{self.root}/_commits"
-
-    def latest(self) -> tuple[int, dict]:
-        entries = self._files.globStatus(self._path(f"{self._folder}/*.json"))
-        if not entries:
-            return 0, {}
-        newest = entries[len(entries) - 1].getPath()
-        with closing(self._files.open(newest)) as stream:
-            return int(newest.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
-
-    def publish(self, number: int, state: dict) -> None:
-        draft = self._path(f"{self._folder}/{uuid.uuid4().hex}.draft")
-        final = self._path(f"{self._folder}/{number:08d}.json")
-        with closing(self._files.create(draft)) as stream:
-            stream.write(json.dumps(state).encode())
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise RuntimeError(f"another job has committed to {self._folder} in the meantime")
-
-
 class Store:
     """The tables under `root`, as of the last commit."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self._log = _CommitLog(spark, str(root))
-        self.root = self._log.root
+        self.storage = Storage(spark, str(root))
+        self.root = self.storage.root
+        self._log = f"{self.root}/_commits"
         self._lock = threading.Lock()
-        self.version, state = self._log.latest()
+        newest = self.storage.last_name(f"{self._log}/*.json")
+        state = json.loads(self.storage.read(f"{self._log}/{newest}")) if newest else {}
+        self.version = int(newest.removesuffix(".json")) if newest else 0
+        self._drafts: dict[str, str] = state.get("drafts", {})
         self.progress: dict[str, Any] = state.get("progress", {})
         self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
 
@@ -98,11 +79,20 @@ class Store:
         parts = self._tables[name].parts if name in self else {}
         return {part: f"{self.root}/{folder}" for part, folder in parts.items()}
 
-    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """A table's rows. One that was never written reads as empty if `like` gives its columns."""
+    def read(
+        self, name: str, like: DataFrame | None = None, parts: Collection[object] | None = None
+    ) -> DataFrame:
+        """A table's rows, or those of some of its `parts`.
+
+        A table that was never written reads as empty if `like` gives its columns.
+        """
         if name not in self and like is not None:
             return like.limit(0)
-        return self._read(self._tables[name])
+        table = self._tables[name]
+        if parts is not None:
+            wanted = filter(table.parts.__contains__, map(str, parts))
+            table = replace(table, parts={part: table.parts[part] for part in wanted})
+        return self._read(table)
 
     def _read(self, table: _Table) -> DataFrame:
         schema = StructType.fromJson(table.schema)
@@ -125,16 +115,35 @@ class Store:
     def commit(self, **progress: Any) -> Iterator[Commit]:
         """Publish the block's writes, and `progress`, when it ends without an error."""
         commit = Commit(self, progress)
+        with self._lock:
+            self._deliver_drafts()
         yield commit
         with self._lock:
             tables = dict(self._tables)
-            for name, written, adds in commit.writes:
-                kept = tables[name].parts if adds and name in tables else {}
+            for name, written, dropped in commit.writes:
+                earlier = tables[name].parts if dropped is not None and name in tables else {}
+                kept = {part: folder for part, folder in earlier.items() if part not in dropped}
                 tables[name] = replace(written, parts=kept | written.parts)
             progress = self.progress | commit.progress
             listed = {name: asdict(table) for name, table in tables.items()}
-            self._log.publish(self.version + 1, {"progress": progress, "tables": listed})
-            self.version, self.progress, self._tables = self.version + 1, progress, tables
+            self._publish({"progress": progress, "tables": listed, "drafts": commit.drafts})
+            self.progress, self._tables, self._drafts = progress, tables, commit.drafts
+            self._deliver_drafts()
+
+    def _publish(self, state: dict) -> None:
+        draft = f"{self._log}/{uuid.uuid4().hex}.draft"
+        self.storage.write(draft, json.dumps(state).encode())
+        try:
+            self.storage.move(draft, f"{self._log}/{self.version + 1:08d}.json")
+        except FileExistsError:
+            raise RuntimeError(f"another job has committed to {self._log} meanwhile") from None
+        self.version += 1
+
+    def _deliver_drafts(self) -> None:
+        """Move the last commit's files into place; after a stop, those that are still waiting."""
+        for name, folder in self._drafts.items():
+            self.storage.move_over(f"{self.root}/{folder}", f"{self.root}/{name}")
+        self._drafts = {}
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a commit of its own, and return it as written."""
@@ -148,7 +157,9 @@ class Commit:
     def __init__(self, store: Store, progress: dict[str, Any]) -> None:
         self.store = store
         self.progress = progress
-        self.writes: list[tuple[str, _Table, bool]] = []
+        # Each write with the earlier parts that it drops; None stands for all of them.
+        self.writes: list[tuple[str, _Table, Collection[str] | None]] = []
+        self.drafts: dict[str, str] = {}
 
     def _unused_name(self) -> str:
         return f"{self.store.version + 1:08d}-{uuid.uuid4().hex[:12]}"
@@ -164,15 +175,28 @@ class Commit:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table."""
         written, table = self._write(name, rows)
-        self.writes.append((name, table, False))
+        self.writes.append((name, table, None))
         return written
 
     def append(self, name: str, rows: DataFrame, part: str | None = None) -> DataFrame:
         """Add `rows`. A named `part` takes the place of the earlier part of that name."""
         written, table = self._write(name, rows, part)
-        self.writes.append((name, table, True))
+        self.writes.append((name, table, ()))
         return written
 
+    def replace_parts(
+        self, name: str, rows: DataFrame, part: Column, parts: Collection[int]
+    ) -> DataFrame:
+        """Make `rows`, each filed under its whole number `part`, all that these `parts` hold."""
+        folder = f"{name}/{self._unused_name()}"
+        filed = rows.withColumn("part", part).hint("rebalance", "part")
+        filed.write.partitionBy("part").parquet(f"{self.store.root}/{folder}")
+        found = self.store.storage.names(f"{self.store.root}/{folder}/part=*")
+        folders = {entry.removeprefix("part="): f"{folder}/{entry}" for entry in found}
+        table = _Table(folders, rows.schema.toNullable().jsonValue())
+        self.writes.append((name, table, set(map(str, parts))))
+        return self.store._read(table)
+
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert, update or (see `DELETED`) remove one row per key, writing only those rows."""
         earlier = self.store._tables.get(name)
@@ -183,10 +207,16 @@ class Commit:
             table = replace(table, parts=earlier.parts | table.parts)
         if len(table.parts) >= COMPACT_AT:
             _, table = self._write(name, self.store._read(table), keys=keys)
-        self.writes.append((name, table, False))
+        self.writes.append((name, table, None))
 
     def new_folder(self, name: str) -> str:
         """A folder for files of another format, which replaces the earlier one of that name."""
         token = self._unused_name()
-        self.writes.append((name, _Table({token: f"{name}/{token}"}), False))
+        self.writes.append((name, _Table({token: f"{name}/{token}"}), None))
         return f"{self.store.root}/{name}/{token}"
+
+    def draft_folder(self, name: str) -> str:
+        """A folder for files that the commit moves to `<root>/<name>`, over their namesakes."""
+        self.drafts[name] = f"_drafts/{self._unused_name()}"
+        self.writes.append((name, _Table({name: name}), None))
+        return f"{self.store.root}/{self.drafts[name]}"

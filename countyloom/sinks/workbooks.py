@@ -7,16 +7,17 @@ task renders Arrow batches as sheet XML and streams them into the ZIP container.
 from __future__ import annotations
 
 import zipfile
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import chain, groupby
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructField
 
 from countyloom.operators.layout import quoted
 from countyloom.sinks.files import whole_file
@@ -35,8 +36,8 @@ _TEXT_START, _TEXT_END = '<c t="inlineStr"><is><t xml:space="preserve">', "</t><
 _RENDER_ROWS = 2_048
 
 # Older spreadsheet programs cannot open ZIP64, which has to be chosen before a sheet is written. It
-# is used only for sheets whose XML outgrows this size.
-_PLAIN_ZIP_BYTES = 128 * 1024 * 1024
+# is used only for sheets whose XML may outgrow what a plain ZIP holds.
+_PLAIN_ZIP_BYTES = zipfile.ZIP64_LIMIT - 1024 * 1024
 
 # The fixed parts of an XLSX package with a single sheet.
 _XML = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
@@ -61,8 +62,14 @@ _WORKBOOK = f"""<workbook xmlns="{_SPREADSHEET}" xmlns:r="{_RELATION}">
 </workbook>"""
 
 
-def _write_workbook(uri: str, sheet_name: str, rows: Iterator[bytes]) -> None:
-    """Write a workbook whose only sheet has these pieces of row XML."""
+def write_workbook(
+    uri: str,
+    sheet_name: str,
+    headings: Iterable[str],
+    rows: Iterable[bytes] = (),
+    zip64: bool = False,
+) -> None:
+    """Write a workbook whose only sheet has a header and these pieces of row XML."""
     parts = {
         "[Content_Types].xml": _CONTENT_TYPES,
         "_rels/.rels": _RELATIONSHIP.format(kind="officeDocument", target="xl/workbook.xml"),
@@ -71,16 +78,15 @@ def _write_workbook(uri: str, sheet_name: str, rows: Iterator[bytes]) -> None:
             kind="worksheet", target=_SHEET_PART.removeprefix("xl/")
         ),
     }
-    start = bytearray(f'{_XML}<worksheet xmlns="{_SPREADSHEET}"><sheetData>'.encode())
-    while len(start) < _PLAIN_ZIP_BYTES and (piece := next(rows, None)):
-        start += piece
+    header = "".join(_TEXT_START + escape(text) + _TEXT_END for text in headings)
+    start = f'{_XML}<worksheet xmlns="{_SPREADSHEET}"><sheetData><row r="1">{header}</row>'.encode()
     with (
         whole_file(uri) as stream,
         zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package,
     ):
         for part, content in parts.items():
             package.writestr(part, _XML + content)
-        with package.open(_SHEET_PART, "w", force_zip64=len(start) >= _PLAIN_ZIP_BYTES) as sheet:
+        with package.open(_SHEET_PART, "w", force_zip64=zip64) as sheet:
             sheet.writelines(chain([start], rows, [b"</sheetData></worksheet>"]))
 
 
@@ -132,22 +138,39 @@ def _write_partition(
     headings: Sequence[str],
     summary: Summary,
     manifest: pa.Schema,
+    oversized: Collection[str],
 ) -> Iterator[pa.RecordBatch]:
-    header = "".join(_TEXT_START + escape(text) + _TEXT_END for text in headings)
     shares = []
 
     def sheet_rows(pieces: Iterator[tuple[str, pa.RecordBatch]]) -> Iterator[bytes]:
-        yield f'<row r="1">{header}</row>'.encode()
         for _, rows in pieces:
             xml, share = _render(rows, summary)
             shares.append(share)
             yield xml
 
     for path, pieces in groupby(_by_workbook(batches), key=lambda piece: piece[0]):
-        _write_workbook(path, sheet_name, sheet_rows(pieces))
+        write_workbook(path, sheet_name, headings, sheet_rows(pieces), path in oversized)
     yield pa.RecordBatch.from_pylist(shares, manifest)
 
 
+def _oversized(rows: DataFrame, cells: Sequence[StructField]) -> set[str]:
+    """The workbooks whose sheet may not fit a plain ZIP: at most one for every 2 GB of XML."""
+    texts = [F.coalesce(quoted(c.name), F.lit("")) for c in cells if c.dataType == StringType()]
+    markup = len('<row r="1048576"></row>') + len(cells) * len(_TEXT_START + _TEXT_END)
+
+    def beyond_limit(size_of: Callable[[Column], Column]) -> set[str]:
+        size = F.sum(sum(map(size_of, texts), F.lit(markup).cast("long"))).alias("size")
+        books = rows.groupBy("file_path").agg(size).where(f"size > {_PLAIN_ZIP_BYTES}")
+        return {book.file_path for book in books.collect()}
+
+    def escaped_size(text: Column) -> Column:
+        escapes = F.regexp_count(text, F.lit(f"[{''.join(_ESCAPES)}]|_x"))
+        return F.least(F.octet_length(text) + 6 * escapes, F.lit(5 * CELL_CHARS))
+
+    # Counting escapes is costly, and needless if the sheets would fit were every byte one.
+    return beyond_limit(lambda text: 5 * F.octet_length(text)) and beyond_limit(escaped_size)
+
+
 def write_workbooks(
     rows: DataFrame,
     folder: str,
@@ -157,13 +180,15 @@ def write_workbooks(
     series: Sequence[str] = (),
     summary: Summary | None = None,
     sheet_rows: int = SHEET_ROWS,
+    widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Write one series of workbooks for each value of `series`, and return their manifest.
 
     `folder` is an absolute path or a URI. `headers` maps the columns to write to their headings.
     `position` numbers the rows of a series from 1; every `sheet_rows` of them fill a workbook.
     Numbers become numeric cells. All else is text, never a formula, without the characters XML
-    forbids and cut to what a cell holds.
+    forbids and cut to what a cell holds. `widen` may add columns after the shuffle, by means that
+    leave the rows in place and in order, such as a broadcast join.
 
     The manifest has the series, `book_no`, `file_path`, `data_rows` and `text_chars`, and a column
     for each `summary` entry of the form `name: (how, column)`, by `min`, `max` or `sum`.
@@ -179,11 +204,10 @@ def write_workbooks(
 
     book = [*series, "book_no", "file_path"]
     summarized = sorted({column for _, column in summary.values()} - set(book))
-    ordered = (
-        placed.select(*book, *summarized, "_line", F.struct(*map(quoted, headers)).alias("_cells"))
-        .repartition(shuffle_partitions(rows), *series, "book_no")
-        .sortWithinPartitions(*series, "book_no", "_line")
-    )
+    in_place = placed.repartition(shuffle_partitions(rows), *series, "book_no")
+    in_place = widen(checkpoint(in_place.sortWithinPartitions(*series, "book_no", "_line")))
+    cells = F.struct(*map(quoted, headers)).alias("_cells")
+    ordered = in_place.select(*book, *summarized, "_line", cells)
     totals = {"data_rows": ("sum", "0L"), "text_chars": ("sum", "0L"), **summary}
     layout = ordered.selectExpr(*book, *(f"{of} AS {name}" for name, (_, of) in totals.items()))
     write = partial(
@@ -192,6 +216,7 @@ def write_workbooks(
         headings=list(headers.values()),
         summary=summary,
         manifest=to_arrow_schema(layout.schema),
+        oversized=_oversized(in_place, [in_place.schema[name] for name in headers]),
     )
     shares = ordered.mapInArrow(write, layout.schema)
     combined = (F.expr(f"{how}({name}) AS {name}") for name, (how, _) in totals.items())

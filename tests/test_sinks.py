@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import zipfile
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from countyloom.sinks.csv_folder import write_csv
+from countyloom.sinks.storage import Storage
 from countyloom.sinks.store import COMPACT_AT, DELETED, Store
 from countyloom.sinks.workbooks import CELL_CHARS, write_workbooks
 from tests.support import assert_same_rows, read_csv_folder, read_workbook, rows_of
@@ -67,6 +70,34 @@ def test_csv_keeps_every_character_and_the_order(spark, tmp_path):
     assert list(Store(spark, tmp_path).folders("csv").values()) == [folder]
 
 
+def test_a_csv_export_replaces_the_earlier_one_at_the_same_path(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def export(*bounds, then=lambda: None):
+        with Store(spark, tmp_path).commit() as commit:
+            write_csv(commit, "csv", spark.range(*bounds), ["id"])
+            then()
+
+    def listed():
+        return [int(line) for (line,) in read_csv_folder(tmp_path / "csv")[1]]
+
+    export(100)
+    export(200, 202)
+    assert listed() == [200, 201]
+    assert spark.read.csv(f"{tmp_path}/csv", header=True).count() == 2
+    with pytest.raises(ZeroDivisionError):
+        export(5, then=lambda: 1 / 0)
+    assert listed() == [200, 201]
+
+
+def test_files_that_a_stop_left_waiting_arrive_with_the_next_commit(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, Store(spark, tmp_path).commit() as commit:
+        patch.setattr(Storage, "move_over", lambda *_: None)
+        write_csv(commit, "csv", spark.range(1), ["id"])
+    Store(spark, tmp_path).replace("other", spark.range(1))
+    assert read_csv_folder(tmp_path / "csv") == (["id"], [["0"]])
+
+
 def test_workbook_cells(spark, tmp_path):
     kept = ["02134", "=1+1", " <b>&amp;</b> ", "one\r\ntwo\t", "]]>", "", None]
     texts = {text: text for text in kept} | {
@@ -100,6 +131,27 @@ def test_a_sheet_too_large_to_hold_is_streamed(spark, tmp_path, monkeypatch):
     assert read_workbook(manifest.first().file_path)[1][1:] == [(n,) for n in range(1, 5_001)]
 
 
+@pytest.mark.parametrize(("character", "is_plain"), [("x", True), ("&", False)])
+def test_zip64_is_used_only_beyond_a_plain_zip(spark, tmp_path, monkeypatch, character, is_plain):
+    monkeypatch.setattr("countyloom.sinks.workbooks._PLAIN_ZIP_BYTES", 200_000)
+    rows = spark.range(1, 101).selectExpr("id", f"repeat('{character}', 1000) AS text")
+    manifest = write_workbooks(rows, str(tmp_path), "S", {"text": "Text"}, "id")
+    with zipfile.ZipFile(manifest.first().file_path) as package:
+        sheet = package.getinfo("xl/worksheets/sheet1.xml")
+    assert (sheet.file_size < 200_000) == is_plain
+    assert (sheet.extract_version < zipfile.ZIP64_VERSION) == is_plain
+
+
+def test_a_hundred_thousand_wide_rows_are_a_plain_zip(spark, tmp_path):
+    def widen(rows):
+        return rows.selectExpr("*", "repeat('x', 2500) AS text")
+
+    rows = spark.range(1, 100_001)
+    manifest = write_workbooks(rows, str(tmp_path), "S", {"text": "Text"}, "id", widen=widen)
+    with zipfile.ZipFile(manifest.first().file_path) as package:
+        assert all(part.extract_version < zipfile.ZIP64_VERSION for part in package.infolist())
+
+
 def test_a_failed_workbook_leaves_no_file(spark, tmp_path):
     (tmp_path / "S-0001.xlsx" / "in the way").mkdir(parents=True)
     with pytest.raises((PySparkException, Py4JJavaError)):
