@@ -62,30 +62,46 @@ def program_changes(coded: DataFrame, months: Sequence[date]) -> DataFrame:
     )
 
 
+def _fingerprints(programs: DataFrame) -> dict[str, str]:
+    """For each export month, a value that changes whenever any of its rows does."""
+    content = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))
+    found = programs.groupBy("export_month").agg(content).collect()
+    return {str(month): str(value) for month, value in found}
+
+
 def merge_exports(store: Store, programs: DataFrame) -> DataFrame:
-    """Apply the exports after the last applied one to `programs` and `program_changes`.
+    """Apply the exports that are new or have changed to `programs` and `program_changes`.
 
-    Returns the whole change log. All pending exports are compared in one pass, and both tables and
-    the position are committed together, so a restart neither repeats nor skips an export.
+    Returns the whole change log. If an export lands late or is corrected, the log is rebuilt from
+    that month on. All pending exports are compared in one pass, and both tables and the months'
+    fingerprints are committed together, so a restart neither repeats nor skips an export.
     """
-    applied = store.progress.get("applied_export")
-    is_pending = f"export_month > DATE '{applied}'" if applied else "true"
-    programs = programs.where(is_pending)
-    pending = export_months(programs)
-    arrived = coded_programs(programs)
-    if not pending:
-        return store.read("program_changes", like=program_changes(arrived, pending))
-
-    arrived = checkpoint(arrived)
-    months = [date.fromisoformat(applied), *pending] if applied else pending
-    known = store.read("programs", like=arrived).unionByName(arrived)
-    changes = program_changes(known, months).where(is_pending)
-    newest = arrived.where(f"export_month = DATE '{pending[-1]}'")
-    with store.commit(applied_export=str(pending[-1])) as commit:
+    applied, landed = store.progress.get("applied_exports", {}), _fingerprints(programs)
+    first = min((month for month, _ in landed.items() - applied.items()), default=None)
+    if first is None:
+        return store.read("program_changes", like=program_changes(coded_programs(programs), []))
+
+    months = sorted(applied | landed)
+    months = months[max(months.index(first) - 1, 0) :]
+    rebuilds = first <= max(applied, default="")
+    # Old exports may be archived away, as long as only the stored one has to be compared with.
+    needed = months if rebuilds else [month for month in months if month >= first]
+    if gone := sorted(set(needed) - set(landed)):
+        raise ValueError(f"merging {first} needs the exports {', '.join(gone)} again")
+
+    arrived = checkpoint(coded_programs(programs.where(f"export_month >= DATE '{needed[0]}'")))
+    known = arrived if rebuilds else store.read("programs", like=arrived).unionByName(arrived)
+    is_pending = F.expr(f"export_month >= DATE '{first}'")
+    changes = program_changes(known, list(map(date.fromisoformat, months))).where(is_pending)
+    if rebuilds:
+        changes = store.read("program_changes").where(~is_pending).unionByName(changes)
+    newest = arrived.where(f"export_month = DATE '{months[-1]}'")
+    with store.commit(applied_exports=applied | landed) as commit:
+        write_log = commit.replace if rebuilds else commit.append
         run_together(
             store.spark,
             [
-                lambda: commit.append("program_changes", changes),
+                lambda: write_log("program_changes", changes),
                 lambda: commit.replace("programs", newest),
             ],
         )
