@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from countyloom.catalog import job
 from countyloom.plans.places.details import PLACE_FIELDS, logged_observations, observations
+from countyloom.sinks.parts import Load, key_bucket, period
 from countyloom.sinks.store import Store
 from countyloom.sources.tables import read_for_parsing, read_table
-from countyloom.workspace import checkpoint, measured, run_together
+from countyloom.workspace import run_together
 
 # SQL over a directory row.
 IS_CURRENT = "coalesce(returned_id = place_id, true)"
@@ -51,26 +52,25 @@ def current_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_calls(store: Store, calls: DataFrame) -> None:
-    """Merge a load of details calls into `directory`, rewriting only the places it observed.
+    """Merge a load of details calls into `directory`, rewriting only the parts it touches.
 
     The table `merged_calls` is committed along with it, so loads may repeat and overlap freely.
     """
     seen = observations(calls).dropDuplicates(["call_id"])
-    ledger = store.read("merged_calls", like=seen.select("call_id"))
-    fresh, count = measured(seen.join(ledger, "call_id", "left_anti"), checkpoint, F.count("*"))
-    if not count and "directory" in store:
-        return
-    entries = _as_entries(fresh)
-    touched = fresh.select("place_id").distinct()
-    earlier = store.read("directory", like=entries).join(touched, "place_id", "left_semi")
     with store.commit() as commit:
-        run_together(
-            store.spark,
-            [
-                lambda: commit.upsert("directory", _combine(entries.union(earlier)), ["place_id"]),
-                lambda: commit.append("merged_calls", fresh.select("call_id")),
-            ],
-        )
+        by_time = Load(commit, seen, period(store, "called_at"))
+        arrived = by_time.fresh.select("call_id", "called_at")
+        merged = by_time.stored("merged_calls", like=arrived)
+
+        def update_entries() -> None:
+            entries = _combine(_as_entries(by_time.fresh.join(merged, "call_id", "left_anti")))
+            by_place = Load(commit, entries, key_bucket(store, "place_id"))
+            by_place.rewrite("directory", _combine(by_place.beside_stored("directory")))
+
+        def update_ledger() -> None:
+            by_time.rewrite("merged_calls", merged.union(arrived).distinct())
+
+        run_together(store.spark, [update_entries, update_ledger])
 
 
 def stored_directory(store: Store) -> DataFrame:

@@ -5,7 +5,8 @@ can be started for good or drained once. The `stream_*` jobs drain it over a rep
 input tables. No stream has a watermark: a row counts however late it comes, and neither batch sizes
 nor arrival order change the result.
 
-Without a watermark nothing could ever leave Spark's state store, where a much-polled place would
-also be a single growing value. So what a stream must remember is kept as rows of a table, and is
-committed together with its output.
+A batch costs what it touches, not what came before it. Where a stream only has to know the keys it
+has seen, Spark's keyed state holds them. Where late rows can change a result, what that depends
+on is kept in tables that are cut by key or time and committed together with the output; a batch
+reads and rewrites only the parts that its rows fall in (see `countyloom.sinks.parts`).
 """

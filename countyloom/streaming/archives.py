@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyloom.catalog import job
 from countyloom.plans.archives.links import EXPORT_MARKER, newest_link
+from countyloom.sinks.parts import Load, key_bucket
 from countyloom.sinks.store import Commit, Store
 from countyloom.sources.archives import archive_faults, inspect_archives, write_member_tables
 from countyloom.sources.http import SUCCEEDED
@@ -34,28 +37,28 @@ def follow_pages(pages: DataFrame, store: Store, marker: str = EXPORT_MARKER) ->
         return combined.select("page_url", "newest.*", "captures")
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        fresh = checkpoint(combine(batch))
-        known = store.read("publishers", like=fresh).join(fresh, "page_url", "left_semi")
-        commit.upsert("publishers", combine(fresh.union(known)), ["page_url"])
+        load = Load(commit, combine(batch), key_bucket(store, "page_url"))
+        load.rewrite("publishers", combine(load.beside_stored("publishers")))
 
     return Follower(captures, store, apply)
 
 
-def _first_entries(inspected: DataFrame) -> DataFrame:
+def _verdicts(inspected: DataFrame) -> DataFrame:
     counts = (
         f"IF(usable, files[{member}].records, 0) AS {name}"
         for member, name in enumerate(_RECORD_COUNTS)
     )
-    return inspected.selectExpr("sha256", "downloads", "first_fetched", "usable", *counts)
+    return inspected.selectExpr("sha256", "usable", *counts)
 
 
-def _repeated_entries(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    again = arrived.selectExpr("sha256", "struct(downloads, first_fetched) AS again")
-    tallies = {
-        "downloads": F.expr("downloads + again.downloads"),
-        "first_fetched": F.least("first_fetched", "again.first_fetched"),
-    }
-    return known.join(again, "sha256").withColumns(tallies).drop("again")
+def _entries(*facts: DataFrame) -> DataFrame:
+    """One row per content from stored entries, new verdicts and new tallies of downloads."""
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+    return together.groupBy("sha256").agg(
+        F.expr("sum(downloads) AS downloads"),
+        F.expr("min(first_fetched) AS first_fetched"),
+        *(F.max(name).alias(name) for name in ("usable", *_RECORD_COUNTS)),
+    )
 
 
 def follow_downloads(downloads: DataFrame, store: Store) -> Follower:
@@ -65,25 +68,22 @@ def follow_downloads(downloads: DataFrame, store: Store) -> Follower:
     """
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        arrived = checkpoint(
-            batch.groupBy(F.expr("sha2(content, 256) AS sha256")).agg(
-                F.expr("count(*) AS downloads"),
-                F.expr("min(fetched_at) AS first_fetched"),
-                F.expr("any_value(content) AS content"),
-            )
+        arrived = batch.groupBy(F.expr("sha2(content, 256) AS sha256")).agg(
+            F.expr("count(*) AS downloads"),
+            F.expr("min(fetched_at) AS first_fetched"),
+            F.expr("any_value(content) AS content"),
         )
-        known = store.read("archives", like=arrived)
-        new = checkpoint(inspect_archives(arrived.join(known, "sha256", "left_anti")))
-        entries = _first_entries(new)
-        if "archives" in store:
-            entries = entries.unionByName(_repeated_entries(known, arrived))
+        load = Load(commit, arrived, key_bucket(store, "sha256"))
+        tallies = load.fresh.drop("content")
+        known = load.stored("archives", like=tallies)
+        new = checkpoint(inspect_archives(load.fresh.join(known, "sha256", "left_anti")))
         rejected = new.where("NOT usable").select("sha256", archive_faults(), "content")
         run_together(
             store.spark,
             [
                 lambda: write_member_tables(new.where("usable"), "sha256", commit.append),
                 lambda: commit.append("quarantine", rejected.toDF("sha256", "reason", "content")),
-                lambda: commit.upsert("archives", entries, ["sha256"]),
+                lambda: load.rewrite("archives", _entries(known, tallies, _verdicts(new))),
             ],
         )
 

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from countyloom.operators.joins import lookup_join
 from countyloom.sinks.store import Commit, Store
-from countyloom.sources.tables import SCHEMAS, read_table, table_path
+from countyloom.sources.tables import SCHEMAS, table_path
 
+# A session setting with its default: the most input that a batch reads, unless one file is larger.
+BATCH_BYTES = ("spark.countyloom.batchBytes", 16 * 1024**3)
+
+# However small a table is, its first replay takes this many batches.
 REPLAY_BATCHES = 3
 
 
@@ -22,7 +25,7 @@ class Follower:
     """A stream, and the step that applies each of its batches to a store.
 
     A batch's writes and its number are one commit. If Spark delivers the batch again after a stop,
-    it is recognized and passed over.
+    it is recognized and passed over. Of a stream that aggregates, a batch holds the changed rows.
     """
 
     stream: DataFrame
@@ -33,11 +36,15 @@ class Follower:
         if number > self.store.progress.get("batch", -1):
             with self.store.commit(batch=number) as commit:
                 self.apply(batch, commit)
+        else:
+            # Spark's own state only advances when the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start the stream with a trigger such as `processingTime="1 minute"`."""
         return (
             self.stream.writeStream.foreachBatch(self._apply_once)
+            .outputMode("update")
             .option("checkpointLocation", f"{self.store.root}/_stream")
             .trigger(**trigger)
             .start()
@@ -49,37 +56,39 @@ class Follower:
         return self.store
 
 
-def replay(store: Store, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored input table as a file stream of about `batches` batches.
+def replay(store: Store, data_dir: str, table: str) -> DataFrame:
+    """A stored input table as a file stream, which also delivers every file that lands later.
 
-    A table of enough files is streamed where it lies. Since a file cannot be split over batches,
-    any other is first copied into the store in several files, once.
-    """
-    rows = read_table(store.spark, data_dir, table)
-    folder, copy = table_path(data_dir, table), f"replayed_{table}"
-    if copy not in store and len(rows.inputFiles()) < batches:
-        with store.commit() as commit:
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-            writer.parquet(commit.new_folder(copy))
-    if copy in store:
-        (folder,) = store.folders(copy).values()
-        rows = store.spark.read.schema(SCHEMAS[table]).parquet(folder)
-    per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
-    reader = store.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(folder)
-
-
-def earlier_rows(
-    store: Store, table: str, fresh: DataFrame, on: Sequence[str], time_column: str | None = None
-) -> DataFrame:
-    """The rows that earlier batches put into `table` under the keys of `fresh`.
-
-    If one of the keys is a `time_column`, its range lets Parquet skip the rest of the history.
+    A file cannot be spread over batches. So if a stream starts on fewer files than it is to have
+    batches, those files are streamed from a copy in several pieces, and passed over where they lie.
+    Files must not change once they have landed.
     """
-    history = store.read(table, like=fresh)
-    if table not in store:
-        return history
-    if time_column:
-        since, until = (fresh.select(end(time_column)).scalar() for end in (F.min, F.max))
-        history = history.where(F.col(time_column).between(since, until))
-    return lookup_join(history, fresh.select(*on).distinct(), on, "left_semi")
+    spark, copy = store.spark, f"replayed_{table}"
+    # As a glob, the path may name a single file as well as a folder.
+    path = table_path(data_dir, f"{{{table}}}")
+    listing = spark.read.format("binaryFile").load(path)
+    listing = listing.selectExpr("_metadata.file_path", "_metadata.file_size")
+    files, size = listing.selectExpr("count(*)", "coalesce(sum(file_size), 0)").first()
+
+    if copy not in store and "batch" not in store.progress and 0 < files < REPLAY_BATCHES:
+        sizes = dict(listing.collect())
+        rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+        rows = rows.where(F.col("_metadata.file_path").isin(list(sizes)))
+        with store.commit(**{copy: sizes}) as commit:
+            piece_rows = math.ceil(rows.count() / REPLAY_BATCHES)
+            rows.write.option("maxRecordsPerFile", piece_rows).parquet(commit.new_folder(copy))
+    elif copy in store:
+        present = listing.where(F.col("file_path").isin(list(store.progress[copy]))).collect()
+        if changed := dict(present).items() - store.progress[copy].items():
+            raise ValueError(f"{min(changed)[0]} has changed since it was streamed")
+
+    def stream(location: str, **limit: int) -> DataFrame:
+        return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(location)
+
+    most = int(spark.conf.get(BATCH_BYTES[0], str(BATCH_BYTES[1])))
+    landed = stream(path, maxBytesPerTrigger=min(most, size // REPLAY_BATCHES + 1))
+    if copy not in store:
+        return landed
+    (pieces,) = store.folders(copy).values()
+    later = landed.where(~F.col("_metadata.file_path").isin(list(store.progress[copy])))
+    return later.union(stream(pieces, maxFilesPerTrigger=1))

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyloom.catalog import job
-from countyloom.functions.times import MINUTE, epoch_micros, time_slot
+from countyloom.functions.times import MINUTE, epoch_micros
 from countyloom.operators.joins import lookup_join
 from countyloom.operators.ordered import running
 from countyloom.plans.places.details import observations
 from countyloom.plans.places.search import HAS_ID, ranked_hits, successful_searches
-from countyloom.sinks.store import DELETED, Commit, Store
-from countyloom.streaming.follower import Follower, earlier_rows, replay
-from countyloom.workspace import checkpoint
+from countyloom.sinks.parts import Load, key_bucket, period
+from countyloom.sinks.store import Commit, Store
+from countyloom.streaming.follower import Follower, replay
 
 # A details call belongs to a search of the same client if it follows within this time.
 MATCH_WINDOW = MINUTE
@@ -25,13 +27,18 @@ CLOSED = ("CLOSED_TEMPORARILY", "CLOSED_PERMANENTLY")
 def follow_place_ids(search_calls: DataFrame, store: Store) -> Follower:
     """Append each id among the top hits to `queue`, in the batch that first shows it."""
     hits = ranked_hits(successful_searches(search_calls), keep=["call_id"]).where(HAS_ID)
+    # Unlike `dropDuplicates`, an aggregate thins out a popular id before the shuffle. In a stream
+    # the current time is that of the batch, also when the batch is delivered again.
+    shown = (
+        hits.withColumn("batch_time", F.current_timestamp())
+        .groupBy("place_id")
+        .agg(F.expr("min(call_id) AS call_id"), F.expr("min(batch_time) = max(batch_time) AS new"))
+    )
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        # Unlike a streaming `dropDuplicates`, this thins out a popular id before the shuffle.
-        shown = batch.groupBy("place_id").agg(F.expr("min(call_id) AS call_id"))
-        commit.append("queue", shown.join(store.read("queue", like=shown), "place_id", "left_anti"))
+        commit.append("queue", batch.where("new").drop("new"))
 
-    return Follower(hits.select("place_id", "call_id"), store, apply)
+    return Follower(shown, store, apply)
 
 
 def _match_hits(events: DataFrame) -> DataFrame:
@@ -39,7 +46,7 @@ def _match_hits(events: DataFrame) -> DataFrame:
     details = "struct(moment, call_id, name, rating, business_status)"
     walked = running(
         events,
-        by=["place_id", "runner_id"],
+        by=["period", "place_id", "runner_id"],
         order=["-moment", "rank", "-call_id"],
         previous={"details": f"IF(rank IS NULL, {details}, NULL)"},
     )
@@ -52,44 +59,34 @@ def _match_hits(events: DataFrame) -> DataFrame:
         "details.name",
         "details.rating",
         "details.business_status",
+        "period",
     )
 
 
-def _events_around(store: Store, fresh: DataFrame) -> DataFrame:
-    """The stored hits that fresh events may affect, and all observations those hits could take.
-
-    A hit takes an observation of its own slot or the next. So a fresh event affects the hits of its
-    slot and the one before, and these depend on the observations of three slots.
-    """
-    hits = "true, slot - 1, true, slot"
-    lookups = "false, slot - 1, false, slot, false, slot + 1"
-    slots = f"stack(5, {hits}, {lookups}) AS (is_hit, slot)"
-    around = fresh.selectExpr("place_id", "runner_id", slots)
-    return earlier_rows(store, "events", around, around.columns, time_column="slot")
-
-
 def follow_matches(search_calls: DataFrame, details_calls: DataFrame, store: Store) -> Follower:
     """Keep `records`: each top hit with the details its client fetched right after the search.
 
-    Hits and observations are filed in `events` under slots as long as the match window. A batch
-    matches anew only the hits in the slots it touches and in those just before them.
+    Hits and observations are filed in `events` by `period`, and an observation early in a period
+    also under the one before. So a batch can match anew just the periods that it touches.
     """
     searches = successful_searches(search_calls)
     hits = ranked_hits(searches, keep=["call_id", "runner_id", "called_at"]).where(HAS_ID)
     seen = observations(details_calls).select(
         "place_id", "call_id", "runner_id", "called_at", "name", "rating", "business_status"
     )
-    timing = {"moment": epoch_micros("called_at"), "slot": time_slot("called_at", MATCH_WINDOW)}
-    events = hits.drop("name").unionByName(seen, allowMissingColumns=True).withColumns(timing)
+    window_start = F.col("called_at") - timedelta(microseconds=MATCH_WINDOW)
+    own, reached = period(store, "called_at"), period(store, window_start)
+    hits = hits.drop("name").withColumn("period", own)
+    seen = seen.withColumn("period", F.explode(F.sequence(reached, own)))
+    events = hits.unionByName(seen, allowMissingColumns=True)
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        nearby = commit.append("events", batch.distinct())
-        if "events" in store:
-            nearby = checkpoint(nearby.unionByName(_events_around(store, nearby)).distinct())
-        commit.upsert("records", _match_hits(nearby), ["search_call_id", "rank"])
+        load = Load(commit, batch, F.col("period"))
+        filed = load.rewrite("events", load.beside_stored("events").distinct())
+        load.rewrite("records", _match_hits(filed))
 
-    marked = events.drop("called_at").withColumn("is_hit", F.isnotnull("rank"))
-    return Follower(marked, store, apply)
+    timed = events.withColumn("moment", epoch_micros("called_at")).drop("called_at")
+    return Follower(timed, store, apply)
 
 
 def follow_closures(details_calls: DataFrame, store: Store) -> Follower:
@@ -97,14 +94,15 @@ def follow_closures(details_calls: DataFrame, store: Store) -> Follower:
     statuses = observations(details_calls).where(F.col("business_status").isin(OPEN, *CLOSED))
     is_open = f"business_status = '{OPEN}'"
 
-    def apply(batch: DataFrame, commit: Commit) -> None:
+    def needed(sightings: DataFrame) -> DataFrame:
         # Only the latest open sighting matters, but a late one may land between any closed ones.
         closed_call = F.expr(f"IF({is_open}, NULL, seen.call_id) AS closed_call")
-        needed = batch.groupBy("place_id", "business_status", closed_call)
-        needed = needed.agg(F.expr("max(seen) AS seen")).drop("closed_call")
-        fresh = commit.append("sightings", needed)
-        sightings = fresh.unionByName(earlier_rows(store, "sightings", fresh, ["place_id"]))
+        grouped = sightings.groupBy("place_id", "business_status", closed_call)
+        return grouped.agg(F.expr("max(seen) AS seen")).drop("closed_call")
 
+    def apply(batch: DataFrame, commit: Commit) -> None:
+        load = Load(commit, needed(batch), key_bucket(store, "place_id"))
+        sightings = load.rewrite("sightings", needed(load.beside_stored("sightings")))
         opened = sightings.where(is_open).groupBy("place_id").agg(F.expr("max(seen) AS last_open"))
         verdicts = (
             lookup_join(sightings.where(f"NOT {is_open}"), opened, ["place_id"], "inner")
@@ -115,8 +113,7 @@ def follow_closures(details_calls: DataFrame, store: Store) -> Follower:
                 F.expr("min(seen.called_at) FILTER (WHERE seen > last_open) AS closed_since"),
             )
         )
-        reopened = F.isnull("closed_since")
-        commit.upsert("closures", verdicts.withColumn(DELETED, reopened), ["place_id"])
+        load.rewrite("closures", verdicts.where("closed_since IS NOT NULL"))
 
     stamped = statuses.selectExpr(
         "place_id", "business_status", "struct(called_at, call_id) AS seen"
@@ -144,7 +141,7 @@ def stream_top_matches(
     """
     store = Store.open(spark, output_dir, "stream_top_matches")
     searches, details = (replay(store, data_dir, log) for log in ("search_calls", "details_calls"))
-    return follow_matches(searches, details, store).drain().read("records")
+    return follow_matches(searches, details, store).drain().read("records").drop("period")
 
 
 @job

@@ -11,61 +11,49 @@ from countyloom.catalog import job
 from countyloom.functions.text import trim_space
 from countyloom.functions.times import MINUTE, hour_start, time_slot
 from countyloom.plans.places.calls import both_logs, with_status
-from countyloom.sinks.store import DELETED, Commit, Store
-from countyloom.streaming.follower import Follower, earlier_rows, replay
+from countyloom.sinks.parts import Load, key_bucket, period
+from countyloom.sinks.store import Commit, Store
+from countyloom.streaming.follower import Follower, replay
 
 SESSION_GAP_MINUTES = 30
 
 
 def follow_health(calls: DataFrame, store: Store) -> Follower:
-    """Keep `hourly_health` for a stream of both logs, recounting only the hours a batch touches."""
+    """Keep `hourly_health` for a stream of both logs, recounting the periods a batch touches."""
     hour = ["endpoint", "hour_start"]
     facts = with_status(calls).withColumn("hour_start", hour_start("called_at"))
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        fresh = commit.append("calls", batch)
+        load = Load(commit, batch, period(store, "hour_start"))
         # A repeated row has its original's hour, so these rows are enough to recognize it.
-        in_hours = fresh.unionByName(earlier_rows(store, "calls", fresh, hour, "hour_start"))
-        health = (
-            in_hours.distinct()
-            .groupBy(*hour)
-            .agg(
-                F.expr("count(*) AS calls"),
-                F.expr("count_if(status IN ('OK', 'ZERO_RESULTS')) AS answered"),
-                F.expr("count_if(broken) AS broken_calls"),
-                F.expr("count_if(status = 'OVER_QUERY_LIMIT') AS over_quota"),
-                F.expr("avg(elapsed_ms) AS mean_elapsed_ms"),
-                F.expr("max(elapsed_ms) AS max_elapsed_ms"),
-            )
+        filed = load.rewrite("calls", load.beside_stored("calls").distinct())
+        health = filed.groupBy(*hour).agg(
+            F.expr("count(*) AS calls"),
+            F.expr("count_if(status IN ('OK', 'ZERO_RESULTS')) AS answered"),
+            F.expr("count_if(broken) AS broken_calls"),
+            F.expr("count_if(status = 'OVER_QUERY_LIMIT') AS over_quota"),
+            F.expr("avg(elapsed_ms) AS mean_elapsed_ms"),
+            F.expr("max(elapsed_ms) AS max_elapsed_ms"),
         )
-        commit.upsert("hourly_health", health, hour)
+        load.rewrite("hourly_health", health)
 
     return Follower(facts.select(*hour, "call_id", "status", "broken", "elapsed_ms"), store, apply)
 
 
 def _merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
-    """The sessions that new spans form or extend, and deletions for the stored ones they absorb.
+    """Join the spans of each runner that overlap or lie within the gap of each other.
 
     A runner has at most two spans per half hour, so the calendar bounds its window.
     """
-    in_order = "PARTITION BY runner_id ORDER BY started_at, stored"
+    in_order = "PARTITION BY runner_id ORDER BY started_at"
     reached = f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     continues = f"started_at <= {reached} + INTERVAL {gap_minutes} MINUTES"
     placed = spans.withColumn("opening", F.expr(f"IF({continues}, NULL, started_at)"))
     placed = placed.withColumn("session", F.expr(f"max(opening) OVER ({in_order})"))
-    # An absorbed session shows up a second time, under the key that is to be deleted.
-    keys = "explode(array_distinct(array(session, IF(stored, started_at, session))))"
-    return (
-        placed.withColumn("started_at", F.expr(keys))
-        .groupBy("runner_id", "started_at", F.expr(f"started_at != session AS {DELETED}"))
-        .agg(
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(queries) AS queries"),
-            F.expr("sum(blank_queries) AS blank_queries"),
-            F.expr("every(stored) AS unchanged"),
-        )
-        .where(f"{DELETED} OR NOT unchanged")
-        .drop("unchanged")
+    return placed.groupBy("runner_id", F.expr("session AS started_at")).agg(
+        F.expr("max(ended_at) AS ended_at"),
+        F.expr("sum(queries) AS queries"),
+        F.expr("sum(blank_queries) AS blank_queries"),
     )
 
 
@@ -93,10 +81,8 @@ def follow_sessions(
             )
             .drop("slot")
         )
-        runners = batch.select("runner_id").distinct()
-        stored = store.read("sessions", like=spans).join(runners, "runner_id", "left_semi")
-        both = spans.selectExpr("*", "false AS stored").union(stored.selectExpr("*", "true"))
-        commit.upsert("sessions", _merge_spans(both, gap_minutes), ["runner_id", "started_at"])
+        load = Load(commit, spans, key_bucket(store, "runner_id"))
+        load.rewrite("sessions", _merge_spans(load.beside_stored("sessions"), gap_minutes))
 
     return Follower(marked, store, apply)
 

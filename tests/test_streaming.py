@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+import threading
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from countyloom.catalog import all_jobs
 from countyloom.plans.places.sql import ALL_HITS
 from countyloom.sinks.store import Store
-from countyloom.sources.tables import SCHEMAS
-from countyloom.streaming import archives, places, usage
-from countyloom.streaming.follower import REPLAY_BATCHES, replay
+from countyloom.sources.tables import SCHEMAS, table_path
+from countyloom.streaming import places, usage
+from countyloom.streaming.follower import BATCH_BYTES, REPLAY_BATCHES
 from tests.made_up import START, call, found, write_tables
 from tests.support import assert_same_rows, rows_of, run_sql
 
+STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
+FIXED_TABLES = ("county_lookup", "state_info", "contacts")
+
 
 def at(seconds):
     return START + timedelta(seconds=seconds)
@@ -45,38 +53,92 @@ def test_each_place_id_is_queued_once(spark, data_dir):
     assert sorted(place_id for place_id, _ in queue) == sorted(dict(sightings))
 
 
-@pytest.mark.parametrize(
-    ("follow", "source", "table"),
-    [
-        (archives.follow_pages, "archive_pages", "publishers"),
-        (usage.follow_sessions, "place_queries", "sessions"),
-    ],
-)
-def test_a_stop_on_either_side_of_a_commit_changes_nothing(
-    spark, awkward_dir, tmp_path, follow, source, table
+def land(source, target, pieces):
+    """Copy some thirds of every streamed table, each as a file, and all of the other tables."""
+    for table in SCHEMAS:
+        rows, folder = pq.read_table(table_path(source, table)), Path(table_path(target, table))
+        folder.mkdir(parents=True, exist_ok=True)
+        if table in FIXED_TABLES:
+            pq.write_table(rows, folder / "all.parquet")
+            continue
+        for piece in pieces:
+            pq.write_table(rows[piece::3], folder / f"{piece}.parquet")
+    return str(target)
+
+
+@pytest.fixture(scope="module")
+def disturbed_runs(spark, awkward_dir, tmp_path_factory):
+    """Each stream's result after stops and late files, and its result in one go."""
+    publish, stopped, lock = Store._publish, Counter(), threading.Lock()
+
+    def publish_between_stops(store, state):
+        """Fail once just before the second batch's commit, and once just after it."""
+        if store.root.endswith("stopped") and state["progress"].get("batch") == 1:
+            with lock:
+                stopped[store.root] += 1
+            if stopped[store.root] == 2:
+                publish(store, state)
+            raise OSError("stopped")
+        publish(store, state)
+
+    def disturb(job, folder):
+        data, output = land(awkward_dir, folder / "in", [0]), str(folder / "stopped")
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                job(spark, data, output)
+        job(spark, data, output)
+        assert Store(spark, output).progress["batch"] == REPLAY_BATCHES - 1
+        return job(spark, land(awkward_dir, folder / "in", [1, 2]), output), job(spark, data)
+
+    folders = {name: tmp_path_factory.mktemp(name) for name in STREAMS}
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMS)) as pool:
+        patch.setattr(Store, "_publish", publish_between_stops)
+        return {name: pool.submit(disturb, job, folders[name]) for name, job in STREAMS.items()}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_stops_around_a_commit_and_later_files_change_nothing(disturbed_runs, name):
+    # Which call a queued id names depends on the order of arrival.
+    disturbed, undisturbed = (result.drop("call_id") for result in disturbed_runs[name].result())
+    assert_same_rows(disturbed, rows_of(undisturbed))
+    assert not undisturbed.isEmpty()
+
+
+def test_a_rewritten_input_file_is_not_passed_over_in_silence(spark, tmp_path):
+    rows = [{"query_id": n, "runner_id": 1, "submitted_at": at(n)} for n in range(9)]
+    output = str(tmp_path / "out")
+    usage.stream_runner_sessions(spark, write_tables(tmp_path, place_queries=rows[:1]), output)
+    with pytest.raises(ValueError, match="has changed since it was streamed"):
+        usage.stream_runner_sessions(spark, write_tables(tmp_path, place_queries=rows), output)
+
+
+def test_batches_are_bounded_in_bytes(spark, tmp_path, configure):
+    configure(BATCH_BYTES[0], 1)
+    rows = [call(number, "", query_id=number) for number in range(6)]
+    writer = spark.createDataFrame(rows, SCHEMAS["search_calls"]).coalesce(1).write
+    writer.option("maxRecordsPerFile", 1).parquet(table_path(tmp_path, "search_calls"))
+    places.stream_new_place_ids(spark, str(tmp_path), str(tmp_path / "out"))
+    assert Store(spark, tmp_path / "out").progress["batch"] == 5
+
+
+def test_a_small_batch_reads_and_writes_only_the_parts_it_touches(
+    spark, deliver, tmp_path, monkeypatch
 ):
-    def follower(name):
-        store = Store(spark, tmp_path / name)
-        return follow(replay(store, awkward_dir, source), store)
-
-    undisturbed = follower("undisturbed").drain()
-    assert undisturbed.progress["batch"] == REPLAY_BATCHES - 1
+    def step(*days):
+        lookups = [found(day, "a", 86_400 * day) for day in days]
+        deliver(places.follow_matches, "records", search_calls=[], details_calls=lookups)
+        return Store(spark, tmp_path / "out").folders("events")
 
-    first = follower("stopped")
-
-    def stop_in_second_batch(batch, commit):
-        first.apply(batch, commit)
-        if commit.progress["batch"] == 1:
-            raise OSError("stopped")
+    before, read, opened = step(*range(40)), Store._read, set()
 
-    with pytest.raises(StreamingQueryException):
-        replace(first, apply=stop_in_second_batch).drain()
-    assert_same_rows(follower("stopped").drain().read(table), rows_of(undisturbed.read(table)))
+    def noting(store, table):
+        opened.update(f"{store.root}/{folder}" for folder in table.parts.values())
+        return read(store, table)
 
-    # Without its own record of the last batch, Spark delivers that batch again.
-    for record in (tmp_path / "stopped/_stream/commits").glob(f"*{REPLAY_BATCHES - 1}*"):
-        record.unlink()
-    assert_same_rows(follower("stopped").drain().read(table), rows_of(undisturbed.read(table)))
+    monkeypatch.setattr(Store, "_read", noting)
+    after = step(0, 39, 40)
+    assert len(before) == 40 and len(after.items() - before.items()) == 3
+    assert len(opened & set(before.values())) == 2
 
 
 def test_a_late_query_joins_two_sessions(deliver):
