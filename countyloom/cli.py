@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from countyloom.catalog import all_jobs
 from countyloom.plans.archives.downloads import capture_pages, live_host
 from countyloom.plans.archives.links import EXPORT_MARKER
-from countyloom.plans.county.lookup import read_county_list
+from countyloom.plans.county.lookup import UnusableList, read_county_list
 from countyloom.plans.county.publishing import RefreshStopped, refresh_master
 from countyloom.plans.places.matches import NOT_IN_BEST_MATCH, export_matches
 from countyloom.plans.places.search import TOP_HITS, text_queries
@@ -35,11 +35,15 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _client(args: argparse.Namespace, api_key: str | None = None) -> HttpClient:
+    return HttpClient(api_key, args.rate, headers=dict(args.header))
+
+
 def _live_service(args: argparse.Namespace) -> PlaceService:
     api_key = os.environ.get(API_KEY_VARIABLE)
     if not (api_key and args.search_url and args.details_url):
         raise UsageError(f"live calls need --search-url, --details-url and ${API_KEY_VARIABLE}")
-    service = PlaceService.live(HttpClient(api_key, args.rate), args.search_url, args.details_url)
+    service = PlaceService.live(_client(args, api_key), args.search_url, args.details_url)
     return replace(service, retry_failed=args.retry_failed)
 
 
@@ -47,7 +51,7 @@ def _job_options(args: argparse.Namespace) -> dict[str, object]:
     parameters = inspect.signature(all_jobs()[args.job]).parameters
     options = {"output_dir": args.output} if "output_dir" in parameters else {}
     if args.live and "client" in parameters:
-        options["client"] = HttpClient(requests_per_second=args.rate)
+        options["client"] = _client(args)
     elif args.live and "service" in parameters:
         options["service"] = _live_service(args)
     elif args.live:
@@ -93,7 +97,7 @@ def _run(args: argparse.Namespace) -> None:
 def _refresh(args: argparse.Namespace) -> None:
     """build the county workbook from a download page and a county list"""
     spark = open_session(args.master)
-    client = HttpClient(requests_per_second=args.rate)
+    client = _client(args)
     pages, lookup = capture_pages(spark, args.page, client), read_county_list(spark, args.counties)
     store = Store(spark, args.output)
     _report(refresh_master(store, pages, lookup, live_host(client), args.marker), args)
@@ -137,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (run, refresh, search):
         command.add_argument("--output", required=command is not run, help="where to publish")
         command.add_argument("--rate", type=float, default=10.0, help="live requests per second")
+        command.add_argument("--header", **pairs, help="a header of live requests")
         command.add_argument("--show", type=int, default=10, help="the number of rows to show")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
@@ -152,5 +157,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.handler(args)
     except UsageError as error:
         parser.error(str(error))
-    except RefreshStopped as stop:
+    except (RefreshStopped, UnusableList) as stop:
         parser.exit(1, f"the refresh stopped: {stop}\n")

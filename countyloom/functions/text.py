@@ -109,9 +109,14 @@ def address_state(address: ColumnOrName) -> Column:
     return F.when(F.size(pieces) >= 3, F.nullif(state, F.lit("")))
 
 
-def redact_keys(text: ColumnOrName, also_ending_at: str = "") -> Column:
-    """Hide the value of every `key=` parameter that a text quotes.
+def redact_keys(text: ColumnOrName) -> Column:
+    """Hide the value, up to `&` or white space, of every `key=` parameter that a text quotes."""
+    return F.regexp_replace(text, f"key=[^&{_SPACES}]*", "key=REDACTED")
 
-    A value ends at `&`, white space, or a character of the regex class `also_ending_at`.
-    """
-    return F.regexp_replace(text, f"key=[^&{_SPACES}{also_ending_at}]*", "key=REDACTED")
+
+def redact_json_keys(body: ColumnOrName, except_in: str) -> Column:
+    """Hide every `key=` value in JSON or any other text, but for the string field `except_in`."""
+    spared = rf'"{except_in}"\s*+:\s*+"(?:[^"\\]++|\\.)*+"'
+    pattern = rf'(?s)\G((?:{spared}|(?!key=).)*+)key=[^&{_SPACES}"\\]*+'
+    redacted = F.regexp_replace(body, pattern, "$1key=REDACTED")
+    return F.when(F.contains(body, F.lit("key=")), redacted).otherwise(as_column(body))

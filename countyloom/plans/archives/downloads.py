@@ -9,10 +9,13 @@ from countyloom.catalog import job
 from countyloom.plans.archives.links import EXPORT_MARKER, listed_exports
 from countyloom.sinks.store import Store
 from countyloom.sources.csv_content import read_files
-from countyloom.sources.http import REFUSED, SUCCEEDED, HttpClient, Source, recorded
+from countyloom.sources.http import REFUSED, SUCCEEDED, HttpClient, Source, fetch_missing, recorded
 from countyloom.sources.tables import read_for_parsing, read_table
 from countyloom.workspace import checkpoint
 
+# An interrupted live run loses at most about this many downloads.
+LIVE_DOWNLOADS_PER_COMMIT = 100
+
 
 def capture_pages(spark: SparkSession, location: str, client: HttpClient) -> DataFrame:
     """A download page from its web address, or saved pages from a path, as `archive_pages` rows.
@@ -66,26 +69,27 @@ def download(links: DataFrame, host: Source) -> DataFrame:
     return links.join(host(links), "url", "left").selectExpr("*", f"{outcome} AS outcome")
 
 
-def land_archives(store: Store, links: DataFrame, host: Source) -> DataFrame:
+def land_archives(
+    store: Store, links: DataFrame, host: Source, per_commit: int | None = None
+) -> DataFrame:
     """Fetch the links not yet landed into `downloads`, and return the `manifest` of all outcomes.
 
-    A link that failed is recorded without content, and is tried again by the next run.
+    Archives are hashed as they are written, and committed about `per_commit` at a time. A link that
+    failed is recorded without content, and is tried again by the next run.
     """
-    if "manifest" in store:
-        links = links.join(store.read("manifest").where("outcome = 'OK'"), "url", "left_anti")
     archive = F.expr("IF(outcome = 'OK', coalesce(content, X''), NULL)")
-    answers = download(checkpoint(links), host).withColumn("content", archive)
-    with store.commit() as commit:
-        manifest = commit.append("downloads", answers).selectExpr(
-            "url",
-            "outcome",
-            "download_id",
-            "http_status",
-            "bigint(length(content)) AS size_bytes",
-            "sha2(content, 256) AS sha256",
-        )
-        commit.upsert("manifest", manifest, ["url"])
-    return store.read("manifest")
+    facts = {"size_bytes": F.length("content").cast("long"), "sha256": F.sha2("content", 256)}
+    landed = fetch_missing(
+        store,
+        "downloads",
+        links,
+        "url",
+        lambda pending: download(pending, host).withColumn("content", archive).withColumns(facts),
+        per_commit,
+        settled=lambda stored: stored.where("outcome = 'OK'"),
+    )
+    manifest = landed.select("url", "outcome", "download_id", "http_status", *facts)
+    return store.replace("manifest", manifest)
 
 
 @job
@@ -103,4 +107,5 @@ def archive_download(
     pages = read_for_parsing(spark, data_dir, "archive_pages")
     links = listed_exports(pages, marker).select("url").distinct()
     store = Store.open(spark, output_dir, "archive_download")
-    return land_archives(store, links, open_host(spark, data_dir, client))
+    per_commit = LIVE_DOWNLOADS_PER_COMMIT if client else None
+    return land_archives(store, links, open_host(spark, data_dir, client), per_commit)

@@ -61,7 +61,7 @@ def search_outcomes(queries: DataFrame, answers: DataFrame) -> DataFrame:
 
 def logged_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """`search_outcomes` straight from the log, for reports that need not store the answers."""
-    calls = read_for_parsing(spark, data_dir, "search_calls", "query_id")
+    calls = read_for_parsing(spark, data_dir, "search_calls")
     queries = read_table(spark, data_dir, "place_queries")
     # Few queries are sent twice, so parsing first costs little and keeps bodies out of the shuffle.
     return _with_outcome(queries, last_per_key(_parse_answers(calls), ["query_id"], CALL_ORDER))

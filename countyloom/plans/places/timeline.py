@@ -10,11 +10,13 @@ from countyloom.operators.ordered import number_rows, running
 from countyloom.plans.places.calls import CALL_ORDER
 from countyloom.plans.places.details import details_outcomes, logged_observations
 from countyloom.plans.places.search import HAS_ID, logged_outcomes, ranked_hits
-from countyloom.sources.tables import read_for_parsing, read_table
+from countyloom.sources.tables import read_for_parsing
 from countyloom.workspace import checkpoint
 
 WATCHED_FIELDS = ("name", "address", "phone", "website", "business_status")
 
+STALE_HOURS = 720
+
 
 @job
 def place_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,34 +78,42 @@ def places_as_of_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
-def details_refresh_worklist(
-    spark: SparkSession, data_dir: str, stale_hours: int = 720
-) -> DataFrame:
-    """The wanted places to look up next, most wanted first: never called, never answered or stale.
+def due_places(hits: DataFrame, calls: DataFrame, stale_hours: int) -> DataFrame:
+    """The places of some hits that need a lookup after these calls, with the `reason`.
 
-    Age is measured from the newest logged call, so the list does not depend on the clock. Ids that
-    the service last reported as not found are not worth another call.
+    Each has its number of `hits`, the greatest `query_id` among them, and its `last_good_at`.
     """
-    hits = ranked_hits(logged_outcomes(spark, data_dir)).where(HAS_ID)
-    wanted = hits.groupBy("place_id").agg(F.expr("count(*) AS hits"))
+    demand = F.expr("count(*) AS hits"), F.expr("max(query_id) AS query_id")
+    wanted = hits.where(HAS_ID).groupBy("place_id").agg(*demand)
     tried = (
-        details_outcomes(read_for_parsing(spark, data_dir, "details_calls"))
+        details_outcomes(calls)
         .groupBy("place_id")
         .agg(
             F.expr("max(struct(called_at, call_id, status)) AS last_call"),
             F.expr("max(called_at) FILTER (WHERE outcome = 'FOUND') AS last_good_at"),
         )
     )
-    now = read_table(spark, data_dir, "details_calls").selectExpr("max(called_at)").scalar()
     reason = f"""CASE WHEN last_call IS NULL THEN 'NEVER_CALLED'
         WHEN last_call.status = 'NOT_FOUND' THEN NULL
         WHEN last_good_at IS NULL THEN 'NEVER_ANSWERED'
         WHEN now - last_good_at > INTERVAL {stale_hours} HOURS THEN 'STALE' END"""
-    due = (
+    return (
         wanted.join(tried, "place_id", "left")
-        .withColumn("now", now)
-        .selectExpr("place_id", f"{reason} AS reason", "hits", "last_good_at")
+        .withColumn("now", calls.selectExpr("max(called_at)").scalar())
+        .selectExpr("place_id", f"{reason} AS reason", "hits", "last_good_at", "query_id")
         .where("reason IS NOT NULL")
     )
-    return number_rows(checkpoint(due), "priority", ["-hits", "place_id"])
+
+
+@job
+def details_refresh_worklist(
+    spark: SparkSession, data_dir: str, stale_hours: int = STALE_HOURS
+) -> DataFrame:
+    """The wanted places to look up next, most wanted first: never called, never answered or stale.
+
+    Age is measured from the newest logged call, so the list does not depend on the clock. Ids that
+    the service last reported as not found are not worth another call.
+    """
+    hits = ranked_hits(logged_outcomes(spark, data_dir))
+    due = due_places(hits, read_for_parsing(spark, data_dir, "details_calls"), stale_hours)
+    return number_rows(checkpoint(due.drop("query_id")), "priority", ["-hits", "place_id"])

@@ -11,7 +11,7 @@ import math
 import socket
 import time
 import urllib.request
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from countyloom.operators.joins import saved_lookup
 from countyloom.operators.ranking import last_per_key
+from countyloom.sinks.storage import Storage
 from countyloom.sinks.store import Store
-from countyloom.workspace import checkpoint, measured
+from countyloom.workspace import checkpoint, fresh_folder, measured
 
 Source = Callable[[DataFrame], DataFrame]
 
@@ -46,13 +48,26 @@ _ANSWER = pa.schema(
 )
 
 
-def recorded(log: DataFrame, key: str, order: Sequence[str]) -> Source:
-    """A source that answers each request with the log's last row for its key."""
+def last_calls(
+    log: DataFrame, requests: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The log's last row in `order`, which ends with a call's id, for the keys of the requests.
 
-    def answer(requests: DataFrame) -> DataFrame:
-        return last_per_key(log, [key], order).join(requests.select(key), key, "left_semi")
+    The calls are chosen on their keys and ids alone, so a much-requested key costs one body. If the
+    chosen ids measure small, the log is filtered where it lies and no other body is shuffled.
+    """
+    call_id = order[-1]
+    last = last_per_key(log.select(*keys, *order), keys, order)
+    chosen, is_small = saved_lookup(last.join(requests, list(keys), "left_semi").select(call_id))
+    first_id, last_id = (chosen.select(end(call_id)).scalar() for end in (F.min, F.max))
+    in_range = log.where(F.col(call_id).between(first_id, last_id))
+    calls = in_range.join(F.broadcast(chosen) if is_small else chosen, call_id, "left_semi")
+    return calls.dropDuplicates([call_id])
 
-    return answer
+
+def recorded(log: DataFrame, key: str, order: Sequence[str]) -> Source:
+    """A source that answers each request with the log's last row for its key."""
+    return lambda requests: last_calls(log, requests, [key], order)
 
 
 def _failure(error: Exception) -> str:
@@ -70,7 +85,7 @@ class HttpClient:
     """Sends GET requests from `connections` tasks that together keep to `requests_per_second`.
 
     The API key is added inside the task and removed from what comes back, so that it is never part
-    of a DataFrame, a plan or a log.
+    of a DataFrame, a plan or a log. `headers`, such as a user agent, go with every request.
     """
 
     api_key: str | None = field(default=None, repr=False)
@@ -78,12 +93,14 @@ class HttpClient:
     connections: int = 4
     timeout_s: float = 30.0
     open_url: Callable = field(default=urllib.request.urlopen, repr=False)
+    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def _exchange(self, url: str) -> dict:
         if not url.lower().startswith(("http://", "https://")):
             raise ValueError("only http and https addresses are fetched")
+        request = urllib.request.Request(url, headers=dict(self.headers)) if self.headers else url
         try:
-            with self.open_url(url, timeout=self.timeout_s) as response:
+            with self.open_url(request, timeout=self.timeout_s) as response:
                 return {"http_status": response.status, "content": response.read()}
         except HTTPError as refusal:
             return {
@@ -131,6 +148,20 @@ class HttpClient:
         return requests.repartition(self.connections, key).mapInArrow(call, schema)
 
 
+def _slices(requests: DataFrame, key: str, size: int | None) -> Iterator[DataFrame]:
+    """The requests in slices of about `size`, written once so that each reads only its own."""
+    requests, total = measured(requests, checkpoint, F.count("*"))
+    if not size or total <= size:
+        yield requests
+        return
+    spark, count = requests.sparkSession, math.ceil(total / size)
+    folder = fresh_folder(spark, "requests")
+    numbered = requests.withColumn("slice", F.pmod(F.xxhash64(key), F.lit(count)))
+    numbered.repartition("slice").write.partitionBy("slice").parquet(folder)
+    for name in Storage(spark, folder).names(f"{folder}/slice=*"):
+        yield spark.read.schema(requests.schema).parquet(f"{folder}/{name}")
+
+
 def fetch_missing(
     store: Store,
     table: str,
@@ -138,22 +169,23 @@ def fetch_missing(
     key: str,
     source: Source,
     per_commit: int | None = None,
-    retry_failed: bool = False,
+    settled: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Send the requests whose key `table` lacks, add their answers to it, and return all of it.
+    """Send the requests whose key `table` lacks, append the answers, and return each key's last.
 
     With `per_commit`, answers are committed in slices of about that many, which is all that an
-    interrupted run can lose. With `retry_failed`, transport and HTTP failures count as lacking.
+    interrupted run can lose. With `settled`, only the stored answers that it keeps count, and the
+    other requests are sent again. A stored answer is never rewritten.
     """
+    progress = {}
     if table in store:
-        answered = store.read(table).where(SUCCEEDED if retry_failed else "true")
+        answered = store.read(table)
+        if settled:
+            answered, progress = settled(answered), {f"{table}_retried": True}
         requests = requests.join(answered, key, "left_anti")
-    slices = [requests]
-    if per_commit:
-        requests, size = measured(requests, checkpoint, F.count("*"))
-        count = max(1, math.ceil(size / per_commit))
-        slices = [requests.where(f"pmod(xxhash64({key}), {count}) = {n}") for n in range(count)]
-    for pending in slices:
-        with store.commit() as commit:
-            commit.upsert(table, source(pending), [key])
-    return store.read(table)
+    for pending in _slices(requests, key, per_commit):
+        with store.commit(**progress) as commit:
+            commit.append(table, source(pending).withColumn("attempt", F.lit(store.version)))
+    answers = store.read(table)
+    was_retried = f"{table}_retried" in store.progress
+    return last_per_key(answers, [key], ["attempt"]) if was_retried else answers

@@ -97,15 +97,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(
-    spark: SparkSession, data_dir: str, name: str, key: str | None = None
-) -> DataFrame:
-    """An input table whose rows are costly to parse, spread over all cores even when small.
-
-    Spreading by the `key` that the next step groups on saves that step its shuffle.
-    """
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table whose rows are costly to parse, spread over all cores by their own ids."""
     rows = read_table(spark, data_dir, name)
-    return spread(rows, key or rows.columns[0])
+    return spread(rows, rows.columns[0])
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

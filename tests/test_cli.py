@@ -61,6 +61,13 @@ def test_refresh_goes_from_a_page_and_a_csv_to_a_workbook(spark, tmp_path, monke
         main([*command, "--page", f"{tmp_path}/saved.html"])
     assert "no page lists an export" in capsys.readouterr().err
 
+    for faulty, complaint in [("StateID\n21", "no column State ID"), ("State ID\nx", "no county")]:
+        (tmp_path / "list.csv").write_text(faulty)
+        with pytest.raises(SystemExit, match="1"):
+            main([*command, "--page", page])
+        assert complaint in capsys.readouterr().err
+    assert len(read_workbook(book.file_path)[1]) == 2
+
 
 def test_search_goes_from_a_text_to_a_csv(spark, tmp_path, monkeypatch):
     url = "https://places.example/"

@@ -13,15 +13,18 @@ from urllib.response import addinfourl
 
 import pytest
 
-from countyloom.plans.archives.downloads import archive_download
+from countyloom.plans.archives.downloads import archive_download, land_archives, live_host
 from countyloom.plans.places.calls import DEFAULT_FIELD_MASK
+from countyloom.plans.places.details import logged_details
+from countyloom.plans.places.directory import stored_directory
 from countyloom.plans.places.matches import places_best_match, places_top_matches
+from countyloom.plans.places.refresh import refresh_places
 from countyloom.plans.places.search import place_search_fetch
 from countyloom.plans.places.service import PlaceService
 from countyloom.sinks.store import Store
 from countyloom.sources.http import HttpClient
 from tests.made_up import START, call, export_url, found, write_tables
-from tests.support import assert_same_rows, read_csv_folder, rows_of
+from tests.support import assert_same_rows, plan_of, read_csv_folder, rows_of
 
 # A key made up for the tests.
 API_KEY = "FAKE/SECRET"
@@ -41,10 +44,12 @@ def sent(journal):
 def stand_in(journal):
     """A replacement for `urlopen` that notes each request and answers as its text asks."""
 
-    def open_url(url, timeout):
+    def open_url(request, timeout):
+        url, headers = getattr(request, "full_url", request), getattr(request, "headers", {})
         params = dict(parse_qsl(urlsplit(url).query))
+        note = {"at": time.time(), "url": url, "params": params, "headers": headers}
         with journal.open("a") as lines:
-            lines.write(json.dumps({"at": time.time(), "url": url, "params": params}) + "\n")
+            lines.write(json.dumps(note) + "\n")
         mishaps = {
             "refused": HTTPError(url, 500, "refused", {}, io.BytesIO(url.encode())),
             "loop": HTTPError(url, 302, "loop", {}, io.BytesIO()),
@@ -61,8 +66,8 @@ def stand_in(journal):
     return open_url
 
 
-def live_service(journal):
-    client = HttpClient(API_KEY, requests_per_second=1_000, open_url=stand_in(journal))
+def live_service(journal, **options):
+    client = HttpClient(API_KEY, requests_per_second=1_000, open_url=stand_in(journal), **options)
     return PlaceService.live(client, "https://places.example/search", "https://places.example/one")
 
 
@@ -120,6 +125,88 @@ def test_answers_are_saved_in_slices_and_failures_can_be_retried(spark, tmp_path
         assert len(sent(journal)) == calls
 
 
+def test_quota_access_and_json_errors_are_retried(spark, tmp_path, journal):
+    statuses = ["OVER_QUERY_LIMIT", "REQUEST_DENIED", "ZERO_RESULTS", "INVALID_REQUEST"]
+    bodies = ['{"status": "OK", "res', *({"status": status} for status in statuses)]
+    calls = [call(number, body, query_id=number) for number, body in enumerate(bodies)]
+    data = write_tables(tmp_path / "in", place_queries=queries(*"abcde"), search_calls=calls)
+    place_search_fetch(spark, data, str(tmp_path / "out"))
+    healthy = replace(live_service(journal), retry_failed=True)
+    retried = place_search_fetch(spark, data, str(tmp_path / "out"), healthy)
+    assert_same_rows(retried.select("query_id", "status"), enumerate(["OK"] * 3 + statuses[2:]))
+
+
+def test_a_successful_answer_is_stored_without_a_quoted_key(spark, tmp_path):
+    site = "https://tor.example/?key=public"
+    echo = {"next": "/s?a=1&key=FAKE-1&b=2", "note": "key=FAKE-2"}
+    data = write_tables(
+        tmp_path / "in",
+        place_queries=queries("cafes"),
+        search_calls=[call(1, {"status": "OK", "results": [{"place_id": "a"}]} | echo, query_id=0)],
+        details_calls=[found(1, "a", icon="?key=FAKE-3", website=site, **echo)],
+    )
+    assert places_top_matches(spark, data, str(tmp_path / "out")).first().Website == site
+    for table in ("search_responses", "details_responses"):
+        body = Store(spark, tmp_path / "out").read(table).first().body
+        assert "FAKE" not in body and "/s?a=1&key=REDACTED&b=2" in body
+
+
+def test_bodies_are_reduced_or_filtered_before_any_shuffle(spark, tiny_dir):
+    def below_first_shuffle(rows):
+        return plan_of(rows).partition("body")[2].rpartition("Exchange hashpartitioning")[2]
+
+    assert "partial_max_by" in below_first_shuffle(logged_details(spark, tiny_dir))
+    requests = spark.createDataFrame([("a",)], "place_id string")
+    played = PlaceService.recorded(spark, tiny_dir).details(requests)
+    assert "BroadcastHashJoin" in below_first_shuffle(played)
+
+
+def test_a_refresh_sends_each_rows_own_request_once_per_run(spark, tmp_path, journal):
+    extras = {"name": "Tor", "key": "FAKE-OVERRIDE", "place_id": "other", "region": None}
+    rows = [("a", "name", extras), ("a", "name", extras), ("b", None, None), (None, None, None)]
+    wanted = spark.createDataFrame(
+        rows, "place_id string, field_mask string, details_params map<string,string>"
+    )
+    service = live_service(journal, headers={"User-agent": "lead-finder"})
+
+    def refresh(places, run):
+        return refresh_places(Store(spark, tmp_path / "out"), places, service, run)
+
+    for _ in range(2):
+        refreshed = refresh(wanted, "march").select("place_id", "outcome", "name")
+        found_a = ("a", "FOUND", "Tor")
+        unsent = (None, "NOT_RECORDED", None)
+        assert_same_rows(refreshed, [found_a, found_a, ("b", "FOUND", None), unsent])
+    assert sorted((request["params"] for request in sent(journal)), key=str) == [
+        {"place_id": "a", "fields": "name", "name": "Tor", "key": API_KEY},
+        {"place_id": "b", "fields": DEFAULT_FIELD_MASK, "key": API_KEY},
+    ]
+
+    refresh(wanted.where("place_id = 'b'"), "april")
+    assert [request["headers"] for request in sent(journal)] == [{"User-agent": "lead-finder"}] * 3
+    store = Store(spark, tmp_path / "out")
+    observed = stored_directory(store).select("place_id", "observations")
+    assert_same_rows(observed, [("a", 1), ("b", 2)])
+    assert [line[0] for line in read_csv_folder(tmp_path / "out" / "csv")[1]] == ["b"]
+    assert "SECRET" not in repr(rows_of(store.read("lookup_responses")))
+
+
+def test_an_interrupted_download_keeps_what_it_landed(spark, tmp_path, journal):
+    links = spark.range(12).selectExpr("'https://a.example/' || id AS url")
+    host = live_host(HttpClient(requests_per_second=1_000, open_url=stand_in(journal)))
+
+    def failing_later(requests):
+        if sent(journal):
+            raise OSError("stopped")
+        return host(requests)
+
+    with pytest.raises(OSError, match="stopped"):
+        land_archives(Store(spark, tmp_path / "out"), links, failing_later, per_commit=6)
+    assert 0 < len(sent(journal)) < 12
+    manifest = land_archives(Store(spark, tmp_path / "out"), links, host, per_commit=6)
+    assert manifest.where("outcome = 'OK'").count() == len(sent(journal)) == 12
+
+
 def test_all_tasks_together_keep_the_pace(spark, journal):
     client = HttpClient(requests_per_second=20, connections=2, open_url=stand_in(journal))
     client.send(spark.range(22).selectExpr("'https://a.example/' || id AS url"), "url").collect()
