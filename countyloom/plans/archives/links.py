@@ -1,4 +1,4 @@
-"""The links on captured download pages. Each page is worked on in place, without a shuffle."""
+"""The links on captured download pages. Each page is parsed in place, without a shuffle."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from countyloom.catalog import job
 from countyloom.functions.anchors import anchor_hrefs
 from countyloom.functions.columns import ColumnOrName
 from countyloom.operators.joins import lookup_join
+from countyloom.operators.ordered import running
 from countyloom.sources.tables import read_for_parsing
 from countyloom.workspace import checkpoint
 
@@ -60,6 +61,25 @@ def listed_exports(pages: DataFrame, marker: str = EXPORT_MARKER) -> DataFrame:
     return pages.select("page_id", "page_url", "captured_at", links)
 
 
+def capture_outcome(html: ColumnOrName, marker: str = EXPORT_MARKER) -> Column:
+    """`FOUND` if a page has an export link, else the first thing that it lacks."""
+
+    def outcome(hrefs: Column) -> Column:
+        marked = F.filter(hrefs, lambda href: href.contains(marker))
+        archives = F.filter(marked, lambda href: href.endswith(EXPORT_SUFFIX))
+        usable = F.exists(archives, lambda href: F.isnotnull(link_month(href)))
+        return (
+            F.when(F.isnull(html), "RENDER_FAILED")
+            .when(F.size(hrefs) == 0, "NOT_RENDERED")
+            .when(F.size(marked) == 0, "NOTHING_LISTED")
+            .when(usable, "FOUND")
+            .otherwise("NO_VALID_LINK")
+        )
+
+    # As a one-item list the links are extracted once, however often they are looked at.
+    return F.transform(F.array(anchor_hrefs(html)), outcome)[0]
+
+
 @job
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link of every captured page, numbered in document order.
@@ -106,3 +126,32 @@ def export_link_catalog(
         "last_capture.captured_at AS last_seen",
         "last_capture = newest_capture AS still_listed",
     )
+
+
+@job
+def page_capture_outcomes(
+    spark: SparkSession, data_dir: str, marker: str = EXPORT_MARKER
+) -> DataFrame:
+    """Why each capture gave no export link, and for how long its page has given none.
+
+    A capture has no HTML (`RENDER_FAILED`), no link at all (`NOT_RENDERED`), no link with the
+    marker (`NOTHING_LISTED`), only faulty ones (`NO_VALID_LINK`), or an export link (`FOUND`).
+    `misses` counts the page's captures since the last that found one, this one included.
+    """
+    pages = read_for_parsing(spark, data_dir, "archive_pages")
+    judged = checkpoint(pages.withColumn("outcome", capture_outcome("html", marker)).drop("html"))
+    by, order = ["page_url"], ["captured_at", "page_id"]
+    placed = checkpoint(running(judged, by, order, {"place": "1"}, {"before": "outcome"}))
+    marks = {
+        "found": "IF(outcome = 'FOUND', struct(page_id, place), NULL)",
+        "since": "IF(follows_find, captured_at, NULL)",
+    }
+    placed = placed.withColumn("follows_find", F.expr("coalesce(before = 'FOUND', true)"))
+    return running(placed, by, order, previous=marks).selectExpr(
+        "page_id",
+        "page_url",
+        "outcome",
+        "IF(outcome = 'FOUND', page_id, found.page_id) AS last_found_page_id",
+        "IF(outcome = 'FOUND', 0, place - coalesce(found.place, 0)) AS misses",
+        "IF(outcome = 'FOUND', NULL, IF(follows_find, captured_at, since)) AS missing_since",
+    )

@@ -67,6 +67,28 @@ def test_export_link_catalog(spark, data_dir):
     assert_same_rows(links.export_link_catalog(spark, data_dir), expected)
 
 
+def test_page_capture_outcomes(spark, data_dir):
+    def outcome(html):
+        lacks = {
+            "RENDER_FAILED": html is None,
+            "NOT_RENDERED": not plain.links(html),
+            "NOTHING_LISTED": not any(links.EXPORT_MARKER in url for url in plain.links(html)),
+            "NO_VALID_LINK": not plain.export_links(html),
+        }
+        return next(filter(lacks.get, lacks), "FOUND")
+
+    expected = []
+    for publisher, pages in publishers(data_dir).items():
+        last_found, misses = None, []
+        for page in sorted(pages, key=lambda page: (page["captured_at"], page["page_id"])):
+            misses.append(page["captured_at"])
+            if (verdict := outcome(page["html"])) == "FOUND":
+                last_found, misses = page["page_id"], []
+            streak = last_found, len(misses), min(misses, default=None)
+            expected.append((page["page_id"], publisher, verdict, *streak))
+    assert_same_rows(links.page_capture_outcomes(spark, data_dir), expected)
+
+
 def test_stream_latest_export(spark, data_dir):
     captures = publishers(data_dir)
     expected = []
