@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from countyloom.catalog import job
 from countyloom.functions.anchors import decode_entities
 from countyloom.functions.columns import constant
-from countyloom.functions.numbers import MONEY, money_amount, plain_number
+from countyloom.functions.numbers import plain_number
 from countyloom.functions.text import clean_text, fold_text, null_if_token
 from countyloom.sources.tables import read_for_parsing
 
@@ -49,16 +49,60 @@ _MONTHS = {"month": 1, "year": 12}
 _DAYS = {"day": 1, "week": 7, "month": 30}
 _PERCENT = {"%": 1, "percent": 1}
 
-_AT_MOST = "up to|at most|under|below|no more than|not exceed|not to exceed|capped at|maximum of"
-_NUMBER = r"(?<![\d.,])\d++(?:,\d{3})*+(?:\.\d++)?+"
+# The power of ten that a word or letter after an amount stands for.
+_SCALES = {"k": 3, "thousand": 3, "m": 6, "mm": 6, "million": 6, "b": 9, "bn": 9, "billion": 9}
+
+# What a rate can be paid for, by its spellings.
+_RATE_UNITS = {
+    "w": "W",
+    "watt": "W",
+    "kw": "kW",
+    "kilowatt": "kW",
+    "mw": "MW",
+    "megawatt": "MW",
+    "kwh": "kWh",
+    "kilowatt hour": "kWh",
+    "mwh": "MWh",
+    "megawatt hour": "MWh",
+    "therm": "therm",
+    "gallon": "gallon",
+    "ton": "ton",
+    "sq ft": "sq ft",
+    "square foot": "sq ft",
+}
 
-# Each quantity as the words before its number, its units, and the words after the unit.
+_AT_MOST = "up to|at most|under|below|no more than|not exceed|not to exceed|capped at|maximum of"
+_NUMBER = r"(?<![\d.,])(?:\d++(?:,\d{3})*+(?:\.\d++)?+|\.\d++)"
+# An amount that runs on into anything unknown, as in `$5q` or `12,34`, is no amount.
+_AMOUNT = rf"{_NUMBER}(?: ?(?:{'|'.join(_SCALES)})\b)?+(?!\w|[.,]\d)"
+_UNIT = "|".join(sorted(_RATE_UNITS, key=len, reverse=True)).replace(" ", "[ -]")
+_PER_UNIT = rf"(?: ?/ ?| (?:per|an?|for each) (?:installed )?)({_UNIT})s?\b"
+_RATE = rf"(\$ ?{_AMOUNT}|{_NUMBER} ?(?:¢|cents?\b)){_PER_UNIT}"
+
+# Each quantity as its units, and the ways it is stated: the words before and after it.
 _QUANTITIES = {
-    "cost_share_percent": ("", _PERCENT, r" of (?:\w++ ){0,3}?costs?\b"),
-    "supply_share_percent": ("", _PERCENT, r" of (?:\w++ ){0,3}?(?:supply|sales|load)\b"),
-    "max_system_kw": (rf"\b(?:{_AT_MOST}|smaller than|less than) ", _KILOWATTS, r"\b"),
-    "award_interval_months": ("every ", _MONTHS, r"\b"),
-    "decision_days": ("within ", _DAYS, r"\b"),
+    "cost_share_percent": (_PERCENT, [("", r" of (?:\w++ ){0,3}?costs?\b")]),
+    "supply_share_percent": (_PERCENT, [("", r" of (?:\w++ ){0,3}?(?:supply|sales|load)\b")]),
+    "max_system_kw": (_KILOWATTS, [(rf"\b(?:{_AT_MOST}|smaller than|less than) ", r"\b(?!.hour)")]),
+    "award_interval_months": (_MONTHS, [("every ", r"\b")]),
+    "decision_days": (_DAYS, [("(?<!repaid |repayable )within ", r"\b")]),
+}
+_LOAN_QUANTITIES = {
+    "interest_percent": (
+        _PERCENT,
+        [
+            ("", r" (?:(?:fixed|annual|simple) )?(?:interest|apr)\b"),
+            (r"\b(?:interest(?: rates?)?|apr)(?: of| is| at| as low as|:) ", ""),
+        ],
+    ),
+    "term_months": (
+        _MONTHS,
+        [
+            (r"\b(?:terms?|periods?|loans?)(?: of| is| for|:)? (?:up to )?", r"\b"),
+            (r"\b(?:repaid|repayable|repayment|financed) (?:over|in|within) (?:up to )?", r"\b"),
+            ("", r" (?:term|loan|repayment|contract)s?\b"),
+        ],
+    ),
 }
 _EXCLUSIONS = ("’t qualify", "'t qualify", "not qualify", "not eligible", "ineligible", "excluded")
 _REQUIREMENTS = (" must ", " require")
@@ -75,23 +119,35 @@ def _has_any(text: str, cues: Iterable[str]) -> str:
     return " OR ".join(f"contains({text}, {cue!r})" for cue in cues)
 
 
-def _quantity(before: str, units: Mapping[str, int], after: str) -> Column:
+def _quantity(units: Mapping[str, int], phrasings: Iterable[tuple[str, str]]) -> Column:
     """The greatest such quantity in the summary, in the first of its units."""
     # Plain substring search is far cheaper than a regex, so it picks the sentences to look into.
     likely = F.expr(f"array_join(filter(sentences, text -> {_has_any('text', units)}), ' ')")
-    pattern = F.lit(f"{before}({_NUMBER} ?(?:{'|'.join(units)}))s?{after}")
+    quantity = f"({_NUMBER}[ -]?(?:{'|'.join(units)}))s?"
+    phrases = (
+        F.regexp_extract_all(likely, F.lit(before + quantity + after))
+        for before, after in phrasings
+    )
     factors = constant(units, "map<string,double>")
 
     def scaled(phrase: Column) -> Column:
         number = F.regexp_replace(phrase, r"[^\d.]", "").cast("double")
-        return number * F.element_at(factors, F.regexp_replace(phrase, r"[\d., ]", ""))
+        return number * F.element_at(factors, F.regexp_replace(phrase, r"[\d., -]", ""))
+
+    return F.array_max(F.transform(F.concat(*phrases), scaled))
+
 
-    return F.array_max(F.transform(F.regexp_extract_all(likely, pattern), scaled))
+def _dollars(phrase: Column) -> Column:
+    """The value of an amount such as `$2.5m`, `1,000` or `8 cents`."""
+    powers = constant(_SCALES | {"": 0, "¢": -2, "cent": -2, "cents": -2}, "map<string,string>")
+    power = F.try_element_at(powers, F.regexp_replace(phrase, r"[$\d., ]", ""))
+    # As an exponent the scale is exact, where multiplying 4.1 by a million is not.
+    return F.concat(F.regexp_replace(phrase, r"[^\d.]", ""), F.lit("e"), power).try_cast("double")
 
 
-def _mentioned(vocabulary: tuple[str, ...]) -> Column:
+def _mentioned(vocabulary: tuple[str, ...], text: str = "offered") -> Column:
     found = (
-        rf"IF(contains(prose, ' {word}') AND prose RLIKE r' {word}s?\b', '{word}', NULL)"
+        rf"IF(contains({text}, '{word}') AND {text} RLIKE r'\b(?<!non-){word}s?\b', '{word}', NULL)"
         for word in vocabulary
     )
     return F.expr(f"array_compact(array({', '.join(found)}))")
@@ -103,21 +159,30 @@ def _sentences_with(cues: Iterable[str]) -> Column:
 
 def extract_terms(programs: DataFrame) -> DataFrame:
     """One row of terms for each raw program row; a term that the texts do not state is null."""
-    texts = programs.select(
-        "row_no",
-        "export_month",
-        null_if_token("code").alias("code"),
-        _prose("name").alias("name"),
-        _prose("summary").alias("summary"),
-        F.lower(clean_text("budget")).alias("budget"),
-    ).selectExpr(
-        "*",
-        "concat(' ', name, ' ', summary) AS prose",
-        r"split(replace(summary, '. ', '.\n'), '\n') AS sentences",
+    excludes = _has_any("text", _EXCLUSIONS)
+    clauses = r"flatten(transform(sentences, text -> split(text, ';|,? but |,? while ')))"
+    texts = (
+        programs.select(
+            "row_no",
+            "export_month",
+            null_if_token("code").alias("code"),
+            _prose("name").alias("name"),
+            _prose("summary").alias("summary"),
+            F.lower(clean_text("budget")).alias("budget"),
+        )
+        .selectExpr("*", r"split(replace(summary, '. ', '.\n'), '\n') AS sentences")
+        .selectExpr("*", f"IF({_has_any('summary', _EXCLUSIONS)}, {clauses}, sentences) AS clauses")
+        .selectExpr(
+            "*",
+            f"concat_ws(' ', name, filter(clauses, text -> NOT ({excludes}))) AS offered",
+            f"concat_ws(' ', filter(clauses, text -> {excludes})) AS refused",
+        )
     )
     budget = F.col("budget")
-    in_dollars = F.regexp_substr(budget, F.lit(rf"(?=\$){MONEY}"))
-    capped_award = F.regexp_extract("summary", rf"\$(?<=(?:{_AT_MOST}) \$)({MONEY})", 1)
+    stated_budget = F.regexp_substr(budget, F.lit(rf"\$ ?{_AMOUNT}(?!{_PER_UNIT})|^{_AMOUNT}\z"))
+    caps = F.lit(rf"\$(?<=(?:{_AT_MOST}) \$)({_AMOUNT})(?!{_PER_UNIT})")
+    rate, unit = (F.regexp_extract("summary", _RATE, group) for group in (1, 2))
+    unit_names = constant(_RATE_UNITS, "map<string,string>")
     terms = {
         "incentives": _mentioned(INCENTIVES),
         "sectors": _mentioned(SECTORS),
@@ -125,11 +190,15 @@ def extract_terms(programs: DataFrame) -> DataFrame:
         "requirements": _sentences_with(_REQUIREMENTS),
         "exclusions": _sentences_with(_EXCLUSIONS),
         **{name: _quantity(*pattern) for name, pattern in _QUANTITIES.items()},
-        "max_award": money_amount(capped_award),
-        "budget_amount": F.coalesce(plain_number(budget), money_amount(F.nvl(in_dollars, budget))),
+        "max_award": F.array_max(F.transform(F.regexp_extract_all("summary", caps), _dollars)),
+        "budget_amount": F.coalesce(plain_number(budget), _dollars(stated_budget)),
         "budget_is_ceiling": budget.rlike(rf"\b(?:{_AT_MOST})\b"),
         "budget_is_yearly": budget.rlike(r"(?:per |a |/)(?:year|yr)\b|annual"),
         "budget_is_uncapped": budget.rlike(r"\bno (?:cap|limit)\b|unlimited"),
+        "excluded_sectors": _mentioned(SECTORS, "refused"),
+        "rate": _dollars(rate),
+        "rate_unit": F.try_element_at(unit_names, F.translate(unit, "-", " ")),
+        **{name: _quantity(*pattern) for name, pattern in _LOAN_QUANTITIES.items()},
     }
     return texts.withColumns(terms).select("row_no", "export_month", "code", *terms)
 
@@ -138,6 +207,8 @@ def extract_terms(programs: DataFrame) -> DataFrame:
 def program_terms_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligibility, rates, caps and periods of every program record, as structured fields.
 
-    Where a summary states a quantity more than once, the greatest is reported.
+    Where a summary states a quantity more than once, the greatest is reported; of several
+    rates, in dollars per `rate_unit`, the first. A rate is never taken for a cap or a budget, and
+    what a clause excludes is not listed as offered.
     """
     return extract_terms(read_for_parsing(spark, data_dir, "programs"))
