@@ -6,10 +6,10 @@ import logging
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,12 @@ DECIMALS = 6
 _LEAST_TASKS = 4
 _ROWS_PER_TASK = 50_000
 
+# The terms of a scoring model are hashed to this many features.
+_TERM_FEATURES = 1_024
+
+# The penalty on a weight acts like this many rows on which its feature made no difference.
+_PRIOR_ROWS = 3.0
+
 log = logging.getLogger(__name__)
 
 
@@ -41,17 +47,20 @@ def in_fixed_order(rows: DataFrame, key: str, count: int) -> DataFrame:
     return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
-def common_terms(rows: DataFrame, size: int, min_rows: int) -> list[str]:
-    """A model's vocabulary: at most `size` of the `terms` found in at least `min_rows` rows."""
-    counts = rows.selectExpr("explode(array_distinct(terms)) AS term").groupBy("term").count()
-    usual = counts.where(f"term IS NOT NULL AND count >= {min_rows}")
-    return [row.term for row in usual.orderBy(F.desc("count"), "term").take(size)]
+def term_marks(terms: str, output: str, features: int) -> HashingTF:
+    """Marks the hashes of a row's terms. No term is left out, however rare it is."""
+    return HashingTF(inputCol=terms, outputCol=output, numFeatures=features, binary=True)
 
 
-def term_vectorizer(vocabulary: list[str], output: str = "features") -> CountVectorizerModel:
-    """Marks which words of a vocabulary are among a row's `terms`."""
-    # Spark ML has no vectors of length zero; the placeholder matches no term.
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "terms", output, binary=True)
+def fit_penalised(
+    estimator: Callable[..., Estimator], examples: DataFrame, strength: float = 1.0
+) -> PipelineModel:
+    """Fit a linear model with a ridge penalty that evidence outweighs at any size of the data."""
+    count = examples.count()
+    # Every step of the optimizer is a job, so few rows are better kept in few tasks.
+    gathered = examples.select("features", "label").coalesce(count // _ROWS_PER_TASK + 1)
+    penalised = estimator(regParam=strength * _PRIOR_ROWS / count, standardization=False)
+    return PipelineModel([penalised.fit(gathered)])
 
 
 def cross_predict(
@@ -94,11 +103,6 @@ def report_quality(commit: Commit, **figures: float | None) -> None:
     log.info("held-out quality of the model in %s: %s", commit.store.root, figures)
 
 
-def _fit_logistic(examples: DataFrame) -> PipelineModel:
-    regression = LogisticRegression(family="binomial", regParam=0.02, tol=1e-4)
-    return PipelineModel([regression.fit(examples)])
-
-
 def _predict_chance(model: PipelineModel, rows: DataFrame) -> DataFrame:
     # A freshly fitted model holds on to its session, which cannot be sent to tasks once it has
     # observed a metric. Its weights can.
@@ -109,13 +113,12 @@ def _predict_chance(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return rows.withColumn("held_out", F.round(1 / (1 + F.exp(-log_odds)), DECIMALS))
 
 
-def cross_score(
-    rows: DataFrame, signals: list[str], vocabulary: list[str], commit: Commit
-) -> DataFrame:
+def cross_score(rows: DataFrame, signals: list[str], commit: Commit) -> DataFrame:
     """Add `score`, the held-out chance of label 1, from numeric `signals` and the row's `terms`."""
     assembler = VectorAssembler(inputCols=[*signals, "term_marks"], outputCol="features")
-    featurizer = PipelineModel([term_vectorizer(vocabulary, "term_marks"), assembler])
-    scored = cross_predict(rows, featurizer, _fit_logistic, _predict_chance, commit)
+    featurizer = PipelineModel([term_marks("terms", "term_marks", _TERM_FEATURES), assembler])
+    fit = partial(fit_penalised, partial(LogisticRegression, family="binomial", tol=1e-5))
+    scored = cross_predict(rows, featurizer, fit, _predict_chance, commit)
     scored = scored.withColumn("score", F.expr("coalesce(held_out, 0.5D)"))
 
     labelled = scored.where("label IS NOT NULL")

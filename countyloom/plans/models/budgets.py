@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,41 +14,43 @@ from countyloom.catalog import job
 from countyloom.functions.text import words
 from countyloom.operators.learning import (
     DECIMALS,
-    common_terms,
     cross_predict,
+    fit_penalised,
     report_quality,
-    term_vectorizer,
+    term_marks,
     text_fold,
 )
 from countyloom.plans.county.programs import current_programs
 from countyloom.sinks.store import Store
-from countyloom.workspace import checkpoint, measured
-
-# The ridge penalty acts like this many programs on which a term made no difference.
-_PRIOR_PROGRAMS = 3.0
 
-# These fields are mostly boilerplate, so their words are scaled down and need more evidence.
-_FIELD_SCALES = {"summary": 0.25, "administrator": 0.25}
+# The hashed features for the state and funding source, the name, and the other texts. Each has its
+# own, so that a state never shares one with a word.
+_FEATURES = {"facts": 1 << 14, "name_words": 1 << 12, "text_words": 1 << 12}
 
+# Summary and administrator are mostly boilerplate, so their words need more evidence.
+_TEXT_SCALE = 0.25
 
-def _terms() -> Column:
-    def tagged(field: str) -> Column:
-        return F.transform(words(field), lambda word: F.concat(F.lit(f"{field}: "), word))
 
-    facts = F.expr("array('funding: ' || lower(fundingsource), 'state: ' || state_key)")
-    return F.array_distinct(F.concat(facts, *map(tagged, ("name", "summary", "administrator"))))
+def _terms() -> dict[str, Column]:
+    facts = "array_compact(array('funding: ' || lower(fundingsource), 'state: ' || state_key))"
+    offices = F.transform(words("administrator"), lambda word: F.concat(F.lit("office: "), word))
+    texts = F.array_union(words("summary"), offices)
+    return dict(zip(_FEATURES, (F.expr(facts), words("name"), texts)))
 
 
-def _featurizer(vocabulary: list[str]) -> PipelineModel:
-    scales = [_FIELD_SCALES.get(term.partition(":")[0], 1.0) for term in vocabulary] or [1.0]
-    scaling = ElementwiseProduct(scalingVec=scales, inputCol="marks", outputCol="features")
-    return PipelineModel([term_vectorizer(vocabulary, "marks"), scaling])
+def _featurizer() -> PipelineModel:
+    hashing = [term_marks(name, f"{name}_marks", size) for name, size in _FEATURES.items()]
+    *full, boilerplate = (step.getOutputCol() for step in hashing)
+    scales = [_TEXT_SCALE] * _FEATURES["text_words"]
+    scaling = ElementwiseProduct(scalingVec=scales, inputCol=boilerplate, outputCol="scaled")
+    assembler = VectorAssembler(inputCols=[*full, "scaled"], outputCol="features")
+    return PipelineModel([*hashing, scaling, assembler])
 
 
 def _fit(examples: DataFrame) -> PipelineModel:
-    penalty = _PRIOR_PROGRAMS / examples.count()
-    ridge = LinearRegression(solver="normal", regParam=penalty, standardization=False)
-    return PipelineModel([ridge.fit(examples)])
+    # Spark divides the penalty by the labels' spread, which would silence a small state.
+    spread = examples.selectExpr("stddev_pop(label)").first()[0]
+    return fit_penalised(partial(LinearRegression, solver="l-bfgs", maxIter=40), examples, spread)
 
 
 def _predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -61,19 +65,18 @@ def budget_estimate_model(
 ) -> DataFrame:
     """Estimate every current program's budget from its words, funding source and state.
 
-    The model is a ridge regression on the logarithm of the known budgets, solved in one pass.
+    The model is a ridge regression on the logarithm of the known budgets. Every word and state has
+    a hashed feature, so a small state keeps its own level among any number of programs.
     """
     programs = current_programs(spark, data_dir).select(
         "code",
         F.expr("IF(budget > 0, budget, NULL) AS known_budget"),
         F.expr("ln(known_budget) AS label"),
         text_fold("code").alias("fold"),
-        _terms().alias("terms"),
+        *(terms.alias(name) for name, terms in _terms().items()),
     )
-    programs, count = measured(programs, checkpoint, F.count("*"))
-    vocabulary = common_terms(programs, size=1_000, min_rows=max(5, count // 200))
     with Store.open(spark, output_dir, "budget_estimate_model").commit() as commit:
-        estimated = cross_predict(programs, _featurizer(vocabulary), _fit, _predict, commit)
+        estimated = cross_predict(programs, _featurizer(), _fit, _predict, commit)
         quality = estimated.selectExpr(
             "count(label) AS labelled",
             "sqrt(avg(pow(held_out - label, 2))) AS log_error",

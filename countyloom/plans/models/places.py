@@ -2,29 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyloom.catalog import job
 from countyloom.functions.text import words
-from countyloom.operators.learning import (
-    common_terms,
-    cross_predict,
-    cross_score,
-    report_quality,
-    term_vectorizer,
-    text_fold,
-)
+from countyloom.operators.learning import cross_score, report_quality, text_fold
+from countyloom.operators.voting import cross_vote
 from countyloom.plans.places.directory import PRIMARY_TYPE, current_places
 from countyloom.sinks.store import Store
 from countyloom.workspace import checkpoint
 
-# The most types that a model tells apart; the service has about a hundred.
-_MODEL_TYPES = 1_000
-
 _CLOSURE_SIGNALS = {
     "has_rating": "int(rating IS NOT NULL)",
     "stars": "IF(rating BETWEEN 0 AND 5, rating - 4, 0)",
@@ -51,39 +39,29 @@ def place_closure_model(
         "array_compact(coalesce(types, array())) AS terms",
         *(f"{signal} AS {name}" for name, signal in _CLOSURE_SIGNALS.items()),
     )
-    places = checkpoint(places.withColumn("fold", text_fold("place_id")))
-    types = common_terms(places, size=200, min_rows=20)
+    places = places.withColumn("fold", text_fold("place_id"))
     with Store.open(spark, output_dir, "place_closure_model").commit() as commit:
-        scored = cross_score(places, list(_CLOSURE_SIGNALS), types, commit)
+        scored = cross_score(places, list(_CLOSURE_SIGNALS), commit)
     return scored.select("place_id", "label", "fold", "score")
 
 
-def _fit_types(examples: DataFrame) -> PipelineModel:
-    types = common_terms(examples.selectExpr("array(label) AS terms"), _MODEL_TYPES, min_rows=1)
-    numbering = StringIndexerModel.from_labels(types, "label", "type_no", handleInvalid="skip")
-    bayes = NaiveBayes(labelCol="type_no", smoothing=0.1).fit(numbering.transform(examples))
-    naming = IndexToString(inputCol="prediction", outputCol="held_out", labels=types)
-    return PipelineModel([bayes, naming])
-
-
 @job
 def place_type_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict each business's primary type from the words of its name, by naive Bayes.
+    """Predict each business's primary type from the words of its name.
 
-    Places are dealt into five folds, and each is predicted by a model of the other four.
+    Each word votes for the types it was seen with, the louder the more it tells, so a rare trade is
+    recognized among any number of other places. Places are dealt into five folds, and each is
+    predicted by a model of the other four.
     """
     named = current_places(spark, data_dir).where("name IS NOT NULL")
     places = named.select("place_id", F.expr(PRIMARY_TYPE), text_fold("place_id"), words("name"))
     places = checkpoint(places.toDF("place_id", "label", "fold", "terms"))
-    # Rarer words are mostly proper names, which say nothing about the trade.
-    vocabulary = common_terms(places, size=20_000, min_rows=max(2, places.count() // 1_000))
-    featurizer = PipelineModel([term_vectorizer(vocabulary)])
     with Store.open(spark, output_dir, "place_type_model").commit() as commit:
-        predicted = cross_predict(places, featurizer, _fit_types, PipelineModel.transform, commit)
+        predicted = cross_vote(places, "place_id", commit)
         quality = predicted.selectExpr(
-            "count(label) AS labelled", "avg(int(label = held_out)) AS accuracy"
+            "count(label) AS labelled", "avg(int(label = predicted)) AS accuracy"
         )
         report_quality(commit, **quality.first().asDict())
-    return predicted.selectExpr("place_id", "label", "fold", "string(held_out) AS predicted_type")
+    return predicted.selectExpr("place_id", "label", "fold", "predicted AS predicted_type")

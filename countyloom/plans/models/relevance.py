@@ -12,13 +12,10 @@ from countyloom.functions.text import words
 from countyloom.operators.joins import lookup_join
 from countyloom.operators.learning import FOLDS, cross_score
 from countyloom.plans.places.directory import known_places
-from countyloom.plans.places.search import HAS_ID, TOP_HITS, logged_outcomes, ranked_hits
+from countyloom.plans.places.search import HAS_ID, logged_outcomes, ranked_hits
 from countyloom.sinks.store import Store
 from countyloom.sources.tables import read_table
 
-_STATUSES = ("OPERATIONAL", "CLOSED_TEMPORARILY", "CLOSED_PERMANENTLY")
-_VOCABULARY = [*(f"rank {rank}" for rank in range(1, TOP_HITS + 1)), *_STATUSES]
-
 # Runs of three letters tolerate typing errors and missing blanks.
 _NAME_TRIGRAMS = """transform(sequence(1, greatest(length(name_letters) - 2, 1)),
     start -> substr(name_letters, start, 3))"""
@@ -89,4 +86,4 @@ def hit_relevance_model(
     shown = ["query_id", "rank", "place_id", "label", "fold"]
     examples = _with_signals(lookup_join(judged, places, ["place_id"], costly=True), shown)
     with Store.open(spark, output_dir, "hit_relevance_model").commit() as commit:
-        return cross_score(examples, list(_SIGNALS), _VOCABULARY, commit).select(*shown, "score")
+        return cross_score(examples, list(_SIGNALS), commit).select(*shown, "score")

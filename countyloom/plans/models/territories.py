@@ -38,7 +38,8 @@ def with_territories(places: DataFrame, territories: int) -> DataFrame:
         return _assign(places, [])
     points = in_fixed_order(places, "place_id", size)
     points = points.select(array_to_vector(F.array("lat", "lng")).alias("features"))
-    model = KMeans(k=territories, seed=1, tol=_CENTRE_TOLERANCE / 2, maxIter=500).fit(points)
+    k_means = KMeans(k=territories, seed=1, tol=_CENTRE_TOLERANCE / 2, maxIter=500, solver="row")
+    model = k_means.fit(points)
 
     # The last move of the centres may have handed places over, so the means are checked once more.
     means = model.clusterCenters()

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer, StopWordsRemover
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,62 +13,117 @@ from countyloom.catalog import job
 from countyloom.functions.columns import constant
 from countyloom.functions.text import NOT_SPECIFIED, strip_tags, words
 from countyloom.operators.joins import lookup_join
-from countyloom.operators.learning import DECIMALS, common_terms, in_fixed_order
+from countyloom.operators.learning import DECIMALS, in_fixed_order
+from countyloom.operators.ranking import top_per_key
 from countyloom.plans.county.programs import current_programs, distinct_counties
-from countyloom.workspace import checkpoint, measured, run_together
+from countyloom.workspace import checkpoint, measured
 
 NO_THEME = "unclassified"
 
-_STARTS = 6
+# K-means alone tends to miss a small theme, so it finds this many clusters per theme to be merged.
+_CLUSTERS_PER_THEME = 16
+
+# A program's weighted words are folded into a vector of this length. Each word adds to several
+# places with pseudo-random signs, so no two words coincide and distances are nearly kept.
+_DIMENSIONS = 256
+_PLACES_PER_WORD = 4
+
+# A word counts about half once this many programs use it, and this little if none has it in both
+# its name and its summary.
+_HALF_WEIGHT_PROGRAMS = 3
+_UNECHOED_WEIGHT = 0.3
 
 # A theme is named after its heaviest words, down to this fraction of the first one's weight.
 _NAMING_WORDS = 3
 _NAMING_WEIGHT = 0.5
 
 
-def _theme_name(centre: list[float], vocabulary: list[str]) -> str:
-    weights = (round(weight, DECIMALS) for weight in centre)
-    heaviest = sorted(zip(weights, vocabulary), key=lambda pair: (-pair[0], pair[1]))
-    least = heaviest[0][0] * _NAMING_WEIGHT
-    return " ".join(word for weight, word in heaviest[:_NAMING_WORDS] if weight >= least)
+def _weighted_words(programs: DataFrame, count: int) -> DataFrame:
+    """The `weight` of each `word` in each program, by `code`; none for a word no other one has."""
+    stop_words = constant(StopWordsRemover.loadDefaultStopWords("english"), "array<string>")
+    fields = (strip_tags(F.nullif("name", F.lit(NOT_SPECIFIED))), F.col("summary"))
+    listed = F.array(*(F.array_except(words(field), stop_words) for field in fields))
+    uses = checkpoint(
+        programs.select("code", F.explode(listed).alias("words"))
+        .selectExpr("code", "explode(words) AS word", "1 / sqrt(size(words)) AS prominence")
+        .groupBy("code", "word")
+        .agg(F.expr("sum(prominence) AS prominence"), F.expr("count(*) > 1 AS echoed"))
+    )
+    doubted = f"(count(*) + {_HALF_WEIGHT_PROGRAMS})"
+    telling = f"""pow(ln(1 + {count} / count(*)), 2) * (count(*) - 1) / {doubted}
+        * ({_UNECHOED_WEIGHT} + count_if(echoed) / {doubted}) AS telling"""
+    shared = uses.groupBy("word").agg(F.expr(telling)).where("telling > 0")
+    weight = "CAST(prominence * telling AS decimal(13, 9)) AS weight"
+    return lookup_join(uses, shared, ["word"], "inner").selectExpr("code", "word", weight)
+
+
+def _unit_vectors(weighted: DataFrame) -> DataFrame:
+    draws = f"explode(transform(sequence(1, {_PLACES_PER_WORD}), n -> xxhash64(n, word))) AS draw"
+    values = f"transform(sequence(0L, {_DIMENSIONS - 1}), at -> coalesce(double(sums[at]), 0))"
+    folded = (
+        weighted.selectExpr("code", "weight", draws)
+        .groupBy("code", F.expr(f"pmod(draw, {_DIMENSIONS}) AS place"))
+        .agg(F.expr("sum(IF(draw < 0, -weight, weight)) AS value"))
+        .groupBy("code")
+        .agg(F.expr("map_from_entries(collect_list(struct(place, value))) AS sums"))
+        .select("code", array_to_vector(F.expr(values)).alias("folded"))
+    )
+    return Normalizer(inputCol="folded", outputCol="features").transform(folded).drop("folded")
 
 
-def _tightest_clustering(examples: DataFrame, themes: int) -> KMeansModel:
-    """The best of several starts, since a single one often leaves two themes in one cluster."""
-    starts = (KMeans(k=themes, seed=seed, tol=1e-2) for seed in range(_STARTS))
-    models = run_together(examples.sparkSession, [partial(start.fit, examples) for start in starts])
-    return min(models, key=lambda model: round(model.summary.trainingCost, DECIMALS))
+def _theme_names(weighted: DataFrame, assigned: DataFrame) -> DataFrame:
+    totals = weighted.join(assigned, "code").groupBy("theme_id", "word")
+    totals = totals.agg(F.expr("sum(weight) AS weight"))
+    heaviest = top_per_key(totals, ["theme_id"], ["weight DESC", "word"], _NAMING_WORDS)
+    listed = heaviest.groupBy("theme_id").agg(
+        F.expr("sort_array(collect_list(struct(rank, word, weight))) AS top")
+    )
+    leading = f"filter(top, one -> one.weight >= {_NAMING_WEIGHT} * top[0].weight)"
+    return listed.selectExpr("theme_id", f"array_join({leading}.word, ' ') AS theme")
+
+
+def _merged(centres: np.ndarray, sizes: np.ndarray, groups: int) -> list[int]:
+    """Each cluster's group, from 1, after merging those that add least spread (Ward's method)."""
+    owners = np.arange(len(sizes))
+    while len(alive := np.flatnonzero(sizes)) > groups:
+        points, weights = centres[alive], sizes[alive]
+        squares = (points**2).sum(axis=1)
+        distances = squares[:, None] + squares - 2 * points @ points.T
+        costs = np.round(distances / (1 / weights[:, None] + 1 / weights), DECIMALS)
+        np.fill_diagonal(costs, np.inf)
+        kept, gone = alive[list(np.unravel_index(costs.argmin(), costs.shape))]
+        centres[kept] = np.average(centres[[kept, gone]], axis=0, weights=sizes[[kept, gone]])
+        sizes[kept], sizes[gone], owners[owners == gone] = sizes[kept] + sizes[gone], 0, kept
+    return (np.searchsorted(alive, owners).clip(max=len(alive) - 1) + 1).tolist()
+
+
+def _clustered(vectors: DataFrame, themes: int) -> DataFrame:
+    # The block solver fails where there are fewer distinct vectors than clusters.
+    model = KMeans(k=themes * _CLUSTERS_PER_THEME, seed=0, maxIter=8, solver="row").fit(vectors)
+    centres, sizes = np.array(model.clusterCenters()), np.array(model.summary.clusterSizes)
+    theme_of = _merged(centres, sizes, themes)
+    theme_id = constant(theme_of, "array<int>")[F.col("prediction")].alias("theme_id")
+    return model.transform(vectors).select("code", theme_id)
 
 
 def with_themes(programs: DataFrame, themes: int) -> DataFrame:
-    """Add `theme_id` and `theme` to coded programs, by k-means on unit-length TF-IDF vectors.
+    """Add `theme_id` and `theme` to coded programs, by k-means on their names and summaries.
 
-    The vocabulary is the words that recur in program names, which leaves out both proper names and
-    the summaries' boilerplate. A word counts once for the name and once for the summary, so that
-    repetition adds nothing. A program with none of the words has theme 0.
+    A word weighs more the fewer programs use it, the shorter the text it stands in, and the more
+    often a name and its summary both have it. So boilerplate weighs little, and so do proper names,
+    which too few programs share. A program that shares no word with any other has theme 0.
     """
-    stop_words = constant(StopWordsRemover.loadDefaultStopWords("english"), "array<string>")
-    title = strip_tags(F.nullif("name", F.lit(NOT_SPECIFIED)))
-    worded = programs.withColumn("terms", F.array_except(words(title), stop_words))
-    worded = worded.withColumn("text", F.concat("terms", F.array_distinct(words("summary"))))
     kept = ["code", "state_key", "name", "budget"]
-    worded, count = measured(worded.select(*kept, "terms", "text"), checkpoint, F.count("*"))
-    # A word too rare for a third of an average theme cannot stand for one.
-    vocabulary = common_terms(worded, size=2_000, min_rows=max(2, count // (3 * themes)))
-    if not vocabulary:
-        return worded.selectExpr(*kept, "0 AS theme_id", f"'{NO_THEME}' AS theme")
-
-    has_terms = F.arrays_overlap("text", constant(vocabulary, "array<string>"))
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "text", "counts").transform(worded)
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
-    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    examples = in_fixed_order(vectors.where(has_terms).select("code", "features"), "code", count)
-    model = _tightest_clustering(checkpoint(examples), themes)
-
-    names = [NO_THEME, *(_theme_name(centre, vocabulary) for centre in model.clusterCenters())]
-    theme_id = F.when(has_terms, F.col("prediction") + 1).otherwise(0)
-    themed = model.transform(vectors).select(*kept, theme_id.alias("theme_id"))
-    return themed.withColumn("theme", F.get(constant(names, "array<string>"), "theme_id"))
+    programs, count = measured(programs.select(*kept, "summary"), checkpoint, F.count("*"))
+    weighted = _weighted_words(programs, count)
+    vectors = checkpoint(in_fixed_order(_unit_vectors(weighted), "code", count))
+    if vectors.isEmpty():
+        return programs.selectExpr(*kept, "0 AS theme_id", f"'{NO_THEME}' AS theme")
+
+    assigned = checkpoint(_clustered(vectors, themes))
+    named = lookup_join(assigned, _theme_names(weighted, assigned), ["theme_id"])
+    themed = programs.select(*kept).join(named, "code", "left")
+    return themed.fillna({"theme_id": 0, "theme": NO_THEME})
 
 
 @job

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
+from countyloom.operators.voting import ALL_FOLDS, with_winner
 from countyloom.plans.county.sql import CURRENT_PROGRAMS
 from countyloom.plans.county.terms import TECHNOLOGIES, program_terms_extraction
 from countyloom.plans.models.budgets import budget_estimate_model
@@ -19,8 +20,8 @@ from countyloom.plans.models.territories import place_territories
 from countyloom.plans.models.themes import county_theme_mix, program_themes
 from countyloom.plans.places.sql import CURRENT_PLACES, LOCATED_PLACES, SEARCH_HITS_RANKED
 from countyloom.sinks.store import Store
-from tests.made_up import found, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.made_up import START, call, found, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, input_rows, rows_of
 
 
 def fold_of(key):
@@ -48,6 +49,10 @@ def programs(folder, records):
     return write_tables(folder, programs=rows, county_lookup=counties)
 
 
+def proper_name(number):
+    return "Q" + "".join("aeioubdgkl"[int(digit)] for digit in str(number))
+
+
 def test_hit_relevance(spark, data_dir, sample_dir, tmp_path):
     scored = hit_relevance_model(spark, data_dir, str(tmp_path))
     expected = f"""SELECT query_id, rank, place_id, label, ((query_id % 5 + 5) % 5)::INT AS fold
@@ -78,8 +83,29 @@ def test_place_type(spark, data_dir, sample_dir, tmp_path):
     assert_matches_sql(answered, data_dir, expected)
     if data_dir == sample_dir:
         assert predicted.selectExpr("avg(int(label = predicted_type))").first()[0] >= 0.72
-        unseen = spark.sql("SELECT array('unheard', 'coffee') AS terms")
-        assert saved_model(Store(spark, tmp_path)).transform(unseen).first().held_out == "cafe"
+        terms = "array('unheard', 'coffee') AS terms"
+        unseen = spark.range(1).selectExpr("id", f"{ALL_FOLDS} AS fold", terms)
+        saved = Store(spark, tmp_path).read("model")
+        assert with_winner(unseen, "id", saved).first().predicted == "cafe"
+
+
+@pytest.mark.parametrize("size", [1_000, 20_000])
+def test_a_rare_trade_is_recognized_at_any_size(spark, tmp_path, size):
+    kinds = ["notary"] * 15 + ["bank"] * size
+    calls = (
+        found(n, f"p{n}", name=f"{proper_name(n % 40)} {kind} office", types=[kind])
+        for n, kind in enumerate(kinds)
+    )
+    predicted = place_type_model(spark, write_tables(tmp_path, details_calls=calls))
+    assert predicted.where("label = predicted_type").count() == len(kinds)
+
+
+@pytest.mark.parametrize("size", [1_000, 10_000])
+def test_a_small_state_keeps_its_budgets_at_any_size(spark, tmp_path, size):
+    small, large = {"state_id": "2", "budget": "1e6"}, {"state_id": "1", "budget": "1e4"}
+    records = [small] * 40 + [large] * size
+    estimated = budget_estimate_model(spark, programs(tmp_path, records))
+    assert estimated.where("known_budget = 1e6 AND estimated_budget > 7e5").count() == 40
 
 
 def test_budget_estimates(spark, data_dir, sample_dir):
@@ -115,6 +141,46 @@ def test_a_fold_never_learns_from_its_own_labels(spark, tmp_path, model):
     assert sorted(first_fold("before", {})) == sorted(first_fold("after", label))
 
 
+def test_budgets_never_learn_from_their_own_fold(spark, tmp_path):
+    def first_fold(name, factor):
+        records = []
+        for n in range(150):
+            budget = (n % 3 + 1) * (factor if sum(map(ord, f"P{n}")) % 5 == 0 else 1)
+            records.append({"state_id": str(n % 3), "budget": str(budget)})
+        estimated = budget_estimate_model(spark, programs(tmp_path / name, records))
+        return sorted(rows_of(estimated.where("fold = 0").select("code", "estimated_budget")))
+
+    assert first_fold("before", 1) == first_fold("after", 1_000)
+
+
+def test_relevance_never_learns_from_its_own_fold(spark, tmp_path):
+    def first_fold(name, flipped):
+        hits = {"status": "OK", "results": [{"place_id": "a"}, {"place_id": "b"}]}
+        data = write_tables(
+            tmp_path / name,
+            place_queries=(
+                {"query_id": n, "runner_id": 1, "submitted_at": START} for n in range(50)
+            ),
+            search_calls=(call(n, hits, query_id=n) for n in range(50)),
+            match_reviews=(
+                {"review_id": 2 * n + rank, "query_id": n, "place_id": "ab"[rank]}
+                | {"relevant": rank if flipped and n % 5 == 0 else 1 - rank}
+                for n in range(50)
+                for rank in (0, 1)
+            ),
+        )
+        return sorted(rows_of(hit_relevance_model(spark, data).where("fold = 0").drop("label")))
+
+    assert first_fold("before", False) == first_fold("after", True)
+
+
+@pytest.mark.parametrize(
+    "model", [hit_relevance_model, place_closure_model, place_type_model, budget_estimate_model]
+)
+def test_a_rerun_gives_the_same_predictions(spark, tiny_dir, model):
+    assert set(rows_of(model(spark, tiny_dir))) == set(rows_of(model(spark, tiny_dir)))
+
+
 def test_models_cope_with_a_single_label(spark, tmp_path):
     calls = [found(1, "a", name="Tor", types=["cafe"], business_status="OPERATIONAL")]
     data = write_tables(tmp_path / "places", details_calls=[*calls, found(2, "b", name="")])
@@ -155,6 +221,26 @@ def test_themes_recover_the_technologies(spark, sample_dir):
     assert agreeing / sum(tally.total() for tally in tallies.values()) >= 0.9
 
 
+def test_summaries_separate_programs_with_meaningless_names(spark, tmp_path):
+    summaries = ["Pays for solar panels on roofs.", "Lends money for wind turbines."]
+    records = ({"name": proper_name(n), "summary": summaries[n % 2]} for n in range(100))
+    themed = rows_of(program_themes(spark, programs(tmp_path, records)).select("code", "theme_id"))
+    pairs = {(int(code[1:]) % 2, theme_id) for code, theme_id in themed}
+    assert sorted(theme_id for _, theme_id in pairs) == [1, 2] and len(dict(pairs)) == 2
+
+
+def test_a_topic_of_two_percent_gets_its_own_theme(spark, sample_dir, tmp_path):
+    cells = ("name", "summary")
+    usual = [{cell: r[cell] for cell in cells} for r in input_rows(sample_dir, "programs")[:980]]
+    rare = [
+        {"name": f"{proper_name(n)} Farm Tidal Grant", "summary": "Funds for tidal work."}
+        for n in range(20)
+    ]
+    themed = program_themes(spark, programs(tmp_path, usual + rare))
+    tidal = themed.where("theme LIKE 'tidal%'").select("name")
+    assert_same_rows(tidal, [(record["name"],) for record in rare])
+
+
 def test_theme_mix_of_a_county(spark, tmp_path):
     names = ["Solar Rebate"] * 5 + ["Wind Loan"] * 4 + [None]
     data = programs(tmp_path, ({"name": name, "state_id": "1", "budget": "10"} for name in names))
@@ -182,5 +268,39 @@ def test_program_terms(spark, tmp_path):
     assert (full.sectors, full.technologies) == (["farm", "school"], ["solar", "wind"])
     assert full.exclusions == ["leased units don’t qualify."]
     assert full.requirements == ["sellers must draw 20 percent of supply from solar."]
-    assert full[8:] == (30, 20, 1_500, 24, 42, 1_500_000, 230_000, True, True, False)
-    assert bare[3:] == (*[[]] * 5, *[None] * 7, False, False, True)
+    assert full[8:18] == (30, 20, 1_500, 24, 42, 1_500_000, 230_000, True, True, False)
+    assert bare[3:18] == (*[[]] * 5, *[None] * 7, False, False, True)
+    assert full[18:] == bare[18:] == ([], None, None, None, None)
+
+
+def test_terms_in_ordinary_wording(spark, tmp_path):
+    budgets = {"$2.5M": 2.5e6, "$500K per year": 5e5, "4.1 Million": 4.1e6, "$1 bn": 1e9}
+    budgets |= dict.fromkeys(["$5q", "$12,34", "$0.10/kWh", "FY 2025"])
+    summaries = {
+        "Grants of up to $50k per project.": {"max_award": 50_000, "rate": None},
+        "up to $0.50 per watt": {"max_award": None, "rate": 0.5, "rate_unit": "W"},
+        "Up to $1k/kW, capped at $9,000.": {"max_award": 9_000, "rate": 1_000, "rate_unit": "kW"},
+        "Residential customers are not eligible": {
+            "sectors": [],
+            "excluded_sectors": ["residential"],
+        },
+        "Farms qualify, but schools are excluded. Non-residential only.": {"sectors": ["farm"]},
+        "3% interest for a term of 10 years (solar/wind). Pays $0.08/kWh": {
+            "interest_percent": 3,
+            "term_months": 120,
+            "technologies": ["solar", "wind"],
+            "rate": 0.08,
+            "rate_unit": "kWh",
+        },
+        "A 15-year loan at an interest rate of 2.5 percent, and 4 cents per kilowatt-hour.": {
+            "interest_percent": 2.5,
+            "term_months": 180,
+            "rate": 0.04,
+            "rate_unit": "kWh",
+        },
+        "To be repaid within 18 months.": {"term_months": 18, "decision_days": None},
+    }
+    records = [*({"budget": text} for text in budgets), *({"summary": text} for text in summaries)]
+    expected = [*({"budget_amount": amount} for amount in budgets.values()), *summaries.values()]
+    rows = program_terms_extraction(spark, programs(tmp_path, records)).sort("row_no").collect()
+    assert [{name: row[name] for name in terms} for row, terms in zip(rows, expected)] == expected
