@@ -25,14 +25,14 @@ _KEYS_PER_BLOCK = 40
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def _cuts(keys: DataFrame) -> tuple[Column, int]:
+def _cuts(keys: DataFrame, blocks: int | None) -> tuple[Column, int]:
     """The sort keys that part the blocks, as a sorted literal array, and their number.
 
     As in Spark's range partitioning, a few drawn keys per block place the cuts. They decide how the
     work is shared out and have no bearing on the result.
     """
     size = keys.count()
-    blocks = tasks_for(keys, size)
+    blocks = blocks or tasks_for(keys, size)
     draws = _KEYS_PER_BLOCK * blocks
     drawn = keys.sample(min(1.0, draws / max(size, 1)), seed=0).orderBy("_key").limit(2 * draws)
     texts = [text for (text,) in drawn.select(F.to_json("_key", _EXACT_TIMES)).collect()]
@@ -41,15 +41,18 @@ def _cuts(keys: DataFrame) -> tuple[Column, int]:
     return F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), layout, _EXACT_TIMES)), len(cuts)
 
 
-def with_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
+def with_blocks(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], blocks: int | None = None
+) -> tuple[DataFrame, int]:
     """Add `_block`, which numbers ranges of the rows sorted by `by` and `order`, and count those.
 
     `_shared` holds the row's group if that group may continue in a neighbouring block, else null.
     Both depend on nothing but the row and literals, so a retried task gives the same answer.
+    Unless given, the number of `blocks` follows the number of rows, which suits narrow ones.
     """
     group = f"struct({', '.join(by) or '0'})"
     keyed = rows.withColumn("_key", F.expr(f"struct({group} AS _group, {', '.join(order)})"))
-    cuts, count = _cuts(keyed.select("_key"))
+    cuts, count = _cuts(keyed.select("_key"), blocks)
     # A binary search for the number of cuts below the key, unrolled so that it is compiled.
     steps = max(count, 1).bit_length()
     search = ["0 AS _passed0"]
@@ -78,6 +81,7 @@ def running(
     order: Sequence[str],
     totals: Mapping[str, str] | None = None,
     previous: Mapping[str, str] | None = None,
+    blocks: int | None = None,
 ) -> DataFrame:
     """Walk each group in order and add a column for each entry of `totals` and `previous`.
 
@@ -106,7 +110,7 @@ def running(
     def named(expressions: Mapping[str, str]) -> list[Column]:
         return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
-    blocked, blocks = with_blocks(rows, by, order)
+    blocked, blocks = with_blocks(rows, by, order, blocks)
     # Only a block's first and last group can be shared, so there are at most two rows per block.
     handovers = (
         blocked.where("_shared IS NOT NULL")
