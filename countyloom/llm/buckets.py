@@ -27,19 +27,45 @@ BLOCK_ROWS = 512
 _CHUNK_PAIRS = 1 << 19
 
 
-def into_tiles(entries: DataFrame, block_rows: int, drop_lone: bool = False) -> DataFrame:
+def _crowds(entries: DataFrame, block_rows: int) -> DataFrame:
+    """For each crowded bucket its largest clique, the `core`, and how many members are in that."""
+    if "clique" not in entries.columns:
+        sizes = entries.groupBy("bucket").count().withColumn("in_core", F.lit(0))
+    else:
+        largest = "max(nvl2(clique, struct(count, clique), NULL))"
+        sizes = (
+            entries.groupBy("bucket", "clique")
+            .count()
+            .groupBy("bucket")
+            .agg(
+                F.expr("sum(count) AS count"),
+                F.expr(f"coalesce({largest}.count, 0) AS in_core"),
+                F.expr(f"{largest}.clique AS core"),
+            )
+        )
+    return sizes.where(f"count > {block_rows}")
+
+
+def into_tiles(entries: DataFrame, block_rows: int) -> DataFrame:
     """Copy each entry, a `member` in a `bucket`, to every `tile` where it is on a `side`.
 
-    `drop_lone` leaves out members that are alone in their bucket. That takes a larger join, which
-    pays if wide columns are attached afterwards.
+    Entries may name a `clique`, whose members need not meet each other. The largest clique of a
+    crowded bucket is only put beside the other members, so it costs nothing where there are none.
     """
-    sizes = entries.groupBy("bucket").count().where(f"count > {1 if drop_lone else block_rows}")
-    blocks = sizes.selectExpr("bucket", f"ceil(count / {block_rows}) AS blocks")
+    is_core = "clique = core" if "clique" in entries.columns else "false"
     return (
-        lookup_join(entries, blocks, ["bucket"], "inner" if drop_lone else "left")
-        .fillna({"blocks": 1})
-        .withColumn("block", F.expr("pmod(xxhash64(member), blocks)"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+        lookup_join(entries, _crowds(entries, block_rows), ["bucket"])
+        .selectExpr(
+            "*",
+            f"coalesce(ceil((count - in_core) / {block_rows}), 1) AS outer_blocks",
+            f"coalesce(ceil(in_core / {block_rows}), 0) AS core_blocks",
+            "outer_blocks + core_blocks AS blocks",
+            f"""IF({is_core}, outer_blocks + pmod(xxhash64(member), core_blocks),
+                pmod(xxhash64(member), outer_blocks)) AS block""",
+            f"IF({is_core}, outer_blocks, blocks) AS to_meet",
+        )
+        .where("to_meet > 0")
+        .withColumn("other", F.expr("explode(sequence(0, to_meet - 1))"))
         .selectExpr(
             *entries.columns,
             "least(block, other) * blocks + greatest(block, other) AS tile",

@@ -4,6 +4,9 @@ Between unit vectors a least cosine is a greatest distance. Each hash table proj
 few Gaussian directions and quantises the results, so that close vectors often share a cell and far
 ones hardly ever (Datar et al., "Locality-sensitive hashing scheme based on p-stable distributions",
 SoCG 2004). Only ids are shuffled to find the shared cells; vectors follow just for those.
+
+A crowded cell is mostly one large group of near copies. Vectors within half the angle of a link
+from one of them are all linked with each other, so such a clique is counted rather than compared.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ MISS_RATE = 1e-4
 # A cell is this many times as wide as the greatest distance of a link.
 _CELL_WIDTH = 4.0
 _LEAST_DISTANCE = 1e-3
+_ROUNDING_MARGIN = 1e-12
 _CHUNK_VALUES = 1 << 20
 
 
@@ -104,11 +108,14 @@ def _close_enough(rows: pa.RecordBatch, min_cosine: float) -> Callable[..., np.n
     buckets = rows["buckets"].flatten().to_numpy().reshape(len(rows), -1)
     tables = rows["table"].to_numpy()
     spaces = rows["space"].dictionary_encode().indices.to_numpy()
+    cliques = rows["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
     matrices = list(_by_dimension(rows["vector"]))
 
     def first_met(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         due = np.zeros(len(left), bool)
-        apart = np.flatnonzero((spaces[left] == spaces[right]) & (tables[left] == tables[right]))
+        comparable = (spaces[left] == spaces[right]) & (tables[left] == tables[right])
+        counted = (cliques[left] == cliques[right]) & (cliques[left] >= 0)
+        apart = np.flatnonzero(comparable & ~counted)
         for table, bucket in enumerate(buckets.T):
             met = bucket[left[apart]] == bucket[right[apart]]
             due[apart[met]] = tables[left[apart[met]]] == table
@@ -143,7 +150,33 @@ def _with_members(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _cosines(vectors: pa.Array, others: pa.Array) -> pa.Array:
+    """The cosine of each vector with another of the same length."""
+    cosines = np.zeros(len(vectors))
+    for (rows, a, a_squares), (_, b, b_squares) in zip(*map(_by_dimension, (vectors, others))):
+        cosines[rows] = np.einsum("ij,ij->i", a, b) / np.sqrt(a_squares * b_squares)
+    return pa.array(cosines)
+
+
+def _cliques(crowded: DataFrame, hashed: DataFrame, min_cosine: float) -> DataFrame:
+    """The members that lie close enough to the `anchor` of a cell, and the least such `clique`."""
+    anchors = hashed.selectExpr("member AS anchor", "space", "vector AS anchor_vector")
+    anchors = anchors.join(crowded.select("anchor").distinct(), "anchor", "left_semi")
+    beside = crowded.select("member", "anchor").distinct().join(hashed.drop("buckets"), "member")
+    cosine = F.arrow_udf(_cosines, "double")("vector", "anchor_vector")
+    is_close = F.col("cosine") >= math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
+    return stage(
+        lookup_join(beside, anchors, ["anchor", "space"], "inner")
+        .withColumn("cosine", cosine)
+        .groupBy("member", "copies")
+        .agg(F.min(F.when(is_close, F.col("anchor"))).alias("clique"))
+        .where("clique IS NOT NULL")
+    )
+
+
 def _links(distinct: DataFrame, index: HashTables, min_cosine: float, block_rows: int) -> DataFrame:
+    """Rows `(a, b, links)` that add up to each member's links and connect what those connect."""
+
     def cells(vectors: pa.Array) -> pa.Array:
         return index.cells(vectors)
 
@@ -151,8 +184,23 @@ def _links(distinct: DataFrame, index: HashTables, min_cosine: float, block_rows
     buckets = "transform(cells, (cell, number) -> xxhash64(space, number, cell)) AS buckets"
     hashed = stage(hashed.selectExpr("member", "space", "vector", "copies", buckets))
     entries = hashed.select("member", F.posexplode("buckets").alias("table", "bucket"))
-    tiles = into_tiles(entries, block_rows, drop_lone=True).join(hashed, "member")
-    return stage(links_in_tiles(tiles, partial(_close_enough, min_cosine=min_cosine)))
+    sizes = entries.groupBy("bucket").count().where("count > 1")
+    entries = lookup_join(entries, sizes, ["bucket"], "inner")
+    entries, most = measured(entries, stage, F.max("count"))
+
+    def compared(placed: DataFrame) -> DataFrame:
+        tiles = into_tiles(placed.drop("count"), block_rows).join(hashed, "member")
+        return links_in_tiles(tiles, partial(_close_enough, min_cosine=min_cosine))
+
+    if (most or 0) <= block_rows:
+        return compared(entries.selectExpr("*", "binary(NULL) AS clique"))
+    crowded = entries.where(f"count > {block_rows}")
+    anchors = crowded.groupBy("bucket").agg(F.min("member").alias("anchor"))
+    cliques = _cliques(lookup_join(crowded, anchors, ["bucket"]), hashed, min_cosine)
+    totals = cliques.groupBy("clique").agg(F.sum("copies").alias("total"))
+    counted = lookup_join(cliques, totals, ["clique"])
+    placed = lookup_join(entries, cliques.drop("copies"), ["member"])
+    return compared(placed).union(counted.selectExpr("member", "clique", "total - copies"))
 
 
 def embedding_groups(
@@ -178,7 +226,7 @@ def embedding_groups(
     distinct, count = measured(distinct, stage, F.count("member"))
     distinct = distinct.where("member IS NOT NULL")
     index = HashTables.sized_for(count, min_cosine, miss_rate)
-    links = _links(distinct, index, min_cosine, block_rows)
+    links = stage(_links(distinct, index, min_cosine, block_rows))
 
     totals = links.groupBy(F.col("a").alias("member")).agg(F.sum("links").alias("links"))
     linked = distinct.join(totals, "member", "left").selectExpr(

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from countyloom.llm.buckets import into_tiles
 from countyloom.llm.embedding_dedup import HashTables, embedding_groups
 from countyloom.llm.jobs import embedding_duplicates
 from tests.llm.brute_force import components, least_id
@@ -76,6 +77,27 @@ def test_crowds_chains_and_near_misses(spark, configure, block_rows):
     assert_same_rows(groups, by_all_pairs(rows))
 
 
+def test_cliques_and_their_fringes_are_counted_exactly(spark):
+    chance = np.random.default_rng(2)
+    centre = random_units(1, chance)
+    neighbour = turned(centre, 0.982, chance)
+    shells = [(centre, 0.9999, 300), (centre, 0.995, 100), (centre, 0.98, 30)]
+    shells.append((neighbour, 0.999, 200))
+    parts = [turned(np.tile(seed, (size, 1)), cosine, chance) for seed, cosine, size in shells]
+    parts.append(parts[0][:20])
+    rows = [(n, vector.tolist(), 1) for n, vector in enumerate(np.concatenate(parts))]
+    groups = embedding_groups(vectors_of(spark, rows), miss_rate=1e-9, block_rows=50)
+    assert_same_rows(groups, by_all_pairs(rows))
+
+
+def test_a_clique_is_only_put_beside_outsiders(spark):
+    entries = spark.range(2_000).selectExpr(
+        "id % 2 AS bucket", "id AS member", "IF(id = 0, NULL, 7) AS clique"
+    )
+    # The 999 members go to one tile each, and the outsider to their 100 blocks and its own.
+    assert_same_rows(into_tiles(entries, 10).groupBy("bucket").count(), [(0, 999 + 101)])
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     usable = [[1.0, 2.0], [1e300, 2e300], [1e-300, 2e-300], [-1.0, -2.0], [1.0, 2.0, 0.0], [3.0]]
