@@ -77,7 +77,7 @@ def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> Da
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Replace the column `node` by the least node that `edges` connect it to."""
-    components = connected_components(edges).toDF(node, "_component")
+    components = connected_components(edges, FINAL_EDGES).toDF(node, "_component")
     labelled = lookup_join(rows, components, [node])
     return labelled.withColumn(node, F.coalesce("_component", node)).drop("_component")
 

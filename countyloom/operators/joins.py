@@ -60,10 +60,15 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
     return spread_rows.join(copied_lookup, [*on, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(lookup: DataFrame, size: int) -> bool:
+    """Whether a table that was measured at `size` bytes may be broadcast."""
+    return size <= _setting(lookup, BROADCAST_BYTES)
+
+
 def saved_lookup(lookup: DataFrame) -> tuple[DataFrame, bool]:
     """Save a lookup table, and tell whether it measures small enough to be broadcast."""
     lookup, size = measured(lookup, checkpoint, _total_bytes(lookup))
-    return lookup, size <= _setting(lookup, BROADCAST_BYTES)
+    return lookup, fits_broadcast(lookup, size)
 
 
 def lookup_join(

@@ -35,10 +35,12 @@ def _cuts(keys: DataFrame, blocks: int | None) -> tuple[Column, int]:
     blocks = blocks or tasks_for(keys, size)
     draws = _KEYS_PER_BLOCK * blocks
     drawn = keys.sample(min(1.0, draws / max(size, 1)), seed=0).orderBy("_key").limit(2 * draws)
-    texts = [text for (text,) in drawn.select(F.to_json("_key", _EXACT_TIMES)).collect()]
-    cuts = [texts[len(texts) * block // blocks] for block in range(1, blocks)] if texts else []
+    opens_block = f"at > 0 AND bigint(at) * {blocks} % size(drawn) < {blocks}"
+    listed = drawn.selectExpr("sort_array(collect_list(_key)) AS drawn")
+    picked = F.expr(f"filter(drawn, (key, at) -> {opens_block})")
+    cuts, count = listed.select(F.to_json(picked, _EXACT_TIMES), F.size(picked)).first()
     layout = ArrayType(keys.schema["_key"].dataType)
-    return F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), layout, _EXACT_TIMES)), len(cuts)
+    return F.sort_array(F.from_json(F.lit(cuts), layout, _EXACT_TIMES)), count
 
 
 def with_blocks(

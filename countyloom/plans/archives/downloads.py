@@ -82,7 +82,7 @@ def land_archives(
     landed = fetch_missing(
         store,
         "downloads",
-        links,
+        checkpoint(links),
         "url",
         lambda pending: download(pending, host).withColumn("content", archive).withColumns(facts),
         per_commit,

@@ -22,6 +22,7 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,10 @@ DELETED = "_deleted"
 # A keyed table is rewritten as one folder once it has this many.
 COMPACT_AT = 8
 
+# This many appended folders of like age are merged into one, as digits carry in counting. A table
+# so keeps few folders, and a row is rewritten only each time the table grows by this factor.
+MERGE_AT = 32
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -45,6 +50,7 @@ class _Table:
     parts: dict[str, str]
     schema: dict | None = None
     keys: list[str] = field(default_factory=list)
+    appends: int = 0
 
 
 class Store:
@@ -181,7 +187,15 @@ class Commit:
     def append(self, name: str, rows: DataFrame, part: str | None = None) -> DataFrame:
         """Add `rows`. A named `part` takes the place of the earlier part of that name."""
         written, table = self._write(name, rows, part)
-        self.writes.append((name, table, ()))
+        earlier, merged = self.store._tables.get(name, _Table({})), []
+        if part is None:
+            appends = earlier.appends + 1
+            carries = next(digit for digit in count() if appends % MERGE_AT ** (digit + 1))
+            merged = list(earlier.parts)[len(earlier.parts) - carries * (MERGE_AT - 1) :]
+            if merged:
+                _, table = self._write(name, self.store.read(name, parts=merged).union(written))
+            table = replace(table, appends=appends)
+        self.writes.append((name, table, merged))
         return written
 
     def replace_parts(

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from countyloom.operators.joins import saved_lookup
+from countyloom.operators.joins import fits_broadcast
 from countyloom.operators.ranking import last_per_key
 from countyloom.sinks.storage import Storage
 from countyloom.sinks.store import Store
@@ -58,11 +58,12 @@ def last_calls(
     """
     call_id = order[-1]
     last = last_per_key(log.select(*keys, *order), keys, order)
-    chosen, is_small = saved_lookup(last.join(requests, list(keys), "left_semi").select(call_id))
-    first_id, last_id = (chosen.select(end(call_id)).scalar() for end in (F.min, F.max))
+    chosen = last.join(requests, list(keys), "left_semi").select(call_id)
+    extent = F.array(F.count("*"), F.min(call_id), F.max(call_id))
+    chosen, (count, first_id, last_id) = measured(chosen, checkpoint, extent)
+    chosen = F.broadcast(chosen) if fits_broadcast(chosen, 8 * count) else chosen
     in_range = log.where(F.col(call_id).between(first_id, last_id))
-    calls = in_range.join(F.broadcast(chosen) if is_small else chosen, call_id, "left_semi")
-    return calls.dropDuplicates([call_id])
+    return in_range.join(chosen, call_id, "left_semi").dropDuplicates([call_id])
 
 
 def recorded(log: DataFrame, key: str, order: Sequence[str]) -> Source:
@@ -148,10 +149,10 @@ class HttpClient:
         return requests.repartition(self.connections, key).mapInArrow(call, schema)
 
 
-def _slices(requests: DataFrame, key: str, size: int | None) -> Iterator[DataFrame]:
+def _slices(requests: DataFrame, key: str, size: int) -> Iterator[DataFrame]:
     """The requests in slices of about `size`, written once so that each reads only its own."""
     requests, total = measured(requests, checkpoint, F.count("*"))
-    if not size or total <= size:
+    if total <= size:
         yield requests
         return
     spark, count = requests.sparkSession, math.ceil(total / size)
@@ -175,7 +176,7 @@ def fetch_missing(
 
     With `per_commit`, answers are committed in slices of about that many, which is all that an
     interrupted run can lose. With `settled`, only the stored answers that it keeps count, and the
-    other requests are sent again. A stored answer is never rewritten.
+    other requests are sent again.
     """
     progress = {}
     if table in store:
@@ -183,7 +184,7 @@ def fetch_missing(
         if settled:
             answered, progress = settled(answered), {f"{table}_retried": True}
         requests = requests.join(answered, key, "left_anti")
-    for pending in _slices(requests, key, per_commit):
+    for pending in _slices(requests, key, per_commit) if per_commit else [requests]:
         with store.commit(**progress) as commit:
             commit.append(table, source(pending).withColumn("attempt", F.lit(store.version)))
     answers = store.read(table)

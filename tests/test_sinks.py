@@ -56,6 +56,17 @@ def test_upserts_survive_compaction(spark, tmp_path):
     assert len(Store(spark, tmp_path).folders("table")) < COMPACT_AT
 
 
+def test_appended_folders_are_merged_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("countyloom.sinks.store.MERGE_AT", 3)
+    folders = []
+    for step in range(10):
+        with Store(spark, tmp_path).commit() as commit:
+            assert commit.append("log", spark.range(step, step + 1, numPartitions=1)).count() == 1
+        folders.append(len(Store(spark, tmp_path).folders("log")))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_same_rows(Store(spark, tmp_path).read("log"), [(step,) for step in range(10)])
+
+
 def test_csv_keeps_every_character_and_the_order(spark, tmp_path):
     texts = ['say "hi"', "a,b", "one\ntwo", "one\rtwo", "\r\n", " padded ", "end\\", "", "#", "🔋"]
     rows = spark.createDataFrame([(text, n) for n, text in enumerate(texts)], ["The Text", "n"])
