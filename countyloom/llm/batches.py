@@ -10,12 +10,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 MEGABYTE = 1 << 20
 
+# A batch is held by both the JVM and Python, outside the heap, and Spark's own bound is 64 MB.
+BATCH_BYTES = 16 * MEGABYTE
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the Arrow batches that tasks are sent, unless the session has a limit of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def even_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items into ranges of like size, each at most `limit` plus its last item."""
@@ -30,12 +40,15 @@ def slices(values: pa.Array, limit: int) -> Iterator[pa.Array]:
     values = values.fill_null("") if values.null_count else values
     for first, end in even_ranges(pc.binary_length(values).to_numpy(), limit):
         yield values[first:end]
+    # A Python worker outlives its task, and Arrow would keep the freed memory from the next one.
+    pa.default_memory_pool().release_unused()
 
 
 def sliced_udf(
     function: Callable[[pa.Array], pa.Array], returns: str | DataType, slice_bytes: int
 ) -> Callable[[Column | str], Column]:
     """An Arrow UDF over texts or bytes whose memory follows `slice_bytes`, not the batch size."""
+    bound_batches(SparkSession.active())
 
     def apply(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in slices(values, slice_bytes)])
@@ -92,6 +105,14 @@ def hash_all(values: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, values), np.uint64, len(values))
 
 
+def numbered(parts: list[pa.Array]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values of some binary arrays, and the number of each value among those."""
+    encoded = pa.chunked_array(parts, pa.binary()).dictionary_encode().chunks
+    if not encoded:
+        return pa.array([], pa.binary()), np.zeros(0, np.int32)
+    return encoded[-1].dictionary, np.concatenate([part.indices.to_numpy() for part in encoded])
+
+
 class Words(NamedTuple):
     """The words of some texts: text i has `distinct[c] for c in codes[offsets[i]:offsets[i + 1]]`.
 
@@ -105,12 +126,12 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space."""
-    trimmed = pc.ascii_trim_whitespace(texts)
-    # Arrow would find one empty word in an empty text, but finds none in a null.
-    lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-    encoded = lists.flatten().dictionary_encode()
-    return Words(
-        encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist(),
-        encoded.indices.to_numpy(),
-        offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()),
-    )
+    words, counts = [], []
+    for part in map(pc.ascii_trim_whitespace, slices(texts, MEGABYTE)):
+        # Arrow would find one empty word in an empty text, but finds none in a null.
+        lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(part, ""), None, part))
+        words.append(lists.flatten().cast(pa.binary()))
+        counts.append(pc.list_value_length(lists).fill_null(0).to_numpy())
+    distinct, codes = numbered(words)
+    listed = distinct.to_numpy(zero_copy_only=False).tolist()
+    return Words(listed, codes, offsets_of(np.concatenate(counts)))

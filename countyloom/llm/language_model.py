@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from countyloom.llm.batches import (
     MEGABYTE,
     binary_runs,
+    bound_batches,
     extended,
     hash_all,
     mix,
@@ -169,6 +170,7 @@ def train_language_model(
     A null or blank text is one end token, and a repeated row counts each time. Unless given, the
     number of shards follows the size of the corpus, which bounds the memory of a task.
     """
+    bound_batches(docs.sparkSession)
     shard_count = shard_count or _blocks(docs)
     counted = docs.select("text").mapInArrow(
         partial(_count, order=order, shards=shard_count),

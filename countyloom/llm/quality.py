@@ -210,7 +210,7 @@ def quality_score(docs: DataFrame, model: QualityModel) -> Column:
     logits_of = np.ascontiguousarray((model.embeddings @ model.output).T)
     weights = docs.sparkSession.sparkContext.broadcast((logits_of, model.bias))
     score = partial(_score, settings=model.settings, weights=weights)
-    return sliced_udf(score, "double", 8 * MEGABYTE)(docs["text"])
+    return sliced_udf(score, "double", 4 * MEGABYTE)(docs["text"])
 
 
 def keep_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from countyloom.llm.batches import MEGABYTE, records, run_sums, sliced_udf, split_words
+from countyloom.llm.batches import BATCH_BYTES, records, run_sums, sliced_udf, split_words
 
 # A piece that starts a word has this byte in front; all others continue a word.
 WORD_START = b" "
@@ -117,5 +117,5 @@ def count_tokens(docs: DataFrame, pieces: Iterable[bytes]) -> DataFrame:
     """
     trie = docs.sparkSession.sparkContext.broadcast(tuple(LongestMatch.of(pieces)))
     layout = "struct<n_words: bigint, n_tokens: bigint, n_unknown: bigint>"
-    counts = sliced_udf(partial(_count, trie=trie), layout, 16 * MEGABYTE)
+    counts = sliced_udf(partial(_count, trie=trie), layout, 2 * BATCH_BYTES)
     return docs.select("doc_id", counts("text").alias("counts")).select("doc_id", "counts.*")

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countyloom.llm.batches import (
+    BATCH_BYTES,
     MEGABYTE,
     binary_runs,
     even_ranges,
@@ -71,11 +72,13 @@ class _Tokenize:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Encoder(self.definition.value)
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        ids, offsets = self._encoder.encode(texts, self.dtype)
-        ended = np.insert(ids, offsets[1:], self.end_id)
+    def _ended(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        ended = np.insert(ids.astype(self.dtype), offsets[1:], self.end_id)
         return binary_runs(ended, offsets + np.arange(len(offsets)))
 
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([self._ended(*part) for part in self._encoder.encode(texts)])
+
 
 def _ranks(tokenized: DataFrame, dtype: str, id_count: int) -> pa.Table:
     """The ids that occur, most frequent first. There are no more than the vocabulary has."""
@@ -154,7 +157,7 @@ def write_token_files(
     tokenized = docs.select(
         F.col("doc_id").cast("long"),
         F.xxhash64("text").alias("content"),
-        sliced_udf(tokenize, "binary", 32 * MEGABYTE)("text").alias("ids"),
+        sliced_udf(tokenize, "binary", 2 * BATCH_BYTES)("text").alias("ids"),
     )
     folder = fresh_folder(spark, "token-ids")
     tokenized.write.parquet(folder, compression="zstd")

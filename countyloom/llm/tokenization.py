@@ -9,13 +9,22 @@ tokenizer a stretch is a whole text.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from countyloom.llm.batches import binary_runs, even_ranges, offsets_of, raw_bytes
+from countyloom.llm.batches import (
+    MEGABYTE,
+    binary_runs,
+    even_ranges,
+    numbered,
+    offsets_of,
+    raw_bytes,
+    slices,
+)
 
 # The first bytes of UTF-8 characters that are, or might be, white space.
 _MAYBE_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -91,20 +100,26 @@ class Encoder:
             joinable = self._safe_cuts(data, offsets)[offsets]
             joinable &= np.diff(offsets // _STRING_BYTES, prepend=-1) == 0
             ids, _ = self._encode_strings(data, offsets[~joinable])
-            ends = offsets_of(self._token_bytes[ids])
+            ends = np.cumulative_sum(self._token_bytes[ids], dtype=np.int32, include_initial=True)
             if ends[-1] == len(data):
-                return ids, np.searchsorted(ends, offsets)
+                return ids, np.searchsorted(ends, offsets.astype(np.int32))
         ids, lengths = self._encode_strings(data, offsets)
         return ids, offsets_of(lengths)
 
-    def encode(self, texts: pa.Array, dtype: str = "<u4") -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts that are not null, end to end, and their offsets."""
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The stretches of some texts, and the offsets of each text among them."""
         data, offsets = raw_bytes(texts)
         is_cut = self._safe_cuts(data, offsets)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        stretches = binary_runs(data, cuts).dictionary_encode()
-        ids, id_offsets = self._encode_stretches(stretches.dictionary)
-        spelt = pa.ListArray.from_arrays(id_offsets, ids.astype(dtype)).take(stretches.indices)
-        ends = spelt.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-        return spelt.values.to_numpy(), ends.astype(np.int64)
+        return binary_runs(data, cuts), np.searchsorted(cuts, offsets)
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of the texts end to end, and their offsets, about a megabyte at a time."""
+        parts, bounds = zip(*map(self._cut, slices(texts, MEGABYTE)))
+        distinct, codes = numbered(parts)
+        ids, offsets = self._encode_stretches(distinct)
+        known = pa.ListArray.from_arrays(offsets, ids)
+        for starts in bounds:
+            spelt, codes = known.take(codes[: starts[-1]]), codes[starts[-1] :]
+            yield spelt.values.to_numpy(), spelt.offsets.to_numpy()[starts]
