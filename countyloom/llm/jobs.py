@@ -155,3 +155,17 @@ def source_mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings of one label that are linked by a cosine of at least 0.98."""
     return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+JOBS = (
+    language_model_scores,
+    personal_data_spans,
+    quality_scores,
+    word_piece_counts,
+    token_file_export,
+    benchmark_overlap,
+    simhash_groups,
+    site_boilerplate_removal,
+    source_mix_plan,
+    embedding_duplicates,
+)
