@@ -168,7 +168,7 @@ def write_token_files(
     rank_of[ranks["token_id"].to_numpy()] = ranks["rank"].to_numpy()
     code = partial(_code, dtype=dtype, rank_of=spark.sparkContext.broadcast(rank_of))
     coded = sliced_udf(code, _CODED, MEGABYTE // 2)("ids").alias("coded")
-    blocked, blocks = with_blocks(tokenized, [], ["doc_id", "content"])
+    blocked, blocks = with_blocks(tokenized, [], ["doc_id", "content"], shuffle_partitions(docs))
     ordered = (
         blocked.select("_block", "doc_id", "content", coded)
         .repartitionById(blocks, "_block")
