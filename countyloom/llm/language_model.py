@@ -101,7 +101,7 @@ def _by_shard(keys: np.ndarray, shards: int, **values: np.ndarray) -> pa.RecordB
     numbers, sizes = np.unique_counts(shard_of(keys, shards))
     arrays, offsets = {"keys": keys, **values}, offsets_of(sizes)
     packed = {name: binary_runs(array, offsets) for name, array in arrays.items()}
-    return pa.record_batch({"shard": numbers, **packed})
+    return pa.record_batch({"shard": numbers.astype(np.int32), **packed})
 
 
 def _unpacked(rows: pa.Table, column: str, dtype: type) -> np.ndarray:
@@ -174,11 +174,12 @@ def train_language_model(
     shard_count = shard_count or _blocks(docs)
     counted = docs.select("text").mapInArrow(
         partial(_count, order=order, shards=shard_count),
-        "shard bigint, keys binary, counts binary, single boolean",
+        "shard int, keys binary, counts binary, single boolean",
     )
-    built = counted.groupBy("shard").applyInArrow(
+    dealt = counted.repartitionById(shard_count, "shard")
+    built = dealt.groupBy("shard").applyInArrow(
         lambda rows: _build(rows, bits_per_insertion),
-        """shard bigint, words binary, tokens array<bigint>, counts array<bigint>, total bigint,
+        """shard int, words binary, tokens array<bigint>, counts array<bigint>, total bigint,
         quantised_total double""",
     )
     sums = F.expr("struct(sum(length(words)), sum(total), sum(size(tokens)), sum(quantised_total))")
@@ -278,7 +279,7 @@ def _with_routed_probes(docs: DataFrame, model: LanguageModel, scorer: _Scorer)
 
     numbered = stage(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"))
     blocks = numbered.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(_blocks(numbered))))
-    question = "shard bigint, keys binary, block bigint"
+    question = "shard int, keys binary, block bigint"
     answers = (
         blocks.groupBy("block")
         .applyInArrow(ask, question)
