@@ -77,7 +77,9 @@ def cross_predict(
     together with the featurizer as the commit's `model`.
     """
     per_fold = ", ".join(f"count_if(fold = {fold} AND label IS NOT NULL)" for fold in range(FOLDS))
+    # The column's metadata names every hashed feature, and would travel with each plan and task.
     examples = featurizer.transform(rows).select(*rows.columns, "features")
+    examples = examples.withMetadata("features", {})
     examples, labels = measured(examples, checkpoint, F.expr(f"array({per_fold})"))
     labelled = examples.where("label IS NOT NULL")
 
