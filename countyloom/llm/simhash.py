@@ -25,7 +25,7 @@ from countyloom.llm.buckets import BLOCK_ROWS, into_tiles, links_in_tiles
 from countyloom.operators.graph import with_component
 from countyloom.operators.joins import lookup_join
 from countyloom.operators.ranking import first_per_key
-from countyloom.workspace import stage
+from countyloom.workspace import measured, stage, tasks_for
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -100,8 +100,11 @@ def leaders_of_groups(
     Equal fingerprints are merged first, so a million copies cost the search one member.
     """
     distinct = rows.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("size"))
-    distinct = stage(distinct).withColumn("member", F.col("fingerprint"))
-    tiles = into_tiles(signatures(distinct, max_distance), block_rows)
+    distinct, count = measured(distinct, stage, F.count("*"))
+    distinct = distinct.withColumn("member", F.col("fingerprint"))
+    # A split of this narrow table would be far too much for one task once it is 64 times as long.
+    members = distinct.repartition(tasks_for(distinct, count * _BITS), "member")
+    tiles = into_tiles(signatures(members, max_distance), block_rows)
     verifier = partial(_within_distance, max_distance=max_distance)
     edges = links_in_tiles(tiles.selectExpr("*", "1L AS copies"), verifier)
     grouped = with_component(distinct, "member", edges)

@@ -1,4 +1,4 @@
-"""The mix: targets against resharing round by round, and how near the sample comes to them."""
+"""The mix: targets against resharing step by step, and how near the sample comes to them."""
 
 from __future__ import annotations
 
