@@ -2,7 +2,7 @@
 
 Each write goes to a new Parquet folder. A commit then publishes one small JSON file that lists the
 folders now in force and how far the job has come. A run that stops halfway has therefore changed
-nothing, and a restart knows where to go on. Earlier output is superseded, never deleted.
+nothing, and a restart knows where to go on. Earlier tables are superseded, never deleted.
 
     <root>/_commits/00000007.json
     <root>/<table>/<folder>/part-*.parquet
@@ -230,7 +230,13 @@ class Commit:
         return f"{self.store.root}/{name}/{token}"
 
     def draft_folder(self, name: str) -> str:
-        """A folder for files that the commit moves to `<root>/<name>`, over their namesakes."""
+        """A folder for files that the commit moves to `<root>/<name>`, over their namesakes.
+
+        Only the store's own output is ever overwritten: a folder that it did not fill is refused.
+        """
+        target = f"{self.store.root}/{name}"
+        if name not in self.store and self.store.storage.last_name(f"{target}/*"):
+            raise FileExistsError(f"{target} holds files that this store did not publish")
         self.drafts[name] = f"_drafts/{self._unused_name()}"
         self.writes.append((name, _Table({name: name}), None))
         return f"{self.store.root}/{self.drafts[name]}"

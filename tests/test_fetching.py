@@ -156,7 +156,7 @@ def test_bodies_are_reduced_or_filtered_before_any_shuffle(spark, tiny_dir):
         return plan_of(rows).partition("body")[2].rpartition("Exchange hashpartitioning")[2]
 
     assert "partial_max_by" in below_first_shuffle(logged_details(spark, tiny_dir))
-    requests = spark.createDataFrame([("a",)], "place_id string")
+    requests = logged_details(spark, tiny_dir).select("place_id").limit(5)
     played = PlaceService.recorded(spark, tiny_dir).details(requests)
     assert "BroadcastHashJoin" in below_first_shuffle(played)
 

@@ -101,6 +101,14 @@ def test_a_csv_export_replaces_the_earlier_one_at_the_same_path(spark, tmp_path,
     assert listed() == [200, 201]
 
 
+def test_files_of_others_are_not_overwritten(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "part-00000.csv").write_text("mine")
+    with pytest.raises(FileExistsError), Store(spark, tmp_path).commit() as commit:
+        write_csv(commit, "csv", spark.range(1), ["id"])
+    assert (tmp_path / "csv" / "part-00000.csv").read_text() == "mine"
+
+
 def test_files_that_a_stop_left_waiting_arrive_with_the_next_commit(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, Store(spark, tmp_path).commit() as commit:
         patch.setattr(Storage, "move_over", lambda *_: None)
