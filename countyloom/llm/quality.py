@@ -152,14 +152,17 @@ def _train_share(batches: Iterator[pa.RecordBatch], settings: Settings) -> Itera
 
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> DataFrame:
     """Choose the examples by their ids, so that no other text is shuffled."""
-    chosen = (
+    labelled = (
         labels.where("quality IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.expr("int(avg(quality) >= 0.5) AS quality"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-        .limit(max_examples)
+        .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5)
     )
+    labelled, count = measured(labelled, checkpoint, F.count("*"))
+    # The least draws lie well below this, so no task has to send its own best to one place.
+    contenders = labelled.where(F.col("draw") * count <= 2 * max_examples + 100)
+    chosen = contenders.orderBy("draw", "doc_id").limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", "quality").agg(F.expr("coalesce(max(text), '') AS text"))
 
