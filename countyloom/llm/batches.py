@@ -40,7 +40,10 @@ def slices(values: pa.Array, limit: int) -> Iterator[pa.Array]:
     values = values.fill_null("") if values.null_count else values
     for first, end in even_ranges(pc.binary_length(values).to_numpy(), limit):
         yield values[first:end]
-    # A Python worker outlives its task, and Arrow would keep the freed memory from the next one.
+
+
+def release_memory() -> None:
+    """Give back what Arrow has freed, which a Python worker would keep beyond its task."""
     pa.default_memory_pool().release_unused()
 
 
@@ -51,7 +54,9 @@ def sliced_udf(
     bound_batches(SparkSession.active())
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(values, slice_bytes)])
+        result = pa.concat_arrays([function(part) for part in slices(values, slice_bytes)])
+        release_memory()
+        return result
 
     return F.arrow_udf(apply, returns)
 

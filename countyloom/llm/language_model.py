@@ -34,6 +34,7 @@ from countyloom.llm.batches import (
     offsets_of,
     raw_bytes,
     records,
+    release_memory,
     run_sums,
     sliced_udf,
     slices,
@@ -116,6 +117,7 @@ def _count(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterat
                 keys, counts = np.unique_counts(ngrams.occurring(length))
                 packed = _by_shard(keys, shards, counts=counts.astype(np.uint32))
                 yield packed.append_column("single", pa.repeat(length == 1, len(packed)))
+        release_memory()
 
 
 def _summed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

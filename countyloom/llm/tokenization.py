@@ -1,15 +1,16 @@
 """Token ids from the tokenizers library, with each distinct stretch of text encoded only once.
 
 A byte-level tokenizer never merges across the place before a white-space character that a visible
-one follows. Texts are cut there, the library encodes the distinct stretches, and the ids are put
-together again, which gives the ids of the whole text several times faster. With any other kind of
-tokenizer a stretch is a whole text.
+one follows, nor between a letter and a punctuation mark. Texts are cut there, the library encodes
+the distinct stretches, and the ids are put together again, which gives the ids of the whole text
+several times faster. With any other kind of tokenizer a stretch is a whole text.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import string
+from collections.abc import Collection, Iterator
 from itertools import chain
 
 import numpy as np
@@ -28,7 +29,9 @@ from countyloom.llm.batches import (
 
 # The first bytes of UTF-8 characters that are, or might be, white space.
 _MAYBE_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_SPACE, _LINE_FEED = b" \n"
+
+# The roles that a byte can have at a cut, as bits; that of the following byte is one higher.
+_SPACE, _VISIBLE, _LETTER, _MARK = 1, 2, 4, 8
 
 # The library is fastest, and needs least memory, on strings and batches of about these sizes.
 _STRING_BYTES = 4_096
@@ -54,6 +57,17 @@ def _splits_at_spaces(settings: dict) -> bool:
     )
 
 
+def _byte_roles(added: Collection[bytes]) -> bytes:
+    """A translation table from bytes to their roles, under which no added token is cut."""
+    members = {
+        _SPACE: set(b" \n"),
+        _VISIBLE: set(range(256)) - set(_MAYBE_SPACE) - {token[0] for token in added},
+        _LETTER: set(string.ascii_letters.encode()),
+        _MARK: set(string.punctuation.encode()) - set(b"_").union(*added),
+    }
+    return bytes(sum(role for role in members if byte in members[role]) for byte in range(256))
+
+
 class Encoder:
     """The tokenizer of a JSON definition, which adds no special tokens."""
 
@@ -62,8 +76,9 @@ class Encoder:
         settings = json.loads(definition)
         added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         self._cuts_texts = _splits_at_spaces(settings)
-        self._is_visible = np.full(256, self._cuts_texts)
-        self._is_visible[[*_MAYBE_SPACE, *(content[0] for content in added.values())]] = False
+        self._roles = _byte_roles(added.values()) if self._cuts_texts else bytes(256)
+        # The stretches of the last texts, and their ids.
+        self._recent = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
         sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
         sizes |= {number: len(content) for number, content in added.items()}
@@ -77,10 +92,12 @@ class Encoder:
 
     def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Flags for the places in some texts, their end included, across which no merge reaches."""
+        roles = np.frombuffer(data.tobytes().translate(self._roles), np.uint8)
+        pairs = roles[:-1] & (roles[1:] >> 1)
         safe = np.zeros(len(data) + 1, bool)
-        safe[:-1] = (data == _SPACE) | (data == _LINE_FEED)
-        safe[:-2] &= self._is_visible[data[1:]]
+        safe[:-2] = pairs & _SPACE
         safe[offsets - 1] = False
+        safe[1:-1] |= (pairs & _LETTER) > 0
         return safe
 
     def _encode_strings(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list]:
@@ -117,9 +134,13 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of the texts end to end, and their offsets, about a megabyte at a time."""
         parts, bounds = zip(*map(self._cut, slices(texts, MEGABYTE)))
-        distinct, codes = numbered(parts)
-        ids, offsets = self._encode_stretches(distinct)
-        known = pa.ListArray.from_arrays(offsets, ids)
+        recent, known = self._recent
+        distinct, codes = numbered([recent, *parts])
+        ids, offsets = self._encode_stretches(distinct[len(recent) :])
+        known = pa.concat_arrays([known, pa.ListArray.from_arrays(offsets, ids)])
+        codes, is_used = codes[len(recent) :], np.zeros(len(distinct), bool)
+        is_used[codes] = True
+        self._recent = distinct.filter(is_used), known.filter(is_used)
         for starts in bounds:
             spelt, codes = known.take(codes[: starts[-1]]), codes[starts[-1] :]
             yield spelt.values.to_numpy(), spelt.offsets.to_numpy()[starts]
