@@ -71,27 +71,31 @@ def _targets(sized: DataFrame, weights: Weights, share: float, max_copies: float
     return sources.select("origin", "source_size", target)
 
 
-def _with_copies(
-    docs: DataFrame, row: Column, weights: Weights, share: float, max_copies: float, seed: int
-) -> DataFrame:
-    """Each document's `row`, `size`, `source_size`, `target` and number of `copies`."""
-    sized = stage(
+def _sized(docs: DataFrame, row: Column, seed: int) -> DataFrame:
+    """Save each document's `row` with its `origin`, `size`, random `draw` and a unique `number`."""
+    return stage(
         docs.select(
             row.alias("row"),
             # As a struct, the null source sorts last and joins like any other.
             F.expr("struct(source IS NULL AS unnamed, string(source) AS source) AS origin"),
             word_count("text").alias("size"),
             F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
-            F.monotonically_increasing_id().alias("twin"),
+            F.monotonically_increasing_id().alias("number"),
         )
     )
+
+
+def _with_copies(
+    sized: DataFrame, weights: Weights, share: float, max_copies: float, seed: int
+) -> DataFrame:
+    """Add each document's `source_size`, `target` and number of `copies`."""
     rate = f"bigint(round(target / source_size * {_ONE_COPY}))"
     expecting = lookup_join(sized, _targets(sized, weights, share, max_copies), ["origin"])
     expecting = expecting.selectExpr("*", f"IF(size > 0, {rate}, 0) AS expected")
-    summed = running(expecting, ["origin"], ["size", "draw", "twin"], {"through": "expected"})
+    summed = running(expecting, ["origin"], ["size", "draw", "number"], {"through": "expected"})
     end = f"through + pmod(xxhash64({seed}, origin), {_ONE_COPY})"
     crossed = f"({end}) DIV {_ONE_COPY} - ({end} - expected) DIV {_ONE_COPY}"
-    return summed.selectExpr("row", "size", "source_size", "target", f"{crossed} AS copies")
+    return summed.selectExpr(*sized.columns, "source_size", "target", f"{crossed} AS copies")
 
 
 def plan_mix(
@@ -108,7 +112,8 @@ def plan_mix(
     does not name gets none. Null and blank texts have size 0 and are never taken. Every input row
     is a document of its own, whatever its id, and other columns are ignored.
     """
-    planned = _with_copies(docs, F.struct("doc_id", "source"), weights, share, max_copies, seed)
+    sized = _sized(docs, F.struct("doc_id", "source"), seed)
+    planned = _with_copies(sized, weights, share, max_copies, seed)
     return planned.select("row.*", "size", "source_size", "target", "copies")
 
 
@@ -116,5 +121,8 @@ def mix_documents(
     docs: DataFrame, weights: Weights, share: float = 1.0, max_copies: float = 1.0, seed: int = 0
 ) -> DataFrame:
     """The mix that `plan_mix` decides: each document, with all its columns, once per copy."""
-    planned = _with_copies(docs, F.struct("*"), weights, share, max_copies, seed)
-    return planned.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
+    sized = _sized(docs, F.struct("*"), seed)
+    # Texts that were sorted along would put all the longest into one task, and then into one file.
+    planned = _with_copies(sized.drop("row"), weights, share, max_copies, seed)
+    taken = planned.where("copies > 0").select("number", "copies").hint("shuffle_hash")
+    return sized.join(taken, "number").selectExpr("inline(array_repeat(row, int(copies)))")
