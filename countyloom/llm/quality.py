@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from countyloom.llm.batches import (
     MEGABYTE,
     Words,
+    binary_runs,
     extended,
     hash_all,
     mix,
@@ -38,6 +39,10 @@ MAX_EXAMPLES = 20_000
 # The text that one task trains on.
 TASK_BYTES = 12 * MEGABYTE
 
+# Weights travel in pieces of this many, so that no message is large, to this many tasks.
+_PIECE_WEIGHTS = 1 << 15
+_AVERAGING_TASKS = 16
+
 # Stands for a word that repeats the one before it, which a bag of words could not see otherwise.
 _DITTO = "\N{DITTO MARK}".encode() * 3
 
@@ -146,8 +151,17 @@ def _descend(examples: pa.Table, settings: Settings) -> QualityModel:
 
 def _train_share(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
     if examples := list(batches):
-        _, *weights = _descend(pa.Table.from_batches(examples).sort_by("doc_id"), settings)
-        yield pa.record_batch([[values.tobytes()] for values in weights], QualityModel._fields[1:])
+        model = _descend(pa.Table.from_batches(examples).sort_by("doc_id"), settings)
+        weights = np.concatenate(model[1:], axis=None)
+        starts = np.arange(0, len(weights), _PIECE_WEIGHTS)
+        pieces = binary_runs(weights, np.append(starts, len(weights)))
+        yield pa.record_batch({"start": starts, "weights": pieces})
+
+
+def _average(pieces: pa.Table) -> pa.Table:
+    """The mean of one piece of the weights over all tasks, whatever order they arrive in."""
+    trained = [np.frombuffer(piece, np.float32) for piece in sorted(pieces["weights"].to_pylist())]
+    return pa.table({"start": pieces["start"][:1], "weights": [np.mean(trained, axis=0).tobytes()]})
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> DataFrame:
@@ -183,13 +197,17 @@ def train_quality_model(
     """
     size = F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))
     examples, size = measured(_sample(docs, labels, max_examples, settings.seed), stage, size)
-    trained = examples.repartitionById(size // task_bytes + 1, F.hash("doc_id")).mapInArrow(
-        partial(_train_share, settings=settings), "embeddings binary, output binary, bias binary"
-    )
+    shares = examples.repartitionById(size // task_bytes + 1, F.hash("doc_id"))
+    layout = "start bigint, weights binary"
+    trained = shares.mapInArrow(partial(_train_share, settings=settings), layout)
+    averaged = trained.repartition(_AVERAGING_TASKS, "start").groupBy("start")
+
     model = QualityModel.untrained(settings)
-    for number, row in enumerate(checkpoint(trained).toLocalIterator(), 1):
-        for mean, weights in zip(model[1:], row):
-            mean += (np.frombuffer(weights, np.float32).reshape(mean.shape) - mean) / number
+    weights = np.concatenate(model[1:], axis=None)
+    for start, piece in averaged.applyInArrow(_average, layout).collect():
+        weights[start : start + _PIECE_WEIGHTS] = np.frombuffer(piece, np.float32)
+    for layer in model[1:]:
+        layer.flat, weights = weights[: layer.size], weights[layer.size :]
     return model
 
 

@@ -41,7 +41,7 @@ from countyloom.llm.batches import (
     sliced_udf,
     slices,
 )
-from countyloom.llm.tokenization import Encoder
+from countyloom.llm.tokenization import Encoder, count_ids
 from countyloom.llm.vbyte import Streams, decode, encode
 from countyloom.operators.ordered import running, with_blocks
 from countyloom.sinks.files import read_file, whole_file
@@ -151,7 +151,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    id_count = max(Encoder(definition).id_count, end_id + 1)
+    id_count = max(count_ids(definition), end_id + 1)
     dtype = "<u2" if id_count <= 1 << 16 else "<u4"
     tokenize = _Tokenize(spark.sparkContext.broadcast(definition), end_id, dtype)
     tokenized = docs.select(

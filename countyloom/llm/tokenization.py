@@ -41,6 +41,14 @@ _BATCH_BYTES = 262_144
 _MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
 
 
+def count_ids(definition: str) -> int:
+    """One more than the greatest id of a tokenizer's JSON definition, without loading it."""
+    settings = json.loads(definition)
+    vocabulary = settings["model"]["vocab"]
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    return max(chain(ids, (token["id"] for token in settings["added_tokens"]))) + 1
+
+
 def _splits_at_spaces(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     return (
@@ -85,11 +93,6 @@ class Encoder:
         self._token_bytes = np.zeros(max(sizes) + 1, np.int32)
         self._token_bytes[list(sizes)] = list(sizes.values())
 
-    @property
-    def id_count(self) -> int:
-        """One more than the greatest id."""
-        return len(self._token_bytes)
-
     def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Flags for the places in some texts, their end included, across which no merge reaches."""
         roles = np.frombuffer(data.tobytes().translate(self._roles), np.uint8)
