@@ -75,18 +75,18 @@ class HashTables:
         """Tables that miss at most `miss_rate` of the links at `min_cosine`, and fewer above it.
 
         More vectors get more projections, so that a vector shares a cell with an unrelated one in
-        only a tenth of the tables, and more tables to keep the miss rate.
+        only one table in a hundred, and more tables to keep the miss rate.
         """
         if not (0 < min_cosine <= 1 and 0 < miss_rate < 1):
             raise ValueError("min_cosine must be in (0, 1] and miss_rate in (0, 1)")
         distance = max(math.sqrt(2 - 2 * min_cosine), _LEAST_DISTANCE)
         width = _CELL_WIDTH * distance
         unrelated = _collision_chance(width, math.sqrt(2))
-        projections = math.ceil(math.log(10 * max(vectors, 1)) / -math.log(unrelated))
+        projections = math.ceil(math.log(100 * max(vectors, 1)) / -math.log(unrelated))
         found = _collision_chance(width, distance) ** projections
         return cls(math.ceil(math.log(miss_rate) / math.log1p(-found)), projections, width)
 
-    def cells(self, vectors: pa.Array) -> pa.Array:
+    def cells(self, vectors: pa.Array) -> np.ndarray:
         """For each vector, a hash of its cell in every table."""
         count = self.tables * self.projections
         cells = np.zeros((len(vectors), self.tables), np.uint64)
@@ -99,14 +99,14 @@ class HashTables:
                 steps = np.floor(units @ directions + shifts).astype(np.int64).view(np.uint64)
                 terms = (steps * factors).reshape(-1, self.tables, self.projections)
                 cells[rows[part]] = terms.sum(axis=2)
-        offsets = np.arange(len(vectors) + 1) * self.tables
-        return pa.ListArray.from_arrays(offsets, cells.view(np.int64).ravel())
+        return cells.view(np.int64)
 
 
-def _close_enough(rows: pa.RecordBatch, min_cosine: float) -> Callable[..., np.ndarray]:
+def _close_enough(
+    rows: pa.RecordBatch, index: HashTables, min_cosine: float
+) -> Callable[..., np.ndarray]:
     """Links are checked in the first table in which a pair meets, so each is counted once."""
-    buckets = rows["buckets"].flatten().to_numpy().reshape(len(rows), -1)
-    tables = rows["table"].to_numpy()
+    cells, tables = index.cells(rows["vector"]), rows["table"].to_numpy()
     spaces = rows["space"].dictionary_encode().indices.to_numpy()
     cliques = rows["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
     matrices = list(_by_dimension(rows["vector"]))
@@ -116,8 +116,8 @@ def _close_enough(rows: pa.RecordBatch, min_cosine: float) -> Callable[..., np.n
         comparable = (spaces[left] == spaces[right]) & (tables[left] == tables[right])
         counted = (cliques[left] == cliques[right]) & (cliques[left] >= 0)
         apart = np.flatnonzero(comparable & ~counted)
-        for table, bucket in enumerate(buckets.T):
-            met = bucket[left[apart]] == bucket[right[apart]]
+        for table, cell in enumerate(cells.T):
+            met = cell[left[apart]] == cell[right[apart]]
             due[apart[met]] = tables[left[apart[met]]] == table
             if not len(apart := apart[~met]):
                 break
@@ -158,11 +158,11 @@ def _cosines(vectors: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array(cosines)
 
 
-def _cliques(crowded: DataFrame, hashed: DataFrame, min_cosine: float) -> DataFrame:
+def _cliques(crowded: DataFrame, distinct: DataFrame, min_cosine: float) -> DataFrame:
     """The members that lie close enough to the `anchor` of a cell, and the least such `clique`."""
-    anchors = hashed.selectExpr("member AS anchor", "space", "vector AS anchor_vector")
+    anchors = distinct.selectExpr("member AS anchor", "space", "vector AS anchor_vector")
     anchors = anchors.join(crowded.select("anchor").distinct(), "anchor", "left_semi")
-    beside = crowded.select("member", "anchor").distinct().join(hashed.drop("buckets"), "member")
+    beside = crowded.select("member", "anchor").distinct().join(distinct, "member")
     cosine = F.arrow_udf(_cosines, "double")("vector", "anchor_vector")
     is_close = F.col("cosine") >= math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
     return stage(
@@ -178,28 +178,29 @@ def _links(distinct: DataFrame, index: HashTables, min_cosine: float, block_rows
     """Rows `(a, b, links)` that add up to each member's links and connect what those connect."""
 
     def cells(vectors: pa.Array) -> pa.Array:
-        return index.cells(vectors)
+        offsets = np.arange(len(vectors) + 1) * index.tables
+        return pa.ListArray.from_arrays(offsets, index.cells(vectors).ravel())
 
     hashed = distinct.withColumn("cells", F.arrow_udf(cells, "array<bigint>")("vector"))
     buckets = "transform(cells, (cell, number) -> xxhash64(space, number, cell)) AS buckets"
-    hashed = stage(hashed.selectExpr("member", "space", "vector", "copies", buckets))
+    hashed = stage(hashed.selectExpr("member", buckets))
     entries = hashed.select("member", F.posexplode("buckets").alias("table", "bucket"))
     sizes = entries.groupBy("bucket").count().where("count > 1")
     entries = lookup_join(entries, sizes, ["bucket"], "inner")
     entries, most = measured(entries, stage, F.max("count"))
 
     def compared(placed: DataFrame) -> DataFrame:
-        tiles = into_tiles(placed.drop("count"), block_rows).join(hashed, "member")
-        return links_in_tiles(tiles, partial(_close_enough, min_cosine=min_cosine))
+        tiles = into_tiles(placed.drop("count"), block_rows).join(distinct, "member")
+        return links_in_tiles(tiles, partial(_close_enough, index=index, min_cosine=min_cosine))
 
     if (most or 0) <= block_rows:
         return compared(entries.selectExpr("*", "binary(NULL) AS clique"))
     crowded = entries.where(f"count > {block_rows}")
     anchors = crowded.groupBy("bucket").agg(F.min("member").alias("anchor"))
-    cliques = _cliques(lookup_join(crowded, anchors, ["bucket"]), hashed, min_cosine)
+    cliques = _cliques(lookup_join(crowded, anchors, ["bucket"]), distinct, min_cosine)
     totals = cliques.groupBy("clique").agg(F.sum("copies").alias("total"))
     counted = lookup_join(cliques, totals, ["clique"])
-    placed = lookup_join(entries, cliques.drop("copies"), ["member"])
+    placed = stage(lookup_join(entries, cliques.drop("copies"), ["member"]))
     return compared(placed).union(counted.selectExpr("member", "clique", "total - copies"))
 
 
@@ -226,7 +227,7 @@ def embedding_groups(
     distinct, count = measured(distinct, stage, F.count("member"))
     distinct = distinct.where("member IS NOT NULL")
     index = HashTables.sized_for(count, min_cosine, miss_rate)
-    links = stage(_links(distinct, index, min_cosine, block_rows))
+    links = stage(_links(distinct.drop("least_id"), index, min_cosine, block_rows))
 
     totals = links.groupBy(F.col("a").alias("member")).agg(F.sum("links").alias("links"))
     linked = distinct.join(totals, "member", "left").selectExpr(

@@ -57,7 +57,7 @@ def test_tables_keep_their_recall_at_any_size(vectors):
     def shared_tables(cosine):
         units = random_units(2_000, chance)
         pair = (pa.array(list(matrix)) for matrix in (units, 7 * turned(units, cosine, chance)))
-        return np.equal(*(index.cells(matrix).to_pylist() for matrix in pair))
+        return np.equal(*map(index.cells, pair))
 
     assert shared_tables(0.98).any(axis=1).mean() >= 0.96
     assert shared_tables(0).mean() <= 1 / vectors
