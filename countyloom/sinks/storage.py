@@ -52,4 +52,7 @@ class Storage:
         context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._settings)
         self._files.mkdirs(self._path(target))
         for name in self.names(f"{folder}/*"):
-            context.rename(self._path(folder, name), self._path(target, name), options)
+            try:
+                self.move(f"{folder}/{name}", f"{target}/{name}")
+            except FileExistsError:
+                context.rename(self._path(folder, name), self._path(target, name), options)
