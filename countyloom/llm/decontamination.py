@@ -2,15 +2,15 @@
 
 The items are normalised and compiled into a suffix automaton, which is broadcast. Every document is
 streamed through it where it lies, so the corpus is not shuffled. A benchmark beyond the size of one
-automaton is cut into several, each with a pass of its own, and the result is the same.
+automaton is cut into several, with the same result. Only the last of them reads the whole corpus;
+the others read the few texts in which a screening has found the hash of one of their windows.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import repeat
+from itertools import batched, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from countyloom.llm.arrays import accumulate, let, replace_spans
 from countyloom.llm.batches import MEGABYTE, sliced_udf
+from countyloom.llm.screening import WORD, normalised, suspect_texts
 from countyloom.llm.suffix_automaton import SuffixAutomaton
 from countyloom.operators.joins import lookup_join
 from countyloom.operators.ordered import running
@@ -32,9 +33,8 @@ COVERAGE_PERCENT = 5
 # The item text compiled into one automaton, whose arrays take about ten times as many bytes.
 AUTOMATON_BYTES = 4 * MEGABYTE
 
-# Words are runs of ASCII letters, digits and anything beyond ASCII.
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-_NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()
+# One pass screens for this many automata. Their hashes take at most four times their text.
+_SCREENED_PARTS = 16
 
 _SPAN = pa.struct([(name, pa.int32()) for name in ("first_word", "end_word", "start", "end")])
 _OVERLAP = pa.struct(
@@ -48,7 +48,7 @@ _OVERLAP = pa.struct(
 
 
 def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMAL_BYTES).split()
+    return normalised(text).split()
 
 
 def _compile(items: DataFrame, window: int) -> Broadcast:
@@ -99,7 +99,7 @@ def _scan(texts: pa.Array, compiled: Broadcast) -> pa.Array:
                 spans.append((start, first + match.end))
         if not spans:
             return len(symbols), 0, [], []
-        places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))]
+        places = [word.span() for word in WORD.finditer(text.decode(errors="replace"))]
         found = {item_ids[item] for item in automaton.items_of(marks)} - {None}
         located = [(start, end, places[start][0], places[end - 1][1]) for start, end in spans]
         return len(symbols), longest, sorted(found), located
@@ -139,25 +139,30 @@ def _combined(overlaps: Column) -> Column:
     )
 
 
-def _with_overlap(docs: DataFrame, benchmark: DataFrame, window: int, limit: int) -> DataFrame:
-    """Each document as a `row` beside its `overlap` and `n_hit`."""
+def _scanned(docs: DataFrame, compiled: Broadcast) -> DataFrame:
+    """Each document as a `row` beside the `digest` of its text and its `overlap`."""
     rows = docs.select(F.struct("*").alias("row"), F.unhex(F.md5("text")).alias("digest"))
-    *earlier, last = _parts(benchmark, limit)
+    # Behind a generator the scan runs once, instead of being copied into later filters.
+    return rows.withColumn("overlap", F.explode_outer(F.array(_overlap("row.text", compiled))))
+
 
-    def scanned(compiled: Broadcast) -> DataFrame:
-        # Behind a generator the scan runs once, instead of being copied into later filters.
-        return rows.withColumn("overlap", F.explode_outer(F.array(_overlap("row.text", compiled))))
+def _hit_texts(docs: DataFrame, parts: list[DataFrame], window: int) -> Iterator[DataFrame]:
+    """For each part of the items, the `digest` and `overlap` of the distinct texts that it hits."""
+    for screened in batched(parts, _SCREENED_PARTS):
+        suspects = suspect_texts(docs, screened, window)
+        for items in screened:
+            compiled = _compile(items, window)
+            hits = _scanned(suspects, compiled).where("size(overlap.spans) > 0")
+            yield stage(hits.select("digest", "overlap").dropDuplicates(["digest"]))
+            compiled.destroy()
 
-    def hit_texts(items: DataFrame) -> DataFrame:
-        compiled = _compile(items, window)
-        hits = scanned(compiled).where("size(overlap.spans) > 0").select("digest", "overlap")
-        hits = stage(hits.dropDuplicates(["digest"]))
-        compiled.destroy()
-        return hits
 
-    found = scanned(_compile(last, window))
+def _with_overlap(docs: DataFrame, benchmark: DataFrame, window: int, limit: int) -> DataFrame:
+    """Each document as a `row` beside its `overlap` and `n_hit`."""
+    *earlier, last = _parts(benchmark, limit)
+    found = _scanned(docs, _compile(last, window))
     if earlier:
-        hits = reduce(DataFrame.union, map(hit_texts, earlier))
+        hits = reduce(DataFrame.union, _hit_texts(docs, earlier, window))
         others = hits.groupBy("digest").agg(F.collect_list("overlap").alias("others"))
         overlap = let(F.expr("array_prepend(coalesce(others, array()), overlap)"), _combined)
         found = lookup_join(found, others, ["digest"]).withColumn("overlap", overlap)

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from countyloom.llm.decontamination import decontaminate, find_contamination
 from countyloom.llm.jobs import benchmark_overlap
+from countyloom.llm.screening import suspect_texts
 from countyloom.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.brute_force import benchmark_hits
 from tests.llm.made_up import as_documents, document, numbered, prose, with_clashing_columns
@@ -44,8 +45,9 @@ def test_automaton_finds_every_window_and_longest_run(items, text, window):
     assert automaton.items_of(marks) == found
 
 
-@pytest.mark.parametrize("automaton_bytes", [1_000_000, 150], ids=["one", "several"])
-def test_odd_rows_and_odd_items(spark, odd_rows, automaton_bytes):
+@pytest.mark.parametrize("automaton_bytes", [1_000_000, 150, 60], ids=["one", "two", "many"])
+def test_odd_rows_and_odd_items(spark, odd_rows, monkeypatch, automaton_bytes):
+    monkeypatch.setattr("countyloom.llm.decontamination._SCREENED_PARTS", 2)
     chance = random.Random(0)
 
     def babble(length):
@@ -81,6 +83,23 @@ def test_documents_go_by_coverage_and_spans_by_length(spark):
     assert plan_of(cleaned).partition("Initial Plan")[0].count("ArrowEvalPython") == 1
 
 
+def test_screening_sets_aside_just_the_texts_with_a_window(spark, odd_rows, odd_docs, no_docs):
+    ending = " ".join(prose(1, 60_000).split()[-13:])
+    almost = " ".join(prose(6, 30).split()[:12])
+    parts = [
+        [(1, f"before {ending} after"), (2, "TWO, words!")],
+        [],
+        [(3, prose(5, 30)), (4, f"{almost} otherwise"), (5, "?!")],
+    ]
+    benchmarks = [benchmark_of(spark, items) for items in parts]
+    texts = [row["text"] for row in odd_rows]
+    hits = benchmark_hits(texts, [item for items in parts for item in items])
+    expected = [(text,) for text, (_, hit, _) in zip(texts, hits) if hit]
+    assert len(set(expected)) == 3
+    assert_same_rows(suspect_texts(odd_docs, benchmarks, 13), expected)
+    assert suspect_texts(no_docs, benchmarks, 13).isEmpty()
+
+
 def test_empty_tables(spark, odd_docs, no_docs):
     assert_same_rows(decontaminate(odd_docs, benchmark_of(spark, [])), rows_of(odd_docs))
     assert find_contamination(no_docs, benchmark_of(spark, [(1, "item")])).isEmpty()
