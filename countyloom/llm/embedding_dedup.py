@@ -3,7 +3,7 @@
 Between unit vectors a least cosine is a greatest distance. Each hash table projects a vector on a
 few Gaussian directions and quantises the results, so that close vectors often share a cell and far
 ones hardly ever (Datar et al., "Locality-sensitive hashing scheme based on p-stable distributions",
-SoCG 2004). Only ids are shuffled to find the shared cells; vectors follow just for those.
+SoCG 2004). Only short hashes are shuffled to find the shared cells; vectors follow just for those.
 
 A crowded cell is mostly one large group of near copies. Vectors within half the angle of a link
 from one of them are all linked with each other, so such a clique is counted rather than compared.
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from countyloom.llm.batches import mix
 from countyloom.llm.buckets import BLOCK_ROWS, into_tiles, links_in_tiles
+from countyloom.llm.collisions import shared_buckets
 from countyloom.operators.graph import with_component
 from countyloom.operators.joins import lookup_join
 from countyloom.workspace import measured, stage
@@ -135,10 +136,10 @@ def _close_enough(
     return is_link
 
 
-def _with_members(vectors: DataFrame) -> DataFrame:
-    """Add the `space` within which a vector is compared, and `member`, a digest of both.
+def _with_digests(vectors: DataFrame) -> DataFrame:
+    """Add the `space` within which a vector is compared, and a `digest` of both.
 
-    Vectors that link with nothing have no `member`.
+    Vectors that link with nothing have no `digest`.
     """
     usable = """label IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"""
@@ -146,7 +147,7 @@ def _with_members(vectors: DataFrame) -> DataFrame:
         "vec_id",
         "embedding AS vector",
         "concat(size(embedding), ':', string(label)) AS space",
-        f"IF({usable}, unhex(md5(to_json(struct(label, embedding)))), NULL) AS member",
+        f"IF({usable}, unhex(md5(to_json(struct(label, embedding)))), NULL) AS digest",
     )
 
 
@@ -174,30 +175,26 @@ def _cliques(crowded: DataFrame, distinct: DataFrame, min_cosine: float) -> Data
     )
 
 
-def _links(distinct: DataFrame, index: HashTables, min_cosine: float, block_rows: int) -> DataFrame:
-    """Rows `(a, b, links)` that add up to each member's links and connect what those connect."""
+def _cell_keys(rows: pa.RecordBatch, index: HashTables) -> np.ndarray:
+    return mix((index.cells(rows["vector"]) + rows["space"].to_numpy()[:, None]).view(np.uint64))
 
-    def cells(vectors: pa.Array) -> pa.Array:
-        offsets = np.arange(len(vectors) + 1) * index.tables
-        return pa.ListArray.from_arrays(offsets, index.cells(vectors).ravel())
 
-    hashed = distinct.withColumn("cells", F.arrow_udf(cells, "array<bigint>")("vector"))
-    buckets = "transform(cells, (cell, number) -> xxhash64(space, number, cell)) AS buckets"
-    hashed = stage(hashed.selectExpr("member", buckets))
-    entries = hashed.select("member", F.posexplode("buckets").alias("table", "bucket"))
-    sizes = entries.groupBy("bucket").count().where("count > 1")
-    entries = lookup_join(entries, sizes, ["bucket"], "inner")
-    entries, most = measured(entries, stage, F.max("count"))
+def _links(
+    distinct: DataFrame, count: int, index: HashTables, min_cosine: float, block_rows: int
+) -> DataFrame:
+    """Rows `(a, b, links)` that add up to each member's links and connect what those connect."""
+    members = distinct.selectExpr("member", "xxhash64(space) AS space", "vector")
+    entries = stage(shared_buckets(members, partial(_cell_keys, index=index), count))
+    cells = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("member").alias("anchor"))
+    anchors, crowds = measured(cells.where(f"n > {block_rows}").drop("n"), stage, F.count("*"))
 
     def compared(placed: DataFrame) -> DataFrame:
-        tiles = into_tiles(placed.drop("count"), block_rows).join(distinct, "member")
+        tiles = into_tiles(placed, block_rows).join(distinct, "member")
         return links_in_tiles(tiles, partial(_close_enough, index=index, min_cosine=min_cosine))
 
-    if (most or 0) <= block_rows:
-        return compared(entries.selectExpr("*", "binary(NULL) AS clique"))
-    crowded = entries.where(f"count > {block_rows}")
-    anchors = crowded.groupBy("bucket").agg(F.min("member").alias("anchor"))
-    cliques = _cliques(lookup_join(crowded, anchors, ["bucket"]), distinct, min_cosine)
+    if not crowds:
+        return compared(entries.selectExpr("*", "bigint(NULL) AS clique"))
+    cliques = _cliques(lookup_join(entries, anchors, ["bucket"], "inner"), distinct, min_cosine)
     totals = cliques.groupBy("clique").agg(F.sum("copies").alias("total"))
     counted = lookup_join(cliques, totals, ["clique"])
     placed = stage(lookup_join(entries, cliques.drop("copies"), ["member"]))
@@ -221,22 +218,27 @@ def embedding_groups(
     vector of its own, linked with its twin. A row without an id links like any other, and is kept
     only in a group without ids. Other columns are ignored.
     """
-    rows = _with_members(vectors)
+    rows = _with_digests(vectors)
     merged = ("first(vector) AS vector", "count(*) AS copies", "min(vec_id) AS least_id")
-    distinct = rows.groupBy("member", "space").agg(*map(F.expr, merged))
-    distinct, count = measured(distinct, stage, F.count("member"))
-    distinct = distinct.where("member IS NOT NULL")
+    distinct = (
+        rows.groupBy("digest", "space")
+        .agg(*map(F.expr, merged))
+        .sortWithinPartitions("digest")
+        .withColumn("member", F.monotonically_increasing_id())
+    )
+    distinct, count = measured(distinct, stage, F.count("digest"))
+    distinct = distinct.where("digest IS NOT NULL")
     index = HashTables.sized_for(count, min_cosine, miss_rate)
-    links = stage(_links(distinct.drop("least_id"), index, min_cosine, block_rows))
+    links = stage(_links(distinct.drop("digest", "least_id"), count, index, min_cosine, block_rows))
 
     totals = links.groupBy(F.col("a").alias("member")).agg(F.sum("links").alias("links"))
     linked = distinct.join(totals, "member", "left").selectExpr(
-        "member", "member AS root", "least_id", "copies - 1 + coalesce(links, 0) AS n_links"
+        "digest", "member AS root", "least_id", "copies - 1 + coalesce(links, 0) AS n_links"
     )
     linked = stage(with_component(linked.where("n_links > 0"), "root", links))
     least = linked.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    verdicts = lookup_join(linked, least, ["root"]).select("member", "n_links", "component_id")
-    judged = lookup_join(rows.select("vec_id", "member"), verdicts, ["member"], costly=True)
+    verdicts = lookup_join(linked, least, ["root"]).select("digest", "n_links", "component_id")
+    judged = lookup_join(rows.select("vec_id", "digest"), verdicts, ["digest"], costly=True)
     return judged.selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
