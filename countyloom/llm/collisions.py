@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from countyloom.llm.batches import binary_runs, extended, mix, offsets_of, raw_bytes, records
+from countyloom.llm.batches import binary_runs, mix, offsets_of, raw_bytes, records
 from countyloom.llm.bloom import shard_of
+from countyloom.workspace import shuffle_partitions
 
 # Given a batch of members, their well-mixed unsigned 64-bit keys, with one column for each table.
 Hasher = Callable[[pa.RecordBatch], np.ndarray]
@@ -26,14 +27,13 @@ Hasher = Callable[[pa.RecordBatch], np.ndarray]
 # In a shard of this many members, one key in 2,000 has the same 32 bits as another by chance.
 SHARD_MEMBERS = 1 << 21
 
-# A member is sent as its place in a span of this many numbers.
+# A member is sent as two bytes, its place in a span of this many numbers.
 _SPAN = 1 << 16
 
 _ENTRY = pa.schema({"member": pa.int64(), "table": pa.int64(), "bucket": pa.int64()})
 _PARCEL = pa.schema(
     {
-        "table": pa.int64(),
-        "shard": pa.int64(),
+        "shard": pa.int32(),
         "span": pa.int64(),
         "keys": pa.binary(),
         "places": pa.binary(),
@@ -43,54 +43,52 @@ _PARCEL = pa.schema(
 
 
 def _entries(members: np.ndarray, table: int, shards: np.ndarray, keys: np.ndarray) -> pa.Array:
-    buckets = extended(mix(shards.view(np.uint64) << 32 | keys), np.uint64(table))
-    return records(member=members, table=np.full(len(keys), table), bucket=buckets.view(np.int64))
+    return records(member=members, table=np.full(len(keys), table), bucket=shards << 32 | keys)
 
 
-def _parcels(rows: pa.RecordBatch, hasher: Hasher, shard_count: int) -> Iterator[pa.RecordBatch]:
-    """The packed keys for each shard, and one parcel without a table for the `settled` entries."""
-    members, settled = rows["member"].to_numpy(), []
-    for table, hashes in enumerate(hasher(rows).T):
+def _parcels(rows: pa.RecordBatch, hasher: Hasher, per_table: int) -> Iterator[pa.RecordBatch]:
+    """The packed keys for each shard, and for a random one the entries already `settled` here."""
+    members, tables, settled = rows["member"].to_numpy(), hasher(rows).T, []
+    for table, hashes in enumerate(tables):
         order = np.argsort(hashes)
         owners, hashes = members[order], hashes[order]
-        shards, keys = shard_of(hashes, shard_count), hashes.astype(np.uint32)
+        shards, keys = table * per_table + shard_of(hashes, per_table), hashes.astype(np.uint32)
         sent = np.ones(len(rows), bool)
         sent[2:] = hashes[2:] != hashes[:-2]
         settled.append(_entries(owners[~sent], table, shards[~sent], keys[~sent]))
 
         numbers, sizes = np.unique_counts(shards[sent])
-        places = (owners[sent] % _SPAN).astype(np.uint16)
-        packed = (binary_runs(values, offsets_of(sizes)) for values in (keys[sent], places))
-        tables, spans = (np.full(len(numbers), value) for value in (table, members[0] // _SPAN))
+        spans, places = np.full(len(numbers), members[0] // _SPAN), owners.astype(np.uint16)
+        packed = (binary_runs(values[sent], offsets_of(sizes)) for values in (keys, places))
         nothing = pa.nulls(len(numbers), _PARCEL.field("settled").type)
-        yield pa.record_batch([tables, numbers, spans, *packed, nothing], schema=_PARCEL)
-    last = pa.RecordBatch.from_pylist([{"shard": members[0]}], _PARCEL)
+        yield pa.record_batch([numbers, spans, *packed, nothing], schema=_PARCEL)
+    anywhere = mix(members[:1].view(np.uint64)) % np.uint64(len(tables) * per_table)
     entries = pa.concat_arrays(settled)
     listed = pa.ListArray.from_arrays([0, len(entries)], entries)
-    yield pa.record_batch([*last.columns[:-1], listed], schema=_PARCEL)
+    yield pa.record_batch([anywhere.view(np.int64), [0], [b""], [b""], listed], schema=_PARCEL)
 
 
 def _send(
-    batches: Iterator[pa.RecordBatch], hasher: Hasher, shard_count: int
+    batches: Iterator[pa.RecordBatch], hasher: Hasher, per_table: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         starts = np.flatnonzero(np.diff(batch["member"].to_numpy() // _SPAN, prepend=-1))
         for first, end in pairwise([*starts.tolist(), len(batch)]):
-            yield pa.concat_batches(list(_parcels(batch[first:end], hasher, shard_count)))
+            yield pa.concat_batches(list(_parcels(batch[first:end], hasher, per_table)))
 
 
-def _meet(parcels: pa.Table) -> pa.Table:
-    table, shard = (parcels[name][0].as_py() for name in ("table", "shard"))
-    if table is None:
-        return pa.Table.from_struct_array(parcels["settled"].combine_chunks().flatten())
+def _meet(parcels: pa.Table, per_table: int) -> pa.Table:
+    """The entries of the keys that repeat in one shard, and the settled ones that came along."""
+    shard = parcels["shard"][0].as_py()
     keys = raw_bytes(parcels["keys"].combine_chunks())[0].view(np.uint32)
     places, offsets = raw_bytes(parcels["places"].combine_chunks())
     members = np.repeat(parcels["span"].to_numpy() * _SPAN, np.diff(offsets) // 2)
     members += places.view(np.uint16)
     _, numbers, counts = np.unique(keys, return_inverse=True, return_counts=True)
     shared = np.flatnonzero(counts[numbers] > 1)
-    found = _entries(members[shared], table, np.full(len(shared), shard), keys[shared])
-    return pa.Table.from_struct_array(found)
+    found = _entries(members[shared], shard // per_table, np.full(len(shared), shard), keys[shared])
+    settled = parcels["settled"].combine_chunks().flatten()
+    return pa.Table.from_struct_array(pa.concat_arrays([found, settled]))
 
 
 def shared_buckets(
@@ -101,6 +99,11 @@ def shared_buckets(
     There are `count` members, numbered uniquely from 0 upwards in `member`, mostly without gaps.
     No shared key is missed, but a few unequal keys share a bucket too, so pairs must be verified.
     """
-    send = partial(_send, hasher=hasher, shard_count=count // shard_members + 1)
-    parcels = members.mapInArrow(send, from_arrow_schema(_PARCEL))
-    return parcels.groupBy("table", "shard").applyInArrow(_meet, from_arrow_schema(_ENTRY))
+    per_table = count // shard_members + 1
+    send = partial(_send, hasher=hasher, per_table=per_table)
+    return (
+        members.mapInArrow(send, from_arrow_schema(_PARCEL))
+        .repartitionById(shuffle_partitions(members), "shard")
+        .groupBy("shard")
+        .applyInArrow(lambda parcels: _meet(parcels, per_table), from_arrow_schema(_ENTRY))
+    )

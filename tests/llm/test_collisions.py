@@ -43,7 +43,7 @@ def test_just_the_shared_keys_are_found(spark, configure, hasher, shard_members,
 
 def test_a_batch_sends_a_hot_key_to_its_shard_only_twice():
     rows = pa.record_batch({"member": np.arange(5_000)})
-    (parcels,) = _send([rows], lambda batch: np.ones((len(batch), 1), np.uint64), shard_count=4)
+    (parcels,) = _send([rows], lambda batch: np.ones((len(batch), 1), np.uint64), per_table=4)
     to_shard, settled = parcels.to_pylist()
     assert len(to_shard["keys"]) == 2 * 4 and len(settled["settled"]) == 4_998
 
