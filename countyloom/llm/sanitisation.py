@@ -6,9 +6,9 @@ protected entity e, and the corpus tells how much a term t reveals of it (Sánch
 
     IC(e) = log(N / n(e))        PMI(e, t) = log(N n(e, t) / (n(e) n(t)))
 
-N counts all documents, n(e) and n(t) those that hold e or t, and n(e, t) those in which t stands
-near e. A term discloses e if PMI(e, t) >= IC(e) / alpha. It is then replaced by its generalisation,
-or removed if that discloses e too.
+N counts all documents, n(e) and n(t) those that hold e or t, and n(e, t) those that hold both,
+however far apart. A term discloses e if PMI(e, t) >= IC(e) / alpha. It is then replaced by its
+generalisation, or removed if that discloses e too.
 """
 
 from __future__ import annotations
@@ -27,6 +27,10 @@ from countyloom.workspace import stage
 _TERM = r"[\p{L}\p{M}\p{N}]++"
 _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, replacement: string>>"
 
+# Entities in up to this many documents are compared by their lists of documents, to share the work
+# on equal lists. More frequent ones are judged one by one, with the same result.
+_COMPARED_DOCUMENTS = 10_000
+
 
 def truncated(term: Column) -> Column:
     """The first three characters and a star, as postal codes and names are often generalised."""
@@ -38,14 +42,12 @@ class Policy:
     """What is protected, and how strictly.
 
     With an `alpha` of 1 only terms that imply an entity outright are hidden, and more as it rises.
-    A term is near an identifier if it is among the `context_terms` before or after it, with no
-    other identifier between. It must be so in `min_support` documents: one meeting proves nothing.
+    A term must share `min_support` documents with the entity: one meeting proves nothing.
     `generalise` gives a lower-case term's broader form, perhaps from a taxonomy, or null if none.
     """
 
     kinds: Sequence[Kind] = KINDS
     alpha: float = 1.25
-    context_terms: int = 20
     min_support: int = 2
     generalise: Callable[[Column], Column] = truncated
 
@@ -64,54 +66,72 @@ def _forms(terms: Column, policy: Policy) -> Column:
     return F.array_distinct(let(lowered, with_broader))
 
 
-def _mentions(exposed: DataFrame, policy: Policy) -> DataFrame:
-    """The `forms` near each mention of an `entity`, with the number of its `row`."""
-    size, found = policy.context_terms, F.col("identifiers")
-
-    def near(between: Column) -> Column:
-        def mention(span: Column, at: Column) -> Column:
-            before, after = F.reverse(between[at]), between[at + 1]
-            forms = _forms(F.concat(F.slice(before, 1, size), F.slice(after, 1, size)), policy)
-            return F.struct(span["entity"].alias("entity"), forms.alias("forms"))
-
-        return F.transform(found, mention)
+def _attached_terms() -> Column:
+    """The terms that only show once the `identifiers` are cut out, as "host" in "host10.0.0.1"."""
+    text = F.col("text")
+    between = F.array_join(gaps(text, F.col("identifiers"))["value"], " ")
+    return F.array_except(_terms(between), _terms(text))
 
-    between = F.transform(gaps(F.col("text"), found), lambda gap: _terms(gap["value"]))
-    return exposed.select("row", F.inline_outer(let(between, near)))
 
+def _holdings(exposed: DataFrame, policy: Policy) -> DataFrame:
+    """Each `row` with each `entity` in it that has support, and n(e) as `with_entity`.
 
-def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """Each `form`, a term or a generalisation, with an `entity` that it discloses."""
+    Entities in just the same documents are disclosed by the same terms, so one stands for them all.
+    A copied address list thus costs its terms, not its terms times its addresses.
+    """
+    held = exposed.select("row", F.explode(F.array_distinct("identifiers.entity")).alias("entity"))
+    counts = held.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    supported = counts.where(F.col("with_entity") >= policy.min_support)
+    held = lookup_join(held, supported, ["entity"], "inner")
+    is_compared = F.col("with_entity") <= _COMPARED_DOCUMENTS
+    return (
+        held.where(is_compared)
+        .groupBy("entity", "with_entity")
+        .agg(F.sort_array(F.collect_list("row")).alias("rows"))
+        .groupBy("rows", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+        .select(F.explode("rows").alias("row"), "entity", "with_entity")
+        .unionByName(held.where(~is_compared))
+    )
 
-    def documents_with(rows: DataFrame, *keys: str) -> DataFrame:
-        counts = rows.select("row", *keys).distinct().groupBy(*keys).count()
-        return counts.where(F.col("count") >= policy.min_support)
 
-    entities = documents_with(mentions, "entity").withColumnRenamed("count", "with_entity")
-    near = lookup_join(mentions, entities, ["entity"], "inner")
-    near = near.withColumn("form", F.explode("forms"))
-    pairs = stage(documents_with(near, "entity", "with_entity", "form"))
-    frequencies = (
-        docs.select(F.explode_outer(_forms(_terms(F.col("text")), policy)).alias("form"))
+def _frequencies(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
+    """Each `form`, a term or a generalisation, that has support, and n(t) as `with_form`."""
+    forms = _forms(_terms(F.col("text")), policy)
+    further = F.array_except(_forms(F.col("attached"), policy), forms)
+    return (
+        docs.select(F.explode_outer(forms).alias("form"))
+        .union(exposed.where("size(attached) > 0").select(F.explode_outer(further)))
         .groupBy("form")
         .agg(F.count("*").alias("with_form"))
-        .join(pairs.select("form").distinct(), "form", "left_semi")
-    )
-    content = F.log2(F.lit(docs.count()) / F.col("with_entity"))
-    revealed = content + F.log2(F.col("count") / F.col("with_form"))
-    return (
-        lookup_join(pairs, frequencies, ["form"], "inner")
-        .where((revealed > 0) & (revealed >= content / policy.alpha))
-        .select("entity", "form")
+        .where(F.col("with_form") >= policy.min_support)
     )
 
 
 def _hidden_forms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
     """For each `row` that has any, its sorted `disclosing` terms and generalisations."""
-    mentions = stage(_mentions(exposed, policy))
-    near = mentions.select("row", "entity", F.explode("forms").alias("form"))
-    disclosing = _disclosures(docs, mentions, policy)
-    hidden = lookup_join(near, disclosing, ["entity", "form"], "left_semi")
+    content = F.log2(F.lit(docs.count()) / F.col("with_entity"))
+
+    def revealed(together: str) -> Column:
+        return content + F.log2(F.col(together) / F.col("with_form"))
+
+    # As n(e, t) <= n(e), a form that falls short even then need not be counted.
+    may_disclose = revealed("with_entity") >= content / policy.alpha
+    discloses = (revealed("count") > 0) & (revealed("count") >= content / policy.alpha)
+    discloses &= F.col("count") >= policy.min_support
+
+    holdings = stage(_holdings(exposed, policy))
+    # That bound loosens as n(e) grows: what fails for a row's most frequent entity fails for all.
+    loosest = holdings.groupBy("row").agg(F.max("with_entity").alias("with_entity"))
+    forms = _forms(F.concat(_terms(F.col("text")), "attached"), policy).alias("forms")
+    used = stage(exposed.join(loosest, "row").select("row", "with_entity", forms))
+    used = used.select("row", "with_entity", F.explode("forms").alias("form"))
+    frequencies = _frequencies(docs, exposed, policy)
+    frequencies = frequencies.join(used.select("form").distinct(), "form", "left_semi")
+    candidates = lookup_join(used, frequencies, ["form"], "inner").where(may_disclose)
+    pairs = stage(candidates.drop("with_entity")).join(holdings, "row").where(may_disclose)
+    verdicts = pairs.groupBy("entity", "with_entity", "form", "with_form").count().where(discloses)
+    hidden = lookup_join(pairs, verdicts.select("entity", "form"), ["entity", "form"], "left_semi")
     return hidden.groupBy("row").agg(F.sort_array(F.collect_set("form")).alias("disclosing"))
 
 
@@ -146,16 +166,16 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each document's `doc_id`, the `spans` to hide in its `text`, and the text without them.
 
     A span has a `kind`, `start` and `end` in code points, and its `replacement`. Identifiers become
-    labels such as `[EMAIL]`. A term that discloses one, and stands near it, is hidden throughout
-    that document with the kind `term`. Documents without identifiers are neither changed nor
-    shuffled, but they count in the statistics.
+    labels such as `[EMAIL]`. A term that discloses one is hidden, with the kind `term`, throughout
+    every document that holds both. Documents without identifiers are neither changed nor shuffled,
+    but they count in the statistics, as do the terms inside identifiers.
 
     A null text has no spans and stays null. Every input row gives one row, whatever its id, and a
     repeated row counts as a document each time. Other columns are ignored.
     """
     identifiers = find_identifiers(F.col("text"), policy.kinds).alias("identifiers")
     marked = docs.select("doc_id", "text", identifiers)
-    exposed = marked.where("size(identifiers) > 0")
+    exposed = marked.where("size(identifiers) > 0").withColumn("attached", _attached_terms())
     exposed = stage(exposed.withColumn("row", F.monotonically_increasing_id()))
     judged = exposed.join(_hidden_forms(docs, exposed, policy), "row", "left")
     cleaned = replace_spans(F.col("text"), F.col("spans"), lambda span: span["replacement"])

@@ -11,12 +11,14 @@ import random
 import re
 from collections import Counter
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
 from countyloom.llm.identifiers import KINDS, find_identifiers, named_entities
 from countyloom.llm.jobs import personal_data_spans
 from countyloom.llm.sanitisation import Policy, sanitise
+from countyloom.operators.joins import BROADCAST_BYTES
 from tests.llm.made_up import as_documents, document, numbered
 from tests.support import assert_same_rows, input_rows, plan_of, rows_of
 
@@ -53,32 +55,28 @@ def identifiers(text):
 def disclosing_terms(texts, policy):
     """The spans of each text's hidden terms, straight from the definition."""
 
-    def neighbourhoods(text):
-        spans = identifiers(text)
-        between = [[] for _ in range(len(spans) + 1)]
-        blanked = list(text)
-        for _, start, end in spans:
+    def contents(text):
+        entities, blanked = set(), list(text)
+        for kind, start, end in identifiers(text):
             blanked[start:end] = " " * (end - start)
-        for term in TERM.finditer("".join(blanked)):
-            between[sum(start < term.start() for _, start, _ in spans)].append(term)
-        near = {}
-        for at, (kind, start, end) in enumerate(spans):
             value = text[start:end].lower() if kind in ("email", "ip") else digits(text[start:end])
-            terms = between[at][-policy.context_terms :] + between[at + 1][: policy.context_terms]
-            near.setdefault((kind, value), set()).update(term[0].lower() for term in terms)
-        return near, sum(between, [])
+            entities.add((kind, value))
+        between = list(TERM.finditer("".join(blanked)))
+        held = {term[0].lower() for term in [*between, *TERM.finditer(text)]}
+        return entities, held, between
 
-    parsed = list(map(neighbourhoods, texts))
-    with_term = Counter(t for text in texts for t in set(map(str.lower, TERM.findall(text))))
-    with_entity = Counter(entity for near, _ in parsed for entity in near)
-    together = Counter((e, t) for near, _ in parsed for e, terms in near.items() for t in terms)
+    parsed = list(map(contents, texts))
+    with_term = Counter(term for _, held, _ in parsed for term in held)
+    with_entity = Counter(entity for entities, _, _ in parsed for entity in entities)
+    together = Counter((e, t) for entities, held, _ in parsed for e in entities for t in held)
 
     def discloses(entity, term):
         both, content = together[entity, term], math.log2(len(texts) / with_entity[entity])
-        return both > 1 and content + math.log2(both / with_term[term]) >= content / policy.alpha
+        revealed = content + math.log2(both / with_term[term])
+        return both > 1 and revealed > 0 and revealed >= content / policy.alpha
 
-    for near, terms in parsed:
-        hidden = {t for entity, nearby in near.items() for t in nearby if discloses(entity, t)}
+    for entities, held, terms in parsed:
+        hidden = {term for entity in entities for term in held if discloses(entity, term)}
         yield [("term", *term.span()) for term in terms if term[0].lower() in hidden]
 
 
@@ -134,6 +132,53 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
     ]
 
 
+def test_terms_are_hidden_wherever_they_stand(spark):
+    body = "Write to our office. " * 50
+    cases = {
+        "far from the identifier": [(f"Wojtczak {body}a@b.example", f" {body}[EMAIL]")] * 2,
+        "behind another identifier": [
+            (f"Zyxa Kowalczyk, 10.0.0.{n}, zk@mail.example", " kow*, [IP], [EMAIL]") for n in (1, 2)
+        ],
+        "near in some texts and far in another": [
+            *[("Quirinus qq@mail.example", " [EMAIL]")] * 2,
+            (f"Quirinus {body}qq@mail.example", f" {body}[EMAIL]"),
+        ],
+        "also inside the identifier": [
+            ("Vexley: vexley@mail.example", ": [EMAIL]"),
+            ("vexley@mail.example", "[EMAIL]"),
+        ],
+        "attached to the identifier": [("Ulbrich10.9.9.9", "[IP]")] * 2,
+    }
+    cleaned = iter(sanitised(spark, [text for pairs in cases.values() for text, _ in pairs]))
+    found = {name: [(text, next(cleaned)) for text, _ in pairs] for name, pairs in cases.items()}
+    assert found == cases
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1_000_000, 0], ids=["broadcast", "shuffled"])
+def test_pruning_loses_no_term(spark, configure, monkeypatch, broadcast_bytes):
+    configure(BROADCAST_BYTES[0], broadcast_bytes)
+    monkeypatch.setattr("countyloom.llm.sanitisation._COMPARED_DOCUMENTS", 5)
+    chance, texts = random.Random(0), []
+    for _ in range(300):
+        people = [int(chance.paretovariate(0.5)) for _ in range(chance.randrange(4))]
+        words = [f"w{int(chance.paretovariate(0.4))}" for _ in range(60)]
+        words += [f"{box}{n}@mail.example" for n in people for box in ("home", "work")]
+        words += [f"name{n}" for n in people if chance.random() < 0.8]
+        texts.append(" ".join([*chance.sample(words, len(words)), "all@mail.example"]))
+    found = sorted(rows_of(sanitise(numbered(spark, texts)).select("doc_id", "spans")))
+    terms = [
+        [("term", span["start"], span["end"]) for span in spans if span["kind"] == "term"]
+        for _, spans in found
+    ]
+    assert any(terms)
+    assert terms == list(disclosing_terms(texts, Policy()))
+
+
+def test_a_copied_address_list_is_hidden_whole(spark):
+    listed = "".join(f"Name{n} box{n}@mail.example\n" for n in range(5_000))
+    assert sanitised(spark, [listed] * 2) == [" [EMAIL]\n" * 5_000] * 2
+
+
 def test_named_entities_with_a_taxonomy(spark):
     policy = Policy(
         kinds=[*KINDS, named_entities("diagnosis", ["blue fever", "a+b"])],
