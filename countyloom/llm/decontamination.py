@@ -1,6 +1,6 @@
 """Finding and removing passages of benchmark items in training documents.
 
-The items are normalised and compiled into a suffix automaton, which is broadcast. Every document is
+A task normalises the items and compiles a suffix automaton, which is broadcast. Every document is
 streamed through it where it lies, so the corpus is not shuffled. A benchmark beyond the size of one
 automaton is cut into several, with the same result. Only the last of them reads the whole corpus;
 the others read the few texts in which a screening has found the hash of one of their windows.
@@ -8,6 +8,7 @@ the others read the few texts in which a screening has found the hash of one of
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import batched, repeat
@@ -25,7 +26,7 @@ from countyloom.llm.screening import WORD, normalised, suspect_texts
 from countyloom.llm.suffix_automaton import SuffixAutomaton
 from countyloom.operators.joins import lookup_join
 from countyloom.operators.ordered import running
-from countyloom.workspace import stage
+from countyloom.workspace import fresh_folder, stage
 
 WINDOW_WORDS = 13
 COVERAGE_PERCENT = 5
@@ -51,29 +52,46 @@ def _words(text: bytes) -> list[bytes]:
     return normalised(text).split()
 
 
-def _compile(items: DataFrame, window: int) -> Broadcast:
-    rows = items.collect()
+def _compile(item_ids: list[str | None], texts: list[bytes], window: int) -> tuple:
     symbol_of = {}
     spelt = [
-        [symbol_of.setdefault(word, len(symbol_of) + 1) for word in _words(bytes(row.text))]
-        for row in rows
+        [symbol_of.setdefault(word, len(symbol_of) + 1) for word in _words(text)] for text in texts
     ]
-    # A broadcast names its classes, so it may hold none that executors would have to import.
-    compiled = symbol_of, [row.item_id for row in rows], tuple(SuffixAutomaton.of(spelt, window))
-    return items.sparkSession.sparkContext.broadcast(compiled)
+    # A pickle names its classes, so it may hold none that executors would have to import.
+    return symbol_of, item_ids, tuple(SuffixAutomaton.of(spelt, window))
 
 
-def _parts(benchmark: DataFrame, limit: int) -> list[DataFrame]:
-    """The items in parts of at most `limit` bytes plus one item."""
+def _automata(items: DataFrame, window: int) -> DataFrame:
+    """Compile each `part` of the items in a task, and save its `automaton` in a file of its own."""
+
+    def build(part: pa.Table) -> pa.Table:
+        compiled = _compile(part["item_id"].to_pylist(), part["text"].to_pylist(), window)
+        return pa.table({"automaton": [pickle.dumps(compiled)], "part": part["part"][:1]})
+
+    spark = items.sparkSession
+    folder = fresh_folder(spark, "automata")
+    built = items.groupBy("part").applyInArrow(build, "automaton binary, part long")
+    built.write.partitionBy("part").parquet(folder)
+    return spark.read.schema(built.schema).parquet(folder)
+
+
+def _broadcast(automata: DataFrame, part: int, window: int) -> Broadcast:
+    """Send out the saved automaton of one part. A part without items has an empty one."""
+    saved = automata.where(f"part = {part}").first()
+    compiled = pickle.loads(saved.automaton) if saved else _compile([], [], window)
+    return automata.sparkSession.sparkContext.broadcast(compiled)
+
+
+def _parts(benchmark: DataFrame, limit: int) -> DataFrame:
+    """The items, each in a `part` of at most `limit` bytes plus one item."""
     items = benchmark.selectExpr("string(item_id) AS item_id", "binary(text) AS text")
     items = items.where("length(text) > 0")
     size = "length(text) + coalesce(length(item_id), 0)"
     total = items.selectExpr(f"coalesce(sum({size}), 0)").first()[0]
     if total <= limit:
-        return [items]
+        return items.withColumn("part", F.lit(0).cast("long"))
     placed = running(items, [], ["xxhash64(item_id, text)"], totals={"through": size})
-    placed = stage(placed.withColumn("part", F.expr(f"(through - 1) DIV {limit}")))
-    return [placed.where(f"part = {part}") for part in range((total - 1) // limit + 1)]
+    return stage(placed.withColumn("part", F.expr(f"(through - 1) DIV {limit}")))
 
 
 def _known_runs(symbols: list[int], least: int) -> Iterator[tuple[int, int]]:
@@ -146,12 +164,14 @@ def _scanned(docs: DataFrame, compiled: Broadcast) -> DataFrame:
     return rows.withColumn("overlap", F.explode_outer(F.array(_overlap("row.text", compiled))))
 
 
-def _hit_texts(docs: DataFrame, parts: list[DataFrame], window: int) -> Iterator[DataFrame]:
-    """For each part of the items, the `digest` and `overlap` of the distinct texts that it hits."""
+def _hit_texts(
+    docs: DataFrame, items: DataFrame, automata: DataFrame, parts: list[int], window: int
+) -> Iterator[DataFrame]:
+    """For each of these parts, the `digest` and `overlap` of the distinct texts that it hits."""
     for screened in batched(parts, _SCREENED_PARTS):
-        suspects = suspect_texts(docs, screened, window)
-        for items in screened:
-            compiled = _compile(items, window)
+        suspects = suspect_texts(docs, [items.where(F.col("part").isin(*screened))], window)
+        for part in screened:
+            compiled = _broadcast(automata, part, window)
             hits = _scanned(suspects, compiled).where("size(overlap.spans) > 0")
             yield stage(hits.select("digest", "overlap").dropDuplicates(["digest"]))
             compiled.destroy()
@@ -159,10 +179,12 @@ def _hit_texts(docs: DataFrame, parts: list[DataFrame], window: int) -> Iterator
 
 def _with_overlap(docs: DataFrame, benchmark: DataFrame, window: int, limit: int) -> DataFrame:
     """Each document as a `row` beside its `overlap` and `n_hit`."""
-    *earlier, last = _parts(benchmark, limit)
-    found = _scanned(docs, _compile(last, window))
+    items = _parts(benchmark, limit)
+    automata = _automata(items, window)
+    *earlier, last = sorted(row.part for row in automata.select("part").collect()) or [0]
+    found = _scanned(docs, _broadcast(automata, last, window))
     if earlier:
-        hits = reduce(DataFrame.union, _hit_texts(docs, earlier, window))
+        hits = reduce(DataFrame.union, _hit_texts(docs, items, automata, earlier, window))
         others = hits.groupBy("digest").agg(F.collect_list("overlap").alias("others"))
         overlap = let(F.expr("array_prepend(coalesce(others, array()), overlap)"), _combined)
         found = lookup_join(found, others, ["digest"]).withColumn("overlap", overlap)

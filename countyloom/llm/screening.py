@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from countyloom.llm.batches import (
     MEGABYTE,
     Words,
+    bound_batches,
     extended,
     hash_all,
     run_sums,
     sliced_udf,
+    slices,
     split_words,
 )
 from countyloom.workspace import stage
@@ -44,23 +46,32 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _run_hashes(words: Words) -> Iterator[np.ndarray]:
-    """The hashes of the runs that start at each word: of one word, then of two, and so on."""
+    """The signed hashes of the runs that start at each word: of one word, then of two, and so on."""
     runs = own = hash_all(words.distinct).take(words.codes)
     for length in count(1):
-        yield runs
+        yield runs.view(np.int64)
         runs = extended(runs[:-1], own[length:])
 
 
+def _hash_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for words in map(_words, slices(batch["text"], MEGABYTE)):
+            sizes = np.diff(words.offsets)
+            window_words = np.repeat(sizes.clip(max=window), sizes)
+            words_left = np.repeat(words.offsets[1:], sizes) - np.arange(len(words.codes))
+            for length, runs in zip(range(1, window + 1), _run_hashes(words)):
+                found = runs[np.flatnonzero((window_words == length) & (words_left >= length))]
+                lengths = np.full(len(found), length, np.int32)
+                yield pa.record_batch({"length": lengths, "hash": found})
+
+
 def _window_hashes(items: DataFrame, window: int) -> list[np.ndarray]:
-    """The hashes of some items' windows, by length from one word up."""
-    words = _words(items.select("text").toArrow()["text"])
-    sizes = np.diff(words.offsets)
-    window_words = np.repeat(sizes.clip(max=window), sizes)
-    words_left = np.repeat(words.offsets[1:], sizes) - np.arange(len(words.codes))
-    return [
-        runs[np.flatnonzero((window_words == length) & (words_left >= length))]
-        for length, runs in zip(range(1, window + 1), _run_hashes(words))
-    ]
+    """The sorted hashes of some items' windows, by length from one word up."""
+    bound_batches(items.sparkSession)
+    hashes = items.mapInArrow(partial(_hash_windows, window=window), "length int, hash long")
+    listed = hashes.distinct().orderBy("length", "hash").toArrow()
+    starts = np.searchsorted(listed["length"].to_numpy(), np.arange(2, window + 1, dtype=np.int32))
+    return np.split(listed["hash"].to_numpy(), starts)
 
 
 def _holds_window(texts: pa.Array, windows: Broadcast) -> pa.Array:
@@ -75,12 +86,11 @@ def _holds_window(texts: pa.Array, windows: Broadcast) -> pa.Array:
 def suspect_texts(docs: DataFrame, parts: Iterable[DataFrame], window: int) -> DataFrame:
     """Save each `text` that holds a window of an item in `parts`, and hardly any other.
 
-    The parts are collected one by one, and eight bytes are broadcast for each of their words, so
+    Tasks hash and sort the windows. Up to eight bytes are broadcast for each word of the parts, so
     the caller has to bound their size. Null and blank texts hold no window.
     """
-    by_length = zip(*(_window_hashes(items, window) for items in parts))
-    hashes = [np.sort(np.concatenate(found)) for found in by_length]
-    windows = docs.sparkSession.sparkContext.broadcast(hashes)
+    items = reduce(DataFrame.union, (part.select("text") for part in parts))
+    windows = docs.sparkSession.sparkContext.broadcast(_window_hashes(items, window))
     is_suspect = sliced_udf(partial(_holds_window, windows=windows), "boolean", MEGABYTE)
     suspects = stage(docs.select("text").where(is_suspect("text")))
     windows.destroy()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import cProfile
 import hashlib
 import random
 
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from countyloom.llm.decontamination import decontaminate, find_contamination
 from countyloom.llm.jobs import benchmark_overlap
-from countyloom.llm.screening import suspect_texts
+from countyloom.llm.screening import normalised, suspect_texts
 from countyloom.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.brute_force import benchmark_hits
 from tests.llm.made_up import as_documents, document, numbered, prose, with_clashing_columns
@@ -100,6 +101,20 @@ def test_screening_sets_aside_just_the_texts_with_a_window(spark, odd_rows, odd_
     assert suspect_texts(no_docs, benchmarks, 13).isEmpty()
 
 
+def test_items_are_compiled_and_hashed_only_in_tasks(spark):
+    # The long item is larger than several parts, which are thus left without items.
+    items = [(1, prose(1, 5)), (2, prose(2, 60)), (3, prose(3, 20)), (4, prose(4, 20))]
+    texts = [*(text for _, text in items), prose(5, 30)]
+    docs, benchmark = numbered(spark, texts), benchmark_of(spark, items)
+    with cProfile.Profile() as profile:
+        found = find_contamination(docs, benchmark, automaton_bytes=100).collect()
+    run_here = {entry.code for entry in profile.getstats()}
+    assert find_contamination.__code__ in run_here
+    assert not run_here & {SuffixAutomaton.of.__code__, normalised.__code__}
+    expected = [(len(hit), ids) for _, hit, ids in benchmark_hits(texts, items)]
+    assert [(row.n_hit, row.item_ids) for row in sorted(found)] == expected
+
+
 def test_empty_tables(spark, odd_docs, no_docs):
     assert_same_rows(decontaminate(odd_docs, benchmark_of(spark, [])), rows_of(odd_docs))
     assert find_contamination(no_docs, benchmark_of(spark, [(1, "item")])).isEmpty()
