program_history: shuffle a digest instead of the long texts

Symptom: program_history wrote and read 108 MB of shuffle for 0.01 GB of programs (231,726 rows).
Evidence: Summary, website, administrator and funding source crossed the shuffle by export and code (40 MB) and the shuffle by code (31 MB), though they are only compared and never returned.
Fix: The four texts are cleaned before the first of these shuffles and travel as one SHA-256 digest. Repeated codes are still reduced in the map tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 235 -> 193 s, shuffle 0.72 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 109 -> 71 MB; at 6 GB of input CPU 565 -> 480 s, shuffle 4.34 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 319 -> 168 MB; with hot keys, at 1 GB of input CPU 233 -> 208 s, shuffle 0.73 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 109 -> 71 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from countyloom.catalog import job
 from countyloom.operators.changes import changed_fields
 from countyloom.plans.county.exports import export_months
-from countyloom.plans.county.programs import coded_programs
+from countyloom.plans.county.programs import coded_programs, text_digest
 from countyloom.sinks.store import Store
 from countyloom.sources.tables import read_for_parsing, read_table
 from countyloom.workspace import checkpoint, run_together
@@ -24,7 +24,9 @@ TRACKED = ("state_key", "name", "summary", "websiteurl", "administrator", "fundi
 _BY_CODE = "OVER (PARTITION BY code ORDER BY export_month)"
 
 
-def _beside_neighbours(coded: DataFrame, months: Sequence[date]) -> DataFrame:
+def _beside_neighbours(
+    coded: DataFrame, months: Sequence[date], content: Sequence[str] = TRACKED
+) -> DataFrame:
     """Each row's content `now`, its content in the adjacent exports, and the `next_export`.
 
     `before` and `after` are null where the adjacent export lacks the code.
@@ -32,7 +34,7 @@ def _beside_neighbours(coded: DataFrame, months: Sequence[date]) -> DataFrame:
     calendar = F.lit(list(months)).cast("array<date>")
     next_export = F.get(calendar, F.array_position(calendar, F.col("export_month")).cast("int"))
     rows = coded.select(
-        "code", "export_month", F.struct(*TRACKED).alias("now"), next_export.alias("next_export")
+        "code", "export_month", F.struct(*content).alias("now"), next_export.alias("next_export")
     )
     return rows.selectExpr(
         "*",
@@ -129,10 +131,11 @@ def program_history(spark: SparkSession, data_dir: str) -> DataFrame:
     The version still in force has no `valid_to`.
     """
     months = export_months(read_table(spark, data_dir, "programs"))
-    coded = coded_programs(read_for_parsing(spark, data_dir, "programs"))
+    # The long texts are compared but not returned, so their digest travels in their place.
+    coded = coded_programs(read_for_parsing(spark, data_dir, "programs"), texts=text_digest())
     # Only a version's first and last export matter; they are adjacent once the rest is gone.
     edges = (
-        _beside_neighbours(coded, months)
+        _beside_neighbours(coded, months, ["state_key", "name", "budget", "texts"])
         .selectExpr("*", "NOT before <=> now AS opens", "NOT after <=> now AS closes")
         .where("opens OR closes")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyloom.catalog import job
@@ -27,8 +27,8 @@ _VERBATIM = ("name", "code")
 _CLEANED = ("summary", "websiteurl", "administrator", "fundingsource")
 
 
-def clean_programs(programs: DataFrame) -> DataFrame:
-    """Every raw program row, cleaned by the same rules as in the county master."""
+def clean_programs(programs: DataFrame, *extra: str) -> DataFrame:
+    """Every raw program row, cleaned as in the county master, with `extra` columns as they are."""
     return programs.select(
         "row_no",
         "export_month",
@@ -36,13 +36,28 @@ def clean_programs(programs: DataFrame) -> DataFrame:
         *(F.coalesce(null_if_token(name), F.lit(NOT_SPECIFIED)) for name in _VERBATIM),
         *map(clean_text, _CLEANED),
         number_or_zero("budget"),
-    ).toDF("row_no", "export_month", "state_key", *_VERBATIM, *_CLEANED, "budget")
+        *extra,
+    ).toDF("row_no", "export_month", "state_key", *_VERBATIM, *_CLEANED, "budget", *extra)
 
 
-def coded_programs(programs: DataFrame) -> DataFrame:
-    """One clean row per export and program code: the first, if an export repeats the code."""
-    coded = programs.where(null_if_token("code") != NOT_SPECIFIED)
-    return clean_programs(first_per_key(coded, ["export_month", "code"], ["row_no"]))
+def text_digest() -> Column:
+    """The SHA-256 of a raw row's cleaned texts, or null if it has none.
+
+    Each text follows its length, so that words moving from one text to the next are a change too.
+    """
+    sized = (F.concat_ws(":", F.octet_length(text), text) for text in map(clean_text, _CLEANED))
+    all_empty = F.lit("0:" * len(_CLEANED))
+    return F.unhex(F.sha2(F.nullif(F.concat(*sized), all_empty), 256))
+
+
+def coded_programs(programs: DataFrame, **derived: Column) -> DataFrame:
+    """One clean row per export and program code: the first, if an export repeats the code.
+
+    `derived` columns are computed from the raw cells before the shuffle, so cells that a caller
+    needs for nothing else are never shuffled.
+    """
+    coded = programs.where(null_if_token("code") != NOT_SPECIFIED).withColumns(derived)
+    return clean_programs(first_per_key(coded, ["export_month", "code"], ["row_no"]), *derived)
 
 
 def current_programs(spark: SparkSession, data_dir: str) -> DataFrame:
