nearest_competitors: leave neighbour lists where they are ranked

Symptom: nearest_competitors wrote and read 97 MB of shuffle for 0.04 GB of details calls (352,813 rows).
Evidence: The ranked neighbours were shuffled again (8 MB) to be grouped by the same spot. Every list was then joined back to the places, through a 29 MB broadcast that becomes a shuffle join on larger input.
Fix: Each list is collected by a window over the ranking's own partitions. A place alone on its spot heads its own list, so only the lists of shared spots are joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 550 -> 462 s, shuffle 1.18 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 201 -> 143 MB; at 6 GB of input CPU 1280 -> 1100 s, shuffle 7.97 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 285 -> 487 MB; with hot keys, at 1 GB of input CPU 423 -> 357 s, shuffle 1.15 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 193 -> 143 MB.

@@ -88,6 +88,18 @@ def _with_reach(points: DataFrame, by: Sequence[str], count: int, widest: float)
     )
 
 
+def _hand_out(lists: DataFrame, points: DataFrame, spot: Sequence[str]) -> DataFrame:
+    """Each point's `id` with the sorted list `nearest` of its spot, unless it is alone on the list.
+
+    A point that has a spot to itself heads that spot's list, so only shared spots need a join.
+    """
+    lists = checkpoint(lists)
+    to_second = F.get("nearest", 1)["distance_m"]
+    single = lists.where(to_second > 0).selectExpr("nearest[0].neighbour AS id", "nearest")
+    sharing = lookup_join(points, lists.where(to_second == 0), spot, "inner")
+    return single.union(sharing.select("id", "nearest"))
+
+
 def nearest_neighbours(
     points: DataFrame, by: Sequence[str], count: int, within_m: float
 ) -> DataFrame:
@@ -111,14 +123,17 @@ def nearest_neighbours(
         .select(*by, "a.lat", "a.lng", distance, F.expr("b.id AS neighbour"))
         .where(F.col("distance_m") <= within_m)
     )
-    nearest = (
+    # A window reuses the ranking's shuffle, where grouping by floating-point keys adds another.
+    entries = f"collect_list(struct(distance_m, neighbour)) OVER (PARTITION BY {', '.join(spot)})"
+    lists = (
         top_per_key(near, spot, ["distance_m", "neighbour"], count + 1)
-        .groupBy(*spot)
-        .agg(F.expr("sort_array(collect_list(struct(distance_m, neighbour))) AS nearest"))
+        .withColumn("nearest", F.sort_array(F.expr(entries)))
+        .where("rank = 1")
+        .select(*spot, "nearest")
     )
     others = f"slice(filter(nearest, other -> other.neighbour != id), 1, {count})"
     return (
-        lookup_join(points, nearest, spot, "inner")
+        _hand_out(lists, points, spot)
         .selectExpr("id", f"posexplode({others})")
         .selectExpr("id", "pos + 1 AS rank", "col.neighbour", "col.distance_m")
     )
