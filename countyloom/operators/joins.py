nearest_competitors: send fewer copies into the grid join

Symptom: nearest_competitors still wrote and read 89 MB of shuffle for 0.04 GB of details calls.
Evidence: The grid join read 745,150 rows (41 MB) for 77,677 places. Each place was listed on every grid level in use anywhere, and a search could be as wide as a cube, so it touched up to eight.
Fix: A pair is found by the place that reaches further and is then turned round, so no place is listed on grids finer than its own. Cubes are twice as wide. Many searches go straight to the salted join, so that their smaller table does not become a large broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 550 -> 462 s, shuffle 1.18 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 201 -> 143 MB; at 6 GB of input CPU 1280 -> 1100 s, shuffle 7.97 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 285 -> 487 MB; with hot keys, at 1 GB of input CPU 423 -> 357 s, shuffle 1.15 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 193 -> 143 MB.

@@ -85,3 +85,12 @@ def lookup_join(
     if is_small:
         return rows.join(F.broadcast(lookup), list(on), how)
     return _salted_join(checkpoint(rows) if costly else rows, lookup, list(on), how)
+
+
+def sized_lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, expected_bytes: int
+) -> DataFrame:
+    """A `lookup_join` that shuffles a lookup expected to be large without saving it first."""
+    if fits_broadcast(lookup, expected_bytes):
+        return lookup_join(rows, lookup, on, how)
+    return _salted_join(rows, lookup, list(on), how)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countyloom.functions.geo import chord_m, great_circle_m, position, z_order
-from countyloom.operators.joins import lookup_join
+from countyloom.operators.joins import lookup_join, sized_lookup_join
 from countyloom.operators.ordered import with_blocks
 from countyloom.operators.ranking import top_per_key
 from countyloom.workspace import checkpoint, measured
@@ -17,6 +17,10 @@ AXES = ("x", "y", "z")
 
 # Each grid level is this many times finer than the one above it.
 _ZOOM = 4
+# A search is at most half as wide as a cube, so along each axis it mostly stays within one.
+_REACHES_PER_SIDE = 4
+# A search is copied to at most eight cubes, in rows of roughly 128 bytes.
+_SEARCH_BYTES = 8 * 128
 # Searches reach this much further than needed, to absorb floating-point error in positions.
 _SLACK_M = 1e-6
 
@@ -27,12 +31,17 @@ def squared_distance(a: str, b: str) -> str:
 
 
 def _grid_join(
-    seekers: DataFrame, targets: DataFrame, by: Sequence[str], sides: Sequence[float]
+    seekers: DataFrame,
+    targets: DataFrame,
+    by: Sequence[str],
+    sides: Sequence[float],
+    searches: int = 0,
 ) -> DataFrame:
     """Pair each seeker `a` with the targets `b` of its group that lie within its `reach`.
 
-    A seeker looks into the at most eight cubes of its own `side` that its reach touches, and each
-    target is listed once for each of the `sides`.
+    A seeker looks into the at most eight cubes of its own `side` that its reach touches. A target
+    is listed once for each of the `sides` down to its `finest`; seekers below that do not see it.
+    `searches` is the number of seekers, where that is known.
     """
     cube = f"xxhash64({', '.join([*by, 'side', *AXES])}) AS cube"
     for axis in AXES:
@@ -41,11 +50,12 @@ def _grid_join(
     probes = seekers.selectExpr("a", "reach", *by, cube)
     listed = (
         targets.withColumn("side", F.explode(F.lit(list(sides)).cast("array<double>")))
+        .where("side >= finest")
         .selectExpr("*", *(f"floor(b.at.{axis} / side) AS {axis}" for axis in AXES))
         .selectExpr("b", *by, cube)
     )
     return (
-        lookup_join(listed, probes, ["cube", *by], "inner")
+        sized_lookup_join(listed, probes, ["cube", *by], "inner", searches * _SEARCH_BYTES)
         .where(f"{squared_distance('a.at', 'b.at')} <= reach * reach")
         .select(*by, "a", "b")
     )
@@ -59,7 +69,7 @@ def pairs_within(seekers: DataFrame, targets: DataFrame, reach_m: float) -> Data
     """
     side = 2 * reach_m
     probing = seekers.selectExpr("struct(*) AS a", f"{reach_m!r}D AS reach", f"{side!r}D AS side")
-    return _grid_join(probing, targets.selectExpr("struct(*) AS b"), [], [side])
+    return _grid_join(probing, targets.selectExpr("struct(*) AS b", "0D AS finest"), [], [side])
 
 
 def _with_reach(points: DataFrame, by: Sequence[str], count: int, widest: float) -> DataFrame:
@@ -76,6 +86,7 @@ def _with_reach(points: DataFrame, by: Sequence[str], count: int, widest: float)
     )
     distances = f"sort_array(transform(beside, other -> {squared_distance('at', 'other')}))"
     limit = f"{widest + _SLACK_M!r}D"
+    level = f"floor(log({_ZOOM}, {limit} / reach))"
     blocked, blocks = with_blocks(on_curve, by, ["coarse", "fine"])
     return (
         blocked.repartitionById(blocks, "_block")
@@ -83,11 +94,32 @@ def _with_reach(points: DataFrame, by: Sequence[str], count: int, widest: float)
         .selectExpr(
             *points.columns,
             f"least(sqrt(get({distances}, {count})) + {_SLACK_M}, {limit}) AS reach",
-            f"2 * {limit} / pow({_ZOOM}, floor(log({_ZOOM}, {limit} / reach))) AS side",
+            f"{_REACHES_PER_SIDE} * {limit} / pow({_ZOOM}, {level}) AS side",
         )
     )
 
 
+def _pairs_in_reach(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each point `a` with every point `b` of its group within its `reach`, itself included.
+
+    A pair is found by the point that reaches further, and turned round if the other reaches back.
+    So no point has to be listed on a grid finer than its own.
+    """
+    summary = F.struct(F.collect_set("side"), F.count("*"))
+    points, (sides, searches) = measured(points, checkpoint, summary)
+    point = "struct(id, rank, lat, lng, at, reach)"
+    seekers = points.selectExpr(*by, "reach", "side", f"{point} AS a")
+    targets = points.selectExpr(*by, "side AS finest", f"{point} AS b")
+    reaches_back = f"b.reach < a.reach AND {squared_distance('b.at', 'a.at')} <= b.reach * b.reach"
+    return (
+        _grid_join(seekers, targets, by, sorted(sides), searches)
+        .where("b.reach <= a.reach")
+        .selectExpr(*by, f"stack(2, a, b, true, b, a, {reaches_back}) AS (a, b, wanted)")
+        .where("wanted")
+        .drop("wanted")
+    )
+
+
 def _hand_out(lists: DataFrame, points: DataFrame, spot: Sequence[str]) -> DataFrame:
     """Each point's `id` with the sorted list `nearest` of its spot, unless it is alone on the list.
 
@@ -113,13 +145,11 @@ def nearest_neighbours(
     points = checkpoint(points.select("id", *spot))
     eligible = top_per_key(points, spot, ["id"], count + 1).withColumn("at", position("lat", "lng"))
     eligible = _with_reach(eligible, by, count, chord_m(within_m))
-    eligible, sides = measured(eligible, checkpoint, F.collect_set("side"))
 
-    seekers = eligible.where("rank = 1").selectExpr("*", "struct(lat, lng, at) AS a")
-    targets = eligible.selectExpr(*by, "struct(id, lat, lng, at) AS b")
     distance = great_circle_m("a.lat", "a.lng", "b.lat", "b.lng").alias("distance_m")
     near = (
-        _grid_join(seekers, targets, by, sorted(sides))
+        _pairs_in_reach(eligible, by)
+        .where("a.rank = 1")
         .select(*by, "a.lat", "a.lng", distance, F.expr("b.id AS neighbour"))
         .where(F.col("distance_m") <= within_m)
     )

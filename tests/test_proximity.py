@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import pytest
 
@@ -10,7 +11,7 @@ from countyloom.operators import joins, proximity
 from countyloom.operators.proximity import nearest_neighbours
 from countyloom.workspace import checkpoint
 from tests.support import assert_same_rows, plan_of
-from tests.test_operators import metres
+from tests.test_operators import metres, scattered
 
 POINT = "id string, kind string, lat double, lng double"
 
@@ -38,11 +39,13 @@ def joined(monkeypatch):
     """The rows, the lookup table and the result of each join, in order."""
     calls = []
 
-    def record(rows, lookup, *args, **options):
-        calls.append((rows, lookup, joins.lookup_join(rows, lookup, *args, **options)))
+    def record(join, rows, lookup, *options):
+        calls.append((rows, lookup, join(rows, lookup, *options)))
         return calls[-1][-1]
 
-    monkeypatch.setattr(proximity, "lookup_join", record)
+    for name in dir(proximity):
+        if name.endswith("lookup_join"):
+            monkeypatch.setattr(proximity, name, partial(record, getattr(joins, name)))
     return calls
 
 
@@ -80,6 +83,33 @@ def test_nulls_repeats_and_shared_spots(spark, count):
     assert_same_rows(found, by_all_pairs(points, count, 2_000))
 
 
+def test_no_neighbour_is_missed_across_grids_when_every_join_is_salted(spark, configure):
+    configure(joins.BROADCAST_BYTES[0], -1)
+    configure(joins.HOT_KEY_ROWS[0], 20)
+    points = [(f"p{n}", "a", *at) for n, at in enumerate(scattered(random.Random(7), 300))]
+    for level in range(16):
+        points += around(f"level{level}-", 5, 0.1 / 3**level)
+    found = nearest_neighbours(spark.createDataFrame(points, POINT), ["kind"], 3, 5_000.0)
+    assert_same_rows(found, by_all_pairs(points, 3, 5_000))
+
+
+def test_a_few_dense_areas_do_not_multiply_all_other_points(spark, joined):
+    points = around("p", 1_000, 5)
+    for level in range(2, 7):
+        points += around(f"level{level}-", 10, 10**-level)
+    nearest_neighbours(spark.createDataFrame(points, POINT), ["kind"], 3, 5_000.0)
+    listed, probes, _ = joined[0]
+    assert listed.count() < 1.5 * len(points)
+    assert probes.count() < 4 * len(points)
+
+
+def test_searches_that_may_outgrow_a_broadcast_are_shuffled(spark, configure, joined):
+    configure(joins.BROADCAST_BYTES[0], 100_000)
+    nearest_neighbours(spark.createDataFrame(around("p", 100, 0.01), POINT), ["kind"], 3, 5_000.0)
+    _, _, pairs = joined[0]
+    assert "_salt" in plan_of(pairs)
+
+
 def test_ranked_lists_move_again_only_for_shared_spots(spark, joined, saved_plans):
     points = [*around("p", 50, 0.01), ("one", "a", 47.0, 8.0), ("other", "a", 47.0, 8.0)]
     nearest_neighbours(spark.createDataFrame(points, POINT), ["kind"], 3, 2_000.0)
