nearest_competitors: compute positions after the shuffles

Symptom: nearest_competitors still wrote and read 67 MB of shuffle for 0.04 GB of details calls.
Evidence: Rows carried x, y and z beside the latitude and longitude they derive from, both into the sort along the curve (6 MB) and into the grid join (23 MB).
Fix: Only latitude and longitude are shuffled, and positions are computed from them where they are needed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 550 -> 462 s, shuffle 1.18 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 201 -> 143 MB; at 6 GB of input CPU 1280 -> 1100 s, shuffle 7.97 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 285 -> 487 MB; with hot keys, at 1 GB of input CPU 423 -> 357 s, shuffle 1.15 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 193 -> 143 MB.

@@ -37,28 +37,25 @@ def _grid_join(
     sides: Sequence[float],
     searches: int = 0,
 ) -> DataFrame:
-    """Pair each seeker `a` with the targets `b` of its group that lie within its `reach`.
+    """Pair each seeker `a` with the targets `b` of its group that may lie within its `reach`.
 
     A seeker looks into the at most eight cubes of its own `side` that its reach touches. A target
     is listed once for each of the `sides` down to its `finest`; seekers below that do not see it.
-    `searches` is the number of seekers, where that is known.
+    Both sides have a position `at`, and `searches` is the number of seekers where that is known.
     """
     cube = f"xxhash64({', '.join([*by, 'side', *AXES])}) AS cube"
     for axis in AXES:
-        low, high = (f"floor((a.at.{axis} {sign} reach) / side)" for sign in "-+")
+        low, high = (f"floor((at.{axis} {sign} reach) / side)" for sign in "-+")
         seekers = seekers.withColumn(axis, F.expr(f"explode(sequence({low}, {high}))"))
-    probes = seekers.selectExpr("a", "reach", *by, cube)
+    probes = seekers.selectExpr("a", *by, cube)
     listed = (
         targets.withColumn("side", F.explode(F.lit(list(sides)).cast("array<double>")))
         .where("side >= finest")
-        .selectExpr("*", *(f"floor(b.at.{axis} / side) AS {axis}" for axis in AXES))
+        .selectExpr("*", *(f"floor(at.{axis} / side) AS {axis}" for axis in AXES))
         .selectExpr("b", *by, cube)
     )
-    return (
-        sized_lookup_join(listed, probes, ["cube", *by], "inner", searches * _SEARCH_BYTES)
-        .where(f"{squared_distance('a.at', 'b.at')} <= reach * reach")
-        .select(*by, "a", "b")
-    )
+    pairs = sized_lookup_join(listed, probes, ["cube", *by], "inner", searches * _SEARCH_BYTES)
+    return pairs.select(*by, "a", "b")
 
 
 def pairs_within(seekers: DataFrame, targets: DataFrame, reach_m: float) -> DataFrame:
@@ -68,12 +65,15 @@ def pairs_within(seekers: DataFrame, targets: DataFrame, reach_m: float) -> Data
     only linear if few seekers lie within reach of any one point.
     """
     side = 2 * reach_m
-    probing = seekers.selectExpr("struct(*) AS a", f"{reach_m!r}D AS reach", f"{side!r}D AS side")
-    return _grid_join(probing, targets.selectExpr("struct(*) AS b", "0D AS finest"), [], [side])
+    reach = f"{reach_m!r}D"
+    probing = seekers.selectExpr("struct(*) AS a", "at", f"{reach} AS reach", f"{side!r}D AS side")
+    listed = targets.selectExpr("struct(*) AS b", "at", "0D AS finest")
+    pairs = _grid_join(probing, listed, [], [side])
+    return pairs.where(f"{squared_distance('a.at', 'b.at')} <= {reach} * {reach}")
 
 
 def _with_reach(points: DataFrame, by: Sequence[str], count: int, widest: float) -> DataFrame:
-    """Add a `reach` sure to hold `count` other points, and the grid `side` that suits it.
+    """Add the position `at`, a `reach` sure to hold `count` other points, and its grid's `side`.
 
     Any `count` points bound the distance to the nearest `count`. A point's neighbours along a
     space-filling curve bound it tightly, so dense areas search on a fine grid.
@@ -90,9 +90,11 @@ def _with_reach(points: DataFrame, by: Sequence[str], count: int, widest: float)
     blocked, blocks = with_blocks(on_curve, by, ["coarse", "fine"])
     return (
         blocked.repartitionById(blocks, "_block")
+        .withColumn("at", position("lat", "lng"))
         .withColumn("beside", F.expr(beside))
         .selectExpr(
             *points.columns,
+            "at",
             f"least(sqrt(get({distances}, {count})) + {_SLACK_M}, {limit}) AS reach",
             f"{_REACHES_PER_SIDE} * {limit} / pow({_ZOOM}, {level}) AS side",
         )
@@ -103,17 +105,20 @@ def _pairs_in_reach(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each point `a` with every point `b` of its group within its `reach`, itself included.
 
     A pair is found by the point that reaches further, and turned round if the other reaches back.
-    So no point has to be listed on a grid finer than its own.
+    So no point has to be listed on a grid finer than its own. Positions are computed again from
+    the coordinates instead of being shuffled beside them.
     """
     summary = F.struct(F.collect_set("side"), F.count("*"))
     points, (sides, searches) = measured(points, checkpoint, summary)
-    point = "struct(id, rank, lat, lng, at, reach)"
-    seekers = points.selectExpr(*by, "reach", "side", f"{point} AS a")
-    targets = points.selectExpr(*by, "side AS finest", f"{point} AS b")
-    reaches_back = f"b.reach < a.reach AND {squared_distance('b.at', 'a.at')} <= b.reach * b.reach"
+    point = "struct(id, rank, lat, lng, reach)"
+    seekers = points.selectExpr(*by, "at", "reach", "side", f"{point} AS a")
+    targets = points.selectExpr(*by, "at", "side AS finest", f"{point} AS b")
+    reaches_back = "b.reach < a.reach AND squared <= b.reach * b.reach"
     return (
         _grid_join(seekers, targets, by, sorted(sides), searches)
-        .where("b.reach <= a.reach")
+        .withColumns({f"at_{end}": position(f"{end}.lat", f"{end}.lng") for end in "ab"})
+        .withColumn("squared", F.expr(squared_distance("at_a", "at_b")))
+        .where("b.reach <= a.reach AND squared <= a.reach * a.reach")
         .selectExpr(*by, f"stack(2, a, b, true, b, a, {reaches_back}) AS (a, b, wanted)")
         .where("wanted")
         .drop("wanted")
@@ -143,7 +148,7 @@ def nearest_neighbours(
     """
     spot = [*by, "lat", "lng"]
     points = checkpoint(points.select("id", *spot))
-    eligible = top_per_key(points, spot, ["id"], count + 1).withColumn("at", position("lat", "lng"))
+    eligible = top_per_key(points, spot, ["id"], count + 1)
     eligible = _with_reach(eligible, by, count, chord_m(within_m))
 
     distance = great_circle_m("a.lat", "a.lng", "b.lat", "b.lng").alias("distance_m")

@@ -116,3 +116,11 @@ def test_ranked_lists_move_again_only_for_shared_spots(spark, joined, saved_plan
     _, lists, _ = joined[-1]
     assert lists.count() == 1
     assert saved_plans[-1].count("Exchange hashpartitioning(kind") == 1
+
+
+def test_positions_are_computed_after_the_shuffles(spark, joined, saved_plans):
+    nearest_neighbours(spark.createDataFrame(around("p", 50, 0.01), POINT), ["kind"], 3, 2_000.0)
+    listed, probes, _ = joined[0]
+    assert "x:double" not in listed.schema.simpleString() + probes.schema.simpleString()
+    (along_curve,) = (plan for plan in saved_plans if "collect_list(at" in plan)
+    assert "COS(" in along_curve.partition("Exchange")[0]
